@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from supplylake.functions.columns import named
 
 
-def zero_filled(rows: DataFrame, key: Sequence[str], slot: str, value: str, length: int) -> DataFrame:
+def zero_filled(rows: DataFrame, key: Sequence[str], slot: str, value: str, length: int, **totals: str) -> DataFrame:
     """Per key, ``series``: an array of the whole-numbered ``value`` in slots 0 to ``length - 1``, 0 where absent.
 
-    A key whose rows all lie outside those slots gets an array of zeros.
+    A key whose rows all lie outside those slots gets an array of zeros. ``totals`` are further aggregates.
     """
     in_range = f"{slot} >= 0 AND {slot} < {length}"
     filled = f"map_from_entries(collect_list(if({in_range}, struct({slot}, {value}), NULL)))"
     series = f"transform(sequence(0, {length - 1}), position -> coalesce(filled[position], 0L))"
-    return rows.groupBy(*key).agg(*named(filled=filled)).selectExpr(*key, f"{series} AS series")
+    return rows.groupBy(*key).agg(*named(filled=filled, **totals)).selectExpr(*key, f"{series} AS series", *totals)
 
 
 def carry_forward(rows: DataFrame, key: Sequence[str], day: str, through: date, since: date | None = None) -> DataFrame:

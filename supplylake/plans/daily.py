@@ -46,7 +46,7 @@ def run_daily(
 
     work: dict[str, Callable[[], int]] = {
         **{f"ingest_{feed.name}": partial(ingest_feed, lake, feed, input_dir, run, line_breaks) for feed in FEEDS},
-        "ingest_market": partial(ingest_market, lake, input_dir, run),
+        "ingest_market": lambda: ingest_market(lake, input_dir, run).records,
         "bronze_to_silver": lambda: sum(account.silver_rows for account in rebuild_silver(lake, run)),
         "silver_to_gold": lambda: sum(control.row_count for control in publish_gold(lake, run)),
         "quality_checks": check_gold,

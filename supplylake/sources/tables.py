@@ -17,6 +17,11 @@ SUPPLIED_SCHEMAS = {
     **RESPONSE_SCHEMAS,
 }
 
+TABLE_NAMES = (
+    *(f"{layer}_{source.name}" for layer in ("bronze", "stg", "silver") for source in SOURCES),
+    *(table.name for table in GOLD),
+)
+
 
 class Tables(ABC):
     """Lazy access to every layer of the data under ``root``."""
