@@ -8,9 +8,9 @@ from supplylake.catalog import FEEDS, SOURCES, Source
 from supplylake.functions.columns import named, quoted, struct_of
 from supplylake.functions.dates import seconds_between
 from supplylake.operators import market
-from supplylake.operators.envelope import ENVELOPE, typed
+from supplylake.operators.envelope import ENVELOPE, parsed_payload, typed
 from supplylake.operators.series import stack
-from supplylake.operators.versions import version_history
+from supplylake.operators.versions import greatest_per_key, version_history, version_order
 from supplylake.sources.lake import Lake, open_tables
 
 # The day after the last weekly delivery that belongs to the business year.
@@ -55,6 +55,55 @@ def unreadable_cells(spark: SparkSession, data_dir: str, lake_dir: str | None =
     )
 
 
+def drifting_fields(bronze: DataFrame, source: Source) -> DataFrame:
+    """Rows are counted per list of field names first; only those few lists are compared with the declared one."""
+    declared = f"array({', '.join(map(repr, source.field_names))})"
+    findings = f"""if(names IS NULL, array(struct(string(NULL) AS field_name, 'malformed' AS drift)), concat(
+        transform(array_except({declared}, names), name -> struct(name AS field_name, 'absent' AS drift)),
+        transform(array_except(names, {declared}), name -> struct(name AS field_name, 'extra' AS drift))))"""
+    names = f"map_keys({parsed_payload('MAP<STRING, STRING>')})"
+    return (
+        bronze.groupBy("source_name", "partition_date", *named(names=names))
+        .agg(*named(row_count="count(*)"))
+        .selectExpr("source_name", "partition_date", "row_count", f"inline({findings}) AS (field_name, drift)")
+        .groupBy("source_name", "partition_date", "drift", "field_name")
+        .agg(*named(row_count="sum(row_count)"))
+    )
+
+
+def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates whose payloads lack a declared field, carry an unknown one or are no JSON objects at all."""
+    tables = open_tables(spark, data_dir)
+    return stack(*(drifting_fields(tables.standing(source), source) for source in SOURCES))
+
+
+def winning_loads(cells: DataFrame, source: Source) -> DataFrame:
+    """Of versions that are alike in time and content, the one of the later logical date is taken as the origin."""
+    winners = greatest_per_key(
+        typed(cells, source).where(source.has_key),
+        source.key,
+        [*version_order(source), "partition_date", "batch_id", "source_record_id"],
+        versions="count(*)",
+        first_ingestion="min(ingestion_timestamp)",
+    )
+    return winners.selectExpr(
+        f"'{source.name}' AS source_name",
+        "source_record_id AS record_id",
+        "partition_date",
+        "batch_id",
+        "ingestion_timestamp",
+        "first_ingestion",
+        "versions",
+        f"coalesce({source.is_live}, false) AS is_live",
+    )
+
+
+def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every record to the run and logical date that supplied its newest version, or that removed it."""
+    tables = open_tables(spark, data_dir)
+    return stack(*(winning_loads(tables.standing(source), source) for source in SOURCES))
+
+
 def changes_per_ingestion(cells: DataFrame, source: Source, late_days: int = 7) -> DataFrame:
     """Compare each record with its previous version. A new one is late if it is dated over ``late_days`` back."""
     values = [*source.attributes, *source.key]
@@ -110,7 +159,8 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_
 
 def volume_outcomes(delivered: DataFrame, history: int = 8, min_history: int = 4) -> DataFrame:
     """Compare the size of each date's latest load with the mean of the source's previous ``history`` dates."""
-    earlier = f"OVER (PARTITION BY source_name ORDER BY partition_date ROWS BETWEEN {history} PRECEDING AND 1 PRECEDING)"
+    frame = f"ROWS BETWEEN {history} PRECEDING AND 1 PRECEDING"
+    earlier = f"OVER (PARTITION BY source_name ORDER BY partition_date {frame})"
     outcome = """CASE
         WHEN baseline IS NULL THEN 'unknown'
         WHEN row_count < baseline / 2 THEN 'low'
@@ -137,3 +187,11 @@ def search_hit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = open_tables(spark, data_dir).market_responses()
     hits = market.search_hits(responses.topics, responses.searches)
     return market.hit_outcomes(hits, market.video_details(responses.videos))
+
+
+def comment_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every landed video, how the request for its comments ended and how many of them were landed."""
+    responses = open_tables(spark, data_dir).market_responses()
+    owners = market.video_owners(market.search_hits(responses.topics, responses.searches))
+    videos = market.video_records(owners, market.video_details(responses.videos))
+    return market.fetch_outcomes(videos, responses.comments)

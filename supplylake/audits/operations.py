@@ -9,13 +9,17 @@ from supplylake.operators.versions import greatest_per_key
 from supplylake.sources.lake import open_tables
 from supplylake.sources.run_log import ERROR_TAIL_LENGTH
 
+RUN = ["job_name", "run_id"]
+TASK_OF_RUN = [*RUN, "task_id"]
+
+# Of two attempts that end together, a success counts as the later.
+ATTEMPT_ORDER = ["end_time", "status", "error_message"]
+
 
 def still_failed(log: DataFrame) -> DataFrame:
-    """Of two attempts that end together, a success counts as the later."""
-    task = ["job_name", "run_id", "task_id"]
-    last = greatest_per_key(log.distinct(), task, ["end_time", "status", "error_message"], attempts="count(*)")
+    last = greatest_per_key(log.distinct(), TASK_OF_RUN, ATTEMPT_ORDER, attempts="count(*)")
     return last.where("status = 'failed'").selectExpr(
-        *task, "attempts", "end_time AS failed_at", f"right(error_message, {ERROR_TAIL_LENGTH}) AS error_tail"
+        *TASK_OF_RUN, "attempts", "end_time AS failed_at", f"right(error_message, {ERROR_TAIL_LENGTH}) AS error_tail"
     )
 
 
@@ -24,6 +28,35 @@ def unresolved_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return still_failed(open_tables(spark, data_dir).run_log())
 
 
+def summarise_runs(log: DataFrame) -> DataFrame:
+    """A run has ``failed`` if a task's last attempt did, and has ``recovered`` if only earlier attempts did."""
+    tasks = greatest_per_key(
+        log.distinct(),
+        TASK_OF_RUN,
+        [*ATTEMPT_ORDER, "records_processed"],
+        attempts="count(*)",
+        failures="count_if(status = 'failed')",
+        started_at="min(start_time)",
+    )
+    slowest = "max_by(task_id, struct(end_time - started_at, task_id)) FILTER (WHERE started_at <= end_time)"
+    return tasks.groupBy(*RUN).agg(
+        *named(
+            outcome="if(bool_or(status = 'failed'), 'failed', if(sum(failures) > 0, 'recovered', 'success'))",
+            tasks="count(*)",
+            retries="sum(attempts - 1)",
+            records_processed="sum(if(status = 'success', records_processed, 0))",
+            started_at="min(started_at)",
+            ended_at="max(end_time)",
+            slowest_task=slowest,
+        )
+    )
+
+
+def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per run: how it ended, its retries and volume, and the task that held it up longest."""
+    return summarise_runs(open_tables(spark, data_dir).run_log())
+
+
 def reliability(log: DataFrame) -> DataFrame:
     """Volumes and run times are those of successful attempts; an attempt that ends before it starts has no time."""
     task = ["job_name", "task_id"]

@@ -44,7 +44,9 @@ def stock_reconciliation(spark: SparkSession, data_dir: str, year: BusinessYear
 
 def in_transit_differences(stock: DataFrame, purchases: DataFrame, year: BusinessYear) -> DataFrame:
     """An order adds to what is open and its receipt takes it back; a running sum over days replaces a range join."""
-    ever_open = purchases.where("qty_ordered > 0 AND order_date IS NOT NULL AND (receipt_date <= order_date) IS NOT TRUE")
+    ever_open = purchases.where(
+        "qty_ordered > 0 AND order_date IS NOT NULL AND (receipt_date IS NULL OR receipt_date > order_date)"
+    )
     steps = (
         ever_open.selectExpr("product_id", "qty_ordered", "stack(2, order_date, 1, receipt_date, -1) AS (day, step)")
         .where(f"day <= DATE'{year.last_day}'")

@@ -5,8 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplylake.functions.columns import named
 from supplylake.operators import star
-from supplylake.operators.joins import lookup
+from supplylake.operators.checks import missing_parents
+from supplylake.operators.joins import salted_join
 from supplylake.operators.series import stack
 from supplylake.plans.quality import RELATIONSHIPS
 from supplylake.sources.lake import open_tables
@@ -57,11 +59,12 @@ def failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphans(rows: DataFrame, table: star.GoldTable, column: str, parent: DataFrame) -> DataFrame:
-    """The rows whose non-null ``column`` matches no parent exactly."""
-    children = rows.selectExpr(f"'{table.name}' AS table_name", *_identity(table), f"{column} AS missing_key")
-    known = parent.selectExpr(f"{column} AS missing_key")
-    unmatched = lookup(children.where("missing_key IS NOT NULL"), known, ["missing_key"], "row_id, row_date", "left_anti")
-    return unmatched.selectExpr(*children.columns)
+    """The rows whose non-null ``column`` matches no parent exactly. Only the unmatched values meet the rows."""
+    missing = missing_parents(rows, parent, column).select(column)
+    children = rows.selectExpr(*_identity(table), column)
+    return salted_join(children, missing, [column], spread_by="row_id, row_date", how="left_semi").selectExpr(
+        f"'{table.name}' AS table_name", "row_id", "row_date", f"{column} AS missing_key"
+    )
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +76,26 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             for link in RELATIONSHIPS
         )
     )
+
+
+def likely_parents(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    """Per unmatched value of ``column``, the parent it equals but for case, outer spaces and leading zeros.
+
+    Where several parents fit, ``candidates`` says so and none is proposed.
+    """
+    plain = f"trim(LEADING '0' FROM upper(trim({column})))"
+    candidates = parent.groupBy(*named(plain=plain)).agg(*named(candidates="count(*)", first=f"min({column})"))
+    missing = missing_parents(rows, parent, column).selectExpr("*", f"{plain} AS plain")
+    return missing.join(candidates, "plain", "left").selectExpr(
+        f"{column} AS missing_key",
+        "orphans",
+        "coalesce(candidates, 0) AS candidates",
+        "if(candidates = 1, first, NULL) AS likely_key",
+    )
+
+
+def orphan_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product id that the master lacks, the product that was probably meant and the rows it would mend."""
+    tables = open_tables(spark, data_dir)
+    facts = [tables.table(link.table).select(link.column) for link in RELATIONSHIPS if link.parent == "dim_product"]
+    return likely_parents(stack(*facts), tables.table("dim_product"), "product_id")

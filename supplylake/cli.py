@@ -46,7 +46,7 @@ OPTION_TYPES = {
 
 def run_daily(lake: Lake, run: Run, args: argparse.Namespace) -> int:
     """Land all sources, rebuild silver, publish gold and check it. Repeat a run id to resume that run."""
-    outcomes = daily.run_daily(lake, args.input, run, line_breaks=not args.single_line)
+    outcomes = daily.run_daily(lake, args.input, run)
     daily.outcome_table(lake.spark, outcomes).show(truncate=False)
     return int(any(outcome.status != "success" for outcome in outcomes))
 
@@ -56,7 +56,7 @@ def run_ingest(lake: Lake, run: Run, args: argparse.Namespace) -> None:
     if args.source == "market":
         print(ingest.ingest_market(lake, args.input, run).records, "rows landed")
     else:
-        print(ingest.ingest_feed(lake, FEED_BY_NAME[args.source], args.input, run, not args.single_line), "rows landed")
+        print(ingest.ingest_feed(lake, FEED_BY_NAME[args.source], args.input, run), "rows landed")
 
 
 def run_import(lake: Lake, run: Run, args: argparse.Namespace) -> None:
@@ -67,7 +67,7 @@ def run_import(lake: Lake, run: Run, args: argparse.Namespace) -> None:
 def run_backfill(lake: Lake, run: Run, args: argparse.Namespace) -> None:
     """Reload a range of one feed's logical dates and show which dates now supply the current records."""
     source, in_range = FEED_BY_NAME[args.source], Run(run.run_id, ingest.date_range(args.first, args.last))
-    rows = read_delivery(lake.spark, args.input, source, in_range, not args.single_line).rows
+    rows = read_delivery(lake.spark, args.input, source, in_range).rows
     ingest.backfill(lake, source, rows, args.first, args.last, run)
     effect = ingest.backfill_effect(lake, source, args.first, args.last)
     effect.orderBy("partition_date").show(len(lake.bronze_dates(source)), truncate=False)
@@ -139,7 +139,6 @@ def _job(commands, name: str, job: Callable, reads_files: bool = False, dated: b
     parser.add_argument("--job-name", default=Run().job_name, help="name under which the tasks are logged")
     if reads_files:
         parser.add_argument("--input", required=True, help="folder of delivered files")
-        parser.add_argument("--single-line", action="store_true", help="no cell holds a line break: split large files")
     if dated:
         parser.add_argument("--date", type=date.fromisoformat, action="append", help="logical date; default: all")
     return parser
@@ -190,11 +189,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("supplylake").setLevel(logging.INFO)
-    spark = build_session()
+    spark = spark or build_session()
     if "job" in args:
         run = Run(args.run_id, tuple(args.date) if args.date else None, args.job_name)
         try:

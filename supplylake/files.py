@@ -23,6 +23,9 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, path: str) -> int:
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file, which may be gzipped."""
         with closing(self._fs.open(self._path(path))) as stored:

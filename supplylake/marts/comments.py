@@ -6,7 +6,7 @@ from supplylake.catalog import COMMENTS
 from supplylake.functions.columns import named
 from supplylake.functions.dates import month_of
 from supplylake.functions.text import prices, words
-from supplylake.operators.joins import lookup
+from supplylake.operators.joins import salted_join
 from supplylake.operators.running import distribution, median
 from supplylake.sources.lake import current_tables, open_tables
 
@@ -16,7 +16,7 @@ def lexicon_scores(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     scores = lexicon.groupBy(*named(word="lower(word)")).agg(*named(score="max(score)"))
     described_by = [column for column in comments.columns if column != "comment_text"]
     occurrences = comments.selectExpr(*described_by, f"posexplode_outer({words('comment_text')}) AS (position, word)")
-    scored = lookup(occurrences, scores, ["word"], spread_by="comment_id, position")
+    scored = salted_join(occurrences, scores, ["word"], spread_by="comment_id, position")
     return scored.groupBy(*described_by).agg(*named(score="coalesce(sum(score), 0)"))
 
 

@@ -48,8 +48,8 @@ def last_cost_margins(sales: DataFrame, purchases: DataFrame, products: DataFram
         "unit_cost",
         "if(receipt_date IS NULL, 'standard', 'receipt') AS cost_source",
     )
-    costed = join_as_of(demand_lines(sales, year), changes, ["product_id", "sale_currency"], "order_date", year.last_day)
-    return costed.selectExpr(
+    lines = demand_lines(sales, year)
+    return join_as_of(lines, changes, ["product_id", "sale_currency"], "order_date", year.last_day).selectExpr(
         "sales_id",
         "product_id",
         "order_date",
@@ -111,10 +111,11 @@ def average_costs(sales: DataFrame, purchases: DataFrame, year: BusinessYear) ->
     floored at zero equals the unfloored one less its lowest point so far; only the average itself needs a fold.
     """
     so_far = "OVER (PARTITION BY product_id, currency ORDER BY day)"
+    per_day = named(received="sum(if(is_sale, 0, qty))", net="sum(if(is_sale, -qty, qty))", paid="sum(qty * unit_cost)")
     receipt_days = (
         _movements(sales, purchases, year)
         .groupBy(*LEDGER, "day")
-        .agg(*named(received="sum(if(is_sale, 0, qty))", net="sum(if(is_sale, -qty, qty))", paid="sum(qty * unit_cost)"))
+        .agg(*per_day)
         .selectExpr("*", f"sum(net) {so_far} - net AS balance")
         .selectExpr("*", f"balance - min(balance) {so_far} AS held")
         .where("received > 0")
@@ -123,7 +124,8 @@ def average_costs(sales: DataFrame, purchases: DataFrame, year: BusinessYear) ->
     )
     averages = """aggregate(days, CAST(array() AS ARRAY<DOUBLE>), (past, today) -> array_append(
         past, (today.held * coalesce(try_element_at(past, -1), 0) + today.paid) / (today.held + today.received)))"""
-    return receipt_days.selectExpr(*LEDGER, f"inline(arrays_zip(days, {averages})) AS (today, average_cost)").selectExpr(
+    folded = receipt_days.selectExpr(*LEDGER, f"inline(arrays_zip(days, {averages})) AS (today, average_cost)")
+    return folded.selectExpr(
         *LEDGER, "today.day AS receipt_date", "today.held AS held_before", "today.received", "average_cost"
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplylake.catalog import SALES
 from supplylake.functions.columns import named
 from supplylake.functions.dates import BUSINESS_YEAR, BusinessYear
-from supplylake.operators.joins import lookup
+from supplylake.operators.joins import salted_join
 from supplylake.operators.pairs import frequent_pairs
 from supplylake.operators.running import distribution, quantile
 from supplylake.operators.trade import demand_lines
@@ -46,7 +46,7 @@ def customer_scores(sales: DataFrame, year: BusinessYear, grades: int = 5) -> Da
         .groupBy("sale_currency")
         .agg(*named(**{f"{score}_bounds": bounds_of(score) for score in SCORED_BY}))
     )
-    return lookup(customers, bounds, ["sale_currency"], spread_by="customer_id").selectExpr(
+    return salted_join(customers, bounds, ["sale_currency"], spread_by="customer_id").selectExpr(
         *customers.columns,
         *(f"1 + size(filter({score}_bounds, bound -> {by} > bound)) AS {score}" for score, by in SCORED_BY.items()),
     )

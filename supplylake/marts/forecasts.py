@@ -24,7 +24,7 @@ def backtest(sales: DataFrame, year: BusinessYear) -> DataFrame:
     return (
         weekly_series(sales, year)
         .selectExpr("*", f"explode(sequence({max(BACKTEST_METHODS.values())}, {year.weeks - 1})) AS week")
-        .selectExpr("product_id", "series[week] AS actual", f"stack({len(BACKTEST_METHODS)}, {errors}) AS (method, miss)")
+        .selectExpr("*", "series[week] AS actual", f"stack({len(BACKTEST_METHODS)}, {errors}) AS (method, miss)")
         .groupBy("product_id", "method")
         .agg(
             *named(
@@ -103,7 +103,13 @@ def intermittent_rates(sales: DataFrame, year: BusinessYear, gain: float = 0.1)
     weight = f"if(position = 1, 1, {gain}D) * pow({1 - gain}D, positions - position)"
     return (
         selling_days.groupBy("product_id")
-        .agg(*named(demand_days="int(count(*))", smoothed_size=f"sum({weight} * units)", smoothed_gap=f"sum({weight} * gap)"))
+        .agg(
+            *named(
+                demand_days="int(count(*))",
+                smoothed_size=f"sum({weight} * units)",
+                smoothed_gap=f"sum({weight} * gap)",
+            )
+        )
         .selectExpr("*", f"{1 - gain / 2}D * smoothed_size / smoothed_gap AS daily_rate")
     )
 

@@ -8,6 +8,7 @@ from supplylake.functions.dates import BUSINESS_YEAR, BusinessYear, month_of
 from supplylake.functions.money import TOTAL_COST
 from supplylake.operators.components import component_roots
 from supplylake.operators.joins import lookup
+from supplylake.operators.trade import LEAD_DAYS
 from supplylake.scratch import materialize
 from supplylake.sources.lake import current_tables
 
@@ -15,9 +16,7 @@ from supplylake.sources.lake import current_tables
 def delivery_performance(purchases: DataFrame) -> DataFrame:
     """The percentile is exact and small: it keeps one counter per distinct number of days, not one per receipt."""
     rated = "lead_days IS NOT NULL AND qty_ordered > 0 AND qty_received >= 0"
-    lines = purchases.selectExpr(
-        "*", "if(receipt_date >= order_date, datediff(receipt_date, order_date), NULL) AS lead_days", f"{rated} AS rated"
-    )
+    lines = purchases.selectExpr("*", f"{LEAD_DAYS} AS lead_days", f"{rated} AS rated")
     return lines.groupBy("supplier_id", "route_id").agg(
         *named(
             lines="count(*)",
@@ -91,11 +90,9 @@ def purchase_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_groups(purchases: DataFrame) -> DataFrame:
     """Each supplier of a product is linked to that product's first supplier only, which connects them all."""
-    offers = materialize(
-        purchases.where("supplier_id IS NOT NULL").select("product_id", "supplier_id").distinct(), "offers"
-    )
+    offers = purchases.where("supplier_id IS NOT NULL").select("product_id", "supplier_id").distinct()
     products = offers.groupBy("product_id").agg(*named(first_supplier="min(supplier_id)", suppliers="count(*)"))
-    links = offers.join(products, "product_id")
+    links = materialize(lookup(offers, products, ["product_id"], spread_by="supplier_id"), "links")
     roots = component_roots(links, "supplier_id", "first_supplier").toDF("supplier_id", "root")
     suppliers = (
         links.groupBy("supplier_id")

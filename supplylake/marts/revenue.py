@@ -1,8 +1,7 @@
 """Revenue by product, category and channel."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplylake.catalog import PRODUCT, SALES
 from supplylake.functions.columns import named
@@ -16,6 +15,9 @@ from supplylake.sources.lake import current_tables, open_tables
 
 ORDER_MONTH = month_of("order_date")
 
+# What each column adds to ``rolled_up`` in the rows that total over it.
+ROLLUP_BITS = {"category": 4, "channel_id": 2, "order_month": 1}
+
 
 def revenue_by_product_month(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales are summed before they meet the product master, so a best seller joins as a few rows."""
@@ -41,25 +43,48 @@ def monthly_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_by_product_month(*current_tables(spark, data_dir, SALES, PRODUCT))
 
 
+def weekly_sales(sales: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
+    """A week belongs to the year of its Thursday. Sales dated outside the calendar are kept under a null week."""
+    monday = "date_day - int((day_of_week + 6) % 7)"
+    weeks = calendar.select(
+        *named(order_date="date_day", week_start=monday, iso_year=f"bigint(year({monday} + 3))"), "iso_week"
+    )
+    week = ["week_start", "iso_year", "iso_week"]
+    return (
+        # The calendar has one row per day.
+        sales.join(F.broadcast(weeks), "order_date", "left")
+        .groupBy(*week, "product_id", "sale_currency")
+        .agg(*named(lines="count(*)", units="sum(qty)", net_revenue="sum(net_revenue)"))
+        .join(products.select("product_id", "category"), "product_id", "left")
+        .groupBy(*week, "category", "sale_currency")
+        .agg(*named(products="count(*)", lines="sum(lines)", units="sum(units)", net_revenue="sum(net_revenue)"))
+    )
+
+
+def weekly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products sold, units and net revenue per ISO week, category and currency, read from the star schema."""
+    return weekly_sales(*map(open_tables(spark, data_dir).table, ("fact_sales", "dim_date", "dim_product")))
+
+
 def revenue_cube(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """``rolled_up`` adds 4 where category is totalled over, 2 for channel and 1 for month."""
-    lines = lookup(with_revenue(sales), products.select("product_id", "category"), ["product_id"], "sales_id")
-    dimensions = ["category", "channel_id", "order_month"]
-    levels = [
-        ["sale_currency", *kept] for size in range(len(dimensions) + 1) for kept in combinations(dimensions, size)
-    ]
+    """Totals for all eight combinations of category, channel and month, told apart by ``rolled_up``.
+
+    A plain cube with a distinct count would shuffle every line eight times. Here a customer's sums, at most one per
+    output cell, are brought together once, and the customer is reduced to one row per subtotal on the spot.
+    """
+    lines = lookup(with_revenue(sales), products.select("product_id", "category"), ["product_id"], spread_by="sales_id")
+    sums = named(lines="sum(lines)", net_revenue="sum(net_revenue)")
+    kept = {column: f"if(rolled_up & {bit} = 0, {column}, NULL)" for column, bit in ROLLUP_BITS.items()}
     return (
-        lines.selectExpr("*", f"{ORDER_MONTH} AS order_month")
-        .groupingSets(levels, "sale_currency", *dimensions)
-        .agg(
-            *named(
-                rolled_up="int(grouping_id())",
-                lines="count(*)",
-                customers="count(DISTINCT customer_id)",
-                net_revenue="sum(net_revenue)",
-            )
-        )
-        .selectExpr("sale_currency", "rolled_up", *dimensions, "lines", "customers", "net_revenue")
+        lines.selectExpr("*", f"{ORDER_MONTH} AS order_month", "1L AS lines")
+        .groupBy("customer_id", "sale_currency", *ROLLUP_BITS)
+        .agg(*sums)
+        .repartition("customer_id")
+        .selectExpr("*", f"explode(sequence(0, {sum(ROLLUP_BITS.values())})) AS rolled_up")
+        .groupBy("customer_id", "sale_currency", "rolled_up", *named(**kept))
+        .agg(*sums)
+        .groupBy("sale_currency", "rolled_up", *ROLLUP_BITS)
+        .agg(*named(lines="sum(lines)", customers="count(customer_id)", net_revenue="sum(net_revenue)"))
     )
 
 

@@ -13,8 +13,10 @@ issues AS (
 SELECT sales_id, product_id, sale_currency, qty, coalesce(sum(units), 0)::BIGINT AS costed_units,
     count(units) AS lots_used, coalesce(sum(units * unit_cost), 0) AS cost
 FROM (
-    SELECT i.*, unit_cost, if(lot_end IS NULL, NULL, least(sale_end, lot_end) - greatest(sale_start, lot_start)) AS units
+    SELECT i.*, unit_cost,
+        if(lot_end IS NULL, NULL, least(sale_end, lot_end) - greatest(sale_start, lot_start)) AS units
     FROM issues i LEFT JOIN lots l
-        ON l.product_id = i.product_id AND purch_currency = sale_currency AND lot_start < sale_end AND lot_end > sale_start
+        ON l.product_id = i.product_id AND purch_currency = sale_currency
+            AND lot_start < sale_end AND lot_end > sale_start
 )
 GROUP BY ALL

@@ -1,5 +1,6 @@
 SELECT product_id, count(*)::INT AS demand_days,
-    list_reduce(list(units::DOUBLE ORDER BY date_day), lambda before, today: 0.9 * before + 0.1 * today) AS smoothed_size,
+    list_reduce(list(units::DOUBLE ORDER BY date_day), lambda before, today: 0.9 * before + 0.1 * today)
+        AS smoothed_size,
     list_reduce(list(gap::DOUBLE ORDER BY date_day), lambda before, today: 0.9 * before + 0.1 * today) AS smoothed_gap,
     0.95 * smoothed_size / smoothed_gap AS daily_rate
 FROM (

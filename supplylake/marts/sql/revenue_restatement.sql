@@ -12,7 +12,8 @@ both_states AS (
     SELECT date_trunc('month', order_date)::DATE, sale_currency, net_revenue, false
     FROM sales WHERE order_date IS NOT NULL
 )
-SELECT order_month, sale_currency, count(*) FILTER (closed) AS closed_lines, count(*) FILTER (NOT closed) AS final_lines,
+SELECT order_month, sale_currency,
+    count(*) FILTER (closed) AS closed_lines, count(*) FILTER (NOT closed) AS final_lines,
     coalesce(sum(net_revenue) FILTER (closed), 0) AS closed_revenue,
     coalesce(sum(net_revenue) FILTER (NOT closed), 0) AS final_revenue, final_revenue - closed_revenue AS restated_by
 FROM both_states GROUP BY order_month, sale_currency

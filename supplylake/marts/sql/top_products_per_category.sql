@@ -1,4 +1,5 @@
-SELECT category, order_month, sale_currency, (row_number() OVER (peers ORDER BY revenue DESC, product_id))::INT AS place,
+SELECT category, order_month, sale_currency,
+    (row_number() OVER (peers ORDER BY revenue DESC, product_id))::INT AS place,
     product_id, revenue AS net_revenue, revenue / sum(revenue) OVER peers AS revenue_share
 FROM (
     SELECT category, date_trunc('month', order_date)::DATE AS order_month, sale_currency, product_id,

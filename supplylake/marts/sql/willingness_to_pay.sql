@@ -13,7 +13,8 @@ marked AS (
     FROM (SELECT *, unnest(numbers) AS number, generate_subscripts(numbers, 1) AS place FROM cut)
     WHERE regexp_full_match(number, '\d{1,9}([.,]\d{1,2})?')
 )
-SELECT topic_id, CASE marker WHEN '€' THEN 'EUR' WHEN '$' THEN 'USD' WHEN '₺' THEN 'TRY' ELSE marker END AS currency,
+SELECT topic_id,
+    CASE marker WHEN '€' THEN 'EUR' WHEN '$' THEN 'USD' WHEN '₺' THEN 'TRY' ELSE marker END AS currency,
     count(*) AS mentions, count(DISTINCT comment_id) AS comments, min(price) AS min_price,
     median(price)::DECIMAL(18, 3) AS median_price, max(price) AS max_price
 FROM marked WHERE marker IS NOT NULL GROUP BY ALL

@@ -75,7 +75,9 @@ def lagged_correlations(comments: DataFrame, sales: DataFrame, year: BusinessYea
         .agg(*named(comments="count(*)"))
     )
     weekly_demand = (
-        demand_lines(sales, year).groupBy(*named(demand_week=year.week_index("order_date"))).agg(*named(units="sum(qty)"))
+        demand_lines(sales, year)
+        .groupBy(*named(demand_week=year.week_index("order_date")))
+        .agg(*named(units="sum(qty)"))
     )
     return (
         zero_filled(weekly_comments, ["topic_id"], "week", "comments", year.weeks)

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from supplylake.catalog import PURCHASING
 from supplylake.functions.columns import named
 from supplylake.models.store import ModelStore
-from supplylake.operators.joins import lookup
+from supplylake.operators.joins import salted_join
 from supplylake.operators.series import stack
-from supplylake.operators.trade import receipts
+from supplylake.operators.trade import LEAD_DAYS, receipts
 from supplylake.scratch import materialize
 from supplylake.sources.lake import current_tables
 
@@ -23,8 +23,8 @@ EFFECTS = {"route": ["route_id"], "supplier": ["supplier_id"], "lane": ["supplie
 
 def fit_effects(received: DataFrame, shrinkage: float = 2) -> DataFrame:
     """One row per ``term`` and key with its ``effect``. A key with ``shrinkage`` receipts gets half of its mean."""
-    lanes = received.groupBy("supplier_id", "route_id").agg(*named(receipts="count(*)", left_over="avg(log1p(lead_days))"))
-    lanes = materialize(lanes, "lanes")
+    per_lane = named(receipts="count(*)", left_over="avg(log1p(lead_days))")
+    lanes = materialize(received.groupBy("supplier_id", "route_id").agg(*per_lane), "lanes")
     base = lanes.selectExpr("coalesce(sum(receipts * left_over) / sum(receipts), 0) AS effect")
     terms = [base.selectExpr("'base' AS term", "effect")]
     lanes = lanes.withColumn("effect", base.scalar())
@@ -41,7 +41,8 @@ def apply_effects(orders: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_days``. An unknown or missing supplier or route has no effect."""
     scored = orders.withColumn("base", model.where("term = 'base'").select("effect").scalar())
     for term, key in EFFECTS.items():
-        scored = lookup(scored, model.where(f"term = '{term}'").selectExpr(*key, f"effect AS {term}"), key, "po_line_id")
+        effects = model.where(f"term = '{term}'").selectExpr(*key, f"effect AS {term}")
+        scored = salted_join(scored, effects, key, spread_by="po_line_id")
     total = " + ".join(f"coalesce({term}, 0)" for term in ("base", *EFFECTS))
     return scored.selectExpr(*orders.columns, f"greatest(expm1({total}), 0) AS predicted_days")
 
@@ -50,11 +51,7 @@ def predict_lead_times(purchases: DataFrame, cutoff: date, models: ModelStore) -
     """Learn from what was received before ``cutoff`` and predict for what was ordered from then on."""
     model = models.save_table("model", fit_effects(receipts(purchases).where(f"receipt_date < DATE'{cutoff}'")))
     predictions = apply_effects(purchases.where(f"order_date >= DATE'{cutoff}'"), model).selectExpr(
-        "po_line_id",
-        "supplier_id",
-        "route_id",
-        "predicted_days",
-        "if(receipt_date >= order_date, datediff(receipt_date, order_date), NULL) AS actual_days",
+        "po_line_id", "supplier_id", "route_id", "predicted_days", f"{LEAD_DAYS} AS actual_days"
     )
     return models.save_predictions(
         predictions, receipts="count(actual_days)", mean_absolute_error="avg(abs(predicted_days - actual_days))"

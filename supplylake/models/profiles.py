@@ -56,4 +56,5 @@ def demand_profile_clusters(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, year: BusinessYear = BUSINESS_YEAR
 ) -> DataFrame:
     """Sort products into six groups by the monthly shape of their demand, for shared seasonal planning."""
-    return cluster_profiles(*current_tables(spark, data_dir, SALES), year, ModelStore(spark, lake_dir, "demand_profiles"))
+    models = ModelStore(spark, lake_dir, "demand_profiles")
+    return cluster_profiles(*current_tables(spark, data_dir, SALES), year, models)

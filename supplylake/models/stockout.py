@@ -99,9 +99,8 @@ def score_stockouts(
     model = models.save_model(train_risk(cases.where(f"date_day <= DATE'{train_through}'")))
     held_out = cases.where(f"date_day >= DATE'{score_from}' AND {year.holds(f'date_day + {7 * HORIZON_WEEKS}')}")
     scored = model.transform(held_out.withColumn("features", array_to_vector("signals")))
-    risks = models.save_table(
-        "predictions", scored.select("product_id", "date_day", vector_to_array("probability")[1].alias("risk"), "ran_out")
-    )
+    risk = vector_to_array("probability")[1].alias("risk")
+    risks = models.save_table("predictions", scored.select("product_id", "date_day", risk, "ran_out"))
     ranking = BinaryClassificationEvaluator(rawPredictionCol="risk")
     models.report(area_under_roc=ranking.evaluate(risks.selectExpr("risk", "double(ran_out) AS label")))
     return risks

@@ -11,7 +11,7 @@ from supplylake.frames import small_frame
 from supplylake.functions.columns import named
 from supplylake.functions.dates import BusinessYear
 from supplylake.models.store import ModelStore
-from supplylake.operators.joins import lookup
+from supplylake.operators.joins import salted_join
 from supplylake.operators.series import zero_filled
 from supplylake.operators.trade import weekly_units
 from supplylake.scratch import materialize
@@ -52,7 +52,7 @@ def forecast_cases(sales: DataFrame, products: DataFrame, year: BusinessYear, la
     )
     cases = materialize(cases, "cases")
     momentum = cases.groupBy("category", "origin").agg(*named(category_momentum="avg((mean_4 + 1) / (mean_13 + 1))"))
-    with_momentum = lookup(cases, momentum, ["category", "origin"], spread_by="product_id", how="inner")
+    with_momentum = salted_join(cases, momentum, ["category", "origin"], spread_by="product_id", how="inner")
     return with_momentum.selectExpr("*", f"array({', '.join(LEVELS)}) AS levels")
 
 

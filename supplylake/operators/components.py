@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from supplylake.frames import observed
 from supplylake.functions.columns import named
+from supplylake.operators.joins import lookup
 from supplylake.scratch import materialize
 
 
@@ -29,9 +30,12 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the lower end of each edge on to that end's own smallest neighbour."""
+    """Move the lower end of each edge on to that end's own smallest neighbour.
+
+    Near the end, most edges of a large component share their lower end, so that join has to be spread.
+    """
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").selectExpr(
+    return lookup(edges, onward, ["root"], spread_by="node").selectExpr(
         "node", "coalesce(smallest, root) AS root", "smallest IS NOT NULL AS moved"
     )
 

@@ -50,11 +50,16 @@ def wrap(rows: DataFrame, source: Source, keep_empty: bool = False) -> DataFrame
     )
 
 
-def unwrap(bronze: DataFrame, source: Source) -> DataFrame:
-    """Turn bronze rows into cells, parsing each payload once. A malformed payload has only null fields."""
+def parsed_payload(schema: str) -> str:
+    """The payload read as strict JSON."""
     # The parser stops at the closing brace and would overlook text behind it.
     payload = r"if(endswith(trim(TRAILING ' \t\r\n' FROM payload), '}'), payload, NULL)"
-    fields = f"from_json({payload}, '{source.text_schema}', map('allowSingleQuotes', 'false'))"
+    return f"from_json({payload}, '{schema}', map('allowSingleQuotes', 'false'))"
+
+
+def unwrap(bronze: DataFrame, source: Source) -> DataFrame:
+    """Turn bronze rows into cells, parsing each payload once. A malformed payload has only null fields."""
+    fields = parsed_payload(source.text_schema)
     return bronze.selectExpr(*ENVELOPE, f"{fields} AS fields").selectExpr(*ENVELOPE, "fields.*")
 
 

@@ -6,18 +6,39 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
+from supplylake.functions.columns import named
 
+HOT_KEYS = 1000
+ROWS_PER_SALT = 1000
+MAX_SALTS = 4096
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
-    """Add a dimension's columns to facts of which one key may hold a large share.
 
-    Spark still broadcasts the dimension where it finds it small. Where it does not, a salt computed from the
-    ``spread_by`` expression deals each key's facts out over several partitions, which adaptive execution can
-    split further. The salt is a hash, so a retried task sends its rows to the same place again.
+def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join a dimension of any size to facts of which one key, null included, may hold a large share.
+
+    The facts are counted per key first. The busiest keys are dealt out over salts in proportion to their rows, and
+    only their dimension rows are copied; any other key holds under one part in ``HOT_KEYS`` of the facts and is joined
+    as it is. The salt is a hash of the ``spread_by`` expression, so a retried task sends its rows to the same place.
+    """
+    busy = facts.groupBy(*key).agg(*named(_rows="count(*)")).where(f"_rows > {ROWS_PER_SALT}")
+    busiest = busy.orderBy(F.desc("_rows"), *key).limit(HOT_KEYS)
+    salts = F.broadcast(busiest.select(*key, *named(_salts=f"int(least(ceil(_rows / {ROWS_PER_SALT}), {MAX_SALTS}))")))
+    facts, dimension = (join_groups(side, salts, key, "left") for side in (facts, dimension))
+    salted = facts.selectExpr("* EXCEPT (_salts)", f"pmod(hash({spread_by}), coalesce(_salts, 1)) AS _salt")
+    copies = dimension.selectExpr("* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt")
+    return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
+
+
+def salted_join(
+    many: DataFrame, few: DataFrame, key: Sequence[str], spread_by: str, how: str = "left", salts: int = 16
+) -> DataFrame:
+    """Join with the same number of salts for every key: for a side that is cheap to copy, and for streams.
+
+    Nothing is counted first. Spark still broadcasts ``few`` where it finds it small; where it does not, adaptive
+    execution can split the salted partitions further.
     """
-    salted = facts.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
-    copies = dimension.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    salted = many.selectExpr("*", f"pmod(hash({spread_by}), {salts}) AS _salt")
+    copies = few.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 

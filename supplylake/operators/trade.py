@@ -9,6 +9,9 @@ from supplylake.functions.money import NET_REVENUE
 from supplylake.operators.series import zero_filled
 from supplylake.operators.versions import greatest_per_key
 
+# Of a purchase-order line; null while it is open, and if it was received before it was ordered.
+LEAD_DAYS = "if(receipt_date >= order_date, datediff(receipt_date, order_date), NULL)"
+
 
 def with_revenue(sales: DataFrame) -> DataFrame:
     return sales.selectExpr("*", f"{NET_REVENUE} AS net_revenue")
@@ -38,8 +41,7 @@ def weekly_series(sales: DataFrame, year: BusinessYear) -> DataFrame:
 
 def receipts(purchases: DataFrame) -> DataFrame:
     """Purchases received on or after their order date, with the ``lead_days`` between."""
-    received = purchases.where("receipt_date >= order_date")
-    return received.selectExpr("*", "datediff(receipt_date, order_date) AS lead_days")
+    return purchases.where("receipt_date >= order_date").selectExpr("*", f"{LEAD_DAYS} AS lead_days")
 
 
 def stock_counts(stock: DataFrame, year: BusinessYear) -> DataFrame:

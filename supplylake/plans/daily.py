@@ -30,9 +30,7 @@ class TaskOutcome:
     error_message: str | None = None
 
 
-def run_daily(
-    lake: Lake, input_dir: str, run: Run, checks: Sequence[Check] = BUSINESS_CHECKS, line_breaks: bool = True
-) -> list[TaskOutcome]:
+def run_daily(lake: Lake, input_dir: str, run: Run, checks: Sequence[Check] = BUSINESS_CHECKS) -> list[TaskOutcome]:
     """Run the eight tasks and return how each ended: ``success``, ``failed``, or ``skipped`` after a failed stage.
 
     The ingests run side by side and one's failure does not stop the others. Gold is published before it is checked
@@ -45,7 +43,7 @@ def run_daily(
         return 0
 
     work: dict[str, Callable[[], int]] = {
-        **{f"ingest_{feed.name}": partial(ingest_feed, lake, feed, input_dir, run, line_breaks) for feed in FEEDS},
+        **{f"ingest_{feed.name}": partial(ingest_feed, lake, feed, input_dir, run) for feed in FEEDS},
         "ingest_market": lambda: ingest_market(lake, input_dir, run).records,
         "bronze_to_silver": lambda: sum(account.silver_rows for account in rebuild_silver(lake, run)),
         "silver_to_gold": lambda: sum(control.row_count for control in publish_gold(lake, run)),

@@ -88,7 +88,7 @@ def run_checks(
     return results
 
 
-def _outcomes(spark: SparkSession, data_dir: str, lake_dir: str | None, checks: Sequence[Check], task: str) -> DataFrame:
+def _results(spark: SparkSession, data_dir: str, lake_dir: str | None, checks: Sequence[Check], task: str) -> DataFrame:
     try:
         return run_checks(Lake(spark, lake_dir), Run(), checks, task, open_tables(spark, data_dir))
     except ChecksFailed as failure:
@@ -99,10 +99,10 @@ def business_checks(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, checks: Sequence[Check] = BUSINESS_CHECKS
 ) -> DataFrame:
     """Scan gold for missing, repeated and impossible values, and say whether a run could go on."""
-    return _outcomes(spark, data_dir, lake_dir, checks, "quality_checks")
+    return _results(spark, data_dir, lake_dir, checks, "quality_checks")
 
 
 def structural_tests(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Test that the keys of bronze and gold are present and unique, and that every fact finds its parent."""
-    results = _outcomes(spark, data_dir, lake_dir, STRUCTURAL_TESTS, "structural_tests")
+    results = _results(spark, data_dir, lake_dir, STRUCTURAL_TESTS, "structural_tests")
     return results.withColumnRenamed("check_name", "test_name").drop("gate")

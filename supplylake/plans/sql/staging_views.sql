@@ -1,5 +1,6 @@
 WITH typed_cells AS (
-    SELECT 'product' AS source_name, unnest(['is_active', 'base_price', 'base_cost', 'holding_cost_rate']) AS column_name,
+    SELECT 'product' AS source_name,
+        unnest(['is_active', 'base_price', 'base_cost', 'holding_cost_rate']) AS column_name,
         unnest([is_active::INT::VARCHAR, base_price::VARCHAR, base_cost::VARCHAR, holding_cost_rate::VARCHAR]) AS cell
     FROM product_versions WHERE standing
     UNION ALL

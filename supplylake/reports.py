@@ -41,18 +41,24 @@ REPORTS = (
     export.gold_warehouse_load,
     loads.duplicate_keys,
     loads.unreadable_cells,
+    loads.payload_drift,
+    loads.record_lineage,
     loads.load_changes,
     loads.source_freshness,
     loads.load_volume_anomalies,
     loads.search_hit_outcomes,
+    loads.comment_fetch_outcomes,
     rows.failed_rows,
     rows.orphan_rows,
+    rows.orphan_key_repairs,
     reconciliation.stock_reconciliation,
     reconciliation.in_transit_reconciliation,
     operations.unresolved_failures,
+    operations.run_outcomes,
     operations.task_reliability,
     products.product_history,
     revenue.monthly_product_revenue,
+    revenue.weekly_category_sales,
     revenue.revenue_rollup,
     revenue.top_products_per_category,
     revenue.abc_segmentation,

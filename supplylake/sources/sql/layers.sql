@@ -217,7 +217,8 @@ landed_comments AS (
         thread.snippet.publishedAt AS published_at
     FROM landed_videos JOIN (
         SELECT partition_date, video_id, unnest(items[1:20]).snippet.topLevelComment AS thread
-        FROM (FROM comment_responses QUALIFY response_id = max(response_id) OVER (PARTITION BY partition_date, video_id))
+        FROM (FROM comment_responses
+            QUALIFY response_id = max(response_id) OVER (PARTITION BY partition_date, video_id))
         WHERE error IS NULL
     ) USING (partition_date, video_id)
     WHERE thread IS NOT NULL

@@ -20,6 +20,7 @@ SUPPLIED_SCHEMAS = {
 TABLE_NAMES = (
     *(f"{layer}_{source.name}" for layer in ("bronze", "stg", "silver") for source in SOURCES),
     *(table.name for table in GOLD),
+    "run_log",
 )
 
 
@@ -62,6 +63,8 @@ class Tables(ABC):
 
     def table(self, name: str) -> DataFrame:
         """A table by its public name: ``bronze_sales``, ``stg_sales``, ``silver_sales``, ``fact_sales``, ..."""
+        if name == "run_log":
+            return self.run_log()
         for table in GOLD:
             if name == table.name:
                 return self.gold(table)

@@ -22,8 +22,9 @@ class Rewrite:
 class VersionedTable:
     """Each merge rewrites only the files that hold one of its keys, then publishes the list of live files.
 
-    Nothing is changed in place: until the list is published, readers see the previous version whole. There may be
-    one writer at a time.
+    Files are cut by key range, so where ids rise with time, corrections of recent records leave the old files alone.
+    Nothing is changed in place or removed: until the list is published, readers see the previous version whole. There
+    may be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -52,7 +53,7 @@ class VersionedTable:
         combine: Callable[[DataFrame], DataFrame],
         version: int | None = None,
     ) -> None:
-        """Merge ``changes`` into the table. ``combine`` reduces stored and new rows to at most one row per key.
+        """Merge ``changes``, one row per key. ``combine`` reduces a key's stored and new row to at most one.
 
         A stream passes its batch number as the ``version``: a batch that is replayed is then not applied twice.
         """
@@ -71,7 +72,7 @@ class VersionedTable:
                 listing = self._listing(latest)
                 live, retired = listing["live"], self._files_holding(listing, changes.selectExpr(*key))
                 rows = changes.unionByName(self._scan({**listing, "retired": retired}, "retired"))
-            merged = combine(rows)
+            merged = combine(rows.repartitionByRange(*key))
             merged.write.parquet(f"{self.path}/data/{version}", "overwrite")
         finally:
             changes.unpersist()
@@ -84,7 +85,7 @@ class VersionedTable:
     def _files_holding(self, listing: dict, keys: DataFrame) -> list[str]:
         """The live files with any of the keys; only the key columns of the table are read."""
         located = self._scan(listing, "live").selectExpr(*keys.columns, "_metadata.file_name")
-        hits = join_groups(located, keys.distinct(), keys.columns, "left_semi").select("file_name").distinct()
+        hits = join_groups(located, keys, keys.columns, "left_semi").select("file_name").distinct()
         names = {row.file_name for row in hits.collect()}
         return [file for file in listing["live"] if file.partition("/")[2] in names]
 

@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from supplylake.catalog import Source
+from supplylake.session import default_settings
 from supplylake.sources.extracts import extract_cells, extract_schema
 from supplylake.sources.versioned import VersionedTable
 
+# The streams accept rows of any lateness, so their state has to live on disk, not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(spark: SparkSession, inbox: str, source: Source, files_per_batch: int | None = None) -> DataFrame:
     """The cells of the Parquet extracts that appear in ``<inbox>/<extract>/``, as a stream."""
@@ -39,7 +48,10 @@ class StreamJob(ABC):
         """Run a batch ``every`` interval, such as ``"1 minute"``; without one, work off what is there and stop."""
         streams = [read_arrivals(self.spark, inbox, source, files_per_batch) for source in self.sources]
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        # A stream keeps the settings with which it was started.
+        with default_settings(self.spark, STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         self.start(inbox, files_per_batch=files_per_batch).awaitTermination()

@@ -7,7 +7,7 @@ from supplylake.catalog import SALES, STOCK
 from supplylake.functions.columns import named
 from supplylake.functions.money import NET_REVENUE
 from supplylake.operators.envelope import ENVELOPE, ENVELOPE_SCHEMA, typed
-from supplylake.operators.joins import lookup
+from supplylake.operators.joins import salted_join
 from supplylake.plans.silver import merge_increment
 from supplylake.streaming.job import StreamJob
 
@@ -91,9 +91,8 @@ class SalesWithoutStock(StreamJob):
     def writer(self, sales: DataFrame, stock: DataFrame) -> DataStreamWriter:
         orders = typed(sales, SALES).where("qty > 0").select("sales_id", "product_id", "order_date")
         out_days = typed(stock, STOCK).where("on_hand_qty <= 0").selectExpr("product_id", "stock_date AS order_date")
-        flags = lookup(
-            orders.dropna().dropDuplicates(), out_days.dropna().dropDuplicates(), out_days.columns, "sales_id", "inner"
-        )
+        orders, out_days = (side.dropna().dropDuplicates() for side in (orders, out_days))
+        flags = salted_join(orders, out_days, ["product_id", "order_date"], spread_by="sales_id", how="inner")
         return flags.writeStream.format("parquet").option("path", f"{self.folder}/flags")
 
     def result(self) -> DataFrame:

@@ -36,7 +36,8 @@ class LiveOrders(StreamJob):
         merge_increment(self.table("order_lines"), PURCHASING, cells, batch)
 
     def result(self) -> DataFrame:
-        return live_rows(self.table("order_lines"), PURCHASING).selectExpr(*PURCHASING.columns, f"{ORDER_STATE} AS state")
+        lines = live_rows(self.table("order_lines"), PURCHASING)
+        return lines.selectExpr(*PURCHASING.columns, f"{ORDER_STATE} AS state")
 
 
 def _latest_reports(reports: DataFrame) -> DataFrame:

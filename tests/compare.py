@@ -1,6 +1,7 @@
-"""Comparing a Spark result with DuckDB's: same columns, same types, same rows in any order."""
+"""Comparing a Spark result with expected rows or with DuckDB's: same columns, same types, same rows in any order."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -11,7 +12,7 @@ SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timesta
 
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each Parquet table of the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for table in Path(data_dir).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
         connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
@@ -28,8 +29,8 @@ def _same(found, expected) -> bool:
     return found == expected
 
 
-def assert_same_rows(found, expected) -> None:
-    found, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (found, expected))
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    found, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (result.collect(), expected))
     for ours, theirs in zip(found, expected):
         assert len(ours) == len(theirs) and all(map(_same, ours, theirs)), f"found {ours}, expected {theirs}"
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
@@ -40,4 +41,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
         expected = connection.sql(sql)
         types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} != {expected.columns}, {types}"
-        assert_same_rows(result.collect(), expected.fetchall())
+        assert_rows(result, expected.fetchall())
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
