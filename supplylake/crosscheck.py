@@ -11,9 +11,12 @@ from pathlib import Path
 LAYERS = Path(__file__).parent / "sources" / "sql" / "layers.sql"
 
 
+def with_layers(statement: str) -> str:
+    """The statement preceded by the definitions that it may use."""
+    return f"{LAYERS.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
+
+
 def crosscheck_sql(query: Callable) -> str | None:
     """One self-contained statement that returns what ``query`` does; None if its result is not exact."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
-    return f"{LAYERS.read_text(encoding='utf-8')}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return with_layers(path.read_text(encoding="utf-8")) if path.exists() else None

@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from supplylake.crosscheck import with_layers
+
 SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -19,6 +21,12 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def layer_rows(statement: str, data_dir) -> list[tuple]:
+    """The rows of a DuckDB statement over the folder's tables and the layers derived from them."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_layers(statement)).fetchall()
+
+
 def _sort_key(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
