@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplylake.catalog import FEEDS, SOURCES, Source
 from supplylake.functions.columns import named, quoted, struct_of
-from supplylake.functions.dates import seconds_between
-from supplylake.operators import market
+from supplylake.functions.dates import month_of, seconds_between
 from supplylake.operators.envelope import ENVELOPE, parsed_payload, typed
 from supplylake.operators.series import stack
 from supplylake.operators.versions import greatest_per_key, version_history, version_order
@@ -16,9 +15,13 @@ from supplylake.sources.lake import Lake, open_tables
 # The day after the last weekly delivery that belongs to the business year.
 YEAR_END_CLOSE = datetime(2026, 1, 13)
 
+# Deliveries are weekly: one missed is a warning, two are a failure.
+WARN_HOURS = 7 * 24
+FAIL_HOURS = 14 * 24
+
 
 def repeated_records(cells: DataFrame, source: Source) -> DataFrame:
-    """``variants`` counts the distinct typed contents among a record's copies; 1 means that they merely repeat."""
+    """Count the copies and the distinct typed contents of each record per logical date, and keep the repeats."""
     content = f"struct({', '.join(f'{field.value} AS {field.column}' for field in source.fields)})"
     return (
         cells.where("source_record_id IS NOT NULL")
@@ -29,7 +32,11 @@ def repeated_records(cells: DataFrame, source: Source) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that one delivery holds more than once, telling harmless repeats from conflicting versions."""
+    """The keys that one delivery holds more than once, telling harmless repeats from conflicting versions.
+
+    One row per source, logical date and record id with several ``copies``. ``variants`` counts their distinct contents
+    once typed, so ``3`` and ``3.0`` agree. Above 1, silver had to choose between versions ingested together.
+    """
     tables = open_tables(spark, data_dir)
     return stack(*(repeated_records(tables.standing(source), source) for source in SOURCES))
 
@@ -46,7 +53,11 @@ def rows_with_problems(cells: DataFrame, source: Source) -> DataFrame:
 
 
 def unreadable_cells(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """List every cell that would fail the silver build or silently become null, and quarantine its row."""
+    """List every cell that would fail the silver build or silently become null, and quarantine its row.
+
+    One row per cell that is not empty and does not fit its type, also in loads that were since replaced. A cell that
+    ``is_strict`` stops the build while it is in bronze. The affected rows are kept whole in ``quality/quarantine``.
+    """
     tables = open_tables(spark, data_dir)
     affected = stack(*(rows_with_problems(tables.delivered(source), source) for source in SOURCES))
     quarantine = Lake(spark, lake_dir).replace("quality", "quarantine", affected)
@@ -56,7 +67,7 @@ def unreadable_cells(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 
 def drifting_fields(bronze: DataFrame, source: Source) -> DataFrame:
-    """Rows are counted per list of field names first; only those few lists are compared with the declared one."""
+    """Compare payloads with the declared fields. Rows are counted per list of field names first, and those are few."""
     declared = f"array({', '.join(map(repr, source.field_names))})"
     findings = f"""if(names IS NULL, array(struct(string(NULL) AS field_name, 'malformed' AS drift)), concat(
         transform(array_except({declared}, names), name -> struct(name AS field_name, 'absent' AS drift)),
@@ -72,13 +83,17 @@ def drifting_fields(bronze: DataFrame, source: Source) -> DataFrame:
 
 
 def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates whose payloads lack a declared field, carry an unknown one or are no JSON objects at all."""
+    """The dates whose payloads lack a declared field, carry an unknown one or are no JSON objects at all.
+
+    Typing passes over all three without a word, so this is where a changed file layout shows. There is one row per
+    source, logical date, kind of ``drift`` (``absent``, ``extra`` or ``malformed``) and field, with its rows.
+    """
     tables = open_tables(spark, data_dir)
     return stack(*(drifting_fields(tables.standing(source), source) for source in SOURCES))
 
 
 def winning_loads(cells: DataFrame, source: Source) -> DataFrame:
-    """Of versions that are alike in time and content, the one of the later logical date is taken as the origin."""
+    """The lineage of each key's newest version. Of versions alike in time and content, the later date's is taken."""
     winners = greatest_per_key(
         typed(cells, source).where(source.has_key),
         source.key,
@@ -99,7 +114,11 @@ def winning_loads(cells: DataFrame, source: Source) -> DataFrame:
 
 
 def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every record to the run and logical date that supplied its newest version, or that removed it."""
+    """Trace every record to the run and logical date that supplied its newest version, or that removed it.
+
+    One row per source and key in bronze, with the number of its ``versions`` and when the first was ingested. A
+    record that is not ``is_live`` is absent from silver because its newest version is incomplete or blank.
+    """
     tables = open_tables(spark, data_dir)
     return stack(*(winning_loads(tables.standing(source), source) for source in SOURCES))
 
@@ -125,15 +144,20 @@ def changes_per_ingestion(cells: DataFrame, source: Source, late_days: int = 7)
 
 
 def load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each ingestion of each feed really brought: new, corrected, merely resent and late records."""
+    """What each ingestion of each feed really brought: new, corrected, merely resent and late records.
+
+    One row per feed and ingestion time. Each record is compared, as typed, with its version before that time, so
+    ``new_keys``, ``changed_keys`` and ``unchanged_keys`` add up to the distinct ids. ``late_keys`` are the new ones
+    dated more than a week before their ingestion.
+    """
     tables = open_tables(spark, data_dir)
     return stack(*(changes_per_ingestion(tables.standing(source), source) for source in FEEDS))
 
 
 def freshness(
-    cells: DataFrame, source: Source, as_of: datetime, warn_hours: int = 168, fail_hours: int = 336
+    cells: DataFrame, source: Source, as_of: datetime, warn_hours: int = WARN_HOURS, fail_hours: int = FAIL_HOURS
 ) -> DataFrame:
-    """One row, also for a source that was never ingested, which fails."""
+    """The age and size of a source's last ingestion, as one row even if there never was one."""
     seconds = seconds_between("last_ingestion", f"TIMESTAMP_NTZ'{as_of}'")
     return (
         cells.groupBy("ingestion_timestamp")
@@ -151,10 +175,20 @@ def freshness(
     )
 
 
-def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_END_CLOSE) -> DataFrame:
-    """How long ago each source was last ingested: pass within one week, warn within two, otherwise fail."""
+def source_freshness(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = YEAR_END_CLOSE,
+    warn_hours: int = WARN_HOURS,
+    fail_hours: int = FAIL_HOURS,
+) -> DataFrame:
+    """How long ago each source was last ingested, as pass, warn or fail.
+
+    One row per source, with the ``age_hours`` at ``as_of`` and the ``last_rows`` that came then. A source that was
+    never ingested fails.
+    """
     tables = open_tables(spark, data_dir)
-    return stack(*(freshness(tables.delivered(source), source, as_of) for source in SOURCES))
+    return stack(*(freshness(tables.delivered(source), source, as_of, warn_hours, fail_hours) for source in SOURCES))
 
 
 def volume_outcomes(delivered: DataFrame, history: int = 8, min_history: int = 4) -> DataFrame:
@@ -177,21 +211,37 @@ def volume_outcomes(delivered: DataFrame, history: int = 8, min_history: int = 4
 
 
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the deliveries that are under half or over twice the size of the recent ones."""
+    """Flag the deliveries that are far smaller or larger than the recent ones, such as files that were cut short.
+
+    One row per feed and logical date. The ``baseline`` is the mean size of up to eight earlier dates. A delivery is
+    ``low`` under half of it, ``high`` over twice, and ``unknown`` until there are four dates to compare with.
+    """
     tables = open_tables(spark, data_dir)
     return volume_outcomes(stack(*(tables.delivered(source).selectExpr(*ENVELOPE) for source in FEEDS)))
 
 
-def search_hit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every search hit, whether it was landed and, if not, which rule dropped it."""
-    responses = open_tables(spark, data_dir).market_responses()
-    hits = market.search_hits(responses.topics, responses.searches)
-    return market.hit_outcomes(hits, market.video_details(responses.videos))
+def arrival_delays(delivered: DataFrame) -> DataFrame:
+    """Summarise the days from each record's own date to its first ingestion.
 
+    The percentiles are exact and small: they keep one counter per distinct number of days.
+    """
+    percentile = "int(percentile_disc({}) WITHIN GROUP (ORDER BY days))".format
+    return (
+        delivered.groupBy("source_name", "source_record_id", *named(day="date(record_timestamp)"))
+        .agg(*named(arrived="date(min(ingestion_timestamp))"))
+        .selectExpr("*", "datediff(arrived, day) AS days")
+        .where("source_record_id IS NOT NULL AND days IS NOT NULL")
+        .groupBy("source_name", *named(business_month=month_of("day")))
+        .agg(*named(records="count(*)", p50_days=percentile(0.5), p95_days=percentile(0.95), max_days="max(days)"))
+    )
 
-def comment_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every landed video, how the request for its comments ended and how many of them were landed."""
-    responses = open_tables(spark, data_dir).market_responses()
-    owners = market.video_owners(market.search_hits(responses.topics, responses.searches))
-    videos = market.video_records(owners, market.video_details(responses.videos))
-    return market.fetch_outcomes(videos, responses.comments)
+
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long records take to arrive, which says when a month can be closed and how far back to reload.
+
+    One row per dated feed and month of its order or stock dates. Half and 95% of the ``records`` were first ingested
+    within ``p50_days`` and ``p95_days`` of their date. A record whose date was corrected counts under each date.
+    """
+    tables = open_tables(spark, data_dir)
+    dated_feeds = (source for source in FEEDS if source.time_field)
+    return arrival_delays(stack(*(tables.delivered(source).selectExpr(*ENVELOPE) for source in dated_feeds)))

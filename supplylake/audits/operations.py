@@ -17,6 +17,7 @@ ATTEMPT_ORDER = ["end_time", "status", "error_message"]
 
 
 def still_failed(log: DataFrame) -> DataFrame:
+    """Keep each task's last attempt in its run, if that failed."""
     last = greatest_per_key(log.distinct(), TASK_OF_RUN, ATTEMPT_ORDER, attempts="count(*)")
     return last.where("status = 'failed'").selectExpr(
         *TASK_OF_RUN, "attempts", "end_time AS failed_at", f"right(error_message, {ERROR_TAIL_LENGTH}) AS error_tail"
@@ -24,12 +25,16 @@ def still_failed(log: DataFrame) -> DataFrame:
 
 
 def unresolved_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tasks whose last attempt failed and that need a restart, with the end of their error text."""
+    """The tasks whose last attempt failed and that need a restart, with the end of their error text.
+
+    One row per job, run and task. A failure that a later attempt made good is not listed. ``error_tail`` is the last
+    2,000 characters of the message, where the cause usually stands.
+    """
     return still_failed(open_tables(spark, data_dir).run_log())
 
 
 def summarise_runs(log: DataFrame) -> DataFrame:
-    """A run has ``failed`` if a task's last attempt did, and has ``recovered`` if only earlier attempts did."""
+    """Reduce the log to each task's last attempt, and those to one row per run."""
     tasks = greatest_per_key(
         log.distinct(),
         TASK_OF_RUN,
@@ -53,12 +58,16 @@ def summarise_runs(log: DataFrame) -> DataFrame:
 
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per run: how it ended, its retries and volume, and the task that held it up longest."""
+    """One line per run: how it ended, its retries and volume, and the task that held it up longest.
+
+    A run has ``failed`` if the last attempt of any task did, and has ``recovered`` if only earlier attempts did. The
+    ``slowest_task`` is measured from its first start to its last end, so the waits between retries count.
+    """
     return summarise_runs(open_tables(spark, data_dir).run_log())
 
 
 def reliability(log: DataFrame) -> DataFrame:
-    """Volumes and run times are those of successful attempts; an attempt that ends before it starts has no time."""
+    """Summarise the attempts of each job's tasks. The median is exact, yet its values are never gathered."""
     task = ["job_name", "task_id"]
     attempts = log.distinct()
     counts = attempts.groupBy(*task).agg(
@@ -81,5 +90,9 @@ def reliability(log: DataFrame) -> DataFrame:
 
 
 def task_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failure rate, volume and run time of each task of each job."""
+    """Failure rate, volume and run time of each task of each job.
+
+    ``failure_rate`` is the share of all ``attempts`` that failed. Volumes and run times are those of the successful
+    ones, and an attempt without a start, or that ends before it, has no time.
+    """
     return reliability(open_tables(spark, data_dir).run_log())

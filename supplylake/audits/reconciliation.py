@@ -13,7 +13,7 @@ IN_ORDER = "OVER (PARTITION BY product_id ORDER BY date_day)"
 
 
 def unexplained_changes(stock: DataFrame, sales: DataFrame, purchases: DataFrame, year: BusinessYear) -> DataFrame:
-    """Only a count that follows one of the day before can be reconciled. Returns count as negative sales."""
+    """Balance each counted day against the day before. The three facts are stacked and summed in one shuffle."""
     events = stack(
         stock_counts(stock, year).selectExpr("product_id", "date_day", "on_hand_qty"),
         sales.selectExpr("product_id", "order_date AS date_day", "qty"),
@@ -38,12 +38,20 @@ def unexplained_changes(stock: DataFrame, sales: DataFrame, purchases: DataFrame
 
 
 def stock_reconciliation(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """The days on which a product's change in stock is not explained by its receipts and sales."""
+    """The days on which a product's change in stock is not explained by its receipts and sales.
+
+    Only a count that follows one of the day before can be reconciled. ``difference`` is the closing stock less what
+    the opening stock, the units ``received`` and the units ``sold`` lead to expect, so a negative one is shrinkage.
+    Returns count as negative sales.
+    """
     return unexplained_changes(*current_tables(spark, data_dir, STOCK, SALES, PURCHASING), year)
 
 
 def in_transit_differences(stock: DataFrame, purchases: DataFrame, year: BusinessYear) -> DataFrame:
-    """An order adds to what is open and its receipt takes it back; a running sum over days replaces a range join."""
+    """Compare the reported in-transit stock with the open orders.
+
+    An order adds to what is open and its receipt takes it back, so a running sum over days replaces a range join.
+    """
     ever_open = purchases.where(
         "qty_ordered > 0 AND order_date IS NOT NULL AND (receipt_date IS NULL OR receipt_date > order_date)"
     )
@@ -68,5 +76,9 @@ def in_transit_differences(stock: DataFrame, purchases: DataFrame, year: Busines
 
 
 def in_transit_reconciliation(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """The days on which the reported in-transit stock disagrees with the purchase orders open on that day."""
+    """The days on which the reported in-transit stock disagrees with the purchase orders open on that day.
+
+    A line is open from its order date until the day before its receipt. A positive ``difference`` is stock said to be
+    on its way that no order accounts for; a negative one points to orders that were never closed.
+    """
     return in_transit_differences(*current_tables(spark, data_dir, STOCK, PURCHASING), year)

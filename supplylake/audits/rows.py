@@ -1,81 +1,73 @@
 """The gold rows behind a failed check, so that they can be corrected at the source."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplylake.functions.columns import named
-from supplylake.operators import star
-from supplylake.operators.checks import missing_parents
+from supplylake.operators.checks import Relationship, missing_parents
 from supplylake.operators.joins import salted_join
 from supplylake.operators.series import stack
-from supplylake.plans.quality import RELATIONSHIPS
+from supplylake.operators.star import GOLD_BY_NAME
+from supplylake.plans.quality import BUSINESS_RULES, RELATIONSHIPS, BusinessRule
 from supplylake.sources.lake import open_tables
 
 
-@dataclass(frozen=True)
-class Breach:
-    """A business rule: the condition that breaks it, and an amount that says how badly."""
+def _identity(table: str) -> tuple[str, str]:
+    """The two columns by which a reader finds a gold row again."""
+    gold = GOLD_BY_NAME[table]
+    return f"{gold.source.key[0]} AS row_id", f"{gold.day} AS row_date"
 
-    name: str
-    broken_if: str
-    amount: str
 
-
-BREACHES = {
-    star.FACT_SALES: (
-        Breach("negative_qty", "qty < 0", "qty"),
-        Breach("negative_price", "unit_price < 0", "unit_price"),
-    ),
-    star.FACT_PURCHASING: (
-        Breach("over_receipt", "qty_received > qty_ordered", "bigint(qty_received) - qty_ordered"),
-        Breach("receipt_before_order", "receipt_date < order_date", "datediff(order_date, receipt_date)"),
-    ),
-    star.FACT_DAILY_STOCK: (Breach("negative_stock", "on_hand_qty < 0", "on_hand_qty"),),
-    star.FACT_VIDEOS: (Breach("negative_views", "view_count < 0", "view_count"),),
-}
-
-
-def _identity(table: star.GoldTable) -> tuple[str, str]:
-    return f"{table.source.key[0]} AS row_id", f"{table.day} AS row_date"
-
-
-def breaching_rows(rows: DataFrame, table: star.GoldTable, rules: Sequence[Breach]) -> DataFrame:
-    """One row per rule and row that breaks it, from one filtered scan of the table."""
-    verdicts = ", ".join(f"'{rule.name}', {rule.broken_if}, CAST({rule.amount} AS DECIMAL(38, 3))" for rule in rules)
+def breaching_rows(rows: DataFrame, rules: Sequence[BusinessRule]) -> DataFrame:
+    """One row per rule and row that breaks it, from one filtered scan of the table that the rules are about."""
+    verdicts = (
+        F.struct(
+            F.lit(rule.listed_as).alias("rule_name"),
+            *named(broken=f"({rule.broken_if})", amount=f"CAST({rule.amount} AS DECIMAL(38, 3))"),
+        )
+        for rule in rules
+    )
     return (
         rows.where(" OR ".join(f"({rule.broken_if})" for rule in rules))
-        .selectExpr(*_identity(table), f"stack({len(rules)}, {verdicts}) AS (rule_name, broken, amount)")
+        .select("*", F.inline(F.array(*verdicts)))
         .where("broken")
-        .selectExpr("rule_name", "row_id", "row_date", "amount")
+        .selectExpr("rule_name", *_identity(rules[0].table), "amount")
     )
 
 
-def failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales, purchases, stock levels and videos that break a business rule, and by how much."""
-    tables = open_tables(spark, data_dir)
-    return stack(*(breaching_rows(tables.gold(table), table, rules) for table, rules in BREACHES.items()))
-
+def failed_rows(spark: SparkSession, data_dir: str, rules: Sequence[BusinessRule] = BUSINESS_RULES) -> DataFrame:
+    """The sales, purchases, stock levels and videos that break a business rule, and by how much.
 
-def orphans(rows: DataFrame, table: star.GoldTable, column: str, parent: DataFrame) -> DataFrame:
-    """The rows whose non-null ``column`` matches no parent exactly. Only the unmatched values meet the rows."""
-    missing = missing_parents(rows, parent, column).select(column)
-    children = rows.selectExpr(*_identity(table), column)
-    return salted_join(children, missing, [column], spread_by="row_id, row_date", how="left_semi").selectExpr(
-        f"'{table.name}' AS table_name", "row_id", "row_date", f"{column} AS missing_key"
+    These are the rows that the business checks count, and a row may break several rules. ``amount`` is the negative
+    value itself, the units received too many, or the days by which a receipt precedes its order.
+    """
+    tables, by_table = open_tables(spark, data_dir), defaultdict(list)
+    for rule in rules:
+        by_table[rule.table].append(rule)
+    return stack(*(breaching_rows(tables.table(name), its_rules) for name, its_rules in by_table.items()))
+
+
+def orphans(rows: DataFrame, parent: DataFrame, link: Relationship) -> DataFrame:
+    """The rows whose reference matches no parent. Only the unmatched values, not the parents, meet the rows."""
+    missing = missing_parents(rows, parent, link.column).select(link.column)
+    children = rows.selectExpr(*_identity(link.table), link.column)
+    return salted_join(children, missing, [link.column], spread_by="row_id, row_date", how="left_semi").selectExpr(
+        f"'{link.table}' AS table_name", "row_id", "row_date", f"{link.column} AS missing_key"
     )
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows that refer to a product or video that gold does not have."""
-    tables, by_name = open_tables(spark, data_dir), {table.name: table for table in star.GOLD}
-    return stack(
-        *(
-            orphans(tables.table(link.table), by_name[link.table], link.column, tables.table(link.parent))
-            for link in RELATIONSHIPS
-        )
-    )
+    """The fact rows that refer to a product or video that gold does not have.
+
+    These are the rows that the relationship tests count. Ids match exactly, so a stray space or leading zero makes
+    an orphan, whereas a missing reference or an inactive product does not.
+    """
+    table = cache(open_tables(spark, data_dir).table)
+    return stack(*(orphans(table(link.table), table(link.parent), link) for link in RELATIONSHIPS))
 
 
 def likely_parents(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
@@ -95,7 +87,11 @@ def likely_parents(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame
 
 
 def orphan_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product id that the master lacks, the product that was probably meant and the rows it would mend."""
+    """For each product id that the master lacks, the product that was probably meant and the rows it would mend.
+
+    ``likely_key`` is the one product whose id differs only in case, outer spaces or leading zeros. It is null if there
+    are no such ``candidates``, or several. Nothing is changed: the repair belongs in the source system.
+    """
     tables = open_tables(spark, data_dir)
     facts = [tables.table(link.table).select(link.column) for link in RELATIONSHIPS if link.parent == "dim_product"]
     return likely_parents(stack(*facts), tables.table("dim_product"), "product_id")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplylake.catalog import FEEDS, SOURCES
 from supplylake.functions.dates import BusinessYear
+from supplylake.operators.checks import Check
 from supplylake.plans import daily, export, gold, ingest, quality, silver
 from supplylake.reports import REPORTS
 from supplylake.session import build_session
@@ -37,6 +38,8 @@ STREAMS = {
 
 # A report's parameters of these types become options of its command.
 OPTION_TYPES = {
+    int: int,
+    float: float,
     str | None: str,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
@@ -44,9 +47,13 @@ OPTION_TYPES = {
 }
 
 
+def _suite(args: argparse.Namespace) -> tuple[Check, ...]:
+    return quality.BUSINESS_CHECKS + (quality.load_checks(args.checks) if args.checks else ())
+
+
 def run_daily(lake: Lake, run: Run, args: argparse.Namespace) -> int:
     """Land all sources, rebuild silver, publish gold and check it. Repeat a run id to resume that run."""
-    outcomes = daily.run_daily(lake, args.input, run)
+    outcomes = daily.run_daily(lake, args.input, run, _suite(args), args.incremental)
     daily.outcome_table(lake.spark, outcomes).show(truncate=False)
     return int(any(outcome.status != "success" for outcome in outcomes))
 
@@ -75,12 +82,13 @@ def run_backfill(lake: Lake, run: Run, args: argparse.Namespace) -> None:
 
 def run_silver(lake: Lake, run: Run, args: argparse.Namespace) -> None:
     """Rebuild the silver tables from bronze."""
-    print(*silver.rebuild_silver(lake, run), sep="\n")
+    refresh = silver.update_silver if args.incremental else silver.rebuild_silver
+    print(*refresh(lake, run), sep="\n")
 
 
 def run_merge(lake: Lake, run: Run, args: argparse.Namespace) -> None:
-    """Merge some logical dates of bronze into a source's table of newest versions."""
-    silver.merge_dates(lake, SOURCE_BY_NAME[args.source], run)
+    """Merge new logical dates of bronze into a source's table of newest versions."""
+    print(silver.merge_dates(lake, SOURCE_BY_NAME[args.source], run).bronze_rows, "rows merged")
 
 
 def run_gold(lake: Lake, run: Run, args: argparse.Namespace) -> None:
@@ -90,7 +98,8 @@ def run_gold(lake: Lake, run: Run, args: argparse.Namespace) -> None:
 
 def run_check(lake: Lake, run: Run, args: argparse.Namespace) -> None:
     """Run the business checks on stored gold."""
-    quality.run_checks(lake, run).show(len(quality.BUSINESS_CHECKS), truncate=False)
+    checks = _suite(args)
+    quality.run_checks(lake, run, checks).show(len(checks), truncate=False)
 
 
 def run_test(lake: Lake, run: Run, args: argparse.Namespace) -> None:
@@ -126,8 +135,14 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _command(commands, name: str, function: Callable, **defaults) -> argparse.ArgumentParser:
-    summary = function.__doc__.splitlines()[0]
-    parser = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
+    """A subcommand whose help is the docstring of the function behind it."""
+    description = inspect.getdoc(function).replace("``", "")
+    parser = commands.add_parser(
+        name,
+        help=description.splitlines()[0].replace("%", "%%"),
+        description=description,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     parser.set_defaults(**defaults)
     return parser
 
@@ -153,9 +168,16 @@ def _query(parser: argparse.ArgumentParser, reads_data: bool = True) -> argparse
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="supplylake", description=__doc__)
+    parser.add_argument("--master", help="such as 'local[*]' to run on this machine; default: spark-submit's")
     commands = parser.add_subparsers(required=True, metavar="command")
+    _add_jobs(commands)
+    _add_queries(commands)
+    return parser
 
-    _job(commands, "run", run_daily, reads_files=True, dated=True)
+
+def _add_jobs(commands) -> None:
+    """The commands that change a lake and log a task."""
+    whole = _job(commands, "run", run_daily, reads_files=True, dated=True)
     single = _job(commands, "ingest", run_ingest, reads_files=True, dated=True)
     single.add_argument("source", choices=[*FEED_BY_NAME, "market"])
     _job(commands, "import", run_import).add_argument("--data", required=True, help="folder of extracts")
@@ -163,37 +185,47 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("source", choices=FEED_BY_NAME)
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
-    _job(commands, "silver", run_silver)
+    rebuild = _job(commands, "silver", run_silver)
     _job(commands, "merge", run_merge, dated=True).add_argument("source", choices=SOURCE_BY_NAME)
     _job(commands, "gold", run_gold)
-    _job(commands, "check", run_check)
+    check = _job(commands, "check", run_check)
     _job(commands, "test", run_test)
     copy = _job(commands, "export", run_export)
     copy.add_argument("--format", required=True, help="a Spark data source, such as jdbc or orc")
     copy.add_argument("--option", action="append", required=True, help="NAME=VALUE; {table} is the table's name")
+    for job in (whole, rebuild):
+        job.add_argument("--incremental", action="store_true", help="parse only the new logical dates of bronze")
+    for job in (whole, check):
+        job.add_argument("--checks", help="TOML file of checks to run besides the built-in ones")
+
 
+def _add_queries(commands) -> None:
+    """The commands that return rows."""
     reports = _command(commands, "report", run_report).add_subparsers(required=True, metavar="name")
     for report in REPORTS:
         options = _query(_command(reports, report.__name__, report, query=run_report, report=report))
         for name, parameter in inspect.signature(report).parameters.items():
             if parameter.annotation in OPTION_TYPES:
-                flag = f"--{name.replace('_', '-')}"
-                options.add_argument(flag, type=OPTION_TYPES[parameter.annotation], default=parameter.default)
+                options.add_argument(
+                    f"--{name.replace('_', '-')}",
+                    type=OPTION_TYPES[parameter.annotation],
+                    default=parameter.default,
+                    help="default: %(default)s",
+                )
     _query(_command(commands, "sql", run_sql, query=run_sql)).add_argument("statement")
     stream = _query(_command(commands, "stream", run_stream, query=run_stream), reads_data=False)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which extracts arrive")
     stream.add_argument("--folder", required=True, help="folder of the stream's checkpoint and tables")
     stream.add_argument("--every", help="batch interval such as '1 minute'; default: catch up and stop")
-    stream.add_argument("--files-per-batch", type=int)
-    return parser
+    stream.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("supplylake").setLevel(logging.INFO)
-    spark = spark or build_session()
+    spark = spark or build_session(args.master)
     if "job" in args:
         run = Run(args.run_id, tuple(args.date) if args.date else None, args.job_name)
         try:

@@ -13,25 +13,34 @@ class FileSystem:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_local(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
+    def qualified(self, path: str) -> str:
+        """The one spelling of a path: absolute, with its scheme and without a trailing slash."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
         """Sorted names in a folder, without those that Spark treats as hidden; none if it is absent."""
-        if not self.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible(folder))
+
+    def sizes(self, folder: str) -> dict[str, int]:
+        """The bytes of each file among the folder's ``names``."""
+        return {name: status.getLen() for name, status in self._visible(folder).items()}
 
     def size(self, path: str) -> int:
         return self._fs.getFileStatus(self._path(path)).getLen()
 
-    def first_line(self, path: str) -> str:
-        """The first line of a UTF-8 file, which may be gzipped."""
+    def first_line(self, path: str) -> str | None:
+        """The first line that is not blank of a UTF-8 file, which may be gzipped; None if there is none."""
         with closing(self._fs.open(self._path(path))) as stored:
             stream = self._new("java.util.zip.GZIPInputStream", stored) if path.endswith(".gz") else stored
-            text = self._new("java.io.InputStreamReader", stream, "UTF-8")
-            return self._new("java.io.BufferedReader", text).readLine() or ""
+            text = self._new("java.io.BufferedReader", self._new("java.io.InputStreamReader", stream, "UTF-8"))
+            return next((line for line in iter(text.readLine, None) if line.strip()), None)
 
     def publish_line(self, path: str, line: str) -> None:
         """Write a one-line file that readers see either whole or not at all."""
@@ -49,5 +58,10 @@ class FileSystem:
         self._fs.mkdirs(self._path(folder))
         self._fs.deleteOnExit(self._path(folder))
 
+    def _visible(self, folder: str) -> dict:
+        statuses = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        by_name = {status.getPath().getName(): status for status in statuses}
+        return {name: status for name, status in by_name.items() if not name.startswith(("_", "."))}
+
     def _new(self, java_class: str, *arguments):
         return getattr(self._jvm, java_class)(*arguments)

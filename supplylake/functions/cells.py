@@ -9,6 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 # The written forms of numbers, dates and ISO 8601 times. Surrounding spaces are ignored.
+DIGITS_FORM = r"\A[0-9]{1,9}\z"
 NUMBER_FORM = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})? *\z"
 DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 DATE_FORM = rf"\A *{DAY} *\z"
@@ -24,13 +25,20 @@ def read_decimal(cell: str, precision: int = 18, scale: int = 3) -> str:
     return f"try_cast(if({cell} RLIKE r'{NUMBER_FORM}', {cell}, NULL) AS DECIMAL({precision}, {scale}))"
 
 
+def _read_whole(cell: str, sql_type: str, digits: int) -> str:
+    """Most cells are a few plain digits, and those skip the costly way through a decimal."""
+    rounded = f"try_cast({read_decimal(cell, digits, 0)} AS {sql_type})"
+    return f"if({cell} RLIKE r'{DIGITS_FORM}', try_cast({cell} AS {sql_type}), {rounded})"
+
+
 def read_integer(cell: str) -> str:
-    """A whole number: ``3``, ``3.0``, ``2.5`` and ``3e0`` are all 3."""
-    return f"try_cast({read_decimal(cell, 10, 0)} AS INT)"
+    """A whole number of 32 bits: ``3``, ``3.0``, ``2.5`` and ``3e0`` are all 3."""
+    return _read_whole(cell, "INT", digits=10)
 
 
 def read_bigint(cell: str) -> str:
-    return f"try_cast({read_decimal(cell, 19, 0)} AS BIGINT)"
+    """A whole number of 64 bits, written in any of the same ways."""
+    return _read_whole(cell, "BIGINT", digits=19)
 
 
 def read_boolean(cell: str) -> str:

@@ -37,6 +37,9 @@ class BusinessYear:
 
     number: int
 
+    def __str__(self) -> str:
+        return str(self.number)
+
     @property
     def first_day(self) -> date:
         return date(self.number, 1, 1)
@@ -61,10 +64,16 @@ class BusinessYear:
     def dates(self) -> list[date]:
         return [self.first_day + timedelta(days=offset) for offset in range(self.days)]
 
+    @property
+    def month_ends(self) -> list[date]:
+        return [day for day in self.dates if (day + timedelta(days=1)).day == 1]
+
     def holds(self, day: str) -> str:
+        """Whether the day lies in the year."""
         return f"({day} >= DATE'{self.first_day}' AND {day} <= DATE'{self.last_day}')"
 
     def weeks_hold(self, day: str) -> str:
+        """Whether the day lies in one of the year's whole weeks."""
         end = self.first_monday + timedelta(weeks=self.weeks)
         return f"({day} >= DATE'{self.first_monday}' AND {day} < DATE'{end}')"
 
@@ -77,6 +86,7 @@ class BusinessYear:
         return f"CAST(floor(datediff({day}, DATE'{self.first_monday}') / 7) AS INT)"
 
     def week_start(self, week: str) -> str:
+        """The Monday of the week with that ``week_index``."""
         return f"date_add(DATE'{self.first_monday}', 7 * {week})"
 
 

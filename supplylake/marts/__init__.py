@@ -1,5 +1,8 @@
 """Reports on top of the current tables.
 
-Each report comes twice: as a transformation of DataFrames, and as a function of ``(spark, data_dir)`` that applies
-it to a lake or a folder of extracts. Amounts of different currencies are never added up or converted.
+Each report comes twice. The function of ``(spark, data_dir)`` reads a lake or a folder of extracts, and its docstring
+says what the rows and columns mean. The transformation above it takes DataFrames, and its docstring says how the work
+is spread. Amounts of different currencies are never added up or converted.
+
+*Demand lines*, *receipts* and *stock counts* are defined in ``operators/trade.py``.
 """

@@ -21,7 +21,7 @@ def lexicon_scores(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def monthly_mood(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """In the weighted score, each like counts as one more comment of the same opinion."""
+    """Sum up the comments' scores per topic and month."""
     voices = "(1 + double(greatest(like_count, 0)))"
     return (
         lexicon_scores(comments, lexicon)
@@ -39,13 +39,18 @@ def monthly_mood(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mood of each topic by month, scoring comments with the supplied word list."""
+    """The mood of each topic by month, scoring comments with the supplied word list.
+
+    A comment scores the sum of its words, in any case and each time they occur; a word listed twice takes its higher
+    score. ``positive`` and ``negative`` count the comments above and below 0. In ``weighted_score``, each like counts
+    as one more comment of the same opinion. Negation is not understood.
+    """
     tables = open_tables(spark, data_dir)
     return monthly_mood(tables.current(COMMENTS), tables.supplied("sentiment_lexicon"))
 
 
 def named_prices(comments: DataFrame) -> DataFrame:
-    """A comment counts once per currency: at the first price that it names in it."""
+    """Extract and summarise prices. The median is exact, yet a topic's prices are never gathered in one task."""
     group = ["topic_id", "currency"]
     mentions = (
         comments.where("comment_text RLIKE '[0-9]'")
@@ -70,12 +75,17 @@ def named_prices(comments: DataFrame) -> DataFrame:
 
 
 def willingness_to_pay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lowest, median and highest price that commenters name, per topic and currency."""
+    """The lowest, median and highest price that commenters name, per topic and currency.
+
+    A price is an amount with up to two decimals right beside the sign or code of the euro, dollar or lira, such as
+    ``€5`` or ``7,50 usd``. Amounts with thousands separators are ambiguous and skipped. ``mentions`` counts the prices
+    and ``comments`` the comments that name any.
+    """
     return named_prices(*current_tables(spark, data_dir, COMMENTS))
 
 
 def distinctive_words(comments: DataFrame, places: int = 10) -> DataFrame:
-    """TF-IDF with topics as the documents. A word that every topic uses, or that has no letter, marks none."""
+    """Rank words by TF-IDF with topics as the documents. Each task sends only its leaders into the ranking."""
     on_topic = comments.where("topic_id IS NOT NULL")
     usage = (
         on_topic.selectExpr("topic_id", f"explode(array_distinct({words('comment_text')})) AS word")
@@ -99,5 +109,9 @@ def distinctive_words(comments: DataFrame, places: int = 10) -> DataFrame:
 
 
 def topic_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten words that most set each topic's comments apart from those of the other topics."""
+    """The ten words that most set each topic's comments apart from those of the other topics.
+
+    A word's ``score`` is the number of the topic's ``comments`` that use it, times the logarithm of how rare it is
+    among topics. A word that every topic uses, or that has no letter, marks none.
+    """
     return distinctive_words(*current_tables(spark, data_dir, COMMENTS))

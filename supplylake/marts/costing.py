@@ -33,7 +33,10 @@ def _movements(sales: DataFrame, purchases: DataFrame, year: BusinessYear) -> Da
 
 
 def last_cost_margins(sales: DataFrame, purchases: DataFrame, products: DataFrame, year: BusinessYear) -> DataFrame:
-    """The standard cost enters as a price that applies from New Year until the first receipt, so one join does."""
+    """Join each demand line to the cost that applied on its day.
+
+    The standard cost enters as a price that applies from New Year until the first receipt, so one join does both.
+    """
     new_year = f"DATE'{year.first_day}'"
     prices = stack(
         _priced_receipts(purchases)
@@ -62,12 +65,17 @@ def last_cost_margins(sales: DataFrame, purchases: DataFrame, products: DataFram
 
 
 def margin_at_last_cost(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """Each sale's margin at the cost of the last receipt before it, or at the standard cost without one."""
+    """Each sale's margin at the purchase cost that applied on its order date.
+
+    One row per demand line. ``cost_source`` is ``receipt`` for the cost of the product's last receipt up to that day,
+    with the greater line id winning within a day. Before any, it is ``standard`` for the master's cost. Where neither
+    is in the sale's currency it is ``none``, and the margin is null.
+    """
     return last_cost_margins(*current_tables(spark, data_dir, SALES, PURCHASING, PRODUCT), year)
 
 
 def fifo_costs(sales: DataFrame, purchases: DataFrame, year: BusinessYear) -> DataFrame:
-    """The n-th unit sold takes the cost of the n-th unit received, even one that arrived later.
+    """Match the n-th unit sold with the n-th unit received.
 
     Running totals turn each sale and each lot into a stretch of unit numbers. Wherever a stretch starts, a segment
     starts in which neither the sale nor the lot changes. One sweep over those starts yields all segments, so the work
@@ -100,12 +108,17 @@ def fifo_costs(sales: DataFrame, purchases: DataFrame, year: BusinessYear) -> Da
 
 
 def fifo_cost_of_sales(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """Cost every sale first in, first out from the received lots; units beyond the last lot stay uncosted."""
+    """Cost every sale first in, first out from the received purchase lots.
+
+    One row per demand line with a currency. Sales and lots are each taken in order of date and id, from an empty
+    store, and a sale may draw on a lot that arrived after it. ``costed_units`` falls short of ``qty`` once the lots
+    run out; ``cost`` covers only those units, which come from ``lots_used`` lots.
+    """
     return fifo_costs(*current_tables(spark, data_dir, SALES, PURCHASING), year)
 
 
 def average_costs(sales: DataFrame, purchases: DataFrame, year: BusinessYear) -> DataFrame:
-    """A day's receipts come before its demand, and demand never takes the units held below zero.
+    """Follow each ledger's units and average cost through its days.
 
     Movements are summed per day first, so a ledger has one row per day however much was traded. A balance that is
     floored at zero equals the unfloored one less its lowest point so far; only the average itself needs a fold.
@@ -131,5 +144,9 @@ def average_costs(sales: DataFrame, purchases: DataFrame, year: BusinessYear) ->
 
 
 def moving_average_cost(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """Each product's perpetual weighted-average unit cost after every day with a receipt."""
+    """Each product's perpetual weighted-average unit cost after every day with a receipt, per currency.
+
+    The new ``average_cost`` blends the units ``held_before`` at the old average with those ``received`` at their own
+    cost. A day's receipts come before its demand. Demand lowers the units held, never below 0, but not the average.
+    """
     return average_costs(*current_tables(spark, data_dir, SALES, PURCHASING), year)

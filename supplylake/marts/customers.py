@@ -1,4 +1,4 @@
-"""Who buys, how much, and what they buy together."""
+"""Who buys, how much, whether they come back, and what they buy together."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +15,14 @@ from supplylake.sources.lake import current_tables
 # What each score ranks customers by; more is better.
 SCORED_BY = {"recency_score": "-recency_days", "frequency_score": "order_days", "value_score": "net_revenue"}
 
+MIN_TOGETHER = 3
+
 
 def customer_scores(sales: DataFrame, year: BusinessYear, grades: int = 5) -> DataFrame:
-    """A score is one more than the number of the currency's exact quintile bounds that the customer exceeds.
+    """Grade the customers of each currency.
 
-    Equal values therefore get equal scores, and customers are never ranked against each other in a window.
+    A score is one more than the number of the currency's exact quantile bounds that the customer exceeds. Equal values
+    therefore get equal scores, and customers are never ranked against each other in a window.
     """
     customers = materialize(
         demand_lines(sales, year)
@@ -53,12 +56,17 @@ def customer_scores(sales: DataFrame, year: BusinessYear, grades: int = 5) -> Da
 
 
 def customer_value(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """Score each currency's customers from 1 to 5 on how recently, how often and for how much they buy."""
+    """Score customers from 1 to 5 on how recently, how often and for how much they buy.
+
+    One row per currency and customer with priced demand lines. ``recency_days`` runs from the last order to the end
+    of the year, and ``order_days`` counts the days with an order. Each score is the customer's fifth among that
+    currency's customers, 5 being the best; customers who tie share the lowest fifth that they span.
+    """
     return customer_scores(*current_tables(spark, data_dir, SALES), year)
 
 
-def bought_together(sales: DataFrame, year: BusinessYear, min_together: int = 3) -> DataFrame:
-    """A basket is what one customer ordered on one day. ``lift`` is 1 for products that meet by chance."""
+def bought_together(sales: DataFrame, year: BusinessYear, min_together: int = MIN_TOGETHER) -> DataFrame:
+    """Count the baskets of each product and of each frequent pair; ``operators/pairs.py`` deals with wide baskets."""
     members = materialize(
         demand_lines(sales, year)
         .where("customer_id IS NOT NULL")
@@ -83,6 +91,44 @@ def bought_together(sales: DataFrame, year: BusinessYear, min_together: int = 3)
     )
 
 
-def product_affinity(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """The pairs of products that share at least three baskets, to be stocked and planned together."""
-    return bought_together(*current_tables(spark, data_dir, SALES), year)
+def product_affinity(
+    spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR, min_together: int = MIN_TOGETHER
+) -> DataFrame:
+    """The products that are bought together, so that they can be stocked and planned together.
+
+    A basket is what one customer ordered on one day. There is one row per two products that share at least
+    ``min_together`` baskets, the smaller id first. ``lift`` is how many times more often they meet than their own
+    numbers of baskets would suggest: about 1 for products that meet by chance.
+    """
+    return bought_together(*current_tables(spark, data_dir, SALES), year, min_together)
+
+
+def cohort_activity(sales: DataFrame, year: BusinessYear) -> DataFrame:
+    """Count each cohort's active customers per month.
+
+    A customer is reduced to twelve bits, one per month with an order. After that single shuffle there are at most
+    4,095 patterns to count, however many customers there are.
+    """
+    patterns = (
+        demand_lines(sales, year)
+        .where("customer_id IS NOT NULL")
+        .groupBy("customer_id")
+        .agg(*named(first_month="min(month(order_date))", months="bit_or(shiftleft(1, month(order_date)))"))
+        .groupBy("first_month", "months")
+        .agg(*named(customers="count(*)"))
+    )
+    return (
+        patterns.selectExpr("*", "explode(sequence(first_month, 12)) AS month")
+        .groupBy(*named(cohort_month=f"make_date({year.number}, first_month, 1)", months_since="month - first_month"))
+        .agg(*named(cohort_customers="sum(customers)", active_customers="sum(customers * getbit(months, month))"))
+        .selectExpr("*", "active_customers / cohort_customers AS retention")
+    )
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
+    """How many of the customers who first ordered in a month order again in each later one.
+
+    One row per cohort and month from its first to December, months without any return included. Cohorts start with
+    the year, so January's holds the long-standing customers too.
+    """
+    return cohort_activity(*current_tables(spark, data_dir, SALES), year)

@@ -1,19 +1,27 @@
-"""The shape of demand: its daily series, regularity, seasons and outliers."""
-
-from collections import Counter
+"""The shape of demand: its daily series, regularity, seasons, outliers and special days."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from supplylake.catalog import PRODUCT, SALES
 from supplylake.functions.columns import named
 from supplylake.functions.dates import BUSINESS_YEAR, BusinessYear, day_of_week
-from supplylake.operators.series import carry_forward
+from supplylake.operators.series import carry_forward, zero_filled
 from supplylake.operators.trade import daily_units, demand_lines, weekly_series, weekly_units
 from supplylake.sources.lake import Lake, current_tables
 
+# How many median absolute deviations a product's week may lie from its median.
+OUTLIER_TOLERANCE = 5
+
+# A category's day is special at this multiple or fraction of its usual demand, provided that is large enough to tell.
+EVENT_FACTOR = 2.0
+EVENT_MIN_UNITS = 10
+
 
 def daily_series(sales: DataFrame, year: BusinessYear, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
-    """A trailing mean is the difference of two running totals, so its cost does not depend on its span."""
+    """Fill the days between each product's sales, after the last shuffle, and add trailing means.
+
+    A trailing mean is the difference of two running totals, so its cost does not depend on its span.
+    """
     in_order = "OVER (PARTITION BY product_id ORDER BY date_day)"
     sold = daily_units(sales, year).selectExpr("*", f"sum(units) {in_order} AS so_far")
     days = carry_forward(sold, ["product_id"], "date_day", year.last_day, since=year.first_day).selectExpr(
@@ -34,13 +42,17 @@ def daily_series(sales: DataFrame, year: BusinessYear, spans: tuple[int, ...] =
 def daily_demand_series(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, year: BusinessYear = BUSINESS_YEAR
 ) -> DataFrame:
-    """Write the table that planning starts from: every product's demand on every day, with trailing means."""
+    """Write the table that planning starts from: every product's demand on every day of the year.
+
+    Days without a sale have 0 ``units``. ``mean_7`` and ``mean_28`` end on the day itself and are null until the year
+    is that old. ``days_since_sale`` is 0 on a selling day and null before the first.
+    """
     series = daily_series(*current_tables(spark, data_dir, SALES), year)
     return Lake(spark, lake_dir).replace("marts", "daily_demand_series", series)
 
 
 def classify_demand(sales: DataFrame, year: BusinessYear) -> DataFrame:
-    """The scheme of Syntetos, Boylan and Croston (2005). Its two cut-offs are tested in exact arithmetic."""
+    """Apply the scheme of Syntetos, Boylan and Croston (2005). Its two cut-offs are tested in exact arithmetic."""
     sums = (
         weekly_units(sales, year)
         .where(f"week >= 0 AND week < {year.weeks}")
@@ -60,32 +72,50 @@ def classify_demand(sales: DataFrame, year: BusinessYear) -> DataFrame:
 
 
 def demand_patterns(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """Class each product's weekly demand as smooth, erratic, intermittent or lumpy, to pick a forecasting method."""
+    """Class each product's weekly demand as smooth, erratic, intermittent or lumpy, to pick a forecasting method.
+
+    Demand is frequent if the ``mean_interval`` between selling weeks is below 1.32, and steady if ``cv_squared``, the
+    variance of those weeks over their squared mean, is below 0.49. Smooth is both, erratic only frequent,
+    intermittent only steady, and lumpy neither.
+    """
     return classify_demand(*current_tables(spark, data_dir, SALES), year)
 
 
-def seasonal_indexes(sales: DataFrame, products: DataFrame, year: BusinessYear) -> DataFrame:
-    """An index is the units per calendar day of a weekday (0 is Sunday) or month, over those of the whole year."""
-    slot_days = Counter(("weekday", day.isoweekday() % 7) for day in year.dates)
-    slot_days.update(("month", day.month) for day in year.dates)
-    slots = ", ".join(
-        f"named_struct('cycle', '{cycle}', 'slot', {slot}, 'days', {days}, 'units', sum(if({cycle} = {slot}, qty, 0)))"
-        for (cycle, slot), days in sorted(slot_days.items())
+def category_days(sales: DataFrame, products: DataFrame, year: BusinessYear) -> DataFrame:
+    """The ``units`` demanded of each category on every ``date_day`` of the year, zeros included."""
+    selling_days = (
+        daily_units(sales, year)
+        .join(products.select("product_id", "category"), "product_id", "left")
+        .groupBy("category", *named(day=year.day_index("date_day")))
+        .agg(*named(units="sum(units)"))
     )
     return (
-        demand_lines(sales, year)
-        .groupBy("product_id", *named(weekday=day_of_week("order_date"), month="month(order_date)"))
-        .agg(*named(qty="sum(qty)"))
-        .join(products.select("product_id", "category"), "product_id", "left")
-        .groupBy("category")
-        .agg(*named(daily_mean=f"sum(qty) / {year.days}", slots=f"array({slots})"))
-        .selectExpr("category", "daily_mean", "inline(slots)")
-        .selectExpr("category", "cycle", "slot", "units", "units / days / daily_mean AS seasonal_index")
+        zero_filled(selling_days, ["category"], "day", "units", year.days)
+        .selectExpr("category", "posexplode(series) AS (day, units)")
+        .selectExpr("category", f"date_add(DATE'{year.first_day}', day) AS date_day", "units")
+    )
+
+
+def seasonal_indexes(sales: DataFrame, products: DataFrame, year: BusinessYear) -> DataFrame:
+    """Set each category's mean daily demand per weekday and per month against that of its whole year."""
+    yearly_mean = f"sum(units) OVER (PARTITION BY category, cycle) / {year.days}"
+    return (
+        category_days(sales, products, year)
+        .select("category", "units", *named(weekday=day_of_week("date_day"), month="month(date_day)"))
+        .unpivot(["category", "units"], ["weekday", "month"], "cycle", "slot")
+        .groupBy("category", "cycle", "slot")
+        .agg(*named(units="sum(units)", daily_mean="avg(units)"))
+        .selectExpr("category", "cycle", "slot", "units", f"daily_mean / ({yearly_mean}) AS seasonal_index")
     )
 
 
 def demand_seasonality(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """How far each category's demand lies above or below its average on each weekday and in each month."""
+    """How far each category's demand lies above or below its average on each weekday and in each month.
+
+    Nineteen rows per category: the ``weekday`` cycle with slots 0 (Sunday) to 6 and the ``month`` cycle with 1 to 12.
+    A ``seasonal_index`` of 1.2 means a fifth more units per calendar day than over the whole year. Products without a
+    category, or without a master row, form the null category.
+    """
     return seasonal_indexes(*current_tables(spark, data_dir, SALES, PRODUCT), year)
 
 
@@ -94,8 +124,8 @@ def _middle(values: str, length: int) -> str:
     return f"sort_array({values})[{(length - 1) // 2}]"
 
 
-def abnormal_weeks(sales: DataFrame, year: BusinessYear, tolerance: int = 5) -> DataFrame:
-    """A week is abnormal if it lies more than ``tolerance`` median absolute deviations from the product's median."""
+def abnormal_weeks(sales: DataFrame, year: BusinessYear, tolerance: int = OUTLIER_TOLERANCE) -> DataFrame:
+    """Find the outliers within each product's array of weekly demand, whose length the calendar fixes."""
     distances = "transform(series, units -> abs(units - median_units))"
     allowed = f"{tolerance} * spread"
     return (
@@ -115,6 +145,40 @@ def abnormal_weeks(sales: DataFrame, year: BusinessYear, tolerance: int = 5) ->
     )
 
 
-def demand_outliers(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """Weeks of abnormal demand, each with a capped value to use in forecasting instead."""
-    return abnormal_weeks(*current_tables(spark, data_dir, SALES), year)
+def demand_outliers(
+    spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR, tolerance: int = OUTLIER_TOLERANCE
+) -> DataFrame:
+    """Weeks of abnormal demand, each with a capped value to use in forecasting instead.
+
+    ``spread`` is the median distance of a product's weeks from their median, which outliers themselves hardly move.
+    A week is abnormal beyond ``tolerance`` spreads, and ``capped_units`` pulls it back to that limit. Products without
+    any spread, such as those that mostly do not sell, are left out.
+    """
+    return abnormal_weeks(*current_tables(spark, data_dir, SALES), year, tolerance)
+
+
+def unusual_days(days: DataFrame, factor: float = EVENT_FACTOR, min_units: int = EVENT_MIN_UNITS) -> DataFrame:
+    """Compare each of the ``category_days`` with the same weekday in the four weeks before and after it."""
+    frame = "ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING"
+    around = f"OVER (PARTITION BY category, dayofweek(date_day) ORDER BY date_day {frame})"
+    return (
+        days.selectExpr("*", f"(sum(units) {around} - units) / (count(*) {around} - 1) AS usual_units")
+        .where(f"usual_units >= {min_units} AND (units >= {factor}D * usual_units OR {factor}D * units <= usual_units)")
+        .selectExpr("*", "if(units > usual_units, 'peak', 'dip') AS event")
+    )
+
+
+def special_event_days(
+    spark: SparkSession,
+    data_dir: str,
+    year: BusinessYear = BUSINESS_YEAR,
+    factor: float = EVENT_FACTOR,
+    min_units: int = EVENT_MIN_UNITS,
+) -> DataFrame:
+    """The days on which a whole category peaked or dipped, as candidates for a calendar of holidays and promotions.
+
+    ``usual_units`` is the mean of the same weekday over the four weeks on either side, so neither the weekly rhythm
+    nor the season counts as an event. A day is listed if it differs from that by ``factor`` or more and the usual
+    demand is at least ``min_units``.
+    """
+    return unusual_days(category_days(*current_tables(spark, data_dir, SALES, PRODUCT), year), factor, min_units)

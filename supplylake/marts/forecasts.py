@@ -8,6 +8,7 @@ from supplylake.catalog import SALES
 from supplylake.frames import small_frame
 from supplylake.functions.columns import named
 from supplylake.functions.dates import BUSINESS_YEAR, BusinessYear
+from supplylake.operators.series import mean_of
 from supplylake.operators.trade import daily_units, demand_lines, weekly_series
 from supplylake.sources.lake import current_tables
 
@@ -16,15 +17,13 @@ BACKTEST_METHODS = {"last_week": 1, "mean_4": 4, "mean_13": 13}
 
 
 def backtest(sales: DataFrame, year: BusinessYear) -> DataFrame:
-    """All methods are scored on the same weeks: those for which the longest one has enough history."""
-    errors = ", ".join(
-        f"'{method}', ({' + '.join(f'series[week - {back}]' for back in range(1, span + 1))}) / {span} - series[week]"
-        for method, span in BACKTEST_METHODS.items()
-    )
+    """Score every method on every product's array of weekly demand, without a further shuffle of the weeks."""
+    misses = {method: f"{mean_of('week', -span, span)} - series[week]" for method, span in BACKTEST_METHODS.items()}
     return (
         weekly_series(sales, year)
         .selectExpr("*", f"explode(sequence({max(BACKTEST_METHODS.values())}, {year.weeks - 1})) AS week")
-        .selectExpr("*", "series[week] AS actual", f"stack({len(BACKTEST_METHODS)}, {errors}) AS (method, miss)")
+        .select("product_id", *named(actual="series[week]", **misses))
+        .unpivot(["product_id", "actual"], list(misses), "method", "miss")
         .groupBy("product_id", "method")
         .agg(
             *named(
@@ -39,7 +38,12 @@ def backtest(sales: DataFrame, year: BusinessYear) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """The errors that three simple one-week-ahead forecasts would have made for each product."""
+    """The errors that three simple one-week-ahead forecasts would have made for each product.
+
+    One row per product and method: the last week, or the mean of the last 4 or 13. All are scored from the 14th week
+    on, so they can be compared. A positive ``bias`` means forecasting too much; ``mae`` and ``rmse`` are the mean
+    absolute and root mean squared errors, and ``wape`` is the absolute error per unit actually demanded.
+    """
     return backtest(*current_tables(spark, data_dir, SALES), year)
 
 
@@ -66,7 +70,11 @@ def smoothed_forecast(
     trend_gain: float = 0.002,
     weekday_gain: float = 0.05,
 ) -> DataFrame:
-    """The forecast is a weighted sum of the demand lines, so no series is ever gathered, filled or sorted."""
+    """Forecast with additive Holt-Winters smoothing.
+
+    The forecast is a weighted sum of the demand lines, so no series is ever gathered, filled or sorted. The weights
+    are one row per day of the year.
+    """
     weights = smoothing_weights(year.days, horizon, level_gain, trend_gain, weekday_gain).tolist()
     calendar = small_frame(sales.sparkSession, zip(year.dates, weights), "order_date DATE, weights ARRAY<DOUBLE>")
     sums = ", ".join(f"sum(qty * weights[{step}])" for step in range(horizon))
@@ -85,12 +93,16 @@ def smoothed_forecast(
 
 
 def seasonal_smoothing_forecast(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """Forecast each product's first 14 days of the next year from its smoothed level, trend and weekday effects."""
+    """Forecast each product's first 14 days of the next year from its smoothed level, trend and weekday effects.
+
+    The first week sets the level and the weekday effects. From then on, each day's surprise moves the level by 10%
+    of itself, that weekday's effect by 5% and the trend by 0.2%. Forecasts are not rounded and never negative.
+    """
     return smoothed_forecast(*current_tables(spark, data_dir, SALES), year)
 
 
 def intermittent_rates(sales: DataFrame, year: BusinessYear, gain: float = 0.1) -> DataFrame:
-    """Croston's method with the bias correction of Syntetos and Boylan, as a weighted sum of the selling days."""
+    """Apply Croston's method with the correction of Syntetos and Boylan, as a weighted sum of the selling days."""
     in_order = "OVER (PARTITION BY product_id ORDER BY date_day)"
     selling_days = daily_units(sales, year).selectExpr(
         "product_id",
@@ -115,5 +127,10 @@ def intermittent_rates(sales: DataFrame, year: BusinessYear, gain: float = 0.1)
 
 
 def intermittent_demand_forecast(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """A daily demand rate that suits products which sell only now and then: smoothed size over smoothed gap."""
+    """A daily demand rate that suits products which sell only now and then.
+
+    The size of a selling day's demand and the gap since the previous one are smoothed apart, each new value weighing
+    a tenth, so idle days do not drag the forecast towards 0. ``daily_rate`` is size over gap, less 5% for that
+    ratio's known bias. The first gap counts from the end of the year before.
+    """
     return intermittent_rates(*current_tables(spark, data_dir, SALES), year)

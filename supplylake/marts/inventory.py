@@ -1,17 +1,36 @@
-"""Stock levels: when they ran out, what that cost, what they are worth and how long they will last."""
+"""Stock levels: when they ran out and what that cost, their worth and age, and how long they will last."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplylake.catalog import PRODUCT, SALES, STOCK
+from supplylake.catalog import PRODUCT, PURCHASING, SALES, STOCK
 from supplylake.functions.columns import named
 from supplylake.functions.dates import BUSINESS_YEAR, BusinessYear, month_of
 from supplylake.operators.series import carry_forward
-from supplylake.operators.trade import daily_units, demand_lines, latest_counts, stock_counts
+from supplylake.operators.trade import (
+    daily_units,
+    demand_lines,
+    latest_counts,
+    receipts,
+    stock_counts,
+    stock_with_recent_demand,
+)
 from supplylake.sources.lake import current_tables
 
+# The days of demand that cover is measured against, and the covers below and above which stock is flagged.
+RECENT_DAYS = 90
+SHORT_DAYS = 7
+EXCESS_DAYS = 90
+
+# The upper ends of the age classes of stock, in days.
+AGE_LIMITS = (30, 90, 180)
+
 
 def out_of_stock_runs(stock: DataFrame) -> DataFrame:
-    """Consecutive out days share the difference between their date and their rank. A gap or a null ends a run."""
+    """Gather each product's out days into episodes.
+
+    Consecutive out days share the difference between their date and their rank. Current stock has one row per
+    product and day, so the calendar bounds every window.
+    """
     in_order = "OVER (PARTITION BY product_id ORDER BY stock_date)"
     restocked = f"lead(stock_date) {in_order} = stock_date + 1 AND lead(on_hand_qty) {in_order} > 0"
     return (
@@ -34,12 +53,17 @@ def out_of_stock_runs(stock: DataFrame) -> DataFrame:
 
 
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken run of days on which a product was out of stock, and whether the next day had stock again."""
+    """Each unbroken run of days on which a product was out of stock.
+
+    A day is out if its level is 0 or less; a day without a level ends the run. Both dates are included, and
+    ``lowest_qty`` is the deepest level between them. ``recovered`` says that the very next day had stock again, so it
+    is false also where the reports simply stop.
+    """
     return out_of_stock_runs(*current_tables(spark, data_dir, STOCK))
 
 
 def missed_demand(stock: DataFrame, sales: DataFrame, products: DataFrame, year: BusinessYear) -> DataFrame:
-    """Out days are assumed to have had the demand of stocked days. Days without a count are neither."""
+    """Compare each product's demand on out days with that on stocked days. Sales are summed per day before the join."""
     per_product = (
         stock_counts(stock, year)
         .join(daily_units(sales, year), ["product_id", "date_day"], "left")
@@ -65,23 +89,32 @@ def missed_demand(stock: DataFrame, sales: DataFrame, products: DataFrame, year:
 
 
 def lost_sales(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """Estimate the units and the revenue that each product lost while it was out of stock."""
+    """Estimate the units and the revenue that each product lost while it was out of stock.
+
+    One row per product that was counted both with and without stock; days without a count are left aside. Out days
+    are taken to have had the ``normal_rate`` of demand of the stocked days. ``lost_units`` is what that exceeds the
+    units ordered anyway, and ``lost_revenue`` values it at the current list price.
+    """
     return missed_demand(*current_tables(spark, data_dir, STOCK, SALES, PRODUCT), year)
 
 
 def daily_levels(stock: DataFrame, year: BusinessYear) -> DataFrame:
-    """All three quantities come from the same count; ``stale_days`` is how old that count is."""
+    """Repeat each stock count on the days until the product's next one."""
     filled = carry_forward(stock_counts(stock, year), ["product_id"], "date_day", year.last_day)
     return filled.withColumnRenamed("age", "stale_days")
 
 
 def stock_gap_fill(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """A level for every stocked product on every day from its first count, carrying the last count forward."""
+    """A level for every stocked product on every day, carrying its last count forward.
+
+    One row per product and day from its first count to the end of the year. All three quantities come from the same
+    count, nulls included, and ``stale_days`` is how old that count is: 0 on a day that was counted.
+    """
     return daily_levels(*current_tables(spark, data_dir, STOCK), year)
 
 
 def monthly_turnover(stock: DataFrame, sales: DataFrame, products: DataFrame, year: BusinessYear) -> DataFrame:
-    """The mean level is over the counted days only, and a negative level counts as none."""
+    """Set each product's mean monthly level against its cost and its sales. Both facts are summed before the joins."""
     levels = (
         stock_counts(stock, year)
         .groupBy("product_id", *named(stock_month=month_of("date_day")))
@@ -110,7 +143,12 @@ def monthly_turnover(stock: DataFrame, sales: DataFrame, products: DataFrame, ye
 
 
 def inventory_value_turnover(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """Stock value, holding cost and turnover for each product and month."""
+    """Stock value, holding cost and turnover for each product and month with a count.
+
+    ``mean_on_hand`` is over the counted days only, with negative levels as 0. It is valued at the current standard
+    cost, and ``holding_cost`` is the month's part of the yearly holding rate on that value. ``turns`` is how many
+    times the month's demand would have emptied the mean stock.
+    """
     return monthly_turnover(*current_tables(spark, data_dir, STOCK, SALES, PRODUCT), year)
 
 
@@ -119,24 +157,18 @@ def stock_cover(
     sales: DataFrame,
     products: DataFrame,
     year: BusinessYear,
-    recent_days: int = 90,
-    short_days: int = 7,
-    excess_days: int = 90,
+    recent_days: int = RECENT_DAYS,
+    short_days: int = SHORT_DAYS,
+    excess_days: int = EXCESS_DAYS,
 ) -> DataFrame:
-    """Cover is the unreserved stock over the daily demand of the ``recent_days`` up to the product's last count."""
-    recent = f"datediff(count_date, date_day) BETWEEN 0 AND {recent_days - 1}"
+    """Divide each product's unreserved stock by its recent daily demand, and class the result."""
     status = f"""CASE
         WHEN available <= 0 THEN 'out'
         WHEN recent_units = 0 THEN 'dead'
         WHEN cover_days < {short_days} THEN 'short'
         WHEN cover_days > {excess_days} THEN 'excess'
         ELSE 'normal' END"""
-    positions = (
-        latest_counts(stock, year)
-        .join(daily_units(sales, year), "product_id", "left")
-        .groupBy("product_id", "count_date", *named(available="bigint(on_hand_qty) - coalesce(reserved_qty, 0)"))
-        .agg(*named(recent_units=f"sum(if({recent}, units, 0))"))
-    )
+    positions = stock_with_recent_demand(stock, sales, year, recent_days)
     return positions.join(products, "product_id", "left").selectExpr(
         *positions.columns,
         f"try_divide(greatest(available, 0) * {recent_days}, recent_units) AS cover_days",
@@ -146,6 +178,58 @@ def stock_cover(
     )
 
 
-def days_of_cover(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """How long each product's latest stock will last, flagged as out, dead, short, excess or normal."""
-    return stock_cover(*current_tables(spark, data_dir, STOCK, SALES, PRODUCT), year)
+def days_of_cover(
+    spark: SparkSession,
+    data_dir: str,
+    year: BusinessYear = BUSINESS_YEAR,
+    recent_days: int = RECENT_DAYS,
+    short_days: int = SHORT_DAYS,
+    excess_days: int = EXCESS_DAYS,
+) -> DataFrame:
+    """How long each product's latest stock will last, and which stock is short, in excess or dead.
+
+    ``cover_days`` is the unreserved stock over the daily demand of the ``recent_days`` up to the latest count. The
+    ``status`` is ``out`` with nothing available, ``dead`` with stock but no recent demand, ``short`` below
+    ``short_days``, ``excess`` above ``excess_days`` and otherwise ``normal``. ``tied_up_value`` is at standard cost.
+    """
+    stock, sales, products = current_tables(spark, data_dir, STOCK, SALES, PRODUCT)
+    return stock_cover(stock, sales, products, year, recent_days, short_days, excess_days)
+
+
+def age_classes(stock: DataFrame, purchases: DataFrame, products: DataFrame, year: BusinessYear) -> DataFrame:
+    """Split each product's latest stock by age.
+
+    The stock up to some age is the lesser of all stock and what came in since, so lots are summed, never ordered.
+    """
+    arrivals = (
+        receipts(purchases)
+        .where("qty_received > 0")
+        .groupBy("product_id", "receipt_date")
+        .agg(*named(units="sum(qty_received)"))
+    )
+    classes, younger = {}, "0"
+    for limit in AGE_LIMITS:
+        up_to_limit = f"least(on_hand_qty, sum(if(age >= 0 AND age <= {limit}, units, 0)))"
+        classes[f"units_to_{limit}_days"] = f"{up_to_limit} - {younger}"
+        younger = up_to_limit
+    aged = (
+        latest_counts(stock, year)
+        .where("on_hand_qty > 0")
+        .join(arrivals, "product_id", "left")
+        .selectExpr("*", "datediff(count_date, receipt_date) AS age")
+        .groupBy("product_id", "count_date", "on_hand_qty")
+        .agg(*named(**classes, older_units=f"on_hand_qty - {younger}"))
+    )
+    return aged.join(products, "product_id", "left").selectExpr(
+        *aged.columns, "currency", "CAST(older_units * base_cost AS DECIMAL(38, 3)) AS older_value"
+    )
+
+
+def stock_aging(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
+    """How long each product's stock has been lying, as a basis for write-downs.
+
+    One row per product whose latest count has stock. The oldest units are taken to leave first, so what remains
+    comes from the latest receipts. The classes reach to 30, 90 and 180 days and do not overlap. ``older_units`` is
+    the rest, including stock that no receipt explains, and ``older_value`` values it at standard cost.
+    """
+    return age_classes(*current_tables(spark, data_dir, STOCK, PURCHASING, PRODUCT), year)

@@ -1,4 +1,4 @@
-"""How demand responds to prices and discounts."""
+"""How demand responds to prices and discounts, and where the prices charged stray from the list."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,12 +7,16 @@ from supplylake.functions.columns import named
 from supplylake.functions.dates import BUSINESS_YEAR, BusinessYear
 from supplylake.functions.money import GROSS_REVENUE
 from supplylake.functions.statistics import COMBINED_MOMENTS, CORRELATION, moments
+from supplylake.operators.joins import join_as_of
 from supplylake.operators.trade import demand_lines
-from supplylake.sources.lake import current_tables
+from supplylake.operators.versions import greatest_per_key, version_order
+from supplylake.sources.lake import current_tables, open_tables
+
+PRICE_TOLERANCE_PERCENT = 10
 
 
 def elasticities(sales: DataFrame, year: BusinessYear, min_weeks: int = 8) -> DataFrame:
-    """Fit ln(units) on ln(net price) over the weeks of a product and currency, if its price moved by over 1%."""
+    """Fit ln(units) on ln(net price) for each product and currency, as aggregates over its weekly sums."""
     points = (
         demand_lines(sales, year)
         .where(f"{year.weeks_hold('order_date')} AND net_revenue > 0 AND sale_currency IS NOT NULL")
@@ -44,12 +48,17 @@ def elasticities(sales: DataFrame, year: BusinessYear, min_weeks: int = 8) -> Da
 
 
 def price_elasticity(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """By how many percent each product's weekly demand changes when its net price rises by one percent."""
+    """By how many percent each product's weekly demand changes when its net price rises by one percent.
+
+    One row per product and currency that sold in at least eight weeks and whose weekly net price moved by more than
+    one percent. ``elasticity`` is the slope of the line through the logarithms, usually negative, and ``r_squared``
+    says how much of the variation in demand the price explains; it is null if demand never varied.
+    """
     return elasticities(*current_tables(spark, data_dir, SALES), year)
 
 
 def discount_effects(sales: DataFrame, products: DataFrame, year: BusinessYear) -> DataFrame:
-    """Lines are reduced to sums per product first; only those sums are joined to categories."""
+    """Relate discounts to line sizes. Lines are reduced to sums per product, and only those meet the categories."""
     sums = {
         "discounted_lines": "count_if(rate > 0)",
         "discounted_units": "sum(if(rate > 0, qty, 0))",
@@ -80,5 +89,50 @@ def discount_effects(sales: DataFrame, products: DataFrame, year: BusinessYear)
 
 
 def discount_response(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """Whether discounts go with larger order lines, and what they cost, per category and currency."""
+    """Whether discounts go with larger order lines, and what they cost, per category and currency.
+
+    The mean quantity of discounted demand lines stands beside that of the others. ``discount_given`` is the revenue
+    given up, and ``correlation`` is Pearson's between rate and quantity, null if either never varies.
+    """
     return discount_effects(*current_tables(spark, data_dir, SALES, PRODUCT), year)
+
+
+def off_list_sales(
+    sales: DataFrame, product_versions: DataFrame, year: BusinessYear, tolerance_percent: int = PRICE_TOLERANCE_PERCENT
+) -> DataFrame:
+    """Join each demand line to the product master as it stood on the order date, and keep the lines far from it."""
+    listed = product_versions.where(f"{PRODUCT.has_key} AND date(ingestion_timestamp) <= DATE'{year.last_day}'")
+    dated = listed.selectExpr("*", f"greatest(date(ingestion_timestamp), DATE'{year.first_day}') AS order_date")
+    prices = greatest_per_key(dated, ["product_id", "order_date"], version_order(PRODUCT)).selectExpr(
+        "product_id", "order_date", "currency", "base_price AS list_price"
+    )
+    return (
+        join_as_of(demand_lines(sales, year), prices, ["product_id"], "order_date", year.last_day)
+        .where("currency = sale_currency AND list_price > 0")
+        .where(f"abs(unit_price - list_price) * 100 > list_price * {tolerance_percent}")
+        .selectExpr(
+            "sales_id",
+            "product_id",
+            "order_date",
+            "sale_currency",
+            "unit_price",
+            "list_price",
+            "double(unit_price) / double(list_price) - 1 AS deviation",
+        )
+    )
+
+
+def list_price_deviations(
+    spark: SparkSession,
+    data_dir: str,
+    year: BusinessYear = BUSINESS_YEAR,
+    tolerance_percent: int = PRICE_TOLERANCE_PERCENT,
+) -> DataFrame:
+    """The sales whose price before discount is far from the list price of their day: typing errors or hidden rebates.
+
+    The list price is that of the last master version ingested on or before the order date, so a later price change
+    flags no earlier sale. Sales in another currency than their product's, or from before its first version, cannot
+    be judged. A ``deviation`` of -0.2 is a fifth below the list.
+    """
+    tables = open_tables(spark, data_dir)
+    return off_list_sales(tables.current(SALES), tables.versions(PRODUCT), year, tolerance_percent)

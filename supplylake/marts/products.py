@@ -9,7 +9,7 @@ from supplylake.sources.lake import Lake, open_tables
 
 
 def validity_periods(versions: DataFrame, source: Source) -> DataFrame:
-    """A type-2 history of any source. Typed values are compared, so a record that is merely resent opens no period."""
+    """A type-2 history of any source's versions, from one window that sees at most one row per record and load."""
     next_period = f"lead(ingestion_timestamp) OVER (PARTITION BY {', '.join(source.key)} ORDER BY ingestion_timestamp)"
     return (
         version_history(versions.where(source.has_key), source.key, source.attributes)
@@ -19,6 +19,10 @@ def validity_periods(versions: DataFrame, source: Source) -> DataFrame:
 
 
 def product_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Write the product dimension with history: one row per period in which a master record stayed the same."""
+    """Write the product dimension with history: one row per period in which a master record stayed the same.
+
+    A period runs from the ingestion that brought its values up to, but not including, ``valid_to``, which is null for
+    the current one. Typed values are compared, so a record that is resent, or spelled differently, opens no period.
+    """
     history = validity_periods(open_tables(spark, data_dir).versions(PRODUCT), PRODUCT)
     return Lake(spark, lake_dir).replace("marts", "product_history", history)

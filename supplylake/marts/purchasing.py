@@ -1,20 +1,27 @@
 """Suppliers: how they deliver, what they still owe, what they charge and who could stand in for whom."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from supplylake.catalog import PRODUCT, PURCHASING
+from supplylake.catalog import PRODUCT, PURCHASING, SALES
 from supplylake.functions.columns import named
 from supplylake.functions.dates import BUSINESS_YEAR, BusinessYear, month_of
 from supplylake.functions.money import TOTAL_COST
 from supplylake.operators.components import component_roots
 from supplylake.operators.joins import lookup
-from supplylake.operators.trade import LEAD_DAYS
+from supplylake.operators.series import stack
+from supplylake.operators.trade import LEAD_DAYS, demand_lines
 from supplylake.scratch import materialize
 from supplylake.sources.lake import current_tables
 
+OVERDUE_DAYS = 30
+
 
 def delivery_performance(purchases: DataFrame) -> DataFrame:
-    """The percentile is exact and small: it keeps one counter per distinct number of days, not one per receipt."""
+    """Summarise the purchases of each supplier and route in one aggregation.
+
+    The percentile is exact and small: it keeps one counter per distinct number of days, not one per receipt.
+    """
     rated = "lead_days IS NOT NULL AND qty_ordered > 0 AND qty_received >= 0"
     lines = purchases.selectExpr("*", f"{LEAD_DAYS} AS lead_days", f"{rated} AS rated")
     return lines.groupBy("supplier_id", "route_id").agg(
@@ -31,15 +38,20 @@ def delivery_performance(purchases: DataFrame) -> DataFrame:
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each supplier and route by how completely and how fast it delivers."""
+    """Rate each supplier and route by how completely and how fast it delivers.
+
+    Lead times are those of receipts; nine in ten took no longer than ``p90_lead_days``. ``fill_rate`` is the share of
+    ordered units that arrived, where a surplus on one line does not make up for a shortfall on another, and
+    ``in_full_rate`` the share of lines that arrived complete. A measure without any lines to rest on is null.
+    """
     return delivery_performance(*current_tables(spark, data_dir, PURCHASING))
 
 
-def month_end_backlog(purchases: DataFrame, year: BusinessYear, overdue_days: int = 30) -> DataFrame:
-    """A line is open from its order date until the day before its receipt; a short receipt closes it too."""
-    month_ends = f"transform(sequence(1, 12), month -> last_day(make_date({year.number}, month, 1)))"
+def month_end_backlog(purchases: DataFrame, year: BusinessYear, overdue_days: int = OVERDUE_DAYS) -> DataFrame:
+    """Count each line at every month end on which it was open. Lines closed within their month are not expanded."""
     return (
-        purchases.selectExpr("*", f"explode({month_ends}) AS month_end")
+        purchases.where("receipt_date IS NULL OR receipt_date > last_day(order_date)")
+        .withColumn("month_end", F.explode(F.lit(year.month_ends)))
         .where("order_date <= month_end AND (receipt_date IS NULL OR receipt_date > month_end)")
         .groupBy("month_end", "supplier_id", "purch_currency")
         .agg(
@@ -53,13 +65,19 @@ def month_end_backlog(purchases: DataFrame, year: BusinessYear, overdue_days: in
     )
 
 
-def open_order_aging(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """The backlog of open purchase orders at each month end, with its value and age, per supplier and currency."""
-    return month_end_backlog(*current_tables(spark, data_dir, PURCHASING), year)
+def open_order_aging(
+    spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR, overdue_days: int = OVERDUE_DAYS
+) -> DataFrame:
+    """The backlog of open purchase orders at each month end, with its value and age.
+
+    One row per month end, supplier and currency with open lines. A line is open from its order date until the day
+    before its receipt, and a short receipt closes it too. It is overdue once it is older than ``overdue_days``.
+    """
+    return month_end_backlog(*current_tables(spark, data_dir, PURCHASING), year, overdue_days)
 
 
 def price_variances(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Only lines bought in their product's own currency are compared with its standard cost."""
+    """Set spend against standard cost. Lines are summed per product before they meet the product master."""
     group = ["supplier_id", "order_month", "purch_currency"]
     per_product = (
         purchases.where("qty_ordered IS NOT NULL AND unit_cost IS NOT NULL")
@@ -84,12 +102,20 @@ def price_variances(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def purchase_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend per supplier, month and currency, and how far it lies above the standard cost of the goods."""
+    """Spend per supplier, month and currency, and how far it lies above the standard cost of the goods.
+
+    Only the ``compared_lines``, bought in their product's own currency, enter ``standard_cost`` and
+    ``price_variance``; both are null without any. A positive variance means that more was paid than planned.
+    """
     return price_variances(*current_tables(spark, data_dir, PURCHASING, PRODUCT))
 
 
 def supplier_groups(purchases: DataFrame) -> DataFrame:
-    """Each supplier of a product is linked to that product's first supplier only, which connects them all."""
+    """Find the connected components of the suppliers.
+
+    Each supplier of a product is linked to that product's first supplier only. That connects them all with one link
+    per offer, where linking every two would grow with the square of their number.
+    """
     offers = purchases.where("supplier_id IS NOT NULL").select("product_id", "supplier_id").distinct()
     products = offers.groupBy("product_id").agg(*named(first_supplier="min(supplier_id)", suppliers="count(*)"))
     links = materialize(lookup(offers, products, ["product_id"], spread_by="supplier_id"), "links")
@@ -107,5 +133,86 @@ def supplier_groups(purchases: DataFrame) -> DataFrame:
 
 
 def sourcing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group suppliers that chains of shared products link, and count the products that only one of them supplies."""
+    """Group the suppliers that chains of shared products link, to see where supply could be shifted.
+
+    One row per supplier. A group is named after its smallest supplier id, and one without links is a group of one.
+    ``sole_products`` counts the products that nobody else supplies, which are at risk if this supplier fails.
+    """
     return supplier_groups(*current_tables(spark, data_dir, PURCHASING))
+
+
+def compare_offers(purchases: DataFrame) -> DataFrame:
+    """Compare each supplier of a product with all of them, through an aggregate and a join rather than a window."""
+    market = ["product_id", "purch_currency"]
+    offers = (
+        purchases.where("supplier_id IS NOT NULL AND purch_currency IS NOT NULL AND qty_ordered > 0 AND unit_cost > 0")
+        .groupBy(*market, "supplier_id")
+        .agg(
+            *named(
+                lines="count(*)",
+                units="sum(qty_ordered)",
+                mean_unit_cost=f"double(sum({TOTAL_COST})) / sum(qty_ordered)",
+                mean_lead_days=f"avg({LEAD_DAYS})",
+            )
+        )
+    )
+    overall = offers.groupBy(*market).agg(
+        *named(
+            all_units="sum(units)",
+            lowest_cost="min(mean_unit_cost)",
+            main_supplier="min_by(supplier_id, struct(-units, supplier_id))",
+        )
+    )
+    return lookup(offers, overall, market, spread_by="supplier_id").selectExpr(
+        *offers.columns,
+        "units / all_units AS unit_share",
+        "mean_unit_cost / lowest_cost - 1 AS cost_premium",
+        "supplier_id = main_supplier AS is_main",
+    )
+
+
+def product_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who supplies each product, how much of it, how fast and at what premium over the cheapest source.
+
+    One row per product, currency and supplier, from the lines with a positive quantity and cost. ``cost_premium``
+    is 0 for the cheapest supplier and 0.1 for one that is a tenth dearer. ``is_main`` marks the one with most units.
+    """
+    return compare_offers(*current_tables(spark, data_dir, PURCHASING))
+
+
+def variance_ratios(sales: DataFrame, purchases: DataFrame, year: BusinessYear) -> DataFrame:
+    """Set the weekly variance of each product's orders against that of its demand. Empty weeks never become rows."""
+    flows = stack(
+        demand_lines(sales, year).select("product_id", "order_date", "qty"),
+        purchases.where("qty_ordered > 0").select("product_id", "order_date", "qty_ordered"),
+    )
+
+    def variance(units: str) -> str:
+        return f"({year.weeks} * sum(pow({units}, 2)) - pow(sum({units}), 2)) / {year.weeks**2}"
+
+    return (
+        flows.where(year.weeks_hold("order_date"))
+        .groupBy("product_id", *named(week=year.week_index("order_date")))
+        .agg(*named(sold="sum(qty)", ordered="sum(qty_ordered)"))
+        .groupBy("product_id")
+        .agg(
+            *named(
+                units_sold="sum(sold)",
+                units_ordered="sum(ordered)",
+                demand_variance=variance("sold"),
+                order_variance=variance("ordered"),
+            )
+        )
+        .where("units_sold > 0 AND units_ordered > 0")
+        .selectExpr("*", "try_divide(order_variance, demand_variance) AS ratio")
+    )
+
+
+def bullwhip_ratio(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
+    """How much purchasing amplifies the swings of demand on their way to the suppliers.
+
+    One row per product that was both sold and ordered in the year's whole weeks. ``ratio`` is the variance of the
+    units ordered per week over that of the units sold: 1 passes demand on as it is, and more means that orders are
+    batched or overreact. It is null where demand never varies.
+    """
+    return variance_ratios(*current_tables(spark, data_dir, SALES, PURCHASING), year)

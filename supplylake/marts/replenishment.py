@@ -5,12 +5,24 @@ from pyspark.sql import DataFrame, SparkSession
 from supplylake.catalog import PRODUCT, PURCHASING, SALES, STOCK
 from supplylake.functions.columns import named
 from supplylake.functions.dates import BUSINESS_YEAR, BusinessYear
-from supplylake.operators.trade import daily_units, demand_lines, latest_counts, receipts
+from supplylake.operators.series import stack
+from supplylake.operators.trade import (
+    daily_units,
+    demand_lines,
+    latest_counts,
+    mean_lead_times,
+    receipts,
+    stock_with_recent_demand,
+)
 from supplylake.sources.lake import current_tables
 
 # The standard normal quantile for meeting demand in 95% of lead times.
 SERVICE_FACTOR = 1.645
 
+# The days of demand that an order should cover, and the fixed cost of placing one, in the product's currency.
+COVER_DAYS = 28
+ORDER_COST = 50.0
+
 # Floating-point noise of this size must not trigger an order or add a unit to one.
 NOISE = 1e-9
 
@@ -18,29 +30,85 @@ NOISE = 1e-9
 def reorder_points(
     sales: DataFrame, purchases: DataFrame, year: BusinessYear, service_factor: float = SERVICE_FACTOR
 ) -> DataFrame:
-    """Days without demand count as zeros, but enter through the variance formula rather than as rows."""
-    idle_scatter = f"pow(avg(units), 2) * count(*) * ({year.days} - count(*)) / {year.days}"
+    """Demand statistics, safety stock and reorder point per product.
+
+    Days without demand count as zeros, but enter through the variance formula rather than as rows.
+    """
+    scatter_of_selling_days = "var_pop(units) * count(*)"
+    scatter_from_idle_days = f"pow(avg(units), 2) * count(*) * ({year.days} - count(*)) / {year.days}"
     demand = (
         daily_units(sales, year)
         .groupBy("product_id")
         .agg(
             *named(
                 mean_demand=f"sum(units) / {year.days}",
-                sd_demand=f"sqrt((var_pop(units) * count(*) + {idle_scatter}) / {year.days - 1})",
+                sd_demand=f"sqrt(({scatter_of_selling_days} + {scatter_from_idle_days}) / {year.days - 1})",
             )
         )
     )
-    lead_times = receipts(purchases).groupBy("product_id").agg(*named(mean_lead_days="avg(lead_days)"))
-    return demand.join(lead_times, "product_id").selectExpr(
+    return demand.join(mean_lead_times(purchases), "product_id").selectExpr(
         "*",
         f"{service_factor}D * sd_demand * sqrt(mean_lead_days) AS safety_stock",
         "mean_demand * mean_lead_days + safety_stock AS reorder_point",
     )
 
 
-def safety_stock(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """Each product's safety stock and reorder point for 95% service, from its demand variation and lead time."""
-    return reorder_points(*current_tables(spark, data_dir, SALES, PURCHASING), year)
+def safety_stock(
+    spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR, service_factor: float = SERVICE_FACTOR
+) -> DataFrame:
+    """Each product's safety stock and reorder point, from its demand variation and lead time.
+
+    One row per product that has both demand and a receipt. The safety stock is ``service_factor`` standard
+    deviations of the demand during a mean lead time; the default aims at 95% service. The reorder point adds the
+    demand expected in that time. Neither is rounded.
+    """
+    return reorder_points(*current_tables(spark, data_dir, SALES, PURCHASING), year, service_factor)
+
+
+def achieved_service(sales: DataFrame, points: DataFrame, year: BusinessYear) -> DataFrame:
+    """Count, per product of ``reorder_points``, the lead times whose demand exceeded the reorder point.
+
+    A selling day adds its units to the periods that start in the lead time up to it. A running sum over those
+    additions and removals gives the demand of whole stretches of periods, so idle days never become rows.
+    """
+    plans = points.selectExpr(
+        "product_id",
+        "reorder_point",
+        f"int(least(greatest(ceil(mean_lead_days), 1), {year.days})) AS lead_days",
+        f"{year.days} - lead_days + 1 AS periods",
+    )
+    in_order = "OVER (PARTITION BY product_id ORDER BY period)"
+    stretches = (
+        daily_units(sales, year)
+        .join(plans, "product_id")
+        .selectExpr("*", f"{year.day_index('date_day')} AS day")
+        .selectExpr(
+            *plans.columns,
+            "stack(2, greatest(day - lead_days + 1, 0), units, least(day + 1, periods), -units) AS (period, change)",
+        )
+        .selectExpr("*", f"sum(change) {in_order} AS demand", f"lead(period) {in_order} - period AS length")
+        .where("length > 0")
+    )
+    return (
+        stretches.groupBy(*plans.columns)
+        .agg(
+            *named(short_periods=f"int(sum(if(demand > reorder_point + {NOISE}, length, 0)))", peak_units="max(demand)")
+        )
+        .selectExpr("*", "1 - short_periods / periods AS service_level")
+    )
+
+
+def service_level_backtest(
+    spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR, service_factor: float = SERVICE_FACTOR
+) -> DataFrame:
+    """The service that each product's reorder point would really have given over the year.
+
+    The safety stock formula assumes bell-shaped demand, which lumpy products do not have. This tries the reorder
+    point on every period of one mean lead time, rounded up, that fits into the year. ``service_level`` is the share
+    of those ``periods`` whose demand it covered, and ``peak_units`` the most that any of them demanded.
+    """
+    sales, purchases = current_tables(spark, data_dir, SALES, PURCHASING)
+    return achieved_service(sales, reorder_points(sales, purchases, year, service_factor), year)
 
 
 def propose_orders(
@@ -49,9 +117,9 @@ def propose_orders(
     stock: DataFrame,
     products: DataFrame,
     year: BusinessYear,
-    cover_days: int = 28,
+    cover_days: int = COVER_DAYS,
 ) -> DataFrame:
-    """An order lifts the stock position to the reorder point plus ``cover_days`` of mean demand."""
+    """The orders to place. Every input is reduced to one row per product before any two are joined."""
     positions = latest_counts(stock, year).selectExpr(
         "product_id",
         "count_date",
@@ -78,15 +146,69 @@ def propose_orders(
     )
 
 
-def replenishment_proposals(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """What to order now for active products at or below their reorder point, from the supplier who last delivered."""
-    return propose_orders(*current_tables(spark, data_dir, SALES, PURCHASING, STOCK, PRODUCT), year)
+def replenishment_proposals(
+    spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR, cover_days: int = COVER_DAYS
+) -> DataFrame:
+    """What to order now for active products at or below their reorder point, and from whom.
+
+    ``stock_position`` is what the latest count had on hand or in transit, less reservations. ``order_qty`` lifts it
+    to the reorder point plus ``cover_days`` of mean demand. The supplier is the one who delivered last.
+    """
+    return propose_orders(*current_tables(spark, data_dir, SALES, PURCHASING, STOCK, PRODUCT), year, cover_days)
+
+
+def project_stock(
+    stock: DataFrame, sales: DataFrame, purchases: DataFrame, year: BusinessYear, days: int = COVER_DAYS
+) -> DataFrame:
+    """Each product's expected level on the ``days`` after its latest count.
+
+    Purchases are summed per product and pair of dates before they meet the counts, and the running sum sees at most
+    two rows per product and day.
+    """
+    positions = stock_with_recent_demand(stock, sales, year, days)
+    arrivals = (
+        purchases.where("qty_ordered > 0")
+        .groupBy("product_id", "order_date", "receipt_date")
+        .agg(*named(units="sum(qty_ordered)"))
+        .join(latest_counts(stock, year).join(mean_lead_times(purchases), "product_id"), "product_id")
+        .where("order_date <= count_date AND (receipt_date IS NULL OR receipt_date > count_date)")
+        .groupBy("product_id", *named(day="greatest(int(ceil(mean_lead_days)) - datediff(count_date, order_date), 1)"))
+        .agg(*named(arriving="sum(units)"))
+        .where(f"day <= {days}")
+    )
+    future = positions.selectExpr("*", f"explode(sequence(1, {days})) AS day")
+    return (
+        stack(future, arrivals)
+        .selectExpr("*", "coalesce(sum(arriving) OVER (PARTITION BY product_id ORDER BY day), 0) AS arrived_units")
+        .where("count_date IS NOT NULL")
+        .selectExpr(
+            "product_id",
+            "date_add(count_date, day) AS date_day",
+            "day AS days_ahead",
+            "arrived_units",
+            f"recent_units * day / {days} AS demanded_units",
+            "available + arrived_units - demanded_units AS projected_qty",
+        )
+    )
+
+
+def stock_projection(
+    spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR, days: int = COVER_DAYS
+) -> DataFrame:
+    """Project each product's stock day by day, to see shortages coming while there is time to expedite.
+
+    One row per counted product and each of the ``days`` after its latest count. Demand goes on at the rate of as
+    many days before. Orders open at the count arrive after the product's mean lead time, or at once if that has
+    passed; without any receipt to learn from, they are not relied on. ``arrived_units`` and ``demanded_units`` run
+    from the count, and a negative ``projected_qty`` is a shortage.
+    """
+    return project_stock(*current_tables(spark, data_dir, STOCK, SALES, PURCHASING), year, days)
 
 
 def order_sizes(
-    sales: DataFrame, purchases: DataFrame, products: DataFrame, year: BusinessYear, order_cost: float = 50
+    sales: DataFrame, purchases: DataFrame, products: DataFrame, year: BusinessYear, order_cost: float = ORDER_COST
 ) -> DataFrame:
-    """``order_cost`` is the fixed cost of placing one order, in the product's currency."""
+    """The best and the usual order size per product, each with its yearly cost."""
     holding = products.where("base_cost > 0 AND holding_cost_rate > 0").selectExpr(
         "product_id", "currency", "double(base_cost * holding_cost_rate) AS unit_holding_cost"
     )
@@ -111,6 +233,13 @@ def order_sizes(
     )
 
 
-def economic_order_quantity(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """Each product's usual order size beside the size that minimises ordering plus holding cost."""
-    return order_sizes(*current_tables(spark, data_dir, SALES, PURCHASING, PRODUCT), year)
+def economic_order_quantity(
+    spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR, order_cost: float = ORDER_COST
+) -> DataFrame:
+    """Each product's usual order size beside the size that minimises ordering plus holding cost.
+
+    One row per product with demand, a standard cost and a holding rate. Placing an order costs ``order_cost`` in
+    the product's currency. ``actual_qty`` is the mean size of its purchase-order lines, null if it has none, and
+    ``actual_cost`` less ``best_cost`` is what changing the size would save in a year.
+    """
+    return order_sizes(*current_tables(spark, data_dir, SALES, PURCHASING, PRODUCT), year, order_cost)

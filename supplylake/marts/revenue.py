@@ -9,6 +9,7 @@ from supplylake.functions.dates import BUSINESS_YEAR, BusinessYear, month_of
 from supplylake.functions.money import GROSS_REVENUE
 from supplylake.operators.joins import join_groups, lookup
 from supplylake.operators.running import running
+from supplylake.operators.series import stack
 from supplylake.operators.trade import demand_lines, with_revenue
 from supplylake.operators.versions import version_history
 from supplylake.sources.lake import current_tables, open_tables
@@ -18,9 +19,15 @@ ORDER_MONTH = month_of("order_date")
 # What each column adds to ``rolled_up`` in the rows that total over it.
 ROLLUP_BITS = {"category": 4, "channel_id": 2, "order_month": 1}
 
+TOP_PLACES = 5
+
+# The shares of revenue, in percent, at which classes A and B end.
+A_PERCENT = 80
+B_PERCENT = 95
+
 
 def revenue_by_product_month(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales are summed before they meet the product master, so a best seller joins as a few rows."""
+    """Sum the sales per product and month, and only then join the master, so a best seller joins as a few rows."""
     monthly = (
         with_revenue(sales)
         .groupBy("product_id", *named(order_month=ORDER_MONTH), "sale_currency")
@@ -34,17 +41,29 @@ def revenue_by_product_month(sales: DataFrame, products: DataFrame) -> DataFrame
         )
     )
     return monthly.join(products, "product_id", "left").selectExpr(
-        *monthly.columns[:3], "product_name", "category", *monthly.columns[3:]
+        "product_id",
+        "order_month",
+        "sale_currency",
+        "product_name",
+        "category",
+        "lines",
+        "units",
+        "gross_revenue",
+        "net_revenue",
     )
 
 
 def monthly_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines, units, gross and net revenue per product, month and currency, after all corrections."""
+    """Lines, units, gross and net revenue per product, month and currency, after all corrections.
+
+    Every current sale counts, returns too, so ``lines`` adds up to the sales fact. Sales without a date or currency
+    form rows of their own, and products that the master lacks have no name or category. Gross is before discounts.
+    """
     return revenue_by_product_month(*current_tables(spark, data_dir, SALES, PRODUCT))
 
 
 def weekly_sales(sales: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
-    """A week belongs to the year of its Thursday. Sales dated outside the calendar are kept under a null week."""
+    """Sum the sales fact per week of the calendar dimension, first by product and then by category."""
     monday = "date_day - int((day_of_week + 6) % 7)"
     weeks = calendar.select(
         *named(order_date="date_day", week_start=monday, iso_year=f"bigint(year({monday} + 3))"), "iso_week"
@@ -62,7 +81,10 @@ def weekly_sales(sales: DataFrame, calendar: DataFrame, products: DataFrame) ->
 
 
 def weekly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products sold, units and net revenue per ISO week, category and currency, read from the star schema."""
+    """Products sold, units and net revenue per ISO week, category and currency, read from the star schema.
+
+    A week belongs to the ``iso_year`` of its Thursday. Sales dated outside the calendar are kept under a null week.
+    """
     return weekly_sales(*map(open_tables(spark, data_dir).table, ("fact_sales", "dim_date", "dim_product")))
 
 
@@ -89,12 +111,19 @@ def revenue_cube(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and exact customer counts by category, channel and month with every subtotal, per currency."""
+    """Revenue and exact customer counts by category, channel and month with every subtotal, per currency.
+
+    A column that a row totals over is null. ``rolled_up`` tells that from a real null: it is the sum of 4 for all
+    categories, 2 for all channels and 1 for all months, so 0 is the finest level and 7 a currency's grand total.
+    """
     return revenue_cube(*current_tables(spark, data_dir, SALES, PRODUCT))
 
 
-def best_sellers(sales: DataFrame, products: DataFrame, year: BusinessYear, places: int = 5) -> DataFrame:
-    """Each task keeps only its own leaders before the shuffle; the totals behind the shares are summed apart."""
+def best_sellers(sales: DataFrame, products: DataFrame, year: BusinessYear, places: int = TOP_PLACES) -> DataFrame:
+    """Rank the products of each category, month and currency.
+
+    Each task keeps only its own leaders before the shuffle; the totals behind the shares are summed apart.
+    """
     group = ["category", "order_month", "sale_currency"]
     earners = (
         demand_lines(sales, year)
@@ -111,13 +140,21 @@ def best_sellers(sales: DataFrame, products: DataFrame, year: BusinessYear, plac
     )
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """The five products that earn most in each category, month and currency, with their share of it."""
-    return best_sellers(*current_tables(spark, data_dir, SALES, PRODUCT), year)
+def top_products_per_category(
+    spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR, places: int = TOP_PLACES
+) -> DataFrame:
+    """The products that earn most in each category, month and currency, with their share of it.
+
+    Products are ranked by the net revenue of their demand lines, if that is positive, and ties go to the smaller id.
+    ``revenue_share`` is of all ranked products, not only of the first ``places``.
+    """
+    return best_sellers(*current_tables(spark, data_dir, SALES, PRODUCT), year, places)
 
 
-def abc_classes(sales: DataFrame, year: BusinessYear, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
-    """A product is A while those ahead of it hold less than ``a_percent`` of the revenue, then B, then C."""
+def abc_classes(
+    sales: DataFrame, year: BusinessYear, a_percent: int = A_PERCENT, b_percent: int = B_PERCENT
+) -> DataFrame:
+    """Class the products by the revenue ahead of them. A currency's ranking is spread over many tasks."""
     earners = (
         demand_lines(sales, year)
         .where("sale_currency IS NOT NULL")
@@ -140,13 +177,27 @@ def abc_classes(sales: DataFrame, year: BusinessYear, a_percent: int = 80, b_per
     )
 
 
-def abc_segmentation(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """Class products as A, B or C by their cumulative share of each currency's revenue."""
-    return abc_classes(*current_tables(spark, data_dir, SALES), year)
+def abc_segmentation(
+    spark: SparkSession,
+    data_dir: str,
+    year: BusinessYear = BUSINESS_YEAR,
+    a_percent: int = A_PERCENT,
+    b_percent: int = B_PERCENT,
+) -> DataFrame:
+    """Class products as A, B or C by their cumulative share of each currency's revenue.
+
+    One row per currency and product with positive revenue from demand lines; ``place`` 1 earns most, and ties go to
+    the smaller id. A product is A while those ahead of it hold less than ``a_percent`` of the revenue, and B while
+    they hold less than ``b_percent``, so the one that crosses a limit still gets the higher class.
+    """
+    return abc_classes(*current_tables(spark, data_dir, SALES), year, a_percent, b_percent)
 
 
 def restatements(sale_versions: DataFrame, days_to_close: int = 7) -> DataFrame:
-    """A version counts at the close if it was the valid one when its own month closed; no month is replayed."""
+    """Sum, per month, the versions that were valid at its close and those that are valid now.
+
+    Each version knows when it was replaced, so one pass decides both and no month is replayed.
+    """
     close = f"CAST(date_add(add_months({ORDER_MONTH}, 1), {days_to_close}) AS TIMESTAMP_NTZ)"
     versions = with_revenue(version_history(sale_versions, SALES.key, SALES.attributes)).selectExpr(
         "*",
@@ -169,5 +220,53 @@ def restatements(sale_versions: DataFrame, days_to_close: int = 7) -> DataFrame:
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's revenue as known at its close, on the 8th of the next, beside the figure after corrections."""
+    """Each month's revenue as known at its close beside the figure after late and corrected lines.
+
+    One row per month and currency. A month closes at the start of the 8th of the next. A correction may have moved a
+    sale to another month or currency, or removed it; ``restated_by`` is the final less the closed revenue.
+    """
     return restatements(open_tables(spark, data_dir).versions(SALES))
+
+
+def month_on_month(sales: DataFrame, products: DataFrame, year: BusinessYear) -> DataFrame:
+    """Split each category's monthly change in revenue by cause. Only a product's monthly sums are paired and joined."""
+    ledger = ["product_id", "sale_currency"]
+    monthly = (
+        demand_lines(sales, year)
+        .where("net_revenue IS NOT NULL AND sale_currency IS NOT NULL")
+        .groupBy(*ledger, *named(order_month=ORDER_MONTH))
+        .agg(*named(units="sum(qty)", revenue="sum(net_revenue)"))
+    )
+    month_before = monthly.selectExpr(
+        *ledger, "add_months(order_month, 1) AS order_month", "units AS old_units", "revenue AS old_revenue"
+    )
+    paired = (
+        stack(monthly, month_before)
+        .groupBy(*ledger, "order_month")
+        .agg(*named(**{column: f"sum({column})" for column in ("units", "revenue", "old_units", "old_revenue")}))
+        .where("month(order_month) > 1")
+    )
+    amounts = {
+        "previous_revenue": "old_revenue",
+        "volume_effect": "(units - old_units) * double(old_revenue) / old_units",
+        "price_effect": "double(revenue * old_units - old_revenue * units) / old_units",
+        "gained_revenue": "if(old_units IS NULL, revenue, NULL)",
+        "lost_revenue": "if(units IS NULL, old_revenue, NULL)",
+        "net_revenue": "revenue",
+    }
+    return (
+        paired.join(products.select("product_id", "category"), "product_id", "left")
+        .groupBy("category", "sale_currency", "order_month")
+        .agg(*named(**{name: f"coalesce(sum({amount}), 0)" for name, amount in amounts.items()}))
+    )
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
+    """Explain each category's change in revenue from the month before by volume, price and assortment.
+
+    One row per category, currency and month from February on. For products sold in both months, ``volume_effect``
+    values the change in units at the old net price and ``price_effect`` is the rest. ``gained_revenue`` and
+    ``lost_revenue`` come from products sold in only one of them. Together they lead from ``previous_revenue`` to
+    ``net_revenue``.
+    """
+    return month_on_month(*current_tables(spark, data_dir, SALES, PRODUCT), year)

@@ -38,13 +38,18 @@ def buyer_estimates(sketches: DataFrame) -> DataFrame:
 def approx_distinct_customers(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, year: BusinessYear = BUSINESS_YEAR
 ) -> DataFrame:
-    """Estimate distinct buyers by category and month, with totals derived from the stored sketches alone."""
+    """Estimate the distinct buyers by category and month, with totals, from small summaries that can be combined.
+
+    One sketch per category and month is stored, and all totals are merged from those alone. ``scope`` says what a row
+    covers: ``category_month``, ``category``, ``month`` or ``all``. ``lines`` is exact; ``customers`` is typically
+    within one or two percent.
+    """
     sketches = buyer_sketches(*current_tables(spark, data_dir, SALES, PRODUCT), year)
     return buyer_estimates(Lake(spark, lake_dir).replace("marts", "buyer_sketches", sketches))
 
 
 def lead_time_quantiles(purchases: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Each quantile is a lead time that occurs, and its rank is off by at most one part in ``accuracy``."""
+    """Sketch the lead times of each route and month. A quantile's rank is off by at most one part in ``accuracy``."""
     quantiles = f"percentile_approx(lead_days, array(0.5, 0.9, 0.99), {accuracy})"
     return (
         receipts(purchases)
@@ -55,14 +60,18 @@ def lead_time_quantiles(purchases: DataFrame, accuracy: int = 1000) -> DataFrame
 
 
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail lead times of each route by order month."""
+    """Estimate the median and tail lead times of each route by order month.
+
+    Half, 90% and 99% of the ``receipts`` took no longer than ``p50_days``, ``p90_days`` and ``p99_days``, give or
+    take a thousandth of them. Each value is a lead time that really occurred.
+    """
     return lead_time_quantiles(*current_tables(spark, data_dir, PURCHASING))
 
 
 def heavy_products(sales: DataFrame) -> DataFrame:
-    """A frequent-items sketch of 2,000 counters is off by under 0.1% of a channel's lines.
+    """Find each channel's frequent products with a sketch of 2,000 counters.
 
-    Cutting at 0.75% therefore reports every product with 1% of them and none with less than 0.5%.
+    It is off by under 0.1% of a channel's lines, so cutting at 0.75% leaves a safe margin on both sides.
     """
     return (
         sales.groupBy("channel_id")
@@ -74,5 +83,9 @@ def heavy_products(sales: DataFrame) -> DataFrame:
 
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that hold about one percent or more of a sales channel's order lines."""
+    """The products that dominate each sales channel's order lines.
+
+    Every product with 1% or more of the ``channel_lines`` is reported, and none with less than 0.5%. Sales without a
+    channel form one of their own.
+    """
     return heavy_products(*current_tables(spark, data_dir, SALES))

@@ -17,7 +17,7 @@ from supplylake.sources.lake import current_tables, open_tables
 
 
 def engagement(videos: DataFrame, comments: DataFrame) -> DataFrame:
-    """The platform reports unknown counts as negative numbers, so those are treated as missing."""
+    """Sum up the videos per topic and month. Comments are counted per video before they are joined."""
     held = comments.groupBy("video_id").agg(*named(held="count(*)"))
     rated = "view_count >= 0 AND like_count >= 0"
     return (
@@ -37,12 +37,17 @@ def engagement(videos: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def topic_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views, like rate, comments and the most watched video of each topic, by the month the videos came out."""
+    """Audience interest in each topic, by the month in which its videos came out.
+
+    The platform reports unknown counts as negative numbers, so those are treated as missing. ``like_rate`` is likes
+    per view among the videos that state both. ``comments_held`` counts the comments stored here, not the platform's
+    total, and ``top_video_id`` is the most watched video.
+    """
     return engagement(*current_tables(spark, data_dir, VIDEOS, COMMENTS))
 
 
 def view_growth(video_versions: DataFrame) -> DataFrame:
-    """An observation is the highest count that one ingestion saw, so a video's window holds one row per run."""
+    """Compare each observation of a video with the one before. A video's window holds one row per run."""
     in_order = "OVER (PARTITION BY video_id ORDER BY observed_at)"
     days_between = f"double({seconds_between('previous_at', 'observed_at')}) / 86400"
     return (
@@ -63,12 +68,16 @@ def view_growth(video_versions: DataFrame) -> DataFrame:
 
 
 def video_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each video gained views between the runs that saw it."""
+    """How fast each video gained views between the runs that saw it.
+
+    An observation is the highest usable count that one ingestion saw, and there is one row for each but a video's
+    first. ``views_gained`` is negative where the platform corrected its count.
+    """
     return view_growth(open_tables(spark, data_dir).versions(VIDEOS))
 
 
 def lagged_correlations(comments: DataFrame, sales: DataFrame, year: BusinessYear, max_lag: int = 4) -> DataFrame:
-    """Each week's comments are paired with the total demand ``lag_weeks`` later; quiet weeks count as zeros."""
+    """Pair each topic's weekly comments with the total demand ``lag_weeks`` later; quiet weeks count as zeros."""
     weekly_comments = (
         comments.where(f"topic_id IS NOT NULL AND {year.weeks_hold('date(published_at)')}")
         .groupBy("topic_id", *named(week=year.week_index("date(published_at)")))
@@ -92,12 +101,16 @@ def lagged_correlations(comments: DataFrame, sales: DataFrame, year: BusinessYea
 
 
 def topic_trend_beside_sales(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """The correlation of each topic's weekly comment volume with total demand up to four weeks later."""
+    """The correlation of each topic's weekly comment volume with total demand up to four weeks later.
+
+    One row per topic and lag from 0 to 4, over the ``weeks`` of the year that can be paired. The ``correlation`` is
+    null if either side never varies. It compares trends and says nothing about cause.
+    """
     return lagged_correlations(*current_tables(spark, data_dir, COMMENTS, SALES), year)
 
 
 def demand_before_and_after(videos: DataFrame, sales: DataFrame, year: BusinessYear, days: int = 7) -> DataFrame:
-    """Both sums are worked out once per calendar day. Videos too close to either end of the year are left out."""
+    """Work out the demand around every calendar day once, and look each video's day up in that."""
     around = (
         demand_lines(sales, year)
         .groupBy("order_date")
@@ -123,5 +136,9 @@ def demand_before_and_after(videos: DataFrame, sales: DataFrame, year: BusinessY
 
 
 def demand_around_videos(spark: SparkSession, data_dir: str, year: BusinessYear = BUSINESS_YEAR) -> DataFrame:
-    """Total demand in the week after each video came out beside that of the week before."""
+    """Total demand in the week after each video came out beside that of the week before.
+
+    The day of publication is in neither week, and videos whose weeks do not both fit into the year are left out. An
+    ``uplift`` of 0.1 is a tenth more units afterwards, over all products; it says nothing about cause.
+    """
     return demand_before_and_after(*current_tables(spark, data_dir, VIDEOS, SALES), year)

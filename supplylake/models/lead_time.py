@@ -61,6 +61,11 @@ def predict_lead_times(purchases: DataFrame, cutoff: date, models: ModelStore) -
 def lead_time_model(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, cutoff: date = date(2025, 10, 1)
 ) -> DataFrame:
-    """Predict the lead time of every newer purchase-order line, open ones included."""
+    """Predict the lead time of every newer purchase-order line, open ones included.
+
+    The model learns from receipts before ``cutoff`` and predicts for lines ordered from then on, using only their
+    supplier and route. ``actual_days`` stands beside the prediction once a line is received, and the mean absolute
+    error over those lines is stored with the model.
+    """
     models = ModelStore(spark, lake_dir, "lead_time")
     return predict_lead_times(*current_tables(spark, data_dir, PURCHASING), cutoff, models)

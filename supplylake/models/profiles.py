@@ -55,6 +55,10 @@ def cluster_profiles(sales: DataFrame, year: BusinessYear, models: ModelStore, c
 def demand_profile_clusters(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, year: BusinessYear = BUSINESS_YEAR
 ) -> DataFrame:
-    """Sort products into six groups by the monthly shape of their demand, for shared seasonal planning."""
+    """Sort products into six groups by the monthly shape of their demand, for shared seasonal planning.
+
+    Only the shape counts, not the volume. The clusters' numbers mean nothing by themselves; their mean profiles are
+    stored as ``mean_profiles``. A large ``distance`` from that mean marks a product which its group describes badly.
+    """
     models = ModelStore(spark, lake_dir, "demand_profiles")
     return cluster_profiles(*current_tables(spark, data_dir, SALES), year, models)

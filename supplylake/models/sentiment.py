@@ -47,7 +47,7 @@ def train_classifier(examples: DataFrame) -> PipelineModel:
 
 
 def classify_comments(comments: DataFrame, labels: DataFrame, train_before: date, models: ModelStore) -> DataFrame:
-    """Labelled comments published from ``train_before`` on take no part in training; they measure the accuracy."""
+    """Train, save and apply the classifier. Labelled comments from ``train_before`` on only measure its accuracy."""
     prepared = materialize(labelled_comments(comments, labels, train_before), "comments")
     classifier = models.save_model(train_classifier(prepared.where("in_training")))
     predictions = (
@@ -68,6 +68,11 @@ def classify_comments(comments: DataFrame, labels: DataFrame, train_before: date
 def comment_sentiment_model(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, train_before: date = date(2025, 8, 1)
 ) -> DataFrame:
-    """Learn sentiment from the hand-labelled comments and label every comment from its text alone."""
+    """Learn sentiment from the hand-labelled comments and label every comment from its text alone.
+
+    A comment is ``in_training`` if it was published before ``train_before`` and its hand labels agree. ``confidence``
+    is the model's chance for the ``sentiment`` that it chose; with nothing to learn from, all comments are neutral.
+    The accuracy on the later labelled comments is stored with the model.
+    """
     tables, models = open_tables(spark, data_dir), ModelStore(spark, lake_dir, "comment_sentiment")
     return classify_comments(tables.current(COMMENTS), tables.supplied("comment_labels"), train_before, models)

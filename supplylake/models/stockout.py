@@ -81,6 +81,7 @@ def monday_cases(stock: DataFrame, sales: DataFrame, year: BusinessYear) -> Data
 
 
 def train_risk(cases: DataFrame) -> LogisticRegressionModel:
+    """Fit a logistic regression of running out on the cases' signals."""
     # One blank example of each outcome keeps the model defined when the real cases lack one.
     blanks = [([0.0] * len(SIGNALS), outcome) for outcome in (0.0, 1.0)]
     prior = small_frame(cases.sparkSession, blanks, "signals ARRAY<DOUBLE>, label DOUBLE")
@@ -113,6 +114,11 @@ def stockout_risk_model(
     train_through: date = date(2025, 9, 15),
     score_from: date = date(2025, 10, 6),
 ) -> DataFrame:
-    """Each stocked product's risk of running out within 14 days of a Monday, beside what then happened."""
+    """Each stocked product's risk of running out within 14 days of a Monday, beside what then happened.
+
+    The model learns from the Mondays up to ``train_through`` and scores those from ``score_from`` whose two weeks lie
+    within the year. A ``risk`` rests only on stock and demand up to its own day. The area under the ROC curve of the
+    scored Mondays is stored with the model.
+    """
     models = ModelStore(spark, lake_dir, "stockout_risk")
     return score_stockouts(*current_tables(spark, data_dir, STOCK, SALES), train_through, score_from, models)

@@ -12,7 +12,7 @@ from supplylake.functions.columns import named
 from supplylake.functions.dates import BusinessYear
 from supplylake.models.store import ModelStore
 from supplylake.operators.joins import salted_join
-from supplylake.operators.series import zero_filled
+from supplylake.operators.series import mean_of, zero_filled
 from supplylake.operators.trade import weekly_units
 from supplylake.scratch import materialize
 from supplylake.sources.lake import current_tables
@@ -24,10 +24,6 @@ HORIZON_WEEKS = 4
 LEVELS = ("last_week", "mean_4", "mean_13", "median_7", "mean_13 * category_momentum")
 
 
-def _mean(first: int, weeks: int) -> str:
-    return f"({' + '.join(f'series[origin + {first + step}]' for step in range(weeks))}) / {weeks}"
-
-
 def forecast_cases(sales: DataFrame, products: DataFrame, year: BusinessYear, last_origin: int) -> DataFrame:
     """One row per product and ``origin`` week: ``levels`` from the weeks before it, ``actuals`` from it on.
 
@@ -38,16 +34,18 @@ def forecast_cases(sales: DataFrame, products: DataFrame, year: BusinessYear, la
         .where(f"first_week < {last_origin}")
         .join(products.select("product_id", "category"), "product_id", "left")
         .selectExpr("*", f"explode(sequence({HISTORY_WEEKS}, {last_origin})) AS origin")
-        .selectExpr(
+        .select(
             "product_id",
-            "coalesce(category, '') AS category",
             "origin",
-            "series[origin - 1] AS last_week",
-            f"{_mean(-4, 4)} AS mean_4",
-            f"{_mean(-HISTORY_WEEKS, HISTORY_WEEKS)} AS mean_13",
-            "sort_array(slice(series, origin - 6, 7))[3] AS median_7",
-            f"slice(series, origin + 1, {HORIZON_WEEKS}) AS actuals",
-            f"{_mean(0, HORIZON_WEEKS)} AS label",
+            *named(
+                category="coalesce(category, '')",
+                last_week="series[origin - 1]",
+                mean_4=mean_of("origin", -4, 4),
+                mean_13=mean_of("origin", -HISTORY_WEEKS, HISTORY_WEEKS),
+                median_7="sort_array(slice(series, origin - 6, 7))[3]",
+                actuals=f"slice(series, origin + 1, {HORIZON_WEEKS})",
+                label=mean_of("origin", 0, HORIZON_WEEKS),
+            ),
         )
     )
     cases = materialize(cases, "cases")
@@ -96,6 +94,11 @@ def forecast_demand(sales: DataFrame, products: DataFrame, first_week: date, mod
 def demand_forecast_model(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, first_week: date = date(2025, 12, 1)
 ) -> DataFrame:
-    """Forecast four held-out weeks for every product, beside the actual demand and a repeat of the last week."""
+    """Forecast four held-out weeks for every product with one model that is learned across all of them.
+
+    The model blends a product's recent levels and its category's momentum, and sees nothing from ``first_week`` on.
+    ``actual_units`` and ``naive_units``, a repeat of the last known week, stand beside each forecast, and the summed
+    errors of the model and of that repeat are stored with it.
+    """
     models = ModelStore(spark, lake_dir, "demand_forecast")
     return forecast_demand(*current_tables(spark, data_dir, SALES, PRODUCT), first_week, models)

@@ -20,6 +20,12 @@ def zero_filled(rows: DataFrame, key: Sequence[str], slot: str, value: str, leng
     return rows.groupBy(*key).agg(*named(filled=filled, **totals)).selectExpr(*key, f"{series} AS series", *totals)
 
 
+def mean_of(slot: str, offset: int, length: int) -> str:
+    """The mean of ``length`` values of a ``zero_filled`` series, starting ``offset`` places after the ``slot``."""
+    values = (f"series[{slot} + {place}]" for place in range(offset, offset + length))
+    return f"(({' + '.join(values)}) / {length})"
+
+
 def carry_forward(rows: DataFrame, key: Sequence[str], day: str, through: date, since: date | None = None) -> DataFrame:
     """Repeat each row on every day until its key's next row, or ``through``; ``age`` counts the days since the row.
 

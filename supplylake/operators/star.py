@@ -23,6 +23,7 @@ class GoldTable:
     control_column: str
 
     def build(self, spark: SparkSession, silver: Callable[[Source], DataFrame]) -> DataFrame:
+        """The table's rows, given a way to get the current rows of a source."""
         rows = silver(self.source) if self.source else calendar(spark)
         return rows.selectExpr(*self.columns)
 
@@ -56,3 +57,4 @@ FACT_VIDEOS = GoldTable("fact_videos", VIDEOS, ("*",), "date(published_at)", "vi
 FACT_COMMENTS = GoldTable("fact_comments", COMMENTS, ("*",), "date(published_at)", "like_count")
 
 GOLD = (DIM_PRODUCT, DIM_DATE, FACT_SALES, FACT_PURCHASING, FACT_DAILY_STOCK, FACT_VIDEOS, FACT_COMMENTS)
+GOLD_BY_NAME = {table.name: table for table in GOLD}

@@ -12,8 +12,12 @@ from supplylake.operators.versions import greatest_per_key
 # Of a purchase-order line; null while it is open, and if it was received before it was ordered.
 LEAD_DAYS = "if(receipt_date >= order_date, datediff(receipt_date, order_date), NULL)"
 
+# Of a stock row: what is on hand and not reserved.
+AVAILABLE = "(bigint(on_hand_qty) - coalesce(reserved_qty, 0))"
+
 
 def with_revenue(sales: DataFrame) -> DataFrame:
+    """Sales with their exact ``net_revenue``."""
     return sales.selectExpr("*", f"{NET_REVENUE} AS net_revenue")
 
 
@@ -44,6 +48,11 @@ def receipts(purchases: DataFrame) -> DataFrame:
     return purchases.where("receipt_date >= order_date").selectExpr("*", f"{LEAD_DAYS} AS lead_days")
 
 
+def mean_lead_times(purchases: DataFrame) -> DataFrame:
+    """Per product with a receipt, its ``mean_lead_days``. Every receipt weighs the same, whatever its size."""
+    return receipts(purchases).groupBy("product_id").agg(*named(mean_lead_days="avg(lead_days)"))
+
+
 def stock_counts(stock: DataFrame, year: BusinessYear) -> DataFrame:
     """Stock rows of the business year that state a level, dated by ``date_day``."""
     counted = stock.where(f"on_hand_qty IS NOT NULL AND {year.holds('stock_date')}")
@@ -54,3 +63,13 @@ def latest_counts(stock: DataFrame, year: BusinessYear) -> DataFrame:
     """Each product's last stock count, dated by ``count_date``."""
     latest = greatest_per_key(stock_counts(stock, year), ["product_id"], ["date_day", *STOCK.attributes])
     return latest.withColumnRenamed("date_day", "count_date")
+
+
+def stock_with_recent_demand(stock: DataFrame, sales: DataFrame, year: BusinessYear, days: int) -> DataFrame:
+    """Per product, what was ``available`` on its last ``count_date``, and the ``recent_units`` of the days up to it."""
+    return (
+        latest_counts(stock, year)
+        .join(daily_units(sales, year), "product_id", "left")
+        .groupBy("product_id", "count_date", *named(available=AVAILABLE))
+        .agg(*named(recent_units=f"sum(if(datediff(count_date, date_day) BETWEEN 0 AND {days - 1}, units, 0))"))
+    )

@@ -1,5 +1,6 @@
 """The daily job: land five sources, rebuild silver, publish gold, check it."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
@@ -14,29 +15,36 @@ from supplylake.operators.versions import greatest_per_key
 from supplylake.plans.gold import publish_gold
 from supplylake.plans.ingest import ingest_feed, ingest_market
 from supplylake.plans.quality import BUSINESS_CHECKS, run_checks
-from supplylake.plans.silver import rebuild_silver
+from supplylake.plans.silver import rebuild_silver, update_silver
 from supplylake.sources.lake import Lake
 from supplylake.sources.run_log import Run, error_tail
 
+logger = logging.getLogger(__name__)
+
 INGEST_TASKS = (*(f"ingest_{source.name}" for source in FEEDS), "ingest_market")
 STAGES = (INGEST_TASKS, ("bronze_to_silver",), ("silver_to_gold",), ("quality_checks",))
 
 
 @dataclass(frozen=True)
 class TaskOutcome:
+    """How a task ended. Only a success has records, and only a failure has an error message."""
+
     task_id: str
     status: str
     records_processed: int = 0
     error_message: str | None = None
 
 
-def run_daily(lake: Lake, input_dir: str, run: Run, checks: Sequence[Check] = BUSINESS_CHECKS) -> list[TaskOutcome]:
+def run_daily(
+    lake: Lake, input_dir: str, run: Run, checks: Sequence[Check] = BUSINESS_CHECKS, incremental: bool = False
+) -> list[TaskOutcome]:
     """Run the eight tasks and return how each ended: ``success``, ``failed``, or ``skipped`` after a failed stage.
 
     The ingests run side by side and one's failure does not stop the others. Gold is published before it is checked
     and stays published if checks fail. Starting again with the same run id resumes: tasks whose success is in the
-    run log are not repeated.
+    run log are not repeated. An ``incremental`` run gives the same tables, but parses only the new dates of bronze.
     """
+    refresh_silver = update_silver if incremental else rebuild_silver
 
     def check_gold() -> int:
         run_checks(lake, run, checks)
@@ -45,7 +53,7 @@ def run_daily(lake: Lake, input_dir: str, run: Run, checks: Sequence[Check] = BU
     work: dict[str, Callable[[], int]] = {
         **{f"ingest_{feed.name}": partial(ingest_feed, lake, feed, input_dir, run) for feed in FEEDS},
         "ingest_market": lambda: ingest_market(lake, input_dir, run).records,
-        "bronze_to_silver": lambda: sum(account.silver_rows for account in rebuild_silver(lake, run)),
+        "bronze_to_silver": lambda: sum(account.silver_rows for account in refresh_silver(lake, run)),
         "silver_to_gold": lambda: sum(control.row_count for control in publish_gold(lake, run)),
         "quality_checks": check_gold,
     }
@@ -53,9 +61,15 @@ def run_daily(lake: Lake, input_dir: str, run: Run, checks: Sequence[Check] = BU
     finished = dict(successes.agg(*named(records="max_by(records_processed, end_time)")).collect())
 
     def perform(task_id: str) -> TaskOutcome:
+        if task_id in finished:
+            logger.info("%s: %s succeeded before and is not repeated", run.run_id, task_id)
+            return TaskOutcome(task_id, "success", finished[task_id])
+        logger.info("%s: starting %s", run.run_id, task_id)
+        lake.spark.sparkContext.setJobDescription(f"{run.run_id}: {task_id}")
         try:
-            return TaskOutcome(task_id, "success", finished[task_id] if task_id in finished else work[task_id]())
+            return TaskOutcome(task_id, "success", work[task_id]())
         except Exception as error:
+            logger.error("%s: %s failed: %s", run.run_id, task_id, error_tail(error))
             return TaskOutcome(task_id, "failed", error_message=error_tail(error))
 
     outcomes: list[TaskOutcome] = []

@@ -58,7 +58,11 @@ def export_gold(lake: Lake, warehouse: Warehouse, run: Run, tables: Tables | Non
 def gold_warehouse_load(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Copy the star schema to a warehouse, by default as Parquet files to bulk-load, and verify each table."""
+    """Copy the star schema to a warehouse, by default as Parquet files to bulk-load, and verify each table.
+
+    One row per table, with its control figures as read back from the copy. The load fails if they differ from those
+    of the rows that were sent.
+    """
     lake = Lake(spark, lake_dir)
     warehouse = warehouse or Warehouse("parquet", {"path": lake.path("export", "{table}"), "compression": "zstd"})
     controls = export_gold(lake, warehouse, Run(), open_tables(spark, data_dir))

@@ -1,20 +1,60 @@
 """The check suites and the gate that decides whether a run may go on.
 
-A suite is a tuple of checks; pass a longer one to add your own::
+A suite is a tuple of checks. To add your own, pass a longer one, or declare them in a file for ``load_checks``::
 
     (*BUSINESS_CHECKS, RowRule("fact_sales", "steep_discount", "discount_rate", "discount_rate > 0.5", level="warn"))
 """
 
+import tomllib
 from collections.abc import Sequence
+from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from supplylake.catalog import SOURCES
+from supplylake.frames import small_frame
 from supplylake.operators.checks import SEVERITY, Check, Relationship, RowRule, Unique, evaluate, not_null
 from supplylake.sources.lake import Lake, open_tables
-from supplylake.sources.run_log import Run
+from supplylake.sources.run_log import CHECK_RESULT_SCHEMA, Run, utc_now
 from supplylake.sources.tables import Tables
 
+
+@dataclass(frozen=True, kw_only=True)
+class BusinessRule(RowRule):
+    """A rule whose offending rows can also be listed: under which name, and with which ``amount`` for how badly."""
+
+    listed_as: str
+    amount: str
+
+
+def _not_negative(table: str, column: str, listed_as: str) -> BusinessRule:
+    return BusinessRule(table, "negative", column, f"{column} < 0", listed_as=listed_as, amount=column)
+
+
+BUSINESS_RULES = (
+    _not_negative("fact_sales", "qty", "negative_qty"),
+    _not_negative("fact_sales", "unit_price", "negative_price"),
+    _not_negative("fact_daily_stock", "on_hand_qty", "negative_stock"),
+    _not_negative("fact_videos", "view_count", "negative_views"),
+    BusinessRule(
+        "fact_purchasing",
+        "over_receipt",
+        "qty_received",
+        broken_if="qty_received > qty_ordered",
+        listed_as="over_receipt",
+        amount="bigint(qty_received) - qty_ordered",
+    ),
+    BusinessRule(
+        "fact_purchasing",
+        "before_order",
+        "receipt_date",
+        broken_if="receipt_date < order_date",
+        listed_as="receipt_before_order",
+        amount="datediff(order_date, receipt_date)",
+    ),
+)
+
 PRIMARY_KEYS = {
     "dim_product": "product_id",
     "dim_date": "date_day",
@@ -38,12 +78,7 @@ BUSINESS_CHECKS = (
     not_null("fact_daily_stock", "missing", "product_id"),
     not_null("fact_comments", "missing", "comment_text"),
     *(Unique(table, "duplicate", key) for table, key in PRIMARY_KEYS.items() if table != "dim_date"),
-    RowRule("fact_sales", "negative", "qty", "qty < 0"),
-    RowRule("fact_sales", "negative", "unit_price", "unit_price < 0"),
-    RowRule("fact_daily_stock", "negative", "on_hand_qty", "on_hand_qty < 0"),
-    RowRule("fact_videos", "negative", "view_count", "view_count < 0"),
-    RowRule("fact_purchasing", "over_receipt", "qty_received", "qty_received > qty_ordered"),
-    RowRule("fact_purchasing", "before_order", "receipt_date", "receipt_date < order_date"),
+    *BUSINESS_RULES,
 )
 
 STRUCTURAL_TESTS = (
@@ -55,6 +90,21 @@ STRUCTURAL_TESTS = (
     *RELATIONSHIPS,
 )
 
+CHECK_KINDS = {"rule": RowRule, "unique": Unique, "relationship": Relationship}
+
+
+def load_checks(path: str | Path) -> tuple[Check, ...]:
+    """The checks of a TOML file. Each ``[[rule]]``, ``[[unique]]`` or ``[[relationship]]`` has its class's fields."""
+    declared = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    unknown = declared.keys() - CHECK_KINDS.keys()
+    if unknown:
+        raise ValueError(f"{path} declares {', '.join(sorted(unknown))}; the kinds are {', '.join(CHECK_KINDS)}")
+    return tuple(
+        CHECK_KINDS[kind](**{name: tuple(value) if isinstance(value, list) else value for name, value in item.items()})
+        for kind, items in declared.items()
+        for item in items
+    )
+
 
 class ChecksFailed(RuntimeError):
     """The gate is closed. ``results`` holds the outcome of every check, the passed ones too."""
@@ -71,15 +121,18 @@ def run_checks(
     task_id: str = "quality_checks",
     tables: Tables | None = None,
 ) -> DataFrame:
-    """Evaluate a suite on the lake's stored tables, or on ``tables``; store the results and log the verdict.
+    """Evaluate a suite on the lake's stored tables, or on ``tables``, and log each outcome and the verdict.
 
-    Every row carries the ``gate``: 0 if all checks pass and 1 if some only warn. At 2, ``ChecksFailed`` is raised.
+    Returns one row per check. Every row carries the ``gate``: 0 if all checks pass and 1 if some only warn.
+
+    Raises:
+        ChecksFailed: if the gate is 2, once all checks have been evaluated.
     """
     with lake.log.attempt(run, task_id) as attempt:
-        results = lake.replace("quality", task_id, evaluate(checks, (tables or lake).table))
-        outcomes = sorted(results.collect())
+        outcomes, checked_at = sorted(evaluate(checks, (tables or lake).table).collect()), utc_now()
+        lake.check_log.append((run.job_name, run.run_id, task_id, checked_at, *row) for row in outcomes)
         gate = max(SEVERITY[row.outcome] for row in outcomes)
-        results = results.selectExpr("*", f"{gate} AS gate")
+        results = small_frame(lake.spark, ((*row, gate) for row in outcomes), f"{CHECK_RESULT_SCHEMA}, gate INT")
         if gate == SEVERITY["fail"]:
             failed = [row for row in outcomes if row.outcome == "fail"]
             attempt.records_failed = sum(row.failures for row in failed)
@@ -98,11 +151,19 @@ def _results(spark: SparkSession, data_dir: str, lake_dir: str | None, checks: S
 def business_checks(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, checks: Sequence[Check] = BUSINESS_CHECKS
 ) -> DataFrame:
-    """Scan gold for missing, repeated and impossible values, and say whether a run could go on."""
+    """Scan gold for missing, repeated and impossible values, and say whether a run could go on.
+
+    One row per check. ``failures`` counts offending rows, or for ``duplicate`` the values that recur. ``gate`` is
+    the worst outcome of the suite: 0 for pass, 1 for warn and 2 for fail, which stops a run.
+    """
     return _results(spark, data_dir, lake_dir, checks, "quality_checks")
 
 
 def structural_tests(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Test that the keys of bronze and gold are present and unique, and that every fact finds its parent."""
+    """Test that the keys of bronze and gold are present and unique, and that every fact finds its parent.
+
+    One row per test. ``failures`` counts null keys, key values that recur, or rows whose parent is missing. Nothing
+    is rebuilt, so on a lake this tests what readers see.
+    """
     results = _results(spark, data_dir, lake_dir, STRUCTURAL_TESTS, "structural_tests")
     return results.withColumnRenamed("check_name", "test_name").drop("gate")

@@ -26,7 +26,11 @@ def profile_columns(view: DataFrame, source: Source) -> DataFrame:
 
 
 def staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the six ``stg_<source>`` views and profile their typed columns: nulls, distinct values and totals."""
+    """Register the six ``stg_<source>`` views and profile their typed columns.
+
+    One row per source and typed column. ``null_count`` covers missing and unreadable cells alike, and
+    ``distinct_values`` are counted as typed. ``total`` sums numbers and counts true flags; dates and times have none.
+    """
     open_tables(spark, data_dir).register(*(f"stg_{source.name}" for source in SOURCES))
     return stack(*(profile_columns(spark.table(f"stg_{source.name}"), source) for source in SOURCES))
 

@@ -1,6 +1,6 @@
 """The reports, audits and models that can be run by name. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 
-from supplylake.audits import loads, operations, reconciliation, rows
+from supplylake.audits import loads, market, operations, reconciliation, rows
 from supplylake.marts import (
     comments,
     costing,
@@ -46,8 +46,11 @@ REPORTS = (
     loads.load_changes,
     loads.source_freshness,
     loads.load_volume_anomalies,
-    loads.search_hit_outcomes,
-    loads.comment_fetch_outcomes,
+    loads.delivery_lag,
+    market.search_hit_outcomes,
+    market.comment_fetch_outcomes,
+    market.topic_yield,
+    market.api_quota_usage,
     rows.failed_rows,
     rows.orphan_rows,
     rows.orphan_key_repairs,
@@ -63,29 +66,38 @@ REPORTS = (
     revenue.top_products_per_category,
     revenue.abc_segmentation,
     revenue.revenue_restatement,
+    revenue.revenue_bridge,
     pricing.price_elasticity,
     pricing.discount_response,
+    pricing.list_price_deviations,
     customers.customer_value,
+    customers.customer_cohorts,
     customers.product_affinity,
     demand.daily_demand_series,
     demand.demand_patterns,
     demand.demand_seasonality,
     demand.demand_outliers,
+    demand.special_event_days,
     forecasts.forecast_backtest,
     forecasts.seasonal_smoothing_forecast,
     forecasts.intermittent_demand_forecast,
     replenishment.safety_stock,
+    replenishment.service_level_backtest,
     replenishment.replenishment_proposals,
+    replenishment.stock_projection,
     replenishment.economic_order_quantity,
     inventory.stockout_episodes,
     inventory.lost_sales,
     inventory.stock_gap_fill,
     inventory.inventory_value_turnover,
     inventory.days_of_cover,
+    inventory.stock_aging,
     purchasing.supplier_scorecard,
     purchasing.open_order_aging,
     purchasing.purchase_price_variance,
     purchasing.sourcing_groups,
+    purchasing.product_suppliers,
+    purchasing.bullwhip_ratio,
     costing.margin_at_last_cost,
     costing.fifo_cost_of_sales,
     costing.moving_average_cost,

@@ -1,5 +1,6 @@
 """The Spark session that the command line uses. Library functions run in any session they are given."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,17 +13,37 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The jobs run the same expressions over and over; keep their compiled code instead of only the last hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams run in copies of the session, and isolated copies would each compile that code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ONE_MACHINE_SETTINGS = {
+    "spark.driver.memory": "8g",
+    # Batch work wants throughput, not short pauses, and a fixed young generation keeps reusing the same pages.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    # On a local disk, opening a file costs next to nothing and listing a folder costs less than a task does.
+    "spark.sql.files.openCostInBytes": str(256 * 2**10),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("supplylake").config(map={**SETTINGS, **(settings or {})})
+    """Start or reuse a session.
+
+    Args:
+        master: such as ``local[*]``, which also tunes the session for one machine. Without it, the master given to
+            ``spark-submit`` applies.
+        settings: these override the defaults of this module.
+    """
+    builder = SparkSession.builder.appName("supplylake").config(map=SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=ONE_MACHINE_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 @contextmanager

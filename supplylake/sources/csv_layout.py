@@ -1,0 +1,83 @@
+"""What has to be known about a CSV file before Spark can read it well: its header, and whether it can be split."""
+
+import re
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
+from supplylake.files import FileSystem
+from supplylake.frames import concurrently
+from supplylake.functions.columns import named
+
+# A file up to this size is left to one task.
+TASK_BYTES = 128 * 2**20
+
+# Up to this many files, opening each one directly is quicker than starting a job.
+FEW_FILES = 500
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A file's first line, None if it has none, and whether every line is known to be a whole record."""
+
+    header: str | None = None
+    splittable: bool = False
+
+
+def literal_paths(paths: Iterable[str]) -> list[str]:
+    """The paths with the characters escaped that Spark would take for a pattern."""
+    return [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
+
+
+def read_layouts(
+    spark: SparkSession, paths: Sequence[str], key_column: str, task_bytes: int = TASK_BYTES
+) -> dict[str, Layout]:
+    """The layout of each file. Large files, and all files of a large delivery, are inspected by the executors.
+
+    ``key_column`` is a name that every valid header holds. A header without it may be returned as empty text.
+    """
+    if len(paths) > FEW_FILES:
+        return _scan_layouts(spark, paths, key_column)
+    files = FileSystem(spark, paths[0])
+
+    def probe(path: str) -> Layout | None:
+        is_one_task = path.endswith(".gz") or files.size(path) <= task_bytes
+        return Layout(files.first_line(path)) if is_one_task else None
+
+    layouts = dict(zip(paths, concurrently(spark, probe, paths)))
+    large = [path for path, layout in layouts.items() if layout is None]
+    return layouts | _scan_layouts(spark, large, key_column)
+
+
+def _scan_layouts(spark: SparkSession, paths: Sequence[str], key_column: str) -> dict[str, Layout]:
+    """Read the files as plain lines, which any task can do from any offset, and reduce each file to one row.
+
+    A cell that runs over a line break leaves an odd number of quotes on its first line. Only lines that could be a
+    header keep their text, so all the others fall into one group per file before the shuffle.
+    """
+    if not paths:
+        return {}
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    files = (
+        spark.read.text(literal_paths(paths), recursiveFileLookup=True)
+        .where("trim(value) != ''")
+        .selectExpr(
+            "_metadata.file_path",
+            f"if(value RLIKE '(?i){key_column}', value, '') AS text",
+            "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS position",
+            f"({quotes}) % 2 = 0 AS closed",
+        )
+        .groupBy("file_path", "text")
+        .agg(*named(position="min(position)", closed="every(closed)"))
+        .groupBy("file_path")
+        .agg(*named(header="min_by(text, position)", splittable="every(closed)"))
+    )
+    found = {_normal(unquote(file.file_path)): Layout(file.header, file.splittable) for file in files.collect()}
+    return {path: found.get(_normal(path), Layout()) for path in paths}
+
+
+def _normal(path: str) -> str:
+    """Spark writes a path without a host both as ``file:/name`` and as ``file:///name``."""
+    return path.replace(":///", ":/", 1)

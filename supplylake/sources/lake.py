@@ -2,7 +2,12 @@
 
 ::
 
-    bronze/bronze_<source>/partition_date=<date>/    silver/silver_<source>/    gold/<table>/    run_log/
+    bronze/bronze_<source>/partition_date=<date>/    rows as delivered
+    merged/<source>/                                 newest versions, where silver is kept up to date by merging
+    silver/silver_<source>/                          current records
+    gold/<table>/                                    the star schema
+    marts/  models/  quality/  export/               what reports store
+    run_log/  check_log/                             every task attempt and every check outcome
 """
 
 from collections.abc import Iterable
@@ -12,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplylake.catalog import Source
 from supplylake.files import FileSystem
-from supplylake.frames import observed, small_frame
+from supplylake.frames import concurrently, observed, small_frame
 from supplylake.operators.envelope import ENVELOPE, ENVELOPE_SCHEMA, unwrap
 from supplylake.operators.star import GoldTable
 from supplylake.scratch import scratch_folder, store
 from supplylake.sources.extracts import Extracts
-from supplylake.sources.run_log import RunLog
+from supplylake.sources.run_log import CHECK_LOG_SCHEMA, Log, RunLog
 from supplylake.sources.tables import Tables
+from supplylake.sources.versioned import VersionedTable
 
 
 class Lake(Tables):
@@ -26,8 +32,8 @@ class Lake(Tables):
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root or scratch_folder(spark, "lake"))
-        self.files = FileSystem(spark, self.root)
         self.log = RunLog(spark, f"{self.root}/run_log")
+        self.check_log = Log(spark, f"{self.root}/check_log", CHECK_LOG_SCHEMA)
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -45,8 +51,17 @@ class Lake(Tables):
         return self.spark.read.schema(ENVELOPE_SCHEMA).parquet(self.bronze_path(source)).selectExpr(*ENVELOPE)
 
     def bronze_dates(self, source: Source) -> set[str]:
+        """The logical dates that were ever landed, also those that are empty now."""
         return {name.removeprefix("partition_date=") for name in self.files.names(self.bronze_path(source))}
 
+    def bronze_editions(self, source: Source) -> dict[str, str]:
+        """Per logical date, a token that changes whenever the date is landed again: the name of its last file."""
+        files = (path.split("/")[-2:] for path in sorted(self.bronze(source).inputFiles()))
+        return {folder.removeprefix("partition_date="): name for folder, name in files}
+
+    def merged(self, source: Source) -> VersionedTable:
+        return VersionedTable(self.spark, self.path("merged", source.name))
+
     def replace_dates(self, source: Source, rows: DataFrame, dates: Iterable[date] = ()) -> int:
         """Replace the logical dates that occur in ``rows``, empty the rest of ``dates``, and count the rows.
 
@@ -56,9 +71,11 @@ class Lake(Tables):
         rows, seen = observed(rows.selectExpr(*ENVELOPE), dates="collect_set(partition_date)")
         rows.write.partitionBy("partition_date").option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
         # A dynamic overwrite leaves a date alone when it has no rows for it.
-        for day in set(map(str, dates)).difference(seen.get["dates"]) & self.bronze_dates(source):
+        emptied = set(map(str, dates)).difference(seen.get["dates"])
+        if emptied:
             nothing = small_frame(self.spark, [], ENVELOPE_SCHEMA).drop("partition_date")
-            nothing.write.parquet(f"{path}/partition_date={day}", "overwrite")
+            folders = [f"{path}/partition_date={day}" for day in emptied & self.bronze_dates(source)]
+            concurrently(self.spark, lambda folder: nothing.write.parquet(folder, "overwrite"), folders)
         return seen.get["row_count"]
 
     def replace(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
@@ -80,6 +97,9 @@ class Lake(Tables):
     def run_log(self) -> DataFrame:
         return self.log.read()
 
+    def table(self, name: str) -> DataFrame:
+        return self.check_log.read() if name == "check_log" else super().table(name)
+
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The lake at ``data_dir`` if a job has run there, otherwise the extracts that it holds."""

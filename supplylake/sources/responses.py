@@ -2,7 +2,7 @@
 
 ``<input>/search_topics.csv`` lists the topics, most important first. ``search_responses/``, ``video_responses/`` and
 ``comment_responses/`` hold one JSON response per line. The logical date is a field or a ``partition_date=`` folder;
-with folders, a run reads only its own dates.
+with folders, a run reads only its own dates. Responses without one belong to the run's date, if it has just one.
 """
 
 from dataclasses import dataclass
@@ -55,17 +55,14 @@ def read_topics(spark: SparkSession, path: str) -> DataFrame:
 
 def read_responses(spark: SparkSession, input_dir: str, run: Run) -> MarketResponses:
     """The responses of the run's dates. A line that is not a response fails the read."""
+    defaults = {"batch_id": F.lit(run.run_id), "ingestion_timestamp": F.expr(f"TIMESTAMP_NTZ'{run.started_at}'")}
+    if run.dates and len(run.dates) == 1:
+        defaults["partition_date"] = F.lit(run.dates[0])
 
     def read(name: str) -> DataFrame:
         responses = spark.read.json(f"{input_dir}/{name}", schema=RESPONSE_SCHEMAS[name], mode="FAILFAST")
         if run.dates is not None:
-            responses = responses.where(responses.partition_date.isin(*run.dates))
-        started_at = F.expr(f"TIMESTAMP_NTZ'{run.started_at}'")
-        return responses.withColumns(
-            {
-                "batch_id": F.coalesce("batch_id", F.lit(run.run_id)),
-                "ingestion_timestamp": F.coalesce("ingestion_timestamp", started_at),
-            }
-        )
+            responses = responses.where(responses.partition_date.isin(*run.dates) | responses.partition_date.isNull())
+        return responses.withColumns({column: F.coalesce(column, default) for column, default in defaults.items()})
 
     return MarketResponses(read_topics(spark, f"{input_dir}/search_topics.csv"), *map(read, RESPONSE_SCHEMAS))

@@ -1,10 +1,10 @@
-"""The append-only log of task attempts."""
+"""Runs, and the append-only logs of their task attempts and check results."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +15,14 @@ RUN_LOG_SCHEMA = (
     "job_name STRING, run_id STRING, task_id STRING, start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ, "
     "status STRING, records_processed BIGINT, records_failed BIGINT, error_message STRING"
 )
+CHECK_RESULT_SCHEMA = "table_name STRING, check_name STRING, column_name STRING, failures BIGINT, outcome STRING"
+CHECK_LOG_SCHEMA = f"job_name STRING, run_id STRING, task_id STRING, checked_at TIMESTAMP_NTZ, {CHECK_RESULT_SCHEMA}"
+
 ERROR_TAIL_LENGTH = 2000
 
 
 def utc_now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 @dataclass(frozen=True)
@@ -46,34 +49,42 @@ def error_tail(error: BaseException) -> str:
     return "\n".join(line for line in lines if not line.lstrip("\t").startswith(("at ", "... ")))[-ERROR_TAIL_LENGTH:]
 
 
-class RunLog:
-    """One row per attempt. Each is written to a folder of its own, so concurrent tasks and jobs never collide."""
+class Log:
+    """A small table that only grows. Each append has a folder of its own, so concurrent writers never collide."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
+        self.schema = schema
 
     def read(self) -> DataFrame:
         if not FileSystem(self.spark, self.path).exists(self.path):
-            return small_frame(self.spark, [], RUN_LOG_SCHEMA)
-        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+
+    def append(self, rows: Iterable[Sequence]) -> None:
+        folder = f"{self.path}/{utc_now():%Y-%m-%d}/{uuid.uuid4()}"
+        small_frame(self.spark, rows, self.schema).coalesce(1).write.parquet(folder)
+
+
+class RunLog(Log):
+    """One row per attempt at a task, written when the attempt ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, RUN_LOG_SCHEMA)
 
     def attempts(self, run: Run) -> DataFrame:
+        """The attempts of one run, over all its starts."""
         log = self.read()
         return log.where((log.job_name == run.job_name) & (log.run_id == run.run_id))
 
     @contextmanager
     def attempt(self, run: Run, task_id: str) -> Iterator[Attempt]:
         """Log the enclosed work as a success, or as a failure if it raises; the error is passed on."""
-        started, attempt = utc_now(), Attempt()
+        start, attempt = (run.job_name, run.run_id, task_id, utc_now()), Attempt()
         try:
             yield attempt
         except Exception as error:
-            self._append(run, task_id, started, "failed", Attempt(0, attempt.records_failed), error_tail(error))
+            self.append([(*start, utc_now(), "failed", 0, attempt.records_failed, error_tail(error))])
             raise
-        self._append(run, task_id, started, "success", attempt, None)
-
-    def _append(self, run: Run, task_id: str, started: datetime, status: str, counts: Attempt, error: str | None):
-        row = (run.job_name, run.run_id, task_id, started, utc_now(), status)
-        row += (counts.records_processed, counts.records_failed, error)
-        small_frame(self.spark, [row], RUN_LOG_SCHEMA).write.parquet(f"{self.path}/{started:%Y-%m-%d}/{uuid.uuid4()}")
+        self.append([(*start, utc_now(), "success", attempt.records_processed, attempt.records_failed, None)])

@@ -5,8 +5,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from supplylake.catalog import SOURCES, Source
+from supplylake.files import FileSystem
 from supplylake.operators.envelope import ENVELOPE, staged, typed
-from supplylake.operators.star import GOLD, GoldTable
+from supplylake.operators.star import GOLD_BY_NAME, GoldTable
 from supplylake.sources.responses import RESPONSE_SCHEMAS, MarketResponses
 
 # Tables that no job writes. They are kept as ``<name>.parquet`` at the top of a lake or of an extract folder.
@@ -19,8 +20,9 @@ SUPPLIED_SCHEMAS = {
 
 TABLE_NAMES = (
     *(f"{layer}_{source.name}" for layer in ("bronze", "stg", "silver") for source in SOURCES),
-    *(table.name for table in GOLD),
+    *GOLD_BY_NAME,
     "run_log",
+    "check_log",
 )
 
 
@@ -29,7 +31,8 @@ class Tables(ABC):
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.files = FileSystem(spark, str(root))
+        self.root = self.files.qualified(str(root))
 
     @abstractmethod
     def delivered(self, source: Source) -> DataFrame:
@@ -56,6 +59,7 @@ class Tables(ABC):
         return typed(self.delivered(source), source)
 
     def supplied(self, name: str) -> DataFrame:
+        """One of the tables that no job writes, such as the word list."""
         return self._parquet(name, SUPPLIED_SCHEMAS[name])
 
     def market_responses(self) -> MarketResponses:
@@ -65,9 +69,8 @@ class Tables(ABC):
         """A table by its public name: ``bronze_sales``, ``stg_sales``, ``silver_sales``, ``fact_sales``, ..."""
         if name == "run_log":
             return self.run_log()
-        for table in GOLD:
-            if name == table.name:
-                return self.gold(table)
+        if name in GOLD_BY_NAME:
+            return self.gold(GOLD_BY_NAME[name])
         for source in SOURCES:
             if name == f"bronze_{source.name}":
                 return self.standing(source).selectExpr(*ENVELOPE)
@@ -75,7 +78,7 @@ class Tables(ABC):
                 return staged(self.standing(source), source)
             if name == f"silver_{source.name}":
                 return self.current(source)
-        raise KeyError(f"there is no table named {name}")
+        raise KeyError(f"{self.root} has no table named {name}")
 
     def register(self, *names: str) -> None:
         """Make tables queryable by name in ``spark.sql``, without storing anything."""

@@ -1,15 +1,37 @@
-"""A Parquet table that takes keyed merges, for clusters without a table format that offers ``MERGE INTO``."""
+"""A Parquet table that takes keyed merges, for clusters without a table format that offers ``MERGE INTO``.
+
+::
+
+    data/<version>/part-*.parquet    the files that a merge wrote
+    versions/<version>.json          the files that make up the table after it
+"""
 
 import json
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from supplylake.files import FileSystem
 from supplylake.operators.joins import join_groups
 
+# Once a table has this many files below this size, the next merge rewrites them into large ones.
+MAX_SMALL_FILES = 64
+SMALL_FILE_BYTES = 8 * 2**20
+
+
+@dataclass(frozen=True)
+class Listing:
+    """A version of a table: its files with their sizes, those that its merge retired and wrote, and its note."""
+
+    schema: dict
+    live: dict[str, int]
+    retired: list[str]
+    written: list[str]
+    note: dict[str, str]
+
 
 @dataclass(frozen=True)
 class Rewrite:
@@ -27,24 +49,33 @@ class VersionedTable:
     may be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_small_files: int = MAX_SMALL_FILES):
         self.spark = spark
         self.path = str(path)
         self.files = FileSystem(spark, self.path)
+        self.max_small_files = max_small_files
 
     def latest_version(self) -> int:
         """The number of the last completed merge, counting from 0; -1 before the first."""
         return max((int(name.removesuffix(".json")) for name in self.files.names(f"{self.path}/versions")), default=-1)
 
     def read(self) -> DataFrame:
+        """The table as of its last completed merge."""
         version = self.latest_version()
         if version < 0:
             raise FileNotFoundError(f"nothing has been merged into {self.path} yet")
-        return self._scan(self._listing(version), "live")
+        listing = self._listing(version)
+        return self._scan(listing, listing.live)
+
+    def note(self) -> dict[str, str]:
+        """What the last merge was asked to remember; empty before the first."""
+        version = self.latest_version()
+        return self._listing(version).note if version >= 0 else {}
 
     def rewrite(self, version: int) -> Rewrite:
+        """What one merge did, for keeping a table that is derived from this one up to date."""
         listing = self._listing(version)
-        return Rewrite(self._scan(listing, "retired"), self._scan(listing, "written"))
+        return Rewrite(self._scan(listing, listing.retired), self._scan(listing, listing.written))
 
     def merge(
         self,
@@ -52,10 +83,19 @@ class VersionedTable:
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         version: int | None = None,
+        *,
+        note: Mapping[str, str] | None = None,
+        start_over: bool = False,
     ) -> None:
-        """Merge ``changes``, one row per key. ``combine`` reduces a key's stored and new row to at most one.
-
-        A stream passes its batch number as the ``version``: a batch that is replayed is then not applied twice.
+        """Insert, update and delete rows as one new version.
+
+        Args:
+            changes: at most one row per key.
+            key: the columns that identify a row; null is a key like any other.
+            combine: reduces each key's stored and new row to one, or to none to delete it.
+            version: a stream passes its batch number, so that a batch that is replayed is not applied twice.
+            note: published together with the rows, such as which inputs they now reflect.
+            start_over: forget all stored rows and keep only the changes.
         """
         latest = self.latest_version()
         version = latest + 1 if version is None else version
@@ -64,34 +104,47 @@ class VersionedTable:
         if version == latest:
             return
 
-        live, retired = [], []
+        previous = self._listing(latest) if latest >= 0 else Listing(changes.schema.jsonValue(), {}, [], [], {})
         changes = changes.persist()
         try:
-            rows = changes
-            if latest >= 0:
-                listing = self._listing(latest)
-                live, retired = listing["live"], self._files_holding(listing, changes.selectExpr(*key))
-                rows = changes.unionByName(self._scan({**listing, "retired": retired}, "retired"))
+            rows, retired = changes, set(previous.live)
+            if previous.live and not start_over:
+                retired = self._files_holding(previous, changes.selectExpr(*key)) | self._files_to_compact(previous)
+                rows = changes.unionByName(self._scan(previous, retired))
             merged = combine(rows.repartitionByRange(*key))
             merged.write.parquet(f"{self.path}/data/{version}", "overwrite")
         finally:
             changes.unpersist()
 
-        written = [f"{version}/{name}" for name in self.files.names(f"{self.path}/data/{version}")]
-        live = sorted(set(live).difference(retired)) + written
-        listing = {"schema": merged.schema.jsonValue(), "live": live, "retired": retired, "written": written}
-        self.files.publish_line(f"{self.path}/versions/{version}.json", json.dumps(listing))
+        written = {f"{version}/{name}": size for name, size in self.files.sizes(f"{self.path}/data/{version}").items()}
+        kept = {file: size for file, size in previous.live.items() if file not in retired}
+        listing = Listing(merged.schema.jsonValue(), kept | written, sorted(retired), sorted(written), dict(note or {}))
+        self.files.publish_line(f"{self.path}/versions/{version}.json", json.dumps(asdict(listing)))
 
-    def _files_holding(self, listing: dict, keys: DataFrame) -> list[str]:
-        """The live files with any of the keys; only the key columns of the table are read."""
-        located = self._scan(listing, "live").selectExpr(*keys.columns, "_metadata.file_name")
+    def _files_holding(self, listing: Listing, keys: DataFrame) -> set[str]:
+        """The live files with any of the keys.
+
+        Only the key columns are read, and Parquet's statistics skip the files that lie outside the keys' range.
+        """
+        leading = F.col(keys.columns[0])
+        lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
+        located = (
+            self._scan(listing, listing.live)
+            .where(leading.isNull() | leading.between(lowest, highest))
+            .selectExpr(*keys.columns, "_metadata.file_name")
+        )
         hits = join_groups(located, keys, keys.columns, "left_semi").select("file_name").distinct()
         names = {row.file_name for row in hits.collect()}
-        return [file for file in listing["live"] if file.partition("/")[2] in names]
+        return {file for file in listing.live if file.partition("/")[2] in names}
+
+    def _files_to_compact(self, listing: Listing) -> set[str]:
+        """Merges that only insert each add a few small files; these are those files, once there are too many."""
+        small = {file for file, size in listing.live.items() if size < SMALL_FILE_BYTES}
+        return small if len(small) >= self.max_small_files else set()
 
-    def _listing(self, version: int) -> dict:
-        return json.loads(self.files.first_line(f"{self.path}/versions/{version}.json"))
+    def _listing(self, version: int) -> Listing:
+        return Listing(**json.loads(self.files.first_line(f"{self.path}/versions/{version}.json")))
 
-    def _scan(self, listing: dict, part: str) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(listing["schema"]))
-        return reader.parquet(*(f"{self.path}/data/{file}" for file in listing[part]))
+    def _scan(self, listing: Listing, files: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(listing.schema))
+        return reader.parquet(*(f"{self.path}/data/{file}" for file in sorted(files)))

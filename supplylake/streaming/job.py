@@ -1,11 +1,14 @@
 """What the streaming jobs share: reading arriving files, and starting from a checkpoint."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from supplylake.catalog import Source
+from supplylake.files import FileSystem
 from supplylake.session import default_settings
 from supplylake.sources.extracts import extract_cells, extract_schema
 from supplylake.sources.versioned import VersionedTable
@@ -18,6 +21,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk without Hadoop's native library, the default way of committing a checkpoint file starts several
+# processes. This one relies on the disk's own atomic rename.
+LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def read_arrivals(spark: SparkSession, inbox: str, source: Source, files_per_batch: int | None = None) -> DataFrame:
     """The cells of the Parquet extracts that appear in ``<inbox>/<extract>/``, as a stream."""
@@ -27,6 +38,20 @@ def read_arrivals(spark: SparkSession, inbox: str, source: Source, files_per_bat
     return extract_cells(reader.parquet(f"{inbox}/{source.extract}"), source)
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the rows that repeat within a block of a task's input, without state or shuffle.
+
+    A stream's ``dropDuplicates`` sends every copy of a row to one task. After this step, that is one copy per block.
+    """
+
+    def distinct(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            groups = pa.Table.from_batches([block]).group_by(block.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie together in ``folder``. Starting it again resumes it."""
 
@@ -49,12 +74,15 @@ class StreamJob(ABC):
         streams = [read_arrivals(self.spark, inbox, source, files_per_batch) for source in self.sources]
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        is_local = FileSystem(self.spark, self.folder).is_local
         # A stream keeps the settings with which it was started.
-        with default_settings(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, STATE_SETTINGS | (LOCAL_CHECKPOINT_SETTINGS if is_local else {})):
             return writer.start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
+        """Work off the files that have arrived since the last start, and return when that is done."""
         self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
 
     def table(self, name: str) -> VersionedTable:
+        """One of the tables that the job merges its batches into."""
         return VersionedTable(self.spark, f"{self.folder}/{name}")

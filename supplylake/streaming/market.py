@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from supplylake.catalog import COMMENTS
 from supplylake.functions.columns import named
 from supplylake.operators.versions import greatest_per_key
-from supplylake.streaming.job import StreamJob
+from supplylake.streaming.job import StreamJob, thin_out_copies
 
 TOPIC_WINDOW = ["topic_id", "window_start", "window_end"]
 
@@ -31,6 +31,7 @@ class CommentActivity(StreamJob):
         four_weeks = F.window("record_timestamp", "28 days", slideDuration="7 days", startTime="4 days")
         counts = (
             cells.select("source_record_id", "record_timestamp", "topic_id")
+            .transform(thin_out_copies)
             .dropna()
             .dropDuplicates()
             .groupBy("topic_id", four_weeks)
@@ -48,4 +49,5 @@ class CommentActivity(StreamJob):
             counts.unpersist()
 
     def result(self) -> DataFrame:
+        """One row per topic and window with a comment: how many there are, and when the last one was published."""
         return self.table("activity").read()

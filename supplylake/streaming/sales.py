@@ -9,7 +9,7 @@ from supplylake.functions.money import NET_REVENUE
 from supplylake.operators.envelope import ENVELOPE, ENVELOPE_SCHEMA, typed
 from supplylake.operators.joins import salted_join
 from supplylake.plans.silver import merge_increment
-from supplylake.streaming.job import StreamJob
+from supplylake.streaming.job import StreamJob, thin_out_copies
 
 REVENUE_GROUP = ["order_date", "channel_id", "sale_currency"]
 
@@ -44,6 +44,7 @@ class SalesLanding(StreamJob):
 
 
 def _contributions(versions: DataFrame, sign: int) -> DataFrame:
+    """What each live version adds to its group's totals, or with a ``sign`` of -1 takes back from them."""
     return versions.where(SALES.is_live).selectExpr(
         *REVENUE_GROUP,
         f"{sign}L AS lines",
@@ -76,14 +77,15 @@ class DailyRevenue(StreamJob):
         self.table("totals").merge(changes, REVENUE_GROUP, lambda rows: _add_up(rows).where("lines > 0"), batch)
 
     def result(self) -> DataFrame:
+        """One row per order date, channel and currency with a current sale: its lines, units and net revenue."""
         return self.table("totals").read()
 
 
 class SalesWithoutStock(StreamJob):
     """Flag orders taken on a day that any report says ended without stock. A correction withdraws no flag.
 
-    Either side may come first by any delay, so there is no watermark. Both are reduced to distinct keys before they
-    enter the join's state, which also makes each flag appear once.
+    Either side may come first by any delay, so there is no watermark. The join's state holds only keys, each out
+    day enters it once, and the orders of a busy product and day are spread over several partitions.
     """
 
     sources = (SALES, STOCK)
@@ -91,10 +93,11 @@ class SalesWithoutStock(StreamJob):
     def writer(self, sales: DataFrame, stock: DataFrame) -> DataStreamWriter:
         orders = typed(sales, SALES).where("qty > 0").select("sales_id", "product_id", "order_date")
         out_days = typed(stock, STOCK).where("on_hand_qty <= 0").selectExpr("product_id", "stock_date AS order_date")
-        orders, out_days = (side.dropna().dropDuplicates() for side in (orders, out_days))
-        flags = salted_join(orders, out_days, ["product_id", "order_date"], spread_by="sales_id", how="inner")
-        return flags.writeStream.format("parquet").option("path", f"{self.folder}/flags")
+        orders, out_days = thin_out_copies(orders).dropna(), thin_out_copies(out_days).dropna().dropDuplicates()
+        flags = salted_join(orders, out_days, ["product_id", "order_date"], spread_by="sales_id", how="inner", salts=8)
+        return flags.dropDuplicates().writeStream.format("parquet").option("path", f"{self.folder}/flags")
 
     def result(self) -> DataFrame:
+        """One row per flagged sale, product and order date."""
         schema = "sales_id STRING, product_id STRING, order_date DATE"
         return self.spark.read.schema(schema).parquet(f"{self.folder}/flags")

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from supplylake.catalog import PURCHASING, STOCK
 from supplylake.operators.envelope import typed
+from supplylake.operators.trade import AVAILABLE
 from supplylake.operators.versions import greatest_per_key, version_order
 from supplylake.plans.silver import live_rows, merge_increment
 from supplylake.streaming.job import StreamJob
@@ -16,7 +17,6 @@ ORDER_STATE = """CASE
     WHEN qty_received > qty_ordered THEN 'over'
     ELSE 'complete' END"""
 
-AVAILABLE = "(bigint(on_hand_qty) - coalesce(reserved_qty, 0))"
 ALERT = f"""CASE
     WHEN on_hand_qty IS NULL THEN 'unknown'
     WHEN {AVAILABLE} > 0 THEN 'ok'
@@ -36,6 +36,7 @@ class LiveOrders(StreamJob):
         merge_increment(self.table("order_lines"), PURCHASING, cells, batch)
 
     def result(self) -> DataFrame:
+        """One row per current line, with its ``state``: open, unknown, short, over or complete."""
         lines = live_rows(self.table("order_lines"), PURCHASING)
         return lines.selectExpr(*PURCHASING.columns, f"{ORDER_STATE} AS state")
 
@@ -73,6 +74,7 @@ class StockAlerts(StreamJob):
         return self.spark.read.parquet(f"{self.folder}/alerts")
 
     def result(self) -> DataFrame:
+        """One row per product: its unreserved stock on its latest day, and the ``alert`` that follows from it."""
         positions = self.table("positions").read()
         return positions.selectExpr(
             "product_id", "stock_date AS date_day", f"{AVAILABLE} AS available", "in_transit_qty", f"{ALERT} AS alert"

@@ -3,21 +3,20 @@ from pathlib import Path
 
 import pytest
 
-from supplylake.session import build_session
+from supplylake.session import ONE_MACHINE_SETTINGS, build_session
 from supplylake.sources.extracts import Extracts
 from supplylake.sources.lake import Lake
 from tests import samples
 
+JAVA_OPTIONS = "spark.driver.extraJavaOptions"
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
     # No result may depend on the session's zone, so the tests run in one with an offset and summer time.
     "spark.sql.session.timeZone": "America/New_York",
     "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
-    # On tables this small, the optimising compiler and listing folders in a job cost more than they save.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-    "spark.sql.artifact.isolation.enabled": "false",
+    # On tables this small, the optimising compiler costs more than it saves.
+    JAVA_OPTIONS: f"{ONE_MACHINE_SETTINGS[JAVA_OPTIONS]} -XX:TieredStopAtLevel=1",
 }
 
 

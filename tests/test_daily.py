@@ -88,7 +88,7 @@ def test_stored_tables_are_tested_without_being_rebuilt(command):
 def test_reports_and_sql_read_the_lake(command, spark, tmp_path):
     assert command("report abc_segmentation --data LAKE --year 2025 --out", str(tmp_path / "abc")) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "abc")).select("product_id", "place"), [("1", 1), ("2", 2)])
-    statement = "SELECT day_of_week, sum(qty) AS units FROM fact_sales JOIN dim_date ON order_date = date_day GROUP BY 1"
+    statement = "SELECT day_of_week, sum(qty) AS qty FROM fact_sales JOIN dim_date ON order_date = date_day GROUP BY 1"
     assert command("sql --data LAKE --out", str(tmp_path / "sql"), statement) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "sql")), [(5, 2)])
 

@@ -110,7 +110,8 @@ def test_an_unreadable_cell_keeps_its_table_as_it_was_and_stops_no_other(extract
     import_history(lake, extracts(sales_feed=[sale("s1")]), Run(), [SALES])
     silver.rebuild_table(lake, SALES)
     newer = extracts(
-        sales_feed=[sale("s2", at=SECOND, qty="n/a"), sale("s2", at=load(2))], product_feed=[product("1"), product(None)]
+        sales_feed=[sale("s2", at=SECOND, qty="n/a"), sale("s2", at=load(2))],
+        product_feed=[product("1"), product(None)],
     )
     import_history(lake, newer, Run(), [SALES, PRODUCT])
 

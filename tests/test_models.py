@@ -142,7 +142,7 @@ def test_products_lie_nearest_to_their_own_clusters_mean(data_dir, current, mode
 
 def test_planted_themes_are_told_apart(extracts, models):
     random = Random(6)
-    vocabularies = {subject: [f"{subject}{letter}" for letter in "abcdefghijklmnopqrst"] for subject in ("cost", "ship")}
+    vocabularies = {subject: [subject + letter for letter in "abcdefghijklmnopqrst"] for subject in ("cost", "ship")}
     comments = [
         comment(f"{subject}{number}", " ".join(random.sample(vocabulary, 5)), topic_id=subject)
         for subject, vocabulary in vocabularies.items()
