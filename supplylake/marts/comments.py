@@ -85,7 +85,7 @@ def willingness_to_pay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinctive_words(comments: DataFrame, places: int = 10) -> DataFrame:
-    """Rank words by TF-IDF with topics as the documents. Each task sends only its leaders into the ranking."""
+    """Rank words by TF-IDF with topics as the documents. Each task sends only its leaders to be ranked."""
     on_topic = comments.where("topic_id IS NOT NULL")
     usage = (
         on_topic.selectExpr("topic_id", f"explode(array_distinct({words('comment_text')})) AS word")

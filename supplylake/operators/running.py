@@ -1,15 +1,16 @@
 """Running totals and exact quantiles within groups of any size.
 
 A window sends its whole partition to one task. Here the rows are first cut into ordered slices of about equal
-size, so a large group spans many; the window runs within each slice and starts from what the earlier slices hold.
+size, so a large group spans many. Like a page of a ledger, each slice gets an opening row that brings forward what
+the earlier ones hold, and the window runs within the slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from supplylake.functions.columns import named
-from supplylake.operators.joins import join_groups
+from supplylake.operators.series import stack
 from supplylake.scratch import materialize
 
 
@@ -29,30 +30,43 @@ def running(
         .selectExpr("*", "spark_partition_id() AS _slice"),
         "slices",
     )
-    aggregates = {column: f"sum({column})" for column in sums} | {column: f"max({column})" for column in maxima}
+    functions = dict.fromkeys(sums, "sum") | dict.fromkeys(maxima, "max")
+    openings = _opening_rows(sliced, group, functions, totals=sums)
+
+    in_order = ", ".join(["_is_opening NULLS LAST", *sort_keys])
+    so_far = f"OVER (PARTITION BY {', '.join(group)}, _slice ORDER BY {in_order} ROWS UNBOUNDED PRECEDING)"
+    accumulated = {
+        **{f"running_{name}": f"{how}(coalesce(_before_{name}, {name})) {so_far}" for name, how in functions.items()},
+        **{f"total_{name}": f"first(_total_{name}) {so_far}" for name in sums},
+    }
+    return (
+        stack(sliced, openings)
+        # Hashing would send several slices to one task and none to another; their numbers deal them out evenly.
+        .repartitionById(len(sliced.inputFiles()), "_slice")
+        .select(*rows.columns, "_is_opening", *named(**accumulated))
+        .where("_is_opening IS NULL")
+        .drop("_is_opening")
+    )
+
+
+def _opening_rows(
+    sliced: DataFrame, group: Sequence[str], functions: Mapping[str, str], totals: Sequence[str]
+) -> DataFrame:
+    """One row per group and slice, with what the group's earlier slices hold and what all of them hold."""
+    per_slice = {column: f"{function}({column})" for column, function in functions.items()}
     whole_group = f"PARTITION BY {', '.join(group)}"
     earlier_slices = f"{whole_group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    slice_so_far = f"{whole_group}, _slice ORDER BY {', '.join(sort_keys)} ROWS UNBOUNDED PRECEDING"
-
-    offsets = (
+    return (
         sliced.groupBy(*group, "_slice")
-        .agg(*named(**aggregates))
+        .agg(*named(**per_slice))
         .selectExpr(
             *group,
             "_slice",
-            *(f"{aggregate} OVER ({earlier_slices}) AS _before_{column}" for column, aggregate in aggregates.items()),
-            *(f"sum({column}) OVER ({whole_group}) AS total_{column}" for column in sums),
+            "true AS _is_opening",
+            *(f"{aggregate} OVER ({earlier_slices}) AS _before_{column}" for column, aggregate in per_slice.items()),
+            *(f"sum({column}) OVER ({whole_group}) AS _total_{column}" for column in totals),
         )
     )
-    partial = sliced.selectExpr(
-        "*", *(f"{aggregate} OVER ({slice_so_far}) AS _within_{column}" for column, aggregate in aggregates.items())
-    )
-    return join_groups(partial, offsets, [*group, "_slice"]).selectExpr(
-        *rows.columns,
-        *(f"coalesce(_before_{column}, 0) + _within_{column} AS running_{column}" for column in sums),
-        *(f"total_{column}" for column in sums),
-        *(f"greatest(_before_{column}, _within_{column}) AS running_{column}" for column in maxima),
-    )
 
 
 def distribution(rows: DataFrame, group: Sequence[str], value: str, **totals: str) -> DataFrame:

@@ -23,7 +23,14 @@ WITH typed_cells AS (
     UNION ALL
     SELECT 'comments', unnest(['like_count', 'published_at']), unnest([like_count::VARCHAR, published_at::VARCHAR])
     FROM comment_versions
+), typed_columns(source_name, column_name) AS (
+    SELECT 'product', unnest(['is_active', 'base_price', 'base_cost', 'holding_cost_rate'])
+    UNION ALL SELECT 'purchasing', unnest(['order_date', 'receipt_date', 'qty_ordered', 'qty_received', 'unit_cost'])
+    UNION ALL SELECT 'sales', unnest(['order_date', 'qty', 'unit_price', 'discount_rate'])
+    UNION ALL SELECT 'daily_stock', unnest(['stock_date', 'on_hand_qty', 'in_transit_qty', 'reserved_qty'])
+    UNION ALL SELECT 'videos', unnest(['published_at', 'view_count', 'like_count', 'comment_count'])
+    UNION ALL SELECT 'comments', unnest(['like_count', 'published_at'])
 )
-SELECT source_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
+SELECT source_name, column_name, count(typed_cells.column_name) AS row_count, row_count - count(cell) AS null_count,
     count(DISTINCT cell) AS distinct_values, sum(try_cast(cell AS DECIMAL(38, 3))) AS total
-FROM typed_cells GROUP BY ALL
+FROM typed_columns LEFT JOIN typed_cells USING (source_name, column_name) GROUP BY 1, 2

@@ -1,34 +1,39 @@
-WITH primary_keys(table_name, column_name, id) AS (
-    SELECT 'dim_product', 'product_id', product_id FROM products
-    UNION ALL SELECT 'dim_date', 'date_day', (DATE '2025-01-01' + range::INT)::VARCHAR FROM range(1095)
-    UNION ALL SELECT 'fact_sales', 'sales_id', sales_id FROM sales
-    UNION ALL SELECT 'fact_purchasing', 'po_line_id', po_line_id FROM purchases
-    UNION ALL SELECT 'fact_videos', 'video_id', video_id FROM videos
-    UNION ALL SELECT 'fact_comments', 'comment_id', comment_id FROM comments
+WITH primary_keys(table_name, column_name, ids) AS (
+    SELECT 'dim_product', 'product_id', list(product_id) FROM products
+    UNION ALL SELECT 'dim_date', 'date_day', list((DATE '2025-01-01' + range::INT)::VARCHAR) FROM range(1095)
+    UNION ALL SELECT 'fact_sales', 'sales_id', list(sales_id) FROM sales
+    UNION ALL SELECT 'fact_purchasing', 'po_line_id', list(po_line_id) FROM purchases
+    UNION ALL SELECT 'fact_videos', 'video_id', list(video_id) FROM videos
+    UNION ALL SELECT 'fact_comments', 'comment_id', list(comment_id) FROM comments
 ),
-foreign_keys(table_name, column_name, id) AS (
-    SELECT 'fact_sales', 'product_id', product_id FROM sales
-    UNION ALL SELECT 'fact_purchasing', 'product_id', product_id FROM purchases
-    UNION ALL SELECT 'fact_daily_stock', 'product_id', product_id FROM stock
-    UNION ALL SELECT 'fact_comments', 'video_id', video_id FROM comments
+foreign_keys(table_name, column_name, ids) AS (
+    SELECT 'fact_sales', 'product_id', list(product_id) FROM sales
+    UNION ALL SELECT 'fact_purchasing', 'product_id', list(product_id) FROM purchases
+    UNION ALL SELECT 'fact_daily_stock', 'product_id', list(product_id) FROM stock
+    UNION ALL SELECT 'fact_comments', 'video_id', list(video_id) FROM comments
 ),
 required AS (
     FROM primary_keys UNION ALL FROM foreign_keys
-    UNION ALL SELECT 'fact_daily_stock', 'date_day', date_day::VARCHAR FROM stock
-    UNION ALL SELECT 'bronze_product', 'source_record_id', record_id FROM product_cells WHERE standing
-    UNION ALL SELECT 'bronze_purchasing', 'source_record_id', record_id FROM purchasing_cells WHERE standing
-    UNION ALL SELECT 'bronze_sales', 'source_record_id', record_id FROM sales_cells WHERE standing
-    UNION ALL SELECT 'bronze_daily_stock', 'source_record_id', record_id FROM stock_cells WHERE standing
-    UNION ALL SELECT 'bronze_videos', 'source_record_id', record_id FROM video_cells
-    UNION ALL SELECT 'bronze_comments', 'source_record_id', record_id FROM comment_cells
+    UNION ALL SELECT 'fact_daily_stock', 'date_day', list(date_day::VARCHAR) FROM stock
+    UNION ALL SELECT 'bronze_product', 'source_record_id', list(record_id) FROM product_cells WHERE standing
+    UNION ALL SELECT 'bronze_purchasing', 'source_record_id', list(record_id) FROM purchasing_cells WHERE standing
+    UNION ALL SELECT 'bronze_sales', 'source_record_id', list(record_id) FROM sales_cells WHERE standing
+    UNION ALL SELECT 'bronze_daily_stock', 'source_record_id', list(record_id) FROM stock_cells WHERE standing
+    UNION ALL SELECT 'bronze_videos', 'source_record_id', list(record_id) FROM video_cells
+    UNION ALL SELECT 'bronze_comments', 'source_record_id', list(record_id) FROM comment_cells
 ),
-counted AS (
-    SELECT table_name, 'not_null' AS test_name, column_name, count(*) - count(id) AS failures FROM required GROUP BY ALL
-    UNION ALL
-    SELECT table_name, 'unique', column_name, count(*) FILTER (copies > 1)
-    FROM (SELECT table_name, column_name, id, count(id) AS copies FROM primary_keys GROUP BY ALL) GROUP BY ALL
-    UNION ALL
-    SELECT f.table_name, 'relationship', f.column_name, count(f.id) - count(p.id)
-    FROM foreign_keys f LEFT JOIN primary_keys p ON p.column_name = f.column_name AND p.id = f.id GROUP BY ALL
+tests AS (
+    SELECT *, 'not_null' AS test_name FROM required
+    UNION ALL SELECT *, 'unique' FROM primary_keys
+    UNION ALL SELECT *, 'relationship' FROM foreign_keys
+),
+tested AS (SELECT table_name, test_name, column_name, unnest(ids) AS id FROM tests),
+failing AS (
+    FROM tested WHERE test_name = 'not_null' AND id IS NULL
+    UNION ALL SELECT * FROM tested WHERE test_name = 'unique' GROUP BY ALL HAVING count(id) > 1
+    UNION ALL FROM tested ANTI JOIN (FROM tested WHERE test_name = 'unique') parents USING (column_name, id)
+    WHERE test_name = 'relationship' AND id IS NOT NULL
 )
-SELECT *, if(failures = 0, 'pass', 'fail') AS outcome FROM counted
+SELECT table_name, test_name, column_name, count(failing.test_name) AS failures,
+    if(failures = 0, 'pass', 'fail') AS outcome
+FROM tests LEFT JOIN failing USING (table_name, test_name, column_name) GROUP BY 1, 2, 3

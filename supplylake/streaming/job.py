@@ -74,9 +74,8 @@ class StreamJob(ABC):
         streams = [read_arrivals(self.spark, inbox, source, files_per_batch) for source in self.sources]
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        is_local = FileSystem(self.spark, self.folder).is_local
         # A stream keeps the settings with which it was started.
-        with default_settings(self.spark, STATE_SETTINGS | (LOCAL_CHECKPOINT_SETTINGS if is_local else {})):
+        with default_settings(self.spark, self._settings()):
             return writer.start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
@@ -86,3 +85,10 @@ class StreamJob(ABC):
     def table(self, name: str) -> VersionedTable:
         """One of the tables that the job merges its batches into."""
         return VersionedTable(self.spark, f"{self.folder}/{name}")
+
+    def _settings(self) -> dict[str, str]:
+        if not FileSystem(self.spark, self.folder).is_local:
+            return STATE_SETTINGS
+        # State partitions are never coalesced, and Spark's default of 200 stores would swamp one machine.
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        return STATE_SETTINGS | LOCAL_CHECKPOINT_SETTINGS | partitions

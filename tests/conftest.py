@@ -50,6 +50,12 @@ def extracts(spark, tmp_path_factory):
     return lambda **tables: Extracts(spark, samples.write_extracts(tmp_path_factory.mktemp("extracts"), **tables))
 
 
+@pytest.fixture
+def run_on(spark, extracts):
+    """Runs a report on a folder of extracts that holds just the rows given by table name."""
+    return lambda report, **tables: report(spark, extracts(**tables).root)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

@@ -49,6 +49,10 @@ def purchase(po_line_id, product_id="1", at=FIRST, **cells) -> dict:
     return {"po_line_id": po_line_id, "product_id": product_id, "purch_currency": "EUR", **usual, **cells, **at}
 
 
+def receipt(po_line_id, receipt_date, product_id="1", **cells) -> dict:
+    return purchase(po_line_id, product_id, receipt_date=receipt_date, qty_received="10") | cells
+
+
 def stock(product_id, day, on_hand_qty, at=FIRST, **cells) -> dict:
     return {"product_id": product_id, "date": day, "on_hand_qty": on_hand_qty, **cells, **at}
 

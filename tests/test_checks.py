@@ -1,8 +1,10 @@
+"""The kinds of check, the two suites and the gate."""
+
 import pytest
 
 from supplylake.frames import small_frame
 from supplylake.operators.checks import Relationship, RowRule, Unique, evaluate, not_null
-from supplylake.plans.quality import BUSINESS_CHECKS, STRUCTURAL_TESTS, ChecksFailed, run_checks
+from supplylake.plans.quality import BUSINESS_CHECKS, STRUCTURAL_TESTS, ChecksFailed, load_checks, run_checks
 from supplylake.sources.run_log import Run
 from tests.compare import assert_rows, physical_plan
 from tests.samples import comment, product, purchase, sale, stock, video
@@ -82,3 +84,38 @@ def test_a_warning_lets_the_run_go_on(extracts, lake):
 def test_a_check_cannot_be_declared_to_pass():
     with pytest.raises(ValueError, match="warn or fail"):
         not_null("fact_sales", "missing", "qty", level="pass")
+
+
+def test_every_evaluation_stays_in_the_check_log(extracts, lake):
+    returns = [RowRule("fact_sales", "negative", "qty", "qty < 0", level="warn")]
+    for run_id, qty in (("first", "-1"), ("second", "1")):
+        run_checks(lake, Run(run_id), returns, tables=extracts(sales_feed=[sale("s", qty=qty)]))
+    logged = lake.table("check_log").select("run_id", "check_name", "failures", "outcome")
+    assert_rows(logged, [("first", "negative", 1, "warn"), ("second", "negative", 0, "pass")])
+
+
+def test_checks_are_read_from_a_file(tmp_path):
+    declared = tmp_path / "checks.toml"
+    declared.write_text(
+        """
+        [[unique]]
+        table = "fact_daily_stock"
+        name = "one_level_a_day"
+        column = "date_day"
+        within = ["product_id"]
+
+        [[relationship]]
+        table = "fact_daily_stock"
+        name = "in_calendar"
+        column = "date_day"
+        parent = "dim_date"
+        level = "warn"
+        """
+    )
+    assert load_checks(declared) == (
+        Unique("fact_daily_stock", "one_level_a_day", "date_day", within=("product_id",)),
+        Relationship("fact_daily_stock", "in_calendar", "date_day", parent="dim_date", level="warn"),
+    )
+    declared.write_text("[[rules]]")
+    with pytest.raises(ValueError, match="declares rules"):
+        load_checks(declared)

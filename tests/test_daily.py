@@ -6,6 +6,8 @@ import pytest
 
 from supplylake import cli
 from supplylake.catalog import PRODUCT, PURCHASING, SALES, STOCK
+from supplylake.marts.demand import demand_patterns
+from supplylake.operators.star import GOLD
 from supplylake.plans import daily
 from supplylake.reports import REPORTS
 from supplylake.sources.lake import Lake
@@ -102,8 +104,31 @@ def test_an_undated_file_is_backfilled_and_merged_under_each_date(command, spark
     )
 
 
+def test_an_incremental_run_with_further_checks_publishes_the_same_gold(command, spark, tmp_path):
+    checks = tmp_path / "checks.toml"
+    checks.write_text('rule = [{table = "fact_sales", name = "bulk", column = "qty", broken_if = "qty > 1"}]')
+    root = str(tmp_path / "lake")
+    assert command("run --input IN --date 2025-01-06 --incremental --lake", root, "--checks", str(checks)) == 1
+    lake = Lake(spark, root)
+    for table in GOLD:
+        assert_rows(lake.gold(table), command.lake.gold(table).collect())
+    assert_rows(lake.check_log.read().where("failures > 0").select("check_name"), [("bulk",), ("negative",)])
+
+
+def test_a_report_on_a_lake_reads_only_the_rows_and_columns_it_needs(command, spark, capsys):
+    demand_patterns(spark, command.lake.root).explain("formatted")
+    scan = capsys.readouterr().out
+    assert "GreaterThan(qty,0)" in scan and "GreaterThanOrEqual(order_date,2025-01-01)" in scan
+    assert "ReadSchema: struct<product_id:string,order_date:date,qty:int>" in scan
+
+
 def test_every_report_has_a_command_with_help(capsys):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["report", "--help"])
     listed = capsys.readouterr().out
     assert all(report.__name__ in listed for report in REPORTS)
+
+
+def test_a_reports_thresholds_are_options():
+    args = cli.build_parser().parse_args("report safety_stock --data lake --year 2026 --service-factor 2.33".split())
+    assert (args.year.number, args.service_factor) == (2026, 2.33)

@@ -1,8 +1,12 @@
+"""Merging into a versioned table, and keeping silver up to date with it."""
+
 import pytest
 
 from supplylake.catalog import SALES
 from supplylake.operators.versions import greatest_per_key
-from supplylake.plans.silver import live_rows, merge_increment
+from supplylake.plans.ingest import import_history
+from supplylake.plans.silver import live_rows, merge_increment, update_table
+from supplylake.sources.run_log import Run
 from supplylake.sources.versioned import VersionedTable
 from tests.compare import assert_rows
 from tests.samples import FIRST, SECOND, THIRD, sale
@@ -61,3 +65,26 @@ def test_a_version_is_applied_once_and_never_out_of_order(table):
     assert_rows(table.read(), [(0, 1)])
     with pytest.raises(ValueError, match="already at version 4"):
         merge_values(table, range(1), "3", version=3)
+
+
+def test_small_files_are_compacted_once_there_are_too_many(spark, tmp_path):
+    table, file_counts = VersionedTable(spark, tmp_path / "table", max_small_files=3), []
+    for start in range(4):
+        merge_values(table, range(start, start + 1), "0")
+        file_counts.append(len(table.read().inputFiles()))
+    assert file_counts == [1, 2, 3, 1]
+    assert_rows(table.read(), [(key, 0) for key in range(4)])
+
+
+def test_silver_is_updated_from_new_dates_only_and_equals_a_rebuild(extracts, lake):
+    def land_and_update(*rows: dict) -> tuple:
+        import_history(lake, extracts(sales_feed=list(rows)), Run(), [SALES])
+        account = update_table(lake, SALES)
+        return account.status, account.bronze_rows, dict(lake.current(SALES).select("sales_id", "qty").collect())
+
+    assert land_and_update(sale("a"), sale("b")) == ("success", 2, {"a": 1, "b": 1})
+    assert land_and_update(sale("b", at=SECOND, qty="2")) == ("success", 1, {"a": 1, "b": 2})
+    assert land_and_update(sale("c", at=THIRD, qty="n/a")) == ("failed", 1, {"a": 1, "b": 2})
+    assert land_and_update(sale("a", None, THIRD)) == ("success", 1, {"b": 2})
+    # Landing the second date again withdraws its correction, which only reading all dates anew can do.
+    assert land_and_update(sale("d", at=SECOND)) == ("success", 4, {"b": 1, "d": 1})

@@ -46,6 +46,13 @@ def test_running_totals_cross_slices(spark):
     assert largest_share(totals) < 0.6
 
 
+def test_one_large_group_is_accumulated_by_all_tasks_alike(spark):
+    numbers = spark.range(8000).selectExpr("'hot' AS team", "id")
+    totals = running(numbers, ["team"], ["id"], sums=["id"]).where("running_id = id * (id + 1) / 2")
+    assert totals.count() == 8000
+    assert largest_share(totals) < 0.2
+
+
 def test_quantiles_are_exact(spark):
     random = Random(2)
     rows = [(random.choice(GROUPS), random.choice([None, *range(60)])) for _ in range(300)] + [("one", 4)]

@@ -6,7 +6,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from supplylake.streaming.job import STATE_SETTINGS
+from supplylake.streaming.job import STATE_SETTINGS, thin_out_copies
 from supplylake.streaming.market import CommentActivity
 from supplylake.streaming.sales import DailyRevenue, SalesLanding, SalesWithoutStock
 from supplylake.streaming.supply import LiveOrders, StockAlerts
@@ -106,3 +106,10 @@ def test_a_sale_is_flagged_once_whichever_side_comes_first(arrive):
     later_stock = [stock("2", "2025-01-03", "-1"), stock("1", "2025-01-03", "9", SECOND), out]
     job = arrive(SalesWithoutStock, [sale("late"), sale("late", qty="2"), sale("early", "2"), sale(None)], later_stock)
     assert_rows(job.result(), [("early", "2", FRIDAY), ("late", "1", FRIDAY)])
+
+
+def test_copies_are_thinned_out_before_the_shuffle_and_no_value_is_lost(spark):
+    rows = spark.range(30_000, numPartitions=2).selectExpr("if(id % 1000 = 0, string(id), NULL) AS code")
+    kept = [row.code for row in thin_out_copies(rows).collect()]
+    assert set(kept) == {None, *map(str, range(0, 30_000, 1000))}
+    assert kept.count(None) <= 4
