@@ -52,7 +52,7 @@ def failed_rows(spark: SparkSession, data_dir: str, rules: Sequence[BusinessRule
 
 
 def orphans(rows: DataFrame, parent: DataFrame, link: Relationship) -> DataFrame:
-    """The rows whose reference matches no parent. Only the unmatched values, not the parents, meet the rows."""
+    """The rows whose foreign key matches no parent. Only the unmatched values, not the parents, meet the rows."""
     missing = missing_parents(rows, parent, link.column).select(link.column)
     children = rows.selectExpr(*_identity(link.table), link.column)
     return salted_join(children, missing, [link.column], spread_by="row_id, row_date", how="left_semi").selectExpr(
@@ -64,7 +64,7 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that refer to a product or video that gold does not have.
 
     These are the rows that the relationship tests count. Ids match exactly, so a stray space or leading zero makes
-    an orphan, whereas a missing reference or an inactive product does not.
+    an orphan, whereas a null id or an inactive product does not.
     """
     table = cache(open_tables(spark, data_dir).table)
     return stack(*(orphans(table(link.table), table(link.parent), link) for link in RELATIONSHIPS))

@@ -54,7 +54,7 @@ def _suite(args: argparse.Namespace) -> tuple[Check, ...]:
 def run_daily(lake: Lake, run: Run, args: argparse.Namespace) -> int:
     """Land all sources, rebuild silver, publish gold and check it. Repeat a run id to resume that run."""
     outcomes = daily.run_daily(lake, args.input, run, _suite(args), args.incremental)
-    daily.outcome_table(lake.spark, outcomes).show(truncate=False)
+    daily.outcome_table(lake.spark, outcomes).show(truncate=60)
     return int(any(outcome.status != "success" for outcome in outcomes))
 
 
@@ -215,27 +215,31 @@ def _add_queries(commands) -> None:
     _query(_command(commands, "sql", run_sql, query=run_sql)).add_argument("statement")
     stream = _query(_command(commands, "stream", run_stream, query=run_stream), reads_data=False)
     stream.add_argument("stream", choices=STREAMS)
-    stream.add_argument("--inbox", required=True, help="folder in which extracts arrive")
+    stream.add_argument("--inbox", required=True, help="a lake, or a folder in which extracts arrive")
     stream.add_argument("--folder", required=True, help="folder of the stream's checkpoint and tables")
     stream.add_argument("--every", help="batch interval such as '1 minute'; default: catch up and stop")
     stream.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    args = build_parser().parse_args(argv)
-    logging.basicConfig()
-    logging.getLogger("supplylake").setLevel(logging.INFO)
-    spark = spark or build_session(args.master)
+def _execute(spark: SparkSession, args: argparse.Namespace) -> int:
     if "job" in args:
         run = Run(args.run_id, tuple(args.date) if args.date else None, args.job_name)
-        try:
-            return args.job(Lake(spark, args.lake), run, args) or 0
-        except (quality.ChecksFailed, silver.UnreadableCells) as failure:
-            print(failure, file=sys.stderr)
-            return 1
+        return args.job(Lake(spark, args.lake), run, args) or 0
     result = args.query(spark, args)
     if args.out:
         result.write.parquet(args.out)
     else:
         result.show(truncate=60)
     return 0
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run a command line and return its exit status. Faults in the input are reported without a stack trace."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("supplylake").setLevel(logging.INFO)
+    try:
+        return _execute(spark or build_session(args.master), args)
+    except (quality.ChecksFailed, silver.UnreadableCells, FileNotFoundError) as failure:
+        print(failure, file=sys.stderr)
+        return 1

@@ -9,7 +9,7 @@ WITH monthly AS (
 )
 SELECT category, sale_currency, order_month,
     coalesce(sum(old_revenue), 0) AS previous_revenue,
-    coalesce(sum(units * old_revenue::DOUBLE / old_units - old_revenue::DOUBLE), 0) AS volume_effect,
+    coalesce(sum((old_revenue * units - old_revenue * old_units)::DOUBLE / old_units), 0) AS volume_effect,
     coalesce(sum((revenue * old_units - old_revenue * units)::DOUBLE / old_units), 0) AS price_effect,
     coalesce(sum(revenue) FILTER (old_units IS NULL), 0) AS gained_revenue,
     coalesce(sum(old_revenue) FILTER (units IS NULL), 0) AS lost_revenue,

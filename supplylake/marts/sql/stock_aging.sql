@@ -1,6 +1,7 @@
 WITH latest AS (FROM stock_counts QUALIFY date_day = max(date_day) OVER (PARTITION BY product_id)),
 lots AS (
-    SELECT product_id, date_day - receipt_date AS age, greatest(least(qty_received, on_hand_qty + qty_received
+    SELECT product_id, date_day - receipt_date AS age, greatest(least(qty_received,
+        on_hand_qty::BIGINT + qty_received
         - sum(qty_received) OVER (PARTITION BY product_id ORDER BY receipt_date DESC ROWS UNBOUNDED PRECEDING)), 0)
         AS left_over
     FROM latest JOIN receipts USING (product_id) WHERE qty_received > 0 AND receipt_date <= date_day

@@ -101,11 +101,18 @@ class Lake(Tables):
         return self.check_log.read() if name == "check_log" else super().table(name)
 
 
+def is_lake(spark: SparkSession, folder: str) -> bool:
+    """Whether a job has run with the folder as its lake."""
+    files = FileSystem(spark, str(folder))
+    return any(files.exists(f"{folder}/{part}") for part in ("bronze", "run_log"))
+
+
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The lake at ``data_dir`` if a job has run there, otherwise the extracts that it holds."""
-    files = FileSystem(spark, str(data_dir))
-    is_lake = any(files.exists(f"{data_dir}/{folder}") for folder in ("bronze", "run_log"))
-    return Lake(spark, data_dir) if is_lake else Extracts(spark, data_dir)
+    """The lake at ``data_dir`` if it is one, otherwise the extracts that it holds."""
+    tables = Lake(spark, data_dir) if is_lake(spark, data_dir) else Extracts(spark, data_dir)
+    if not tables.files.exists(tables.root):
+        raise FileNotFoundError(f"there is no folder {tables.root}")
+    return tables
 
 
 def current_tables(spark: SparkSession, data_dir: str, *sources: Source) -> list[DataFrame]:

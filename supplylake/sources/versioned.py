@@ -126,8 +126,10 @@ class VersionedTable:
 
         Only the key columns are read, and Parquet's statistics skip the files that lie outside the keys' range.
         """
-        leading = F.col(keys.columns[0])
-        lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
+        leading, key_type = F.col(keys.columns[0]), keys.schema[0].dataType
+        # The bounds travel as text, since not every date or time survives the way through Python unchanged.
+        bounds = keys.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
+        lowest, highest = (F.lit(bound).cast(key_type) for bound in bounds)
         located = (
             self._scan(listing, listing.live)
             .where(leading.isNull() | leading.between(lowest, highest))

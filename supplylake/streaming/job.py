@@ -9,8 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from supplylake.catalog import Source
 from supplylake.files import FileSystem
+from supplylake.operators.envelope import ENVELOPE_SCHEMA, unwrap
 from supplylake.session import default_settings
 from supplylake.sources.extracts import extract_cells, extract_schema
+from supplylake.sources.lake import Lake, is_lake
 from supplylake.sources.versioned import VersionedTable
 
 # The streams accept rows of any lateness, so their state has to live on disk, not on the heap.
@@ -31,11 +33,18 @@ LOCAL_CHECKPOINT_SETTINGS = {
 
 
 def read_arrivals(spark: SparkSession, inbox: str, source: Source, files_per_batch: int | None = None) -> DataFrame:
-    """The cells of the Parquet extracts that appear in ``<inbox>/<extract>/``, as a stream."""
-    reader = spark.readStream.schema(extract_schema(source))
+    """A source's cells as a stream: as they land in a lake's bronze, or as extracts appear in ``<inbox>/<extract>/``.
+
+    When a lake lands a date again, its new rows arrive like any others. The replaced ones are not taken back.
+    """
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return extract_cells(reader.parquet(f"{inbox}/{source.extract}"), source)
+    if not is_lake(spark, inbox):
+        return extract_cells(reader.schema(extract_schema(source)).parquet(f"{inbox}/{source.extract}"), source)
+    # A date's files may be replaced between being listed and being read.
+    bronze = reader.schema(ENVELOPE_SCHEMA).option("ignoreMissingFiles", True)
+    return unwrap(bronze.parquet(Lake(spark, inbox).bronze_path(source)), source)
 
 
 def thin_out_copies(rows: DataFrame) -> DataFrame:

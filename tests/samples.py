@@ -124,6 +124,11 @@ def write_responses(folder: Path, topics: list[str], searches=(), videos=(), com
 # Deliberately corrupted cells and payloads, made up for the tests.
 ODD_NUMBERS = ("3.0", " 4", "2.5", "-2.5", "7e0", "0.1235", "0", "-1", "")
 UNREADABLE = ("n/a", "12,50", "2025-02-30", "2025-3-1", "1e30", "\t3", " ")
+EXTREMES = {
+    "integer": ("2147483647", "-2147483648"),
+    "date": ("0001-01-01", "1582-10-10", "9999-12-31"),
+    "text": ("a\rb", "\n", " ", '\\"', "\uffff", "😀", "a|b", "NULL"),
+}
 BROKEN_PAYLOADS = ('{"topic_id": "t', "[1, 2]", "null", "{}", '{"topic_id": "t1"} x', '{"topic_id": "t1", "text": }')
 
 NEVER_NULL = {*LANDING_COLUMNS, "line_no", "response_id", "video_id", "payload", "source_name"}
@@ -131,7 +136,7 @@ NEVER_NULL |= {"job_name", "run_id", "task_id", "end_time", "status", "records_p
 
 
 def roughened(data_dir: Path) -> dict[str, list[dict]]:
-    """The tables of a folder with nulls, repeats, conflicting versions, odd cells and one product in a third of it."""
+    """A folder's tables with nulls, repeats, conflicts, odd and extreme cells, and one product in a third of them."""
     random = Random(7)
     tables = {name: pq.read_table(data_dir / f"{name}.parquet").to_pylist() for name in SCHEMAS}
     for rows in tables.values():
@@ -155,4 +160,8 @@ def roughened(data_dir: Path) -> dict[str, list[dict]]:
     for row, payload in zip(random.sample(tables["market_bronze"], 3 * len(BROKEN_PAYLOADS)), 3 * BROKEN_PAYLOADS):
         row["payload"] = payload
     tables["market_bronze"].append(bronze_row("playlists", "p1", "{}"))
+    for source in FEEDS:
+        for field in source.fields:
+            for cell in 2 * EXTREMES.get(field.type.name, ()):
+                random.choice(tables[source.extract])[field.name] = cell
     return tables

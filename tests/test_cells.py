@@ -1,3 +1,5 @@
+"""Reading text as typed values. The corrupted cells are made up for the tests."""
+
 import re
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Context, Decimal

@@ -132,3 +132,8 @@ def test_every_report_has_a_command_with_help(capsys):
 def test_a_reports_thresholds_are_options():
     args = cli.build_parser().parse_args("report safety_stock --data lake --year 2026 --service-factor 2.33".split())
     assert (args.year.number, args.service_factor) == (2026, 2.33)
+
+
+def test_a_mistyped_folder_is_reported_in_one_line(spark, tmp_path, capsys):
+    assert cli.main(["report", "safety_stock", "--data", str(tmp_path / "nowhere")], spark) == 1
+    assert capsys.readouterr().err == f"there is no folder file:{tmp_path}/nowhere\n"

@@ -1,3 +1,5 @@
+"""Copying gold to a warehouse, for which folders of files stand in."""
+
 import pytest
 
 from supplylake.crosscheck import crosscheck_sql

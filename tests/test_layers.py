@@ -1,4 +1,4 @@
-"""From delivered cells to gold rows: typing, the choice of version and the measures."""
+"""From delivered cells to gold rows: typing, the choice of version and the measures. All rows are made up."""
 
 from datetime import date, datetime
 from decimal import Decimal

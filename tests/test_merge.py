@@ -1,8 +1,11 @@
 """Merging into a versioned table, and keeping silver up to date with it."""
 
+from datetime import date
+
 import pytest
 
 from supplylake.catalog import SALES
+from supplylake.frames import small_frame
 from supplylake.operators.versions import greatest_per_key
 from supplylake.plans.ingest import import_history
 from supplylake.plans.silver import live_rows, merge_increment, update_table
@@ -67,6 +70,14 @@ def test_a_version_is_applied_once_and_never_out_of_order(table):
         merge_values(table, range(1), "3", version=3)
 
 
+def test_far_off_dates_are_keys_like_any_other(spark, table):
+    days = [date.min, date(1582, 10, 10), date.max, None]
+    for value, changed in enumerate([days, days[:2]]):
+        changes = small_frame(spark, [(day, value) for day in changed], "day DATE, value INT")
+        table.merge(changes, ["day"], lambda rows: greatest_per_key(rows, ["day"], ["value"]))
+    assert_rows(table.read(), zip(days, [1, 1, 0, 0]))
+
+
 def test_small_files_are_compacted_once_there_are_too_many(spark, tmp_path):
     table, file_counts = VersionedTable(spark, tmp_path / "table", max_small_files=3), []
     for start in range(4):

@@ -157,6 +157,22 @@ def test_planted_themes_are_told_apart(extracts, models):
         assert set(leading[subject].keywords.split()) <= set(vocabulary)
 
 
+def test_praise_and_complaint_emerge_as_themes_without_any_labels(spark, data_root, models):
+    tables = Extracts(spark, data_root / "sf0.1")
+    themed = themes.assign_themes(tables.current(COMMENTS), models)
+    labelled = themed.join(tables.supplied("comment_labels"), "comment_id")
+    labels = defaultdict(list)
+    for theme, sentiment_label in labelled.select("theme", "sentiment").collect():
+        labels[theme].append(sentiment_label)
+    for feeling in ("positive", "negative"):
+        assert any(found.count(feeling) > 0.7 * len(found) > 300 for found in labels.values())
+
+
+def test_comments_without_a_recurring_word_have_no_theme(run_on):
+    shares = run_on(themes.comment_themes, market_bronze=[comment("a", "hello"), comment("b", "there")])
+    assert_rows(shares, [("t1", date(2025, 1, 1), None, None, 2, 1.0)])
+
+
 # Each model with the columns that identify a row of its result, and a condition that every row meets.
 MODELS = {
     sentiment.comment_sentiment_model: (["comment_id"], "sentiment IS NOT NULL AND confidence BETWEEN 0 AND 1"),

@@ -1,3 +1,5 @@
+"""Intermediate tables live in the folder that all executors share."""
+
 from types import SimpleNamespace
 
 import pytest

@@ -6,12 +6,15 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from supplylake.catalog import SALES
+from supplylake.plans.ingest import ingest_feed
+from supplylake.sources.run_log import Run
 from supplylake.streaming.job import STATE_SETTINGS, thin_out_copies
 from supplylake.streaming.market import CommentActivity
 from supplylake.streaming.sales import DailyRevenue, SalesLanding, SalesWithoutStock
 from supplylake.streaming.supply import LiveOrders, StockAlerts
 from tests.compare import assert_rows
-from tests.samples import FIRST, SECOND, THIRD, comment, purchase, sale, stock, video, write_table
+from tests.samples import FIRST, SECOND, THIRD, comment, purchase, sale, stock, video, write_csv, write_table
 
 FRIDAY = date(2025, 1, 3)
 
@@ -70,6 +73,16 @@ def test_corrected_revenue_is_taken_back_even_if_the_stream_stops_halfway(arrive
     assert_rows(job.result(), [(FRIDAY, None, "EUR", 1, 3, 30), (FRIDAY, "web", "EUR", 1, 1, 0)])
 
 
+def test_a_stream_follows_the_files_that_a_lake_lands(spark, lake, tmp_path):
+    job = DailyRevenue(spark, tmp_path / "job")
+    for day, sales in [(FIRST, [sale("a")]), (SECOND, [sale("b")]), (FIRST, [sale("a", qty="4")])]:
+        write_csv(tmp_path / "in" / "SALES.csv", SALES, sales)
+        ingest_feed(lake, SALES, str(tmp_path / "in"), Run(dates=(day["partition_date"],)))
+        if day is FIRST:
+            job.catch_up(lake.root)
+    assert_rows(job.result(), [(FRIDAY, "web", "EUR", 2, 5, 50)])
+
+
 def test_alerts_are_recorded_only_when_they_change(arrive):
     arrive(StockAlerts, [stock("1", "2025-01-03", "5"), stock("2", "2025-01-03", "5"), stock("3", None, "0")])
     job = arrive(
