@@ -1,3 +1,7 @@
 """Supply-chain lakehouse on Spark: from delivered files to a checked star schema, reports and models."""
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -1,6 +1,5 @@
 """The gold rows behind a failed check, so that they can be corrected at the source."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import cache
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplylake.functions.columns import named
-from supplylake.operators.checks import Relationship, missing_parents
+from supplylake.operators.checks import Relationship, by_table, missing_parents
 from supplylake.operators.joins import salted_join
 from supplylake.operators.series import stack
 from supplylake.operators.star import GOLD_BY_NAME
@@ -45,10 +44,8 @@ def failed_rows(spark: SparkSession, data_dir: str, rules: Sequence[BusinessRule
     These are the rows that the business checks count, and a row may break several rules. ``amount`` is the negative
     value itself, the units received too many, or the days by which a receipt precedes its order.
     """
-    tables, by_table = open_tables(spark, data_dir), defaultdict(list)
-    for rule in rules:
-        by_table[rule.table].append(rule)
-    return stack(*(breaching_rows(tables.table(name), its_rules) for name, its_rules in by_table.items()))
+    tables = open_tables(spark, data_dir)
+    return stack(*(breaching_rows(tables.table(name), its_rules) for name, its_rules in by_table(rules).items()))
 
 
 def orphans(rows: DataFrame, parent: DataFrame, link: Relationship) -> DataFrame:

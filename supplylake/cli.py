@@ -96,6 +96,11 @@ def run_gold(lake: Lake, run: Run, args: argparse.Namespace) -> None:
     print(*gold.publish_gold(lake, run), sep="\n")
 
 
+def run_catalog(lake: Lake, run: Run, args: argparse.Namespace) -> None:
+    """Make gold queryable by name from every session that shares this one's catalog."""
+    gold.catalog_gold(lake, args.database, run)
+
+
 def run_check(lake: Lake, run: Run, args: argparse.Namespace) -> None:
     """Run the business checks on stored gold."""
     checks = _suite(args)
@@ -167,6 +172,7 @@ def _query(parser: argparse.ArgumentParser, reads_data: bool = True) -> argparse
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. It needs no Spark session."""
     parser = argparse.ArgumentParser(prog="supplylake", description=__doc__)
     parser.add_argument("--master", help="such as 'local[*]' to run on this machine; default: spark-submit's")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -188,6 +194,7 @@ def _add_jobs(commands) -> None:
     rebuild = _job(commands, "silver", run_silver)
     _job(commands, "merge", run_merge, dated=True).add_argument("source", choices=SOURCE_BY_NAME)
     _job(commands, "gold", run_gold)
+    _job(commands, "catalog", run_catalog).add_argument("--database", required=True, help="created if absent")
     check = _job(commands, "check", run_check)
     _job(commands, "test", run_test)
     copy = _job(commands, "export", run_export)

@@ -1,7 +1,8 @@
-"""Helpers for running Spark actions: tiny frames, counted writes and independent jobs side by side."""
+"""Helpers for running Spark actions: tiny frames, counted writes, caching and independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from supplylake.functions.columns import named
+from supplylake.session import default_settings
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -29,6 +31,18 @@ def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation
     return rows.observe(observation, *named(row_count="count(*)", **aggregates)), observation
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Within the block, ``rows`` are computed once. They keep their lineage, so a lost executor's part is redone."""
+    # Otherwise, cached rows keep every shuffle partition, however few they are.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``work`` to each item in threads that share the cluster. Any error is raised once all have ended."""
     with ThreadPoolExecutor(max_workers=8) as pool:

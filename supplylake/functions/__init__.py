@@ -2,5 +2,5 @@
 
 Each takes and returns Spark SQL expression text. Text needs no session, so rules can be declared as constants, and a
 whole expression reaches the JVM in one call where ``Column`` objects take several for every operator. The text is
-only ever assembled from names, numbers and dates that the code declares; values from data or users go through ``lit``.
+assembled from declared names, numbers and dates only; any other value goes through ``lit`` or ``quoted``.
 """

@@ -42,11 +42,13 @@ def read_bigint(cell: str) -> str:
 
 
 def read_boolean(cell: str) -> str:
+    """A flag such as ``True``, ``n`` or ``1``."""
     true, false = (rf"r'\A *(?i:{'|'.join(words)}) *\z'" for words in (TRUE_WORDS, FALSE_WORDS))
     return f"CASE WHEN {cell} RLIKE {true} THEN true WHEN {cell} RLIKE {false} THEN false END"
 
 
 def read_date(cell: str) -> str:
+    """A day that exists, written in full as year, month and day."""
     return f"try_cast(if({cell} RLIKE r'{DATE_FORM}', {cell}, NULL) AS DATE)"
 
 

@@ -6,7 +6,7 @@ from supplylake.catalog import PRODUCT, SALES
 from supplylake.functions.columns import named
 from supplylake.functions.dates import BUSINESS_YEAR, BusinessYear, day_of_week
 from supplylake.operators.series import carry_forward, zero_filled
-from supplylake.operators.trade import daily_units, demand_lines, weekly_series, weekly_units
+from supplylake.operators.trade import daily_units, weekly_series, weekly_units
 from supplylake.sources.lake import Lake, current_tables
 
 # How many median absolute deviations a product's week may lie from its median.

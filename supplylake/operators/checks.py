@@ -1,8 +1,9 @@
 """Declarative data-quality checks and their evaluation."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
-from functools import cache
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,10 +49,22 @@ class Relationship(Check):
     parent: str
 
 
+AnyCheck = TypeVar("AnyCheck", bound=Check)
+
+
 def not_null(table: str, name: str, column: str, level: str = "fail") -> RowRule:
+    """The rule that a column is never null."""
     return RowRule(table, name, column, f"{column} IS NULL", level=level)
 
 
+def by_table(checks: Iterable[AnyCheck]) -> dict[str, list[AnyCheck]]:
+    """The checks grouped by the table that they are about."""
+    groups = defaultdict(list)
+    for check in checks:
+        groups[check.table].append(check)
+    return dict(groups)
+
+
 def repeated_values(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys without nulls that occur more than once, with their ``copies``."""
     complete = " AND ".join(f"{column} IS NOT NULL" for column in key)
@@ -69,12 +82,10 @@ def missing_parents(child: DataFrame, parent: DataFrame, column: str) -> DataFra
 
 def evaluate(checks: Sequence[Check], table: Callable[[str], DataFrame]) -> DataFrame:
     """One row per check with its ``failures`` and ``outcome``. All row rules of a table share one scan."""
-    table = cache(table)
-    rules: dict[str, dict[Check, str]] = {}
-    results = []
+    rules, results = [], []
     for check in checks:
         if isinstance(check, RowRule):
-            rules.setdefault(check.table, {})[check] = f"count_if({check.broken_if})"
+            rules.append(check)
         elif isinstance(check, Unique):
             repeats = repeated_values(table(check.table), [*check.within, check.column])
             results.append(_outcomes(repeats, {check: "count(*)"}))
@@ -83,10 +94,13 @@ def evaluate(checks: Sequence[Check], table: Callable[[str], DataFrame]) -> Data
             results.append(_outcomes(missing, {check: "coalesce(sum(orphans), 0)"}))
         else:
             raise TypeError(f"unknown kind of check: {check}")
-    return stack(*results, *(_outcomes(table(name), counts) for name, counts in rules.items()))
+    for name, its_rules in by_table(rules).items():
+        results.append(_outcomes(table(name), {rule: f"count_if({rule.broken_if})" for rule in its_rules}))
+    return stack(*results)
 
 
 def _outcomes(rows: DataFrame, failures: dict[Check, str]) -> DataFrame:
+    """Aggregate the rows once, given each check's aggregate that counts its failures, into one row per check."""
     results = [
         F.struct(
             F.lit(check.table).alias("table_name"),

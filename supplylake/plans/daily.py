@@ -82,6 +82,7 @@ def run_daily(
 
 
 def outcome_table(spark: SparkSession, outcomes: Sequence[TaskOutcome]) -> DataFrame:
+    """The outcomes of ``run_daily`` as one row per task."""
     schema = "task_id STRING, status STRING, records_processed BIGINT, error_message STRING"
     return small_frame(spark, map(astuple, outcomes), schema)
 

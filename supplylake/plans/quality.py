@@ -8,13 +8,14 @@ A suite is a tuple of checks. To add your own, pass a longer one, or declare the
 import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from supplylake.catalog import SOURCES
-from supplylake.frames import small_frame
-from supplylake.operators.checks import SEVERITY, Check, Relationship, RowRule, Unique, evaluate, not_null
+from supplylake.frames import concurrently, small_frame
+from supplylake.operators.checks import SEVERITY, Check, Relationship, RowRule, Unique, by_table, evaluate, not_null
 from supplylake.sources.lake import Lake, open_tables
 from supplylake.sources.run_log import CHECK_RESULT_SCHEMA, Run, utc_now
 from supplylake.sources.tables import Tables
@@ -114,6 +115,13 @@ class ChecksFailed(RuntimeError):
         self.results = results
 
 
+def _evaluate(tables: Tables, checks: Sequence[Check]) -> list[Row]:
+    """One row per check. Each table gets a query of its own, as one plan for all takes long to optimise."""
+    table = cache(tables.table)
+    results = concurrently(tables.spark, lambda group: evaluate(group, table).collect(), by_table(checks).values())
+    return sorted(row for rows in results for row in rows)
+
+
 def run_checks(
     lake: Lake,
     run: Run,
@@ -129,7 +137,7 @@ def run_checks(
         ChecksFailed: if the gate is 2, once all checks have been evaluated.
     """
     with lake.log.attempt(run, task_id) as attempt:
-        outcomes, checked_at = sorted(evaluate(checks, (tables or lake).table).collect()), utc_now()
+        outcomes, checked_at = _evaluate(tables or lake, checks), utc_now()
         lake.check_log.append((run.job_name, run.run_id, task_id, checked_at, *row) for row in outcomes)
         gate = max(SEVERITY[row.outcome] for row in outcomes)
         results = small_frame(lake.spark, ((*row, gate) for row in outcomes), f"{CHECK_RESULT_SCHEMA}, gate INT")

@@ -22,6 +22,7 @@ ERROR_TAIL_LENGTH = 2000
 
 
 def utc_now() -> datetime:
+    """The present as the lake keeps all times: in UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 

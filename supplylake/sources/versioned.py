@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from supplylake.files import FileSystem
+from supplylake.frames import cached
 from supplylake.operators.joins import join_groups
 
 # Once a table has this many files below this size, the next merge rewrites them into large ones.
@@ -105,16 +106,13 @@ class VersionedTable:
             return
 
         previous = self._listing(latest) if latest >= 0 else Listing(changes.schema.jsonValue(), {}, [], [], {})
-        changes = changes.persist()
-        try:
+        with cached(changes):
             rows, retired = changes, set(previous.live)
             if previous.live and not start_over:
                 retired = self._files_holding(previous, changes.selectExpr(*key)) | self._files_to_compact(previous)
                 rows = changes.unionByName(self._scan(previous, retired))
             merged = combine(rows.repartitionByRange(*key))
             merged.write.parquet(f"{self.path}/data/{version}", "overwrite")
-        finally:
-            changes.unpersist()
 
         written = {f"{version}/{name}": size for name, size in self.files.sizes(f"{self.path}/data/{version}").items()}
         kept = {file: size for file, size in previous.live.items() if file not in retired}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from supplylake.catalog import COMMENTS
+from supplylake.frames import cached
 from supplylake.functions.columns import named
 from supplylake.operators.versions import greatest_per_key
 from supplylake.streaming.job import StreamJob, thin_out_copies
@@ -41,12 +42,10 @@ class CommentActivity(StreamJob):
         return counts.writeStream.outputMode("update").foreachBatch(self.apply_batch)
 
     def apply_batch(self, counts: DataFrame, batch: int) -> None:
-        # The state advances only when the batch is computed, which a merge skips if it sees the batch a second time.
-        counts.persist().count()
-        try:
+        with cached(counts):
+            # The state advances only when the batch is computed, which a merge skips if it sees the batch again.
+            counts.count()
             self.table("activity").merge(counts, TOPIC_WINDOW, _newest_counts, batch)
-        finally:
-            counts.unpersist()
 
     def result(self) -> DataFrame:
         """One row per topic and window with a comment: how many there are, and when the last one was published."""

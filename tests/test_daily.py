@@ -95,6 +95,11 @@ def test_reports_and_sql_read_the_lake(command, spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "sql")), [(5, 2)])
 
 
+def test_catalog_views_serve_other_sessions_and_follow_a_new_publication(command, spark):
+    assert (command("catalog --lake LAKE --database supply"), command("gold --lake LAKE")) == (0, 0)
+    assert_rows(spark.newSession().sql("SELECT sum(qty) FROM supply.fact_sales"), [(2,)])
+
+
 def test_an_undated_file_is_backfilled_and_merged_under_each_date(command, spark, tmp_path):
     root = str(tmp_path / "lake")
     assert command("backfill sales 2025-01-01 2025-01-03 --input IN --lake", root) == 0
