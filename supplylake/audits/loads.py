@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplylake.catalog import FEEDS, SOURCES, Source
 from supplylake.functions.columns import named, quoted, struct_of
 from supplylake.functions.dates import month_of, seconds_between
-from supplylake.operators.envelope import ENVELOPE, parsed_payload, typed
+from supplylake.operators.envelope import ENVELOPE, keyed, parsed_payload, typed, where_parsed
 from supplylake.operators.series import stack
 from supplylake.operators.versions import greatest_per_key, version_history, version_order
 from supplylake.sources.lake import Lake, open_tables
@@ -48,7 +48,7 @@ def rows_with_problems(cells: DataFrame, source: Source) -> DataFrame:
             'column_name', '{field.name}', 'cell', {quoted(field.name)}, 'is_strict', {field.type.strict}), NULL)"""
         for field in source.typed_fields
     )
-    affected = cells.where(" OR ".join(field.unreadable for field in source.typed_fields))
+    affected = where_parsed(cells, " OR ".join(field.unreadable for field in source.typed_fields))
     return affected.selectExpr(*ENVELOPE, f"array_compact(array({problems})) AS problems")
 
 
@@ -95,7 +95,7 @@ def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def winning_loads(cells: DataFrame, source: Source) -> DataFrame:
     """The lineage of each key's newest version. Of versions alike in time and content, the later date's is taken."""
     winners = greatest_per_key(
-        typed(cells, source).where(source.has_key),
+        keyed(typed(cells, source), source),
         source.key,
         [*version_order(source), "partition_date", "batch_id", "source_record_id"],
         versions="count(*)",

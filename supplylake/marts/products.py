@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplylake.catalog import PRODUCT, Source
 from supplylake.functions.columns import struct_of
+from supplylake.operators.envelope import keyed
 from supplylake.operators.versions import version_history
 from supplylake.sources.lake import Lake, open_tables
 
@@ -12,7 +13,7 @@ def validity_periods(versions: DataFrame, source: Source) -> DataFrame:
     """A type-2 history of any source's versions, from one window that sees at most one row per record and load."""
     next_period = f"lead(ingestion_timestamp) OVER (PARTITION BY {', '.join(source.key)} ORDER BY ingestion_timestamp)"
     return (
-        version_history(versions.where(source.has_key), source.key, source.attributes)
+        version_history(keyed(versions, source), source.key, source.attributes)
         .where(f"previous IS DISTINCT FROM {struct_of(source.attributes)}")
         .selectExpr(*source.key, "ingestion_timestamp AS valid_from", f"{next_period} AS valid_to", *source.attributes)
     )

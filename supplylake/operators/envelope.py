@@ -53,7 +53,7 @@ def wrap(rows: DataFrame, source: Source, keep_empty: bool = False) -> DataFrame
 def parsed_payload(schema: str) -> str:
     """The payload read as strict JSON."""
     # The parser stops at the closing brace and would overlook text behind it.
-    payload = r"if(endswith(trim(TRAILING ' \t\r\n' FROM payload), '}'), payload, NULL)"
+    payload = r"if(endswith(payload, '}') OR payload RLIKE r'\}[ \t\r\n]+\z', payload, NULL)"
     return f"from_json({payload}, '{schema}', map('allowSingleQuotes', 'false'))"
 
 
@@ -74,6 +74,20 @@ def typed(cells: DataFrame, source: Source, **extra: str) -> DataFrame:
     return cells.selectExpr(*LINEAGE, *(f"{value} AS {column}" for column, value in values.items()))
 
 
+def where_parsed(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter cells or typed rows on fields that may come out of a payload.
+
+    The optimiser would move a plain ``where`` ahead of the parsing, and then parse the payload again for every
+    mention of a field. Generating one row or none has the same effect and stays where it is.
+    """
+    return rows.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
+
+
+def keyed(rows: DataFrame, source: Source) -> DataFrame:
+    """The typed rows that have a key. Only a key of several fields comes out of the payload."""
+    return where_parsed(rows, source.has_key) if len(source.key) > 1 else rows.where(source.has_key)
+
+
 def staged(cells: DataFrame, source: Source) -> DataFrame:
     """The staging view of a source: the key, where the version came from, then the other typed columns."""
     key = source.key[0] if len(source.key) == 1 else "source_record_id"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from supplylake.catalog import Source
 from supplylake.functions.columns import named, struct_of
+from supplylake.operators.envelope import keyed
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
@@ -25,7 +26,7 @@ def version_order(source: Source) -> list[str]:
 
 def newest_versions(rows: DataFrame, source: Source) -> DataFrame:
     """The newest version of each key among typed rows, including versions that remove their record."""
-    return greatest_per_key(rows.where(source.has_key), source.key, version_order(source))
+    return greatest_per_key(keyed(rows, source), source.key, version_order(source))
 
 
 def current_rows(rows: DataFrame, source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from supplylake.catalog import SALES, STOCK
 from supplylake.functions.columns import named
 from supplylake.functions.money import NET_REVENUE
-from supplylake.operators.envelope import ENVELOPE, ENVELOPE_SCHEMA, typed
+from supplylake.operators.envelope import ENVELOPE, ENVELOPE_SCHEMA, typed, where_parsed
 from supplylake.operators.joins import salted_join
 from supplylake.plans.silver import merge_increment
 from supplylake.streaming.job import StreamJob, thin_out_copies
@@ -91,9 +91,19 @@ class SalesWithoutStock(StreamJob):
     sources = (SALES, STOCK)
 
     def writer(self, sales: DataFrame, stock: DataFrame) -> DataStreamWriter:
-        orders = typed(sales, SALES).where("qty > 0").select("sales_id", "product_id", "order_date")
-        out_days = typed(stock, STOCK).where("on_hand_qty <= 0").selectExpr("product_id", "stock_date AS order_date")
-        orders, out_days = thin_out_copies(orders).dropna(), thin_out_copies(out_days).dropna().dropDuplicates()
+        orders = (
+            where_parsed(typed(sales, SALES), "qty > 0")
+            .select("sales_id", "product_id", "order_date")
+            .transform(thin_out_copies)
+            .dropna()
+        )
+        out_days = (
+            where_parsed(typed(stock, STOCK), "on_hand_qty <= 0")
+            .selectExpr("product_id", "stock_date AS order_date")
+            .transform(thin_out_copies)
+            .dropna()
+            .dropDuplicates()
+        )
         flags = salted_join(orders, out_days, ["product_id", "order_date"], spread_by="sales_id", how="inner", salts=8)
         return flags.dropDuplicates().writeStream.format("parquet").option("path", f"{self.folder}/flags")
 

@@ -25,7 +25,8 @@ TEST_SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
-    session = build_session("local[*]", TEST_SETTINGS | warehouse)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", TEST_SETTINGS | warehouse)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -5,15 +5,17 @@ from decimal import Decimal
 import pytest
 
 from supplylake import cli
+from supplylake.audits import loads
 from supplylake.catalog import PRODUCT, PURCHASING, SALES, STOCK
 from supplylake.marts.demand import demand_patterns
 from supplylake.operators.star import GOLD
+from supplylake.operators.versions import newest_versions
 from supplylake.plans import daily
 from supplylake.reports import REPORTS
 from supplylake.sources.lake import Lake
 from supplylake.sources.run_log import Run
 from tests import samples
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.samples import monday, sale, write_csv
 
 CLEAN_RUN = [
@@ -127,6 +129,17 @@ def test_a_report_on_a_lake_reads_only_the_rows_and_columns_it_needs(command, sp
     assert "ReadSchema: struct<product_id:string,order_date:date,qty:int>" in scan
 
 
+def test_filtering_on_payload_fields_parses_each_payload_once(command):
+    lake = command.lake
+    for rows in (loads.rows_with_problems(lake.delivered(SALES), SALES), newest_versions(lake.versions(STOCK), STOCK)):
+        assert physical_plan(rows).count("from_json") == 1
+
+
+@pytest.mark.parametrize("audit", [loads.source_freshness, loads.load_volume_anomalies, loads.delivery_lag])
+def test_an_audit_of_the_envelope_reads_no_payload(command, spark, audit):
+    assert "payload" not in physical_plan(audit(spark, command.lake.root))
+
+
 def test_every_report_has_a_command_with_help(capsys):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["report", "--help"])

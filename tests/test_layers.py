@@ -67,6 +67,11 @@ def test_payloads_are_read_leniently_and_the_envelope_names_the_record(extracts)
     )
 
 
+def test_white_space_may_surround_a_payload(extracts):
+    padded = bronze_row("videos", "v1", ' {"topic_id": "t1"} \r\n')
+    assert_rows(extracts(market_bronze=[padded]).current(VIDEOS).select("topic_id"), [("t1",)])
+
+
 def test_measures_are_exact(spark, extracts, lake):
     tables = extracts(
         sales_feed=[
