@@ -139,7 +139,7 @@ def run_checks(
     with lake.log.attempt(run, task_id) as attempt:
         outcomes, checked_at = _evaluate(tables or lake, checks), utc_now()
         lake.check_log.append((run.job_name, run.run_id, task_id, checked_at, *row) for row in outcomes)
-        gate = max(SEVERITY[row.outcome] for row in outcomes)
+        gate = max((SEVERITY[row.outcome] for row in outcomes), default=SEVERITY["pass"])
         results = small_frame(lake.spark, ((*row, gate) for row in outcomes), f"{CHECK_RESULT_SCHEMA}, gate INT")
         if gate == SEVERITY["fail"]:
             failed = [row for row in outcomes if row.outcome == "fail"]
