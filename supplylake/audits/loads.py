@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from supplylake.catalog import FEEDS, SOURCES, Source
 from supplylake.functions.columns import named, quoted, struct_of
 from supplylake.functions.dates import month_of, seconds_between
-from supplylake.operators.envelope import ENVELOPE, keyed, parsed_payload, typed, where_parsed
+from supplylake.functions.json_text import parse_exactly
+from supplylake.operators.envelope import ENVELOPE, keyed, typed, where_parsed
 from supplylake.operators.series import stack
 from supplylake.operators.versions import greatest_per_key, version_history, version_order
 from supplylake.sources.lake import Lake, open_tables
@@ -72,7 +73,7 @@ def drifting_fields(bronze: DataFrame, source: Source) -> DataFrame:
     findings = f"""if(names IS NULL, array(struct(string(NULL) AS field_name, 'malformed' AS drift)), concat(
         transform(array_except({declared}, names), name -> struct(name AS field_name, 'absent' AS drift)),
         transform(array_except(names, {declared}), name -> struct(name AS field_name, 'extra' AS drift))))"""
-    names = f"map_keys({parsed_payload('MAP<STRING, STRING>')})"
+    names = f"map_keys({parse_exactly('payload', 'MAP<STRING, STRING>')})"
     return (
         bronze.groupBy("source_name", "partition_date", *named(names=names))
         .agg(*named(row_count="count(*)"))

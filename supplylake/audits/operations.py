@@ -1,11 +1,14 @@
 """Reports on the run log. Rows that are equal in all columns were logged twice and count as one attempt."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from supplylake.functions.columns import named
 from supplylake.functions.dates import seconds_between
 from supplylake.operators.running import distribution, median
 from supplylake.operators.versions import greatest_per_key
+from supplylake.plans.daily import DAILY_TASKS
 from supplylake.sources.lake import open_tables
 from supplylake.sources.run_log import ERROR_TAIL_LENGTH
 
@@ -33,8 +36,11 @@ def unresolved_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return still_failed(open_tables(spark, data_dir).run_log())
 
 
-def summarise_runs(log: DataFrame) -> DataFrame:
-    """Reduce the log to each task's last attempt, and those to one row per run."""
+def summarise_runs(log: DataFrame, expected: Sequence[str] = DAILY_TASKS) -> DataFrame:
+    """Reduce the log to each task's last attempt, and those to one row per run.
+
+    A run that is killed logs no failure. It shows by having logged some of the ``expected`` tasks, but not all.
+    """
     tasks = greatest_per_key(
         log.distinct(),
         TASK_OF_RUN,
@@ -44,9 +50,15 @@ def summarise_runs(log: DataFrame) -> DataFrame:
         started_at="min(start_time)",
     )
     slowest = "max_by(task_id, struct(end_time - started_at, task_id)) FILTER (WHERE started_at <= end_time)"
+    outcome = f"""CASE
+        WHEN bool_or(status = 'failed') THEN 'failed'
+        WHEN count_if(is_expected) BETWEEN 1 AND {len(expected) - 1} THEN 'incomplete'
+        WHEN sum(failures) > 0 THEN 'recovered'
+        ELSE 'success' END"""
+    tasks = tasks.withColumn("is_expected", tasks.task_id.isin(*expected))
     return tasks.groupBy(*RUN).agg(
         *named(
-            outcome="if(bool_or(status = 'failed'), 'failed', if(sum(failures) > 0, 'recovered', 'success'))",
+            outcome=outcome,
             tasks="count(*)",
             retries="sum(attempts - 1)",
             records_processed="sum(if(status = 'success', records_processed, 0))",

@@ -1,4 +1,4 @@
--- A feed's extract has exactly the declared columns, so only the market payloads can drift.
+-- Holds where each feed's extract has exactly the declared columns, so that only the market payloads drift.
 WITH shapes AS (
     SELECT source_name, partition_date,
         CASE WHEN json_type(fields) = 'OBJECT' THEN list_distinct(json_keys(fields)) END AS names,

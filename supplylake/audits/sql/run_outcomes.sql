@@ -6,8 +6,11 @@ WITH attempts AS (
     WINDOW task AS (PARTITION BY job_name, run_id, task_id)
 )
 SELECT job_name, run_id,
-    CASE WHEN bool_or(is_last AND status = 'failed') THEN 'failed' WHEN bool_or(status = 'failed') THEN 'recovered'
-        ELSE 'success' END AS outcome,
+    CASE WHEN bool_or(is_last AND status = 'failed') THEN 'failed'
+        WHEN count(DISTINCT task_id) FILTER (task_id IN ('ingest_product', 'ingest_purchasing', 'ingest_sales',
+            'ingest_daily_stock', 'ingest_market', 'bronze_to_silver', 'silver_to_gold', 'quality_checks'))
+            NOT IN (0, 8) THEN 'incomplete'
+        WHEN bool_or(status = 'failed') THEN 'recovered' ELSE 'success' END AS outcome,
     count(DISTINCT task_id) AS tasks, count(*) FILTER (NOT is_last) AS retries,
     coalesce(sum(records_processed) FILTER (is_last AND status = 'success'), 0)::BIGINT AS records_processed,
     min(start_time) AS started_at, max(end_time) AS ended_at,

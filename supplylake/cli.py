@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplylake.catalog import FEEDS, SOURCES
 from supplylake.functions.dates import BusinessYear
 from supplylake.operators.checks import Check
-from supplylake.plans import daily, export, gold, ingest, quality, silver
+from supplylake.plans import daily, export, gold, ingest, quality, retention, silver
 from supplylake.reports import REPORTS
 from supplylake.session import build_session
 from supplylake.sources.deliveries import read_delivery
@@ -87,7 +87,7 @@ def run_silver(lake: Lake, run: Run, args: argparse.Namespace) -> None:
 
 
 def run_merge(lake: Lake, run: Run, args: argparse.Namespace) -> None:
-    """Merge new logical dates of bronze into a source's table of newest versions."""
+    """Merge new logical dates of bronze into a source's silver table."""
     print(silver.merge_dates(lake, SOURCE_BY_NAME[args.source], run).bronze_rows, "rows merged")
 
 
@@ -104,6 +104,8 @@ def run_catalog(lake: Lake, run: Run, args: argparse.Namespace) -> None:
 def run_check(lake: Lake, run: Run, args: argparse.Namespace) -> None:
     """Run the business checks on stored gold."""
     checks = _suite(args)
+    if args.keep_rows:
+        quality.keep_offending_rows(lake, checks)
     quality.run_checks(lake, run, checks).show(len(checks), truncate=False)
 
 
@@ -119,6 +121,18 @@ def run_export(lake: Lake, run: Run, args: argparse.Namespace) -> None:
     print(*export.export_gold(lake, warehouse, run), sep="\n")
 
 
+def run_archive(lake: Lake, run: Run, args: argparse.Namespace) -> None:
+    """Move the superseded rows of old logical dates from bronze to the archive."""
+    accounts = retention.archive_superseded(lake, args.cutoff, run)
+    accounts.groupBy("source_name").sum("rows_kept", "rows_archived").show()
+
+
+def run_expirable(lake: Lake, run: Run, args: argparse.Namespace) -> None:
+    """List the folders of replaced table versions and failed writes, which may be removed between runs."""
+    for folder in lake.expirable(args.keep_versions):
+        print(folder)
+
+
 def run_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a report, audit or model on a lake or a folder of extracts."""
     options = inspect.signature(args.report).parameters.keys() & vars(args).keys()
@@ -196,7 +210,10 @@ def _add_jobs(commands) -> None:
     _job(commands, "gold", run_gold)
     _job(commands, "catalog", run_catalog).add_argument("--database", required=True, help="created if absent")
     check = _job(commands, "check", run_check)
+    check.add_argument("--keep-rows", action="store_true", help="store what breaks a check as offending_rows")
     _job(commands, "test", run_test)
+    _job(commands, "archive", run_archive).add_argument("cutoff", type=date.fromisoformat, help="first date kept whole")
+    _job(commands, "expirable", run_expirable).add_argument("--keep-versions", type=int, default=2)
     copy = _job(commands, "export", run_export)
     copy.add_argument("--format", required=True, help="a Spark data source, such as jdbc or orc")
     copy.add_argument("--option", action="append", required=True, help="NAME=VALUE; {table} is the table's name")

@@ -1,10 +1,17 @@
 """Small metadata operations on whichever file system a path names (local, HDFS, S3, ...)."""
 
+import re
+from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def literal_paths(paths: Iterable[str]) -> list[str]:
+    """The paths with the characters escaped that Spark would take for a pattern."""
+    return [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``, configured like the session."""
 
@@ -26,21 +33,19 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """Sorted names in a folder, without those that Spark treats as hidden; none if it is absent."""
-        return sorted(self._visible(folder))
-
-    def sizes(self, folder: str) -> dict[str, int]:
-        """The bytes of each file among the folder's ``names``."""
-        return {name: status.getLen() for name, status in self._visible(folder).items()}
+        statuses = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (status.getPath().getName() for status in statuses)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self, path: str) -> int:
-        return self._fs.getFileStatus(self._path(path)).getLen()
+    def total_size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
 
     def first_line(self, path: str) -> str | None:
-        """The first line that is not blank of a UTF-8 file, which may be gzipped; None if there is none."""
-        with closing(self._fs.open(self._path(path))) as stored:
-            stream = self._new("java.util.zip.GZIPInputStream", stored) if path.endswith(".gz") else stored
-            text = self._new("java.io.BufferedReader", self._new("java.io.InputStreamReader", stream, "UTF-8"))
-            return next((line for line in iter(text.readLine, None) if line.strip()), None)
+        """The first line of a UTF-8 file; None if it is empty."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            text = self._new("java.io.InputStreamReader", stream, "UTF-8")
+            return self._new("java.io.BufferedReader", text).readLine()
 
     def publish_line(self, path: str, line: str) -> None:
         """Write a one-line file that readers see either whole or not at all."""
@@ -58,10 +63,5 @@ class FileSystem:
         self._fs.mkdirs(self._path(folder))
         self._fs.deleteOnExit(self._path(folder))
 
-    def _visible(self, folder: str) -> dict:
-        statuses = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
-        by_name = {status.getPath().getName(): status for status in statuses}
-        return {name: status for name, status in by_name.items() if not name.startswith(("_", "."))}
-
     def _new(self, java_class: str, *arguments):
         return getattr(self._jvm, java_class)(*arguments)

@@ -10,7 +10,9 @@ from dataclasses import dataclass
 
 # The written forms of numbers, dates and ISO 8601 times. Surrounding spaces are ignored.
 DIGITS_FORM = r"\A[0-9]{1,9}\z"
-NUMBER_FORM = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})? *\z"
+MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+NUMBER_FORM = rf"\A *{MANTISSA} *\z"
+EXPONENT_FORM = rf"\A *{MANTISSA}[eE][+-]?[0-9]++ *\z"
 DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 DATE_FORM = rf"\A *{DAY} *\z"
 TIME_FORM = rf"\A *({DAY}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?)(?:Z|[+-][0-9]{{2}}:[0-9]{{2}})? *\z"
@@ -21,8 +23,14 @@ FALSE_WORDS = ("false", "f", "no", "n", "0")
 
 
 def read_decimal(cell: str, precision: int = 18, scale: int = 3) -> str:
-    """A number rounded half away from zero to ``scale`` places."""
-    return f"try_cast(if({cell} RLIKE r'{NUMBER_FORM}', {cell}, NULL) AS DECIMAL({precision}, {scale}))"
+    """A number rounded half away from zero to ``scale`` places.
+
+    An exponent may be of any size. A double tells whether the number is worth working out digit by digit.
+    """
+    size = f"abs(try_cast({cell} AS DOUBLE))"
+    in_reach = f"CASE WHEN {size} < 1e-{scale + 1} THEN '0' WHEN {size} < 1e{precision + 1} THEN {cell} END"
+    number = f"if({cell} RLIKE r'{NUMBER_FORM}', {cell}, if({cell} RLIKE r'{EXPONENT_FORM}', {in_reach}, NULL))"
+    return f"try_cast({number} AS DECIMAL({precision}, {scale}))"
 
 
 def _read_whole(cell: str, sql_type: str, digits: int) -> str:

@@ -13,9 +13,15 @@ from supplylake.sources.lake import Lake, current_tables
 OUTLIER_TOLERANCE = 5
 
 # A category's day is special at this multiple or fraction of its usual demand, provided that is large enough to tell.
-EVENT_FACTOR = 2.0
+EVENT_FACTOR = 1.5
 EVENT_MIN_UNITS = 10
 
+# The number of its busy products must also lie this many spreads from the usual one.
+EVENT_TOLERANCE = 4.0
+
+# Turns a median absolute deviation into the standard deviation of normal data.
+MAD_TO_SPREAD = 1.4826
+
 
 def daily_series(sales: DataFrame, year: BusinessYear, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Fill the days between each product's sales, after the last shuffle, and add trailing means.
@@ -157,14 +163,45 @@ def demand_outliers(
     return abnormal_weeks(*current_tables(spark, data_dir, SALES), year, tolerance)
 
 
-def unusual_days(days: DataFrame, factor: float = EVENT_FACTOR, min_units: int = EVENT_MIN_UNITS) -> DataFrame:
-    """Compare each of the ``category_days`` with the same weekday in the four weeks before and after it."""
+def category_activity(sales: DataFrame, products: DataFrame, year: BusinessYear) -> DataFrame:
+    """Per category and day of the year, its ``units`` and its ``busy_products``, which sold above their daily mean."""
+    is_busy = f"units * {year.days} > sum(units) OVER (PARTITION BY product_id)"
+    days = daily_units(sales, year).selectExpr("*", f"{is_busy} AS is_busy")
+    days = days.join(products.select("product_id", "category"), "product_id", "left")
+    figures = "named_struct('units', sum(units), 'busy_products', count_if(is_busy))"
+    return (
+        days.groupBy("category", "date_day")
+        .agg(*named(figures=figures))
+        .groupBy("category")
+        .agg(*named(by_day="map_from_entries(collect_list(struct(date_day, figures)))"))
+        .selectExpr("*", f"explode(sequence(DATE'{year.first_day}', DATE'{year.last_day}')) AS date_day")
+        .selectExpr(
+            "category",
+            "date_day",
+            *(f"coalesce(by_day[date_day].{name}, 0) AS {name}" for name in ("units", "busy_products")),
+        )
+    )
+
+
+def unusual_days(days: DataFrame, factor: float, min_units: int, tolerance: float) -> DataFrame:
+    """Compare each day of a ``category_activity`` with the same weekday in the four weeks before and after it."""
     frame = "ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING"
     around = f"OVER (PARTITION BY category, dayofweek(date_day) ORDER BY date_day {frame})"
+    median = "(sort_array({0})[int((size({0}) - 1) / 2)] + sort_array({0})[int(size({0}) / 2)]) / 2".format
+    deviation = median("transform(busy_nearby, busy -> abs(busy - usual_busy_products))")
+    # Nine days can agree by chance, and a count varies by its square root at least.
+    spread = f"greatest({MAD_TO_SPREAD}D * {deviation}, sqrt(usual_busy_products), 1)"
+    event = f"""CASE
+        WHEN breadth >= {tolerance}D AND units >= {factor}D * usual_units THEN 'peak'
+        WHEN breadth <= -{tolerance}D AND {factor}D * units <= usual_units THEN 'dip' END"""
+    nearby = named(units_nearby=f"collect_list(units) {around}", busy_nearby=f"collect_list(busy_products) {around}")
     return (
-        days.selectExpr("*", f"(sum(units) {around} - units) / (count(*) {around} - 1) AS usual_units")
-        .where(f"usual_units >= {min_units} AND (units >= {factor}D * usual_units OR {factor}D * units <= usual_units)")
-        .selectExpr("*", "if(units > usual_units, 'peak', 'dip') AS event")
+        days.select("*", *nearby)
+        .select("*", *named(usual_units=median("units_nearby"), usual_busy_products=median("busy_nearby")))
+        .selectExpr("*", f"(busy_products - usual_busy_products) / {spread} AS breadth")
+        .selectExpr("*", f"{event} AS event")
+        .where(f"usual_units >= {min_units} AND event IS NOT NULL")
+        .select("category", "date_day", "units", "usual_units", "busy_products", "usual_busy_products", "event")
     )
 
 
@@ -174,11 +211,14 @@ def special_event_days(
     year: BusinessYear = BUSINESS_YEAR,
     factor: float = EVENT_FACTOR,
     min_units: int = EVENT_MIN_UNITS,
+    tolerance: float = EVENT_TOLERANCE,
 ) -> DataFrame:
     """The days on which a whole category peaked or dipped, as candidates for a calendar of holidays and promotions.
 
-    ``usual_units`` is the mean of the same weekday over the four weeks on either side, so neither the weekly rhythm
-    nor the season counts as an event. A day is listed if it differs from that by ``factor`` or more and the usual
-    demand is at least ``min_units``.
+    The usual figures are medians of the same weekday within four weeks, so neither the weekly rhythm, the season nor
+    another event moves them. A day is listed if its units differ from at least ``min_units`` usual ones by ``factor``,
+    and if the number of ``busy_products``, those selling above their daily mean, moves the same way by ``tolerance``
+    spreads. A bulk order of one product is therefore no event.
     """
-    return unusual_days(category_days(*current_tables(spark, data_dir, SALES, PRODUCT), year), factor, min_units)
+    days = category_activity(*current_tables(spark, data_dir, SALES, PRODUCT), year)
+    return unusual_days(days, factor, min_units, tolerance)

@@ -1,18 +1,16 @@
 """Sentiment learned from hand-labelled comments."""
 
+import math
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from supplylake.catalog import COMMENTS
-from supplylake.frames import small_frame
+from supplylake.frames import observed, small_frame
 from supplylake.functions.columns import named
 from supplylake.functions.text import words
 from supplylake.models.store import ModelStore
+from supplylake.operators.joins import lookup
 from supplylake.scratch import materialize
 from supplylake.sources.lake import open_tables
 
@@ -37,27 +35,51 @@ def labelled_comments(comments: DataFrame, labels: DataFrame, train_before: date
     )
 
 
-def train_classifier(examples: DataFrame) -> PipelineModel:
-    """Naive Bayes on which words occur: two passes of counting, and the same model for any row order."""
-    # One contentless example per class keeps every class in the model, however few real ones there are.
-    blanks = [(["?"], float(label)) for label in range(len(CLASSES))]
-    prior = small_frame(examples.sparkSession, blanks, "words ARRAY<STRING>, label DOUBLE")
-    stages = [CountVectorizer(inputCol="words", outputCol="features", binary=True), NaiveBayes()]
-    return Pipeline(stages=stages).fit(examples.select("words", "label").union(prior))
+def train_classifier(examples: DataFrame, models: ModelStore) -> tuple[DataFrame, DataFrame]:
+    """Naive Bayes on which words occur, saved as two tables, so that its vocabulary can be of any size.
+
+    ``words`` has each word's examples per class. ``classes`` has each class's examples, and its ``word_uses`` with one
+    more for every known word.
+    """
+    per_class = {name: f"count_if(label = {label})" for label, name in enumerate(CLASSES)}
+    counts = examples.selectExpr("label", "explode(array_distinct(words)) AS word").groupBy("word").agg(*named(**per_class))
+    counts, uses = observed(counts, **{name: f"coalesce(sum({name}), 0)" for name in CLASSES})
+    counts = models.save_table("words", counts)
+    sizes = examples.agg(*named(**per_class)).first()
+    classes = [(name, sizes[name], uses.get[name] + uses.get["row_count"]) for name in CLASSES]
+    classes = small_frame(models.spark, classes, "sentiment STRING, examples BIGINT, word_uses BIGINT")
+    return counts, models.save_table("classes", classes)
+
+
+def _log_chances(comments: DataFrame, counts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Replace each comment's ``words`` by ``scores``, one per class. Unknown words say nothing.
+
+    The terms are added as decimals, so equal texts get equal scores in whatever order their words arrive.
+    """
+    scores = {
+        name: f"""{math.log(examples + 1)}D
+            + coalesce(sum(CAST(ln(({name} + 1) / {max(word_uses, 1)}) AS DECIMAL(18, 12))), 0)"""
+        for name, examples, word_uses in classes.collect()
+    }
+    occurrences = comments.selectExpr("* EXCEPT (words)", "explode_outer(array_distinct(words)) AS word")
+    return (
+        lookup(occurrences, counts, ["word"], spread_by="comment_id")
+        .groupBy(*comments.drop("words").columns)
+        .agg(*named(scores=f"array({', '.join(map(scores.get, CLASSES))})"))
+    )
 
 
 def classify_comments(comments: DataFrame, labels: DataFrame, train_before: date, models: ModelStore) -> DataFrame:
     """Train, save and apply the classifier. Labelled comments from ``train_before`` on only measure its accuracy."""
     prepared = materialize(labelled_comments(comments, labels, train_before), "comments")
-    classifier = models.save_model(train_classifier(prepared.where("in_training")))
     predictions = (
-        classifier.transform(prepared)
-        .withColumn("chances", vector_to_array("probability"))
+        _log_chances(prepared, *train_classifier(prepared.where("in_training"), models))
+        .selectExpr("*", "int(array_position(scores, array_max(scores))) - 1 AS prediction")
         .selectExpr(
             "comment_id",
             "in_training",
-            f"{CLASS_NAMES}[int(prediction)] AS sentiment",
-            "array_max(chances) AS confidence",
+            f"{CLASS_NAMES}[prediction] AS sentiment",
+            "1 / aggregate(scores, 0D, (total, score) -> total + exp(score - array_max(scores))) AS confidence",
             "if(in_training, NULL, prediction = label) AS is_right",
         )
     )

@@ -1,31 +1,45 @@
 """Declarative data-quality checks and their evaluation."""
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
+from functools import cache
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplylake.functions.columns import named
+from supplylake.operators.joins import lookup
 from supplylake.operators.series import stack
+from supplylake.operators.star import GOLD_BY_NAME
 
 SEVERITY = {"pass": 0, "warn": 1, "fail": 2}
 
 
 @dataclass(frozen=True)
 class Check:
-    """An assertion about a column of a named table. ``level`` is its outcome when anything breaks it."""
+    """An assertion about a column of a named table.
+
+    Its outcome is ``level`` if its failures exceed ``fail_over``, or else a warning if they exceed ``warn_over``.
+    A limit is a number, or a share of the table's rows such as ``"0.5%"``.
+    """
 
     table: str
     name: str
     column: str
     level: str = field(default="fail", kw_only=True)
+    warn_over: int | str = field(default=0, kw_only=True)
+    fail_over: int | str = field(default=0, kw_only=True)
 
     def __post_init__(self):
         if self.level not in ("warn", "fail"):
             raise ValueError(f"the level of a check is warn or fail, not {self.level!r}")
+        for limit in (self.warn_over, self.fail_over):
+            if not re.fullmatch(r"[0-9]+|[0-9]+(\.[0-9]+)?%", str(limit)):
+                raise ValueError(f"a limit is a number of rows or a percentage, not {limit!r}")
 
 
 @dataclass(frozen=True)
@@ -44,9 +58,27 @@ class Unique(Check):
 
 @dataclass(frozen=True)
 class Relationship(Check):
-    """Counts the rows whose non-null value is missing from the same-named column of ``parent``."""
+    """Counts the rows whose non-null value is missing from a column of ``parent``, by default the same-named one."""
 
     parent: str
+    parent_column: str | None = None
+
+    def parents(self, table: Callable[[str], DataFrame]) -> DataFrame:
+        return table(self.parent).selectExpr(f"{self.parent_column or self.column} AS {self.column}")
+
+
+@dataclass(frozen=True)
+class Query(Check):
+    """Counts the rows of ``failing_rows``, any SQL query over the gold tables."""
+
+    failing_rows: str
+
+    def run(self, table: Callable[[str], DataFrame]) -> DataFrame:
+        mentioned = sorted({self.table, *(GOLD_BY_NAME.keys() & re.findall(r"\w+", self.failing_rows.lower()))})
+        views = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in mentioned)
+        statement = self.failing_rows.replace("{", "{{").replace("}", "}}")
+        tables = {name: table(name) for name in mentioned}
+        return tables[self.table].sparkSession.sql(f"WITH {views} SELECT * FROM ({statement}\n)", **tables)
 
 
 AnyCheck = TypeVar("AnyCheck", bound=Check)
@@ -80,34 +112,59 @@ def missing_parents(child: DataFrame, parent: DataFrame, column: str) -> DataFra
     return used.join(parent.select(column), column, "left_anti")
 
 
+def offending_rows(check: Check, table: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows that break a check; for a ``Unique``, every row that holds a recurring value."""
+    rows = table(check.table)
+    if isinstance(check, RowRule):
+        return rows.where(check.broken_if)
+    if isinstance(check, Query):
+        return check.run(table)
+    if isinstance(check, Unique):
+        values = repeated_values(rows, [*check.within, check.column])
+    else:
+        values = missing_parents(rows, check.parents(table), check.column)
+    *key, count = values.columns
+    matched = lookup(rows, values.withColumnRenamed(count, "_offends"), key, spread_by=", ".join(rows.columns))
+    return matched.where("_offends IS NOT NULL").select(*rows.columns)
+
+
 def evaluate(checks: Sequence[Check], table: Callable[[str], DataFrame]) -> DataFrame:
     """One row per check with its ``failures`` and ``outcome``. All row rules of a table share one scan."""
-    rules, results = [], []
+    size = cache(lambda name: table(name).count())
+    rules, counted = [], []
     for check in checks:
         if isinstance(check, RowRule):
             rules.append(check)
         elif isinstance(check, Unique):
-            repeats = repeated_values(table(check.table), [*check.within, check.column])
-            results.append(_outcomes(repeats, {check: "count(*)"}))
+            counted.append((repeated_values(table(check.table), [*check.within, check.column]), {check: "count(*)"}))
         elif isinstance(check, Relationship):
-            missing = missing_parents(table(check.table), table(check.parent), check.column)
-            results.append(_outcomes(missing, {check: "coalesce(sum(orphans), 0)"}))
+            missing = missing_parents(table(check.table), check.parents(table), check.column)
+            counted.append((missing, {check: "coalesce(sum(orphans), 0)"}))
+        elif isinstance(check, Query):
+            counted.append((check.run(table), {check: "count(*)"}))
         else:
             raise TypeError(f"unknown kind of check: {check}")
     for name, its_rules in by_table(rules).items():
-        results.append(_outcomes(table(name), {rule: f"count_if({rule.broken_if})" for rule in its_rules}))
-    return stack(*results)
+        counted.append((table(name), {rule: f"count_if({rule.broken_if})" for rule in its_rules}))
+    return stack(*(_outcomes(rows, failures, size) for rows, failures in counted))
+
 
+def identity(check: Check) -> list[Column]:
+    """The columns that name a check in results and logs."""
+    names = {"table_name": check.table, "check_name": check.name, "column_name": check.column}
+    return [F.lit(value).alias(column) for column, value in names.items()]
 
-def _outcomes(rows: DataFrame, failures: dict[Check, str]) -> DataFrame:
+
+def _outcomes(rows: DataFrame, failures: dict[Check, str], size: Callable[[str], int]) -> DataFrame:
     """Aggregate the rows once, given each check's aggregate that counts its failures, into one row per check."""
-    results = [
-        F.struct(
-            F.lit(check.table).alias("table_name"),
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.column).alias("column_name"),
-            *named(failures=count, outcome=f"if({count} = 0, 'pass', '{check.level}')"),
+
+    def result(check: Check, count: str) -> Column:
+        warn, fail = (
+            int(Decimal(limit[:-1]) * size(check.table) / 100) if str(limit).endswith("%") else limit
+            for limit in (check.warn_over, check.fail_over)
         )
-        for check, count in failures.items()
-    ]
-    return rows.agg(F.array(*results).alias("results")).selectExpr("inline(results)")
+        outcome = f"CASE WHEN {count} > {fail} THEN '{check.level}' WHEN {count} > {warn} THEN 'warn' ELSE 'pass' END"
+        return F.struct(*identity(check), *named(failures=count, outcome=outcome))
+
+    results = F.array(*(result(check, count) for check, count in failures.items()))
+    return rows.agg(results.alias("results")).selectExpr("inline(results)")

@@ -6,8 +6,9 @@ source's fields as text. *Typed* rows have the lineage and each field read to it
 
 from pyspark.sql import DataFrame
 
-from supplylake.catalog import Source
+from supplylake.catalog import FEEDS, Source
 from supplylake.functions.columns import quoted
+from supplylake.functions.json_text import parse_exactly
 
 LANDING_COLUMNS = ("batch_id", "partition_date", "ingestion_timestamp")
 LANDING_SCHEMA = "batch_id STRING, partition_date DATE, ingestion_timestamp TIMESTAMP_NTZ"
@@ -50,16 +51,13 @@ def wrap(rows: DataFrame, source: Source, keep_empty: bool = False) -> DataFrame
     )
 
 
-def parsed_payload(schema: str) -> str:
-    """The payload read as strict JSON."""
-    # The parser stops at the closing brace and would overlook text behind it.
-    payload = r"if(endswith(payload, '}') OR payload RLIKE r'\}[ \t\r\n]+\z', payload, NULL)"
-    return f"from_json({payload}, '{schema}', map('allowSingleQuotes', 'false'))"
-
-
 def unwrap(bronze: DataFrame, source: Source) -> DataFrame:
-    """Turn bronze rows into cells, parsing each payload once. A malformed payload has only null fields."""
-    fields = parsed_payload(source.text_schema)
+    """Turn bronze rows into cells, parsing each payload once. A malformed payload has only null fields.
+
+    A feed's payloads are all written by ``wrap`` and hold nothing but text, so they need no further care.
+    """
+    schema = source.text_schema
+    fields = f"from_json(payload, '{schema}')" if source in FEEDS else parse_exactly("payload", schema)
     return bronze.selectExpr(*ENVELOPE, f"{fields} AS fields").selectExpr(*ENVELOPE, "fields.*")
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 
 from supplylake.functions.columns import named
+from supplylake.operators.joins import lookup
+from supplylake.scratch import materialize
 
 WIDE_BASKET = 128
 
@@ -10,15 +12,19 @@ WIDE_BASKET = 128
 def frequent_pairs(members: DataFrame, min_together: int, wide: int = WIDE_BASKET) -> DataFrame:
     """(``item_a`` < ``item_b``, ``together``) for the pairs that share at least ``min_together`` baskets.
 
-    ``members`` holds distinct (``basket``, ``item``) rows and is read several times.
+    ``members`` holds distinct (``basket``, ``item``) rows and is read several times. An item in too few baskets
+    can be in no such pair, and is left out before anything is paired.
 
     Pairing up a wide basket is what makes this expensive, and the prefix-filter principle avoids it: order the
     baskets by width, and a pair that shares n of them shares one that is among neither item's n - 1 widest. So each
     item sits out its widest baskets when candidates are formed, and those are afterwards only probed for the
     candidates. A bulk order of the whole catalogue thus yields no pairs of its own, yet still counts.
     """
-    widths = members.groupBy("basket").agg(*named(width="count(*)")).where("width > 1")
-    sized = members.join(widths, "basket")
+    common = members.groupBy("item").agg(*named(baskets="count(*)")).where(f"baskets >= {min_together}")
+    members = lookup(members, common, ["item"], spread_by="basket").where("baskets IS NOT NULL").drop("baskets")
+    members = materialize(members, "members")
+    widths = members.groupBy("basket").agg(*named(width="count(*)"))
+    sized = materialize(lookup(members, widths, ["basket"], spread_by="item").where("width > 1"), "members")
     widest_first = "row_number() OVER (PARTITION BY item ORDER BY width DESC, basket DESC)"
     deferred = (
         sized.where(f"width > {wide}")

@@ -23,6 +23,7 @@ logger = logging.getLogger(__name__)
 
 INGEST_TASKS = (*(f"ingest_{source.name}" for source in FEEDS), "ingest_market")
 STAGES = (INGEST_TASKS, ("bronze_to_silver",), ("silver_to_gold",), ("quality_checks",))
+DAILY_TASKS = tuple(task_id for stage in STAGES for task_id in stage)
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,7 @@ def outcome_table(spark: SparkSession, outcomes: Sequence[TaskOutcome]) -> DataF
 
 def run_progress(lake: Lake, run: Run) -> DataFrame:
     """Per task of a run, from the log: its attempts over all starts, and how the last one ended."""
-    tasks = small_frame(lake.spark, [(task_id,) for stage in STAGES for task_id in stage], "task_id STRING")
+    tasks = small_frame(lake.spark, zip(DAILY_TASKS), "task_id STRING")
     last_attempts = greatest_per_key(
         lake.log.attempts(run),
         ["task_id"],

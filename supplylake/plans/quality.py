@@ -15,7 +15,22 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from supplylake.catalog import SOURCES
 from supplylake.frames import concurrently, small_frame
-from supplylake.operators.checks import SEVERITY, Check, Relationship, RowRule, Unique, by_table, evaluate, not_null
+from supplylake.functions.columns import named
+from supplylake.operators.checks import (
+    SEVERITY,
+    Check,
+    Query,
+    Relationship,
+    RowRule,
+    Unique,
+    by_table,
+    evaluate,
+    identity,
+    not_null,
+    offending_rows,
+)
+from supplylake.operators.series import stack
+from supplylake.operators.star import GOLD
 from supplylake.sources.lake import Lake, open_tables
 from supplylake.sources.run_log import CHECK_RESULT_SCHEMA, Run, utc_now
 from supplylake.sources.tables import Tables
@@ -91,11 +106,13 @@ STRUCTURAL_TESTS = (
     *RELATIONSHIPS,
 )
 
-CHECK_KINDS = {"rule": RowRule, "unique": Unique, "relationship": Relationship}
+CHECK_KINDS = {"rule": RowRule, "unique": Unique, "relationship": Relationship, "query": Query}
+
+TRADING_SUITE = Path(__file__).parent / "suites" / "trading.toml"
 
 
 def load_checks(path: str | Path) -> tuple[Check, ...]:
-    """The checks of a TOML file. Each ``[[rule]]``, ``[[unique]]`` or ``[[relationship]]`` has its class's fields."""
+    """The checks of a TOML file. Each table of one of the ``CHECK_KINDS``, such as ``[[rule]]``, has its fields."""
     declared = tomllib.loads(Path(path).read_text(encoding="utf-8"))
     unknown = declared.keys() - CHECK_KINDS.keys()
     if unknown:
@@ -122,6 +139,13 @@ def _evaluate(tables: Tables, checks: Sequence[Check]) -> list[Row]:
     return sorted(row for rows in results for row in rows)
 
 
+def keep_offending_rows(lake: Lake, checks: Sequence[Check]) -> DataFrame:
+    """Replace the table ``offending_rows``: each row of stored gold, as JSON, once for every check that it breaks."""
+    table, as_json = cache(lake.table), named(row="to_json(struct(*), map('ignoreNullFields', 'false'))")
+    found = (offending_rows(check, table).select(*identity(check), *as_json) for check in checks)
+    return lake.replace("quality", "offending_rows", stack(*found))
+
+
 def run_checks(
     lake: Lake,
     run: Run,
@@ -175,3 +199,25 @@ def structural_tests(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """
     results = _results(spark, data_dir, lake_dir, STRUCTURAL_TESTS, "structural_tests")
     return results.withColumnRenamed("check_name", "test_name").drop("gate")
+
+
+def declared_check_suite(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, suite: str | None = None
+) -> DataFrame:
+    """Run the checks of a TOML file on gold and keep the rows that break them, as the table ``offending_rows``.
+
+    The default ``suite`` is the library's example for a trading business. There is one row per check, with the
+    ``checked_rows`` of its table, its ``failures`` and the ``outcome`` under its limits. ``gate`` is the worst outcome:
+    0 for pass, 1 for warn and 2 for fail, which stops a run.
+    """
+    lake, tables, checks = Lake(spark, lake_dir), open_tables(spark, data_dir), load_checks(suite or TRADING_SUITE)
+    if tables.root != lake.root:
+        concurrently(spark, lambda table: lake.replace("gold", table.name, tables.gold(table)), GOLD)
+    keep_offending_rows(lake, checks)
+    try:
+        results = run_checks(lake, Run(), checks, "declared_checks")
+    except ChecksFailed as failure:
+        results = failure.results
+    sizes = (lake.table(name).agg(*named(table_name=f"'{name}'", checked_rows="count(*)")) for name in by_table(checks))
+    sized = results.join(stack(*sizes), "table_name")
+    return sized.select("check_name", "table_name", "checked_rows", "failures", "outcome", "gate")

@@ -11,13 +11,15 @@ from supplylake.marts import (
     pricing,
     products,
     purchasing,
+    reconciled_plan,
     replenishment,
     revenue,
     sketches,
+    stockout_causes,
     videos,
 )
 from supplylake.models import lead_time, profiles, sentiment, stockout, themes, weekly_demand
-from supplylake.plans import export, gold, quality, silver, staging
+from supplylake.plans import branches, export, gold, quality, retention, silver, staging
 
 REPORTS = (
     staging.staging_views,
@@ -38,6 +40,9 @@ REPORTS = (
     gold.fact_comments,
     quality.business_checks,
     quality.structural_tests,
+    quality.declared_check_suite,
+    branches.ingest_branch_files,
+    retention.bronze_retention,
     export.gold_warehouse_load,
     loads.duplicate_keys,
     loads.unreadable_cells,
@@ -79,6 +84,7 @@ REPORTS = (
     demand.demand_outliers,
     demand.special_event_days,
     forecasts.forecast_backtest,
+    reconciled_plan.forecast_reconciliation,
     forecasts.seasonal_smoothing_forecast,
     forecasts.intermittent_demand_forecast,
     replenishment.safety_stock,
@@ -87,6 +93,7 @@ REPORTS = (
     replenishment.stock_projection,
     replenishment.economic_order_quantity,
     inventory.stockout_episodes,
+    stockout_causes.stockout_causes,
     inventory.lost_sales,
     inventory.stock_gap_fill,
     inventory.inventory_value_turnover,

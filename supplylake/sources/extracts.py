@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from supplylake.catalog import MARKET, Source
-from supplylake.operators.envelope import ENVELOPE_SCHEMA, LANDING_SCHEMA, unwrap, wrap
+from supplylake.functions.columns import quoted
+from supplylake.operators.envelope import ENVELOPE_SCHEMA, LANDING_COLUMNS, LANDING_SCHEMA, unwrap, wrap
 from supplylake.operators.star import GoldTable
 from supplylake.operators.versions import current_rows, latest_loads
 from supplylake.sources.run_log import RUN_LOG_SCHEMA
@@ -34,7 +35,11 @@ class Extracts(Tables):
     def standing(self, source: Source) -> DataFrame:
         if source in MARKET:
             return self.delivered(source)
-        return wrap(latest_loads(self.extract(source)), source)
+        # The payload is to show the extract as it is: with any further column, and without those that it lacks.
+        stored = self.spark.read.parquet(f"{self.root}/{source.extract}.parquet", mergeSchema=True)
+        cells = (f"string({quoted(name)}) AS {quoted(name)}" for name in stored.columns if name not in LANDING_COLUMNS)
+        landing = (f"CAST({name} AS {kind}) AS {name}" for name, kind in map(str.split, LANDING_SCHEMA.split(",")))
+        return wrap(latest_loads(stored.selectExpr(*cells, *landing)), source)
 
     def current(self, source: Source) -> DataFrame:
         return current_rows(self.versions(source), source)

@@ -3,29 +3,37 @@
 ::
 
     bronze/bronze_<source>/partition_date=<date>/    rows as delivered
-    merged/<source>/                                 newest versions, where silver is kept up to date by merging
-    silver/silver_<source>/                          current records
+    journal/<source>/                                every load ever landed, once a stream follows the source
+    archive/bronze_<source>/                         superseded rows that bronze no longer keeps
+    silver/silver_<source>/                          the newest version of each record
     gold/<table>/                                    the star schema
     marts/  models/  quality/  export/               what reports store
     run_log/  check_log/                             every task attempt and every check outcome
+
+Silver, gold, marts and quality tables are versioned, so a write that fails leaves the previous table readable.
 """
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplylake.catalog import Source
 from supplylake.files import FileSystem
 from supplylake.frames import concurrently, observed, small_frame
 from supplylake.operators.envelope import ENVELOPE, ENVELOPE_SCHEMA, unwrap
 from supplylake.operators.star import GoldTable
-from supplylake.scratch import scratch_folder, store
+from supplylake.operators.versions import newest_versions
+from supplylake.scratch import scratch_folder
 from supplylake.sources.extracts import Extracts
 from supplylake.sources.run_log import CHECK_LOG_SCHEMA, Log, RunLog
 from supplylake.sources.tables import Tables
 from supplylake.sources.versioned import VersionedTable
 
+VERSIONED_LAYERS = ("bronze", "silver", "gold", "marts", "quality")
+
 
 class Lake(Tables):
     """Reads and writes the stored layers. Without a ``root`` it is a scratch lake that ends with the application."""
@@ -41,8 +49,12 @@ class Lake(Tables):
     def bronze_path(self, source: Source) -> str:
         return self.path("bronze", f"bronze_{source.name}")
 
-    def silver_path(self, source: Source) -> str:
-        return self.path("silver", f"silver_{source.name}")
+    def stored(self, layer: str, table: str, **options) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(layer, table), **options)
+
+    def silver(self, source: Source) -> VersionedTable:
+        """The newest version of each key. One that removes its record stays as a marker, for later merges."""
+        return self.stored("silver", f"silver_{source.name}", combine=partial(newest_versions, source=source))
 
     def bronze(self, source: Source) -> DataFrame:
         """All logical dates of a bronze table; no rows if nothing was ever landed."""
@@ -59,13 +71,27 @@ class Lake(Tables):
         files = (path.split("/")[-2:] for path in sorted(self.bronze(source).inputFiles()))
         return {folder.removeprefix("partition_date="): name for folder, name in files}
 
-    def merged(self, source: Source) -> VersionedTable:
-        return VersionedTable(self.spark, self.path("merged", source.name))
+    def journal(self, source: Source) -> str:
+        """A folder that only grows: bronze as it was when this was first asked for, and every load since."""
+        folder = self.path("journal", source.name)
+        if not self.files.exists(f"{folder}/_opened"):
+            self.bronze(source).write.parquet(folder, "overwrite")
+            self.files.publish_line(f"{folder}/_opened", "")
+        return folder
 
     def replace_dates(self, source: Source, rows: DataFrame, dates: Iterable[date] = ()) -> int:
-        """Replace the logical dates that occur in ``rows``, empty the rest of ``dates``, and count the rows.
-
-        New files are swapped in only once all are written, so a failed job leaves the table as it was.
+        """Land rows by ``rewrite_dates``, add them to the source's journal if it has one, and count them."""
+        count, landed = self.rewrite_dates(source, rows, dates)
+        if self.files.exists(f"{self.path('journal', source.name)}/_opened"):
+            load = self.bronze(source).where(F.col("partition_date").isin(landed))
+            load.write.parquet(self.journal(source), "append")
+        return count
+
+    def rewrite_dates(self, source: Source, rows: DataFrame, dates: Iterable[date | str]) -> tuple[int, list[str]]:
+        """Replace the logical dates that occur in ``rows`` and empty the rest of ``dates``.
+
+        New files are swapped in only once all are written, so a failed job leaves the table as it was. Returns the
+        number of rows and their dates.
         """
         path = self.bronze_path(source)
         rows, seen = observed(rows.selectExpr(*ENVELOPE), dates="collect_set(partition_date)")
@@ -76,11 +102,18 @@ class Lake(Tables):
             nothing = small_frame(self.spark, [], ENVELOPE_SCHEMA).drop("partition_date")
             folders = [f"{path}/partition_date={day}" for day in emptied & self.bronze_dates(source)]
             concurrently(self.spark, lambda folder: nothing.write.parquet(folder, "overwrite"), folders)
-        return seen.get["row_count"]
+        return seen.get["row_count"], list(seen.get["dates"])
 
     def replace(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table whole and return it as stored."""
-        return store(rows, self.path(layer, table))
+        stored = self.stored(layer, table)
+        stored.replace(rows)
+        return stored.read()
+
+    def expirable(self, keep_versions: int = 2) -> list[str]:
+        """The folders of replaced versions and failed writes. The library itself never removes them."""
+        tables = ((layer, table) for layer in VERSIONED_LAYERS for table in self.files.names(f"{self.root}/{layer}"))
+        return [folder for table in tables for folder in self.stored(*table).expirable(keep_versions)]
 
     def delivered(self, source: Source) -> DataFrame:
         return unwrap(self.bronze(source), source)
@@ -89,15 +122,17 @@ class Lake(Tables):
         return self.delivered(source)
 
     def current(self, source: Source) -> DataFrame:
-        return self.spark.read.parquet(self.silver_path(source))
+        return self.silver(source).read().where(source.is_live).selectExpr(*source.columns)
 
     def gold(self, table: GoldTable) -> DataFrame:
-        return self.spark.read.parquet(self.path("gold", table.name))
+        return self.stored("gold", table.name).read()
 
     def run_log(self) -> DataFrame:
         return self.log.read()
 
     def table(self, name: str) -> DataFrame:
+        if name in ("offending_rows", "rejected_files"):
+            return self.stored("quality", name).read()
         return self.check_log.read() if name == "check_log" else super().table(name)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplylake.catalog import SOURCES, Source
 from supplylake.files import FileSystem
-from supplylake.operators.envelope import ENVELOPE, staged, typed
+from supplylake.operators.envelope import ENVELOPE, LANDING_SCHEMA, staged, typed
 from supplylake.operators.star import GOLD_BY_NAME, GoldTable
 from supplylake.sources.responses import RESPONSE_SCHEMAS, MarketResponses
 
@@ -15,6 +15,7 @@ SUPPLIED_SCHEMAS = {
     "search_topics": "line_no BIGINT, topic_id STRING, query STRING, language STRING",
     "comment_labels": "comment_id STRING, sentiment STRING",
     "sentiment_lexicon": "word STRING, score INT",
+    "branch_files": f"file_id BIGINT, branch STRING, source_name STRING, content STRING, {LANDING_SCHEMA}",
     **RESPONSE_SCHEMAS,
 }
 
@@ -23,6 +24,8 @@ TABLE_NAMES = (
     *GOLD_BY_NAME,
     "run_log",
     "check_log",
+    "offending_rows",
+    "rejected_files",
 )
 
 

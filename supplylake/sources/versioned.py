@@ -1,150 +1,174 @@
-"""A Parquet table that takes keyed merges, for clusters without a table format that offers ``MERGE INTO``.
+"""A Parquet table that changes in one step, for clusters without a table format that offers ``MERGE INTO``.
 
 ::
 
-    data/<version>/part-*.parquet    the files that a merge wrote
-    versions/<version>.json          the files that make up the table after it
+    data/part=<id>/            the files of one write
+    versions/<version>.json    the parts that make up the table after it
 """
 
 import json
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from supplylake.files import FileSystem
-from supplylake.frames import cached
+from supplylake.files import FileSystem, literal_paths
 from supplylake.operators.joins import join_groups
 
-# Once a table has this many files below this size, the next merge rewrites them into large ones.
-MAX_SMALL_FILES = 64
-SMALL_FILE_BYTES = 8 * 2**20
+MAX_PARTS = 8
 
 
 @dataclass(frozen=True)
 class Listing:
-    """A version of a table: its files with their sizes, those that its merge retired and wrote, and its note."""
+    """A version of a table: its parts with their bytes, oldest first, and its note."""
 
     schema: dict
-    live: dict[str, int]
-    retired: list[str]
-    written: list[str]
+    parts: dict[str, int]
     note: dict[str, str]
 
 
 @dataclass(frozen=True)
-class Rewrite:
-    """The rows of the files that a merge retired and of those it wrote. Unchanged neighbours are in both."""
+class Change:
+    """The rows of the keys that a merge touched, before and after it."""
 
     before: DataFrame
     after: DataFrame
 
 
 class VersionedTable:
-    """Each merge rewrites only the files that hold one of its keys, then publishes the list of live files.
+    """Every write makes a new part and then publishes the list of live parts; until then, readers see the last list.
 
-    Files are cut by key range, so where ids rise with time, corrections of recent records leave the old files alone.
-    Nothing is changed in place or removed: until the list is published, readers see the previous version whole. There
-    may be one writer at a time.
+    A merge stores only its own rows, and readers ``combine`` the parts. Beyond ``max_parts``, the newest parts are
+    compacted, along with older ones that they have grown to match, so a row is rewritten only a logarithmic number
+    of times. Nothing is changed in place or removed, and there may be one writer at a time.
+
+    Args:
+        combine: reduces the rows of each key to one, in whatever grouping it is applied to the parts.
+        partition_by: columns whose values get folders of their own within a part.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_small_files: int = MAX_SMALL_FILES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partition_by: Sequence[str] = (),
+        max_parts: int = MAX_PARTS,
+    ):
         self.spark = spark
         self.path = str(path)
         self.files = FileSystem(spark, self.path)
-        self.max_small_files = max_small_files
+        self.combine = combine
+        self.partition_by = list(partition_by)
+        self.max_parts = max_parts
 
     def latest_version(self) -> int:
-        """The number of the last completed merge, counting from 0; -1 before the first."""
-        return max((int(name.removesuffix(".json")) for name in self.files.names(f"{self.path}/versions")), default=-1)
+        """The number of the last completed write, counting from 0; -1 before the first."""
+        return max(self._versions(), default=-1)
 
     def read(self) -> DataFrame:
-        """The table as of its last completed merge."""
-        version = self.latest_version()
-        if version < 0:
-            raise FileNotFoundError(f"nothing has been merged into {self.path} yet")
-        listing = self._listing(version)
-        return self._scan(listing, listing.live)
+        """The table as of its last completed write."""
+        listing = self._latest()
+        return self._resolve(listing, list(listing.parts))
 
-    def note(self) -> dict[str, str]:
-        """What the last merge was asked to remember; empty before the first."""
-        version = self.latest_version()
-        return self._listing(version).note if version >= 0 else {}
+    def folders(self) -> list[str]:
+        """The folders of the live parts. A table that is only ever replaced has one, which is plain Parquet."""
+        return list(map(self._folder, self._latest().parts))
 
-    def rewrite(self, version: int) -> Rewrite:
-        """What one merge did, for keeping a table that is derived from this one up to date."""
-        listing = self._listing(version)
-        return Rewrite(self._scan(listing, listing.retired), self._scan(listing, listing.written))
+    def note(self) -> dict[str, str]:
+        """What the last write was asked to remember; empty before the first."""
+        return self._latest().note if self.latest_version() >= 0 else {}
+
+    def last_merge(self) -> tuple[DataFrame, DataFrame]:
+        """The stored rows from before the last merge, not yet combined, and the rows that it added."""
+        listing = self._latest()
+        *earlier, newest = listing.parts
+        added = self._scan(listing, [newest])
+        return self._scan(listing, earlier) if earlier else added.limit(0), added
+
+    def last_change(self, key: Sequence[str]) -> Change:
+        """What the last merge did, for keeping a table that is derived from this one up to date."""
+        earlier, added = self.last_merge()
+        touched = join_groups(earlier, added.select(*key), key, "left_semi")
+        return Change(self.combine(touched), self.combine(touched.union(added)))
+
+    def replace(
+        self, rows: DataFrame, note: Mapping[str, str] | None = None, accept: Callable[[], bool] = lambda: True
+    ) -> None:
+        """Make ``rows`` the whole table, unless ``accept``, which is asked once they are written, declines."""
+        self._commit(self.latest_version() + 1, {}, rows, note, accept)
 
     def merge(
         self,
         changes: DataFrame,
-        key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
         version: int | None = None,
-        *,
         note: Mapping[str, str] | None = None,
-        start_over: bool = False,
+        accept: Callable[[], bool] = lambda: True,
     ) -> None:
-        """Insert, update and delete rows as one new version.
+        """Add rows, at most one per key, as one new version.
 
         Args:
-            changes: at most one row per key.
-            key: the columns that identify a row; null is a key like any other.
-            combine: reduces each key's stored and new row to one, or to none to delete it.
             version: a stream passes its batch number, so that a batch that is replayed is not applied twice.
             note: published together with the rows, such as which inputs they now reflect.
-            start_over: forget all stored rows and keep only the changes.
+            accept: as for ``replace``.
         """
         latest = self.latest_version()
         version = latest + 1 if version is None else version
         if version < latest:
             raise ValueError(f"{self.path} is already at version {latest}; was the stream's checkpoint lost?")
-        if version == latest:
-            return
-
-        previous = self._listing(latest) if latest >= 0 else Listing(changes.schema.jsonValue(), {}, [], [], {})
-        with cached(changes):
-            rows, retired = changes, set(previous.live)
-            if previous.live and not start_over:
-                retired = self._files_holding(previous, changes.selectExpr(*key)) | self._files_to_compact(previous)
-                rows = changes.unionByName(self._scan(previous, retired))
-            merged = combine(rows.repartitionByRange(*key))
-            merged.write.parquet(f"{self.path}/data/{version}", "overwrite")
-
-        written = {f"{version}/{name}": size for name, size in self.files.sizes(f"{self.path}/data/{version}").items()}
-        kept = {file: size for file, size in previous.live.items() if file not in retired}
-        listing = Listing(merged.schema.jsonValue(), kept | written, sorted(retired), sorted(written), dict(note or {}))
-        self.files.publish_line(f"{self.path}/versions/{version}.json", json.dumps(asdict(listing)))
-
-    def _files_holding(self, listing: Listing, keys: DataFrame) -> set[str]:
-        """The live files with any of the keys.
-
-        Only the key columns are read, and Parquet's statistics skip the files that lie outside the keys' range.
-        """
-        leading, key_type = F.col(keys.columns[0]), keys.schema[0].dataType
-        # The bounds travel as text, since not every date or time survives the way through Python unchanged.
-        bounds = keys.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
-        lowest, highest = (F.lit(bound).cast(key_type) for bound in bounds)
-        located = (
-            self._scan(listing, listing.live)
-            .where(leading.isNull() | leading.between(lowest, highest))
-            .selectExpr(*keys.columns, "_metadata.file_name")
-        )
-        hits = join_groups(located, keys, keys.columns, "left_semi").select("file_name").distinct()
-        names = {row.file_name for row in hits.collect()}
-        return {file for file in listing.live if file.partition("/")[2] in names}
-
-    def _files_to_compact(self, listing: Listing) -> set[str]:
-        """Merges that only insert each add a few small files; these are those files, once there are too many."""
-        small = {file for file, size in listing.live.items() if size < SMALL_FILE_BYTES}
-        return small if len(small) >= self.max_small_files else set()
+        if version > latest:
+            self._commit(version, self._compacted(self._listing(latest)) if latest >= 0 else {}, changes, note, accept)
+
+    def expirable(self, keep_versions: int = 2) -> list[str]:
+        """The folders that none of the newest versions lists. They can go while no write is under way."""
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        needed = {part for version in sorted(self._versions())[-keep_versions:] for part in self._listing(version).parts}
+        return [self._folder(part) for part in self.files.names(f"{self.path}/data") if part not in needed]
+
+    def write_part(self, rows: DataFrame) -> dict[str, int]:
+        """Store rows in a new folder that no version lists yet, and return its name with its bytes."""
+        part = f"part=x{uuid.uuid4().hex}"
+        rows.write.parquet(self._folder(part), partitionBy=self.partition_by or None)
+        return {part: self.files.total_size(self._folder(part))}
+
+    def _commit(self, version: int, kept: dict, rows: DataFrame, note: Mapping | None, accept: Callable) -> None:
+        listing = Listing(rows.schema.jsonValue(), kept | self.write_part(rows), dict(note or {}))
+        if accept():
+            self.files.publish_line(f"{self.path}/versions/{version}.json", json.dumps(asdict(listing)))
+
+    def _compacted(self, listing: Listing) -> dict[str, int]:
+        """The listing's parts, with room for one more."""
+        kept, folded = dict(listing.parts), {}
+        if len(kept) < self.max_parts:
+            return kept
+        while kept and (len(folded) < 2 or next(reversed(kept.values())) <= 2 * sum(folded.values())):
+            folded.update([kept.popitem()])
+        return kept | self.write_part(self._resolve(listing, list(folded)))
+
+    def _versions(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self.files.names(f"{self.path}/versions")]
+
+    def _latest(self) -> Listing:
+        version = self.latest_version()
+        if version < 0:
+            raise FileNotFoundError(f"{self.path} has not been built yet")
+        return self._listing(version)
 
     def _listing(self, version: int) -> Listing:
         return Listing(**json.loads(self.files.first_line(f"{self.path}/versions/{version}.json")))
 
-    def _scan(self, listing: Listing, files: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(listing.schema))
-        return reader.parquet(*(f"{self.path}/data/{file}" for file in sorted(files)))
+    def _folder(self, part: str) -> str:
+        return f"{self.path}/data/{part}"
+
+    def _resolve(self, listing: Listing, parts: Sequence[str]) -> DataFrame:
+        rows = self._scan(listing, parts)
+        return self.combine(rows).select(*rows.columns) if len(parts) > 1 else rows
+
+    def _scan(self, listing: Listing, parts: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(listing.schema)
+        options = {"basePath": f"{self.path}/data"} if self.partition_by else {}
+        folders = literal_paths(map(self._folder, parts))
+        return self.spark.read.schema(schema).options(**options).parquet(*folders).select(*schema.names)

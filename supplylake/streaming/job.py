@@ -1,30 +1,22 @@
 """What the streaming jobs share: reading arriving files, and starting from a checkpoint."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from supplylake.catalog import Source
 from supplylake.files import FileSystem
+from supplylake.frames import cached
 from supplylake.operators.envelope import ENVELOPE_SCHEMA, unwrap
+from supplylake.operators.versions import newest_versions
 from supplylake.session import default_settings
 from supplylake.sources.extracts import extract_cells, extract_schema
 from supplylake.sources.lake import Lake, is_lake
 from supplylake.sources.versioned import VersionedTable
 
-# The streams accept rows of any lateness, so their state has to live on disk, not on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the state's rows for the progress report would cost a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 # On a local disk without Hadoop's native library, the default way of committing a checkpoint file starts several
 # processes. This one relies on the disk's own atomic rename.
 LOCAL_CHECKPOINT_SETTINGS = {
@@ -37,30 +29,20 @@ LOCAL_CHECKPOINT_SETTINGS = {
 def read_arrivals(spark: SparkSession, inbox: str, source: Source, files_per_batch: int | None = None) -> DataFrame:
     """A source's cells as a stream: as they land in a lake's bronze, or as extracts appear in ``<inbox>/<extract>/``.
 
-    When a lake lands a date again, its new rows arrive like any others. The replaced ones are not taken back.
+    A lake is followed through its journal, which keeps every load. When a date is landed again, its new rows arrive
+    like any others and the replaced ones are not taken back, so streams agree however early or late they start.
     """
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not is_lake(spark, inbox):
         return extract_cells(reader.schema(extract_schema(source)).parquet(f"{inbox}/{source.extract}"), source)
-    # A date's files may be replaced between being listed and being read.
-    bronze = reader.schema(ENVELOPE_SCHEMA).option("ignoreMissingFiles", True)
-    return unwrap(bronze.parquet(Lake(spark, inbox).bronze_path(source)), source)
-
-
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop the rows that repeat within a block of a task's input, without state or shuffle.
-
-    A stream's ``dropDuplicates`` sends every copy of a row to one task. After this step, that is one copy per block.
-    """
+    return unwrap(reader.schema(ENVELOPE_SCHEMA).parquet(Lake(spark, inbox).journal(source)), source)
 
-    def distinct(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            groups = pa.Table.from_batches([block]).group_by(block.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(distinct, rows.schema)
+def in_months_of(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of a history that is in a ``month`` of the rows; the folders of other months are not read."""
+    return history.where(F.col("month").isin([row.month for row in rows.select("month").distinct().collect()]))
 
 
 class StreamJob(ABC):
@@ -93,13 +75,32 @@ class StreamJob(ABC):
         """Work off the files that have arrived since the last start, and return when that is done."""
         self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
 
-    def table(self, name: str) -> VersionedTable:
+    def table(self, name: str, **options) -> VersionedTable:
         """One of the tables that the job merges its batches into."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}")
+        return VersionedTable(self.spark, f"{self.folder}/{name}", **options)
+
+    def versions(self, source: Source) -> VersionedTable:
+        """The job's table of a source's newest versions."""
+        return self.table(source.name, combine=partial(newest_versions, source=source))
+
+    def remember(self, name: str, rows: DataFrame, day: str, batch: int) -> tuple[DataFrame, DataFrame]:
+        """Add a batch's rows without nulls to a history of distinct rows; return the earlier rows and the new ones.
+
+        No row is ever too late, so this cannot be state that a watermark clears. It is a table with a folder per
+        ``month`` of the ``day`` column, and a batch is compared only with the months that it touches.
+        """
+        history = self.table(name, partition_by=["month"])
+        distinct = rows.distinct().selectExpr("*", f"year({day}) * 100 + month({day}) AS month")
+        with cached(distinct):
+            fresh = distinct.dropna()
+            if history.latest_version() >= 0:
+                fresh = fresh.join(in_months_of(history.read(), fresh), fresh.columns, "left_anti")
+            history.merge(fresh.hint("rebalance", "month"), batch)
+        return history.last_merge()
 
     def _settings(self) -> dict[str, str]:
         if not FileSystem(self.spark, self.folder).is_local:
-            return STATE_SETTINGS
-        # State partitions are never coalesced, and Spark's default of 200 stores would swamp one machine.
+            return {}
+        # Spark's default of 200 partitions for every batch would swamp one machine.
         partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        return STATE_SETTINGS | LOCAL_CHECKPOINT_SETTINGS | partitions
+        return LOCAL_CHECKPOINT_SETTINGS | partitions

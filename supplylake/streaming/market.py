@@ -5,48 +5,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from supplylake.catalog import COMMENTS
-from supplylake.frames import cached
 from supplylake.functions.columns import named
-from supplylake.operators.versions import greatest_per_key
-from supplylake.streaming.job import StreamJob, thin_out_copies
+from supplylake.streaming.job import StreamJob
 
 TOPIC_WINDOW = ["topic_id", "window_start", "window_end"]
 
 
-def _newest_counts(counts: DataFrame) -> DataFrame:
-    """A window's count only ever grows, so the greatest is the newest."""
-    return greatest_per_key(counts, TOPIC_WINDOW, ["comments", "last_comment_at"])
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*TOPIC_WINDOW).agg(*named(comments="sum(comments)", last_comment_at="max(last_comment_at)"))
 
 
 class CommentActivity(StreamJob):
     """Count each topic's distinct comments in 28-day windows that start every Monday.
 
-    A comment is fetched again for as long as its video is found, so there is no watermark after which a repeat
-    could be forgotten. The state holds three short values per comment.
+    A comment is fetched again for as long as its video is found, so a batch counts only those never seen before.
     """
 
     sources = (COMMENTS,)
 
     def writer(self, cells: DataFrame) -> DataStreamWriter:
+        sightings = cells.select("source_record_id", "record_timestamp", "topic_id")
+        return sightings.writeStream.foreachBatch(self.apply_batch)
+
+    def apply_batch(self, sightings: DataFrame, batch: int) -> None:
+        _, fresh = self.remember("comments", sightings, "record_timestamp", batch)
         # Windows are aligned with 1970-01-01, a Thursday, which is four days before a Monday.
         four_weeks = F.window("record_timestamp", "28 days", slideDuration="7 days", startTime="4 days")
-        counts = (
-            cells.select("source_record_id", "record_timestamp", "topic_id")
-            .transform(thin_out_copies)
-            .dropna()
-            .dropDuplicates()
-            .groupBy("topic_id", four_weeks)
-            .agg(*named(comments="count(*)", last_comment_at="max(record_timestamp)"))
-            .selectExpr("* EXCEPT (window)", "window.start AS window_start", "window.end AS window_end")
+        counts = fresh.select("topic_id", "record_timestamp", four_weeks).select(
+            "topic_id",
+            *named(window_start="window.start", window_end="window.end"),
+            *named(comments="1L", last_comment_at="record_timestamp"),
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self.apply_batch)
-
-    def apply_batch(self, counts: DataFrame, batch: int) -> None:
-        with cached(counts):
-            # The state advances only when the batch is computed, which a merge skips if it sees the batch again.
-            counts.count()
-            self.table("activity").merge(counts, TOPIC_WINDOW, _newest_counts, batch)
+        self.table("activity", combine=_add_up).merge(_add_up(counts), batch)
 
     def result(self) -> DataFrame:
         """One row per topic and window with a comment: how many there are, and when the last one was published."""
-        return self.table("activity").read()
+        return self.table("activity", combine=_add_up).read()

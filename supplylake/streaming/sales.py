@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from supplylake.catalog import SALES, STOCK
+from supplylake.frames import cached
 from supplylake.functions.columns import named
 from supplylake.functions.money import NET_REVENUE
 from supplylake.operators.envelope import ENVELOPE, ENVELOPE_SCHEMA, typed, where_parsed
-from supplylake.operators.joins import salted_join
+from supplylake.operators.series import stack
 from supplylake.plans.silver import merge_increment
-from supplylake.streaming.job import StreamJob, thin_out_copies
+from supplylake.streaming.job import StreamJob, in_months_of
 
 REVENUE_GROUP = ["order_date", "channel_id", "sale_currency"]
+PRODUCT_DAY = ["product_id", "order_date"]
 
 
 class SalesLanding(StreamJob):
@@ -69,45 +71,45 @@ class DailyRevenue(StreamJob):
 
     def apply_batch(self, cells: DataFrame, batch: int) -> None:
         """The change in the totals is read off the stored merge, so a stop between the two tables loses nothing."""
-        sales = self.table("sales")
+        sales = self.versions(SALES)
         merge_increment(sales, SALES, cells, batch)
-        rewrite = sales.rewrite(batch)
-        changes = _add_up(_contributions(rewrite.after, 1).union(_contributions(rewrite.before, -1)))
-        changes = changes.where("lines != 0 OR units != 0 OR net_revenue != 0")
-        self.table("totals").merge(changes, REVENUE_GROUP, lambda rows: _add_up(rows).where("lines > 0"), batch)
+        change = sales.last_change(SALES.key)
+        amounts = _add_up(_contributions(change.after, 1).union(_contributions(change.before, -1)))
+        self.table("totals", combine=_add_up).merge(amounts, batch)
 
     def result(self) -> DataFrame:
         """One row per order date, channel and currency with a current sale: its lines, units and net revenue."""
-        return self.table("totals").read()
+        return self.table("totals", combine=_add_up).read().where("lines > 0")
 
 
 class SalesWithoutStock(StreamJob):
     """Flag orders taken on a day that any report says ended without stock. A correction withdraws no flag.
 
-    Either side may come first by any delay, so there is no watermark. The join's state holds only keys, each out
-    day enters it once, and the orders of a busy product and day are spread over several partitions.
+    Either side may come first by any delay, so both are remembered. A batch's new orders meet all out days of their
+    months, and its new out days the earlier orders of theirs; every flag is therefore found exactly once. These are
+    batch joins, which adaptive execution splits where a product and day are busy.
     """
 
     sources = (SALES, STOCK)
 
     def writer(self, sales: DataFrame, stock: DataFrame) -> DataStreamWriter:
-        orders = (
-            where_parsed(typed(sales, SALES), "qty > 0")
-            .select("sales_id", "product_id", "order_date")
-            .transform(thin_out_copies)
-            .dropna()
+        orders = where_parsed(typed(sales, SALES), "qty > 0").selectExpr("true AS sold", "sales_id", *PRODUCT_DAY)
+        out_days = where_parsed(typed(stock, STOCK), "on_hand_qty <= 0").selectExpr(
+            "false AS sold", "product_id", "stock_date AS order_date"
         )
-        out_days = (
-            where_parsed(typed(stock, STOCK), "on_hand_qty <= 0")
-            .selectExpr("product_id", "stock_date AS order_date")
-            .transform(thin_out_copies)
-            .dropna()
-            .dropDuplicates()
+        return stack(orders, out_days).writeStream.foreachBatch(self.apply_batch)
+
+    def apply_batch(self, events: DataFrame, batch: int) -> None:
+        with cached(events):
+            orders, out_days = events.where("sold").drop("sold"), events.where("NOT sold").select(*PRODUCT_DAY)
+            earlier_orders, orders = self.remember("orders", orders, "order_date", batch)
+            earlier_days, out_days = self.remember("out_days", out_days, "order_date", batch)
+        flags = stack(
+            orders.join(in_months_of(earlier_days.union(out_days), orders), PRODUCT_DAY, "left_semi"),
+            in_months_of(earlier_orders, out_days).join(out_days, PRODUCT_DAY, "left_semi"),
         )
-        flags = salted_join(orders, out_days, ["product_id", "order_date"], spread_by="sales_id", how="inner", salts=8)
-        return flags.dropDuplicates().writeStream.format("parquet").option("path", f"{self.folder}/flags")
+        self.table("flags").merge(flags.select("sales_id", *PRODUCT_DAY), batch)
 
     def result(self) -> DataFrame:
         """One row per flagged sale, product and order date."""
-        schema = "sales_id STRING, product_id STRING, order_date DATE"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/flags")
+        return self.table("flags").read()

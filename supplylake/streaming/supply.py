@@ -33,11 +33,11 @@ class LiveOrders(StreamJob):
         return cells.drop("payload").writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, cells: DataFrame, batch: int) -> None:
-        merge_increment(self.table("order_lines"), PURCHASING, cells, batch)
+        merge_increment(self.versions(PURCHASING), PURCHASING, cells, batch)
 
     def result(self) -> DataFrame:
         """One row per current line, with its ``state``: open, unknown, short, over or complete."""
-        lines = live_rows(self.table("order_lines"), PURCHASING)
+        lines = live_rows(self.versions(PURCHASING), PURCHASING)
         return lines.selectExpr(*PURCHASING.columns, f"{ORDER_STATE} AS state")
 
 
@@ -59,12 +59,12 @@ class StockAlerts(StreamJob):
 
     def apply_batch(self, reports: DataFrame, batch: int) -> None:
         """A replayed batch finds the same stored merge and overwrites its own alert records with the same ones."""
-        positions = self.table("positions")
-        positions.merge(_latest_reports(reports.dropna(subset=STOCK.key)), ["product_id"], _latest_reports, batch)
-        rewrite = positions.rewrite(batch)
+        positions = self.table("positions", combine=_latest_reports)
+        positions.merge(_latest_reports(reports.dropna(subset=STOCK.key)), batch)
+        change = positions.last_change(["product_id"])
         changes = (
-            rewrite.after.selectExpr("product_id", "stock_date AS date_day", f"{ALERT} AS alert")
-            .join(rewrite.before.selectExpr("product_id", f"{ALERT} AS previous_alert"), "product_id", "left")
+            change.after.selectExpr("product_id", "stock_date AS date_day", f"{ALERT} AS alert")
+            .join(change.before.selectExpr("product_id", f"{ALERT} AS previous_alert"), "product_id", "left")
             .where("alert IS DISTINCT FROM previous_alert")
         )
         changes.write.parquet(f"{self.folder}/alerts/batch={batch}", "overwrite")
@@ -75,7 +75,7 @@ class StockAlerts(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per product: its unreserved stock on its latest day, and the ``alert`` that follows from it."""
-        positions = self.table("positions").read()
+        positions = self.table("positions", combine=_latest_reports).read()
         return positions.selectExpr(
             "product_id", "stock_date AS date_day", f"{AVAILABLE} AS available", "in_transit_qty", f"{ALERT} AS alert"
         )

@@ -55,7 +55,7 @@ def test_unreadable_cells_are_listed_and_their_rows_quarantined(spark, run_on, l
         found.select("record_id", "column_name", "cell", "is_strict"),
         [("bad", "qty", "n/a", True), ("bad", "unit_price", "12,50", True), ("v", "view_count", "hidden", False)],
     )
-    assert_rows(spark.read.parquet(lake.path("quality", "quarantine")).select("source_record_id"), [("bad",), ("v",)])
+    assert_rows(lake.stored("quality", "quarantine").read().select("source_record_id"), [("bad",), ("v",)])
 
 
 def test_an_ingestion_is_split_into_new_changed_resent_and_late_records(run_on):

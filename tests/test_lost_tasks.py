@@ -50,7 +50,7 @@ def test_landing_stores_and_counts_every_row_once(spark, lake, dying):
 
 def test_a_merge_lists_only_the_files_of_attempts_that_finished(spark, tmp_path, dying):
     table, changes = VersionedTable(spark, tmp_path / "table"), spark.range(ROWS).selectExpr("id", "1 AS value")
-    table.merge(changes, ["id"], lambda rows: dying(greatest_per_key(rows, ["id"], ["value"])))
+    table.merge(dying(greatest_per_key(changes, ["id"], ["value"])))
     assert_rows(table.read().selectExpr("sum(value)", "count(DISTINCT id)"), [(ROWS, ROWS)])
 
 

@@ -21,40 +21,42 @@ INCREMENTS = [
 ]
 
 
+def greatest_values(rows):
+    return greatest_per_key(rows, ["id"], ["value"])
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> VersionedTable:
-    return VersionedTable(spark, tmp_path / "table")
+    return VersionedTable(spark, tmp_path / "table", greatest_values, max_parts=3)
 
 
 def merge_values(table: VersionedTable, keys: range, value: str, version: int | None = None) -> None:
-    changes = table.spark.range(keys.start, keys.stop).selectExpr("id", f"{value} AS value")
-    table.merge(changes, ["id"], lambda rows: greatest_per_key(rows, ["id"], ["value"]), version)
+    table.merge(table.spark.range(keys.start, keys.stop, keys.step, 2).selectExpr("id", f"{value} AS value"), version)
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 1, 0)])
-def test_neither_order_nor_repeats_change_the_merged_table(extracts, table, order):
+def test_neither_order_nor_repeats_change_the_merged_table(extracts, lake, order):
+    table = lake.silver(SALES)
     for number in order:
         merge_increment(table, SALES, extracts(sales_feed=INCREMENTS[number]).delivered(SALES))
     expected = [("kept", 1), ("corrected", 2), ("restored", 3), (None, 4)]
     assert_rows(live_rows(table, SALES).select("sales_id", "qty"), expected)
 
 
-@pytest.mark.usefixtures("uncoalesced")
-def test_a_merge_rewrites_only_the_files_with_its_keys(table):
-    merge_values(table, range(800), "0")
-    before = set(table.read().inputFiles())
-    merge_values(table, range(780, 900), "1")
-    assert len(before) == 8 and len(before - set(table.read().inputFiles())) == 1
-    assert_rows(table.read().groupBy("value").count(), [(0, 780), (1, 120)])
+def test_scattered_corrections_write_only_their_own_rows(table):
+    merge_values(table, range(200_000), "0")
+    before = table.files.total_size(table.path)
+    merge_values(table, range(0, 300_000, 1000), "1")
+    assert table.files.total_size(table.path) < 1.01 * before
+    assert_rows(table.read().groupBy("value").count(), [(0, 199_800), (1, 300)])
+    change = table.last_change(["id"])
+    assert_rows(change.before.union(change.after).groupBy("value").count(), [(0, 200), (1, 300)])
 
 
 def test_a_merge_that_stops_leaves_the_previous_version_and_can_be_repeated(table):
-    def failing(rows):
-        return rows.selectExpr("id", "if(value = 1, raise_error('executor lost'), value) AS value")
-
     merge_values(table, range(3), "0")
     with pytest.raises(Exception, match="executor lost"):
-        table.merge(table.spark.range(2, 4).selectExpr("id", "int(id - 1) AS value"), ["id"], failing)
+        merge_values(table, range(2, 4), "if(id = 2, raise_error('executor lost'), 2)")
     assert_rows(table.read(), [(0, 0), (1, 0), (2, 0)])
     merge_values(table, range(2, 4), "1")
     assert_rows(table.read(), [(0, 0), (1, 0), (2, 1), (3, 1)])
@@ -73,18 +75,19 @@ def test_a_version_is_applied_once_and_never_out_of_order(table):
 def test_far_off_dates_are_keys_like_any_other(spark, table):
     days = [date.min, date(1582, 10, 10), date.max, None]
     for value, changed in enumerate([days, days[:2]]):
-        changes = small_frame(spark, [(day, value) for day in changed], "day DATE, value INT")
-        table.merge(changes, ["day"], lambda rows: greatest_per_key(rows, ["day"], ["value"]))
+        table.merge(small_frame(spark, [(day, value) for day in changed], "id DATE, value INT"))
     assert_rows(table.read(), zip(days, [1, 1, 0, 0]))
 
 
-def test_small_files_are_compacted_once_there_are_too_many(spark, tmp_path):
-    table, file_counts = VersionedTable(spark, tmp_path / "table", max_small_files=3), []
-    for start in range(4):
-        merge_values(table, range(start, start + 1), "0")
-        file_counts.append(len(table.read().inputFiles()))
-    assert file_counts == [1, 2, 3, 1]
-    assert_rows(table.read(), [(key, 0) for key in range(4)])
+def test_small_parts_are_compacted_without_the_large_one_and_can_then_expire(table):
+    merge_values(table, range(50_000), "0")
+    for start in range(2):
+        merge_values(table, range(start, start + 1), "1")
+    large, *small = table.folders()
+    merge_values(table, range(2, 3), "1")
+    assert len(table.folders()) == 3 and table.folders()[0] == large
+    assert (table.expirable(keep_versions=2), table.expirable(keep_versions=1)) == ([], sorted(small))
+    assert_rows(table.read().groupBy("value").count(), [(0, 49_997), (1, 3)])
 
 
 def test_silver_is_updated_from_new_dates_only_and_equals_a_rebuild(extracts, lake):

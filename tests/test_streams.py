@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 from supplylake.catalog import SALES
 from supplylake.plans.ingest import ingest_feed
 from supplylake.sources.run_log import Run
-from supplylake.streaming.job import STATE_SETTINGS, thin_out_copies
 from supplylake.streaming.market import CommentActivity
 from supplylake.streaming.sales import DailyRevenue, SalesLanding, SalesWithoutStock
 from supplylake.streaming.supply import LiveOrders, StockAlerts
@@ -58,10 +58,10 @@ def test_an_older_order_line_neither_overwrites_nor_revives(arrive):
 
 
 class StopsBetweenItsTables(DailyRevenue):
-    def table(self, name):
+    def table(self, name, **options):
         if name == "totals":
             raise ConnectionError("stopped")
-        return super().table(name)
+        return super().table(name, **options)
 
 
 def test_corrected_revenue_is_taken_back_even_if_the_stream_stops_halfway(arrive):
@@ -103,14 +103,14 @@ def test_alerts_are_recorded_only_when_they_change(arrive):
     )
 
 
-def test_a_comment_counts_once_in_four_windows_however_late_it_is_fetched_again(spark, arrive):
+def test_a_comment_counts_once_in_four_windows_however_late_it_is_fetched_again(arrive):
     monday, old = datetime(2025, 3, 10), datetime(2025, 3, 9, 23, 59)
     arrive(CommentActivity, [comment("a", "hi", published=monday), comment(None, "hi"), video("v1")])
     job = arrive(CommentActivity, [comment("a", "edited", THIRD, monday), comment("b", " ", THIRD, old)])
     starts = [monday - timedelta(weeks=back) for back in range(5)]
     counts = [(1, monday), (2, monday), (2, monday), (2, monday), (1, old)]
     assert_rows(job.result(), [("t1", start, start + timedelta(28), *seen) for start, seen in zip(starts, counts)])
-    assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
+    assert not Path(job.folder, "checkpoint", "state").exists()
 
 
 def test_a_sale_is_flagged_once_whichever_side_comes_first(arrive):
@@ -121,8 +121,25 @@ def test_a_sale_is_flagged_once_whichever_side_comes_first(arrive):
     assert_rows(job.result(), [("early", "2", FRIDAY), ("late", "1", FRIDAY)])
 
 
-def test_copies_are_thinned_out_before_the_shuffle_and_no_value_is_lost(spark):
-    rows = spark.range(30_000, numPartitions=2).selectExpr("if(id % 1000 = 0, string(id), NULL) AS code")
-    kept = [row.code for row in thin_out_copies(rows).collect()]
-    assert set(kept) == {None, *map(str, range(0, 30_000, 1000))}
-    assert kept.count(None) <= 4
+class StopsBeforeItsFlags(SalesWithoutStock):
+    def table(self, name, **options):
+        if name == "flags":
+            raise ConnectionError("stopped")
+        return super().table(name, **options)
+
+
+def test_a_batch_that_was_remembered_but_not_flagged_is_flagged_on_restart(arrive):
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        arrive(StopsBeforeItsFlags, [sale("a")], [stock("1", "2025-01-03", "0")])
+    assert_rows(arrive(SalesWithoutStock).result(), [("a", "1", FRIDAY)])
+
+
+def test_early_and_late_streams_agree_after_a_date_is_landed_again(spark, lake, tmp_path):
+    early, late = (DailyRevenue(spark, tmp_path / name) for name in ("early", "late"))
+    for sales in ([sale("a"), sale("dropped", qty="100")], [sale("a")]):
+        write_csv(tmp_path / "in" / "SALES.csv", SALES, sales)
+        ingest_feed(lake, SALES, str(tmp_path / "in"), Run(dates=(FIRST["partition_date"],)))
+        early.catch_up(lake.root)
+    late.catch_up(lake.root)
+    for job in (early, late):
+        assert_rows(job.result(), [(FRIDAY, "web", "EUR", 2, 101, 1010)])
