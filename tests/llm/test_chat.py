@@ -24,7 +24,8 @@ def sha256(text: str) -> str:
 def test_only_the_assistants_text_is_learned(spark):
     rows = [(1, 2, "assistant", "Yes."), (1, 0, "system", "Be brief."), (1, 1, "user", "Well?")]
     segments = [segment for turn in formatted(spark, rows).orderBy("position").collect() for segment in turn.segments]
-    assert "".join(segment.text for segment in segments) == "<s><<SYS>>Be brief.<</SYS>>[INST]Well?[/INST][REPLY]Yes.</s>"
+    text = "".join(segment.text for segment in segments)
+    assert text == "<s><<SYS>>Be brief.<</SYS>>[INST]Well?[/INST][REPLY]Yes.</s>"
     assert [segment.text for segment in segments if segment.loss] == ["Yes."]
 
 
@@ -49,7 +50,8 @@ def test_hostile_and_odd_turns_are_read_back_unchanged(spark):
 
     assert audits.keys() == {row[0] for row in rows}
     for conv_id, audit in audits.items():
-        own = sorted((-1 if turn is None else turn, role or "", text or "") for at, turn, role, text in rows if at == conv_id)
+        turns = (row[1:] for row in rows if row[0] == conv_id)
+        own = sorted((-1 if turn is None else turn, role or "", text or "") for turn, role, text in turns)
         learned = "".join(text for _, role, text in own if role == "assistant")
         assert audit.turns_sha256 == sha256("".join(f"{role}\n{text}\n" for _, role, text in own))
         assert (audit.n_turns, audit.loss_chars, audit.loss_sha256) == (len(own), len(learned), sha256(learned))
@@ -60,7 +62,7 @@ def test_no_turns_give_no_conversations(spark):
     assert audit_conversations(formatted(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("markup", [Markup("[INST]", "</s>"), Markup("<a>", "><"), Markup("#", "</s>"), Markup("<\\>", "</s>")])
-def test_a_template_that_could_be_forged_is_refused(markup):
+@pytest.mark.parametrize("marks", [("[INST]", "</s>"), ("<a>", "><"), ("#", "</s>"), ("<\\>", "</s>")])
+def test_a_template_that_could_be_forged_is_refused(marks):
     with pytest.raises(ValueError):
-        replace(INSTRUCTION_TEMPLATE, roles={**INSTRUCTION_TEMPLATE.roles, "tool": markup})
+        replace(INSTRUCTION_TEMPLATE, roles={**INSTRUCTION_TEMPLATE.roles, "tool": Markup(*marks)})

@@ -20,7 +20,8 @@ def test_no_link_is_lost_at_a_boundary(embeddings, width, cell_rows, max_pivots)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
     expected = brute_force_classes(range(450), lambda left, right: linked[left, right])
 
-    found = near_duplicate_vectors(embeddings(zip(range(450), matrix.tolist(), labels.tolist())), 0.93, cell_rows, max_pivots)
+    table = embeddings(zip(range(450), matrix.tolist(), labels.tolist()))
+    found = near_duplicate_vectors(table, 0.93, cell_rows, max_pivots)
     assert_rows(found, [(at, links, root, at == root) for at, (links, root) in expected.items()])
 
 

@@ -13,7 +13,7 @@ from supplylake.llm.induced_sort import sorted_suffixes
 from supplylake.llm.spill import SpillingQueue, Spool
 from tests.llm import prose
 
-FEW_SYMBOLS = st.lists(st.sampled_from(b"\x00ab\xff"), max_size=80).map(bytes)
+TEXTS = st.binary(max_size=80) | st.lists(st.sampled_from(b"\x00ab\xff"), max_size=80).map(bytes)
 
 
 def suffixes_of(text: bytes, depth: int, memory: int):
@@ -21,7 +21,7 @@ def suffixes_of(text: bytes, depth: int, memory: int):
 
 
 @settings(max_examples=80, deadline=None, database=None)
-@given(FEW_SYMBOLS | st.binary(max_size=80), st.integers(1, 4), st.sampled_from([1, 7, 300]), st.sampled_from([256, 1 << 20]))
+@given(TEXTS, st.integers(1, 4), st.sampled_from([1, 7, 300]), st.sampled_from([256, 1 << 20]))
 def test_order_and_common_prefixes_are_exact(unit, repeats, depth, memory):
     text = unit * repeats
     order = sorted(range(len(text)), key=lambda start: text[start:], reverse=True)

@@ -28,7 +28,8 @@ def brute_force(rows, threshold: float = 0.8) -> list[tuple]:
 @pytest.mark.parametrize(("threshold", "chunk_rows"), [(0.8, 1024), (0.8, 7), (0.6, 30)])
 def test_links_and_classes_equal_brute_force(documents, threshold, chunk_rows):
     rng = random.Random(8)
-    base, passage, chain, long = prose.text(rng, 150), prose.text(rng, 60), prose.words(rng, 400), prose.text(rng, 30_000)
+    base, passage = prose.text(rng, 150), prose.text(rng, 60)
+    chain, long = prose.words(rng, 400), prose.text(rng, 30_000)
     texts = [prose.edited(rng, base, rng.randint(0, 4)) for _ in range(90)]
     texts += [f"{passage} {prose.text(rng, rng.randint(1, 40))}" for _ in range(40)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 8)]
@@ -36,7 +37,8 @@ def test_links_and_classes_equal_brute_force(documents, threshold, chunk_rows):
     texts += ["a b c d e f g h", "a b c d e f g h i", "a b c d e f g"]
     rng.shuffle(texts)
     rows = list(enumerate(texts, start=-3))
-    found = near_duplicate_classes(documents([*rows, *rows[:50], (None, base)], "id", "band"), Similarity(threshold), chunk_rows)
+    table = documents([*rows, *rows[:50], (None, base)], "id", "band")
+    found = near_duplicate_classes(table, Similarity(threshold), chunk_rows)
     assert_rows(found, brute_force(rows, threshold))
 
 

@@ -44,6 +44,8 @@ def test_near_duplicate_documents(spark, corpus_dir, rows):
 
 def test_toxicity_is_recognised_in_held_out_documents(spark, data_root):
     corpus_dir = str(data_root / "sf0.1")
-    held_out = jobs.toxicity_scores(spark, corpus_dir).where("held_out").join(jobs.read_table(spark, corpus_dir, "labels"), "doc_id")
-    recall, false_alarms = held_out.selectExpr(*(f"avg(predicted) FILTER (WHERE toxic = {label})" for label in (1, 0))).first()
+    labels = jobs.read_table(spark, corpus_dir, "labels")
+    held_out = jobs.toxicity_scores(spark, corpus_dir).where("held_out").join(labels, "doc_id")
+    rates = (f"avg(predicted) FILTER (WHERE toxic = {label})" for label in (1, 0))
+    recall, false_alarms = held_out.selectExpr(*rates).first()
     assert recall >= 0.9 and false_alarms <= 0.02

@@ -18,7 +18,10 @@ def clustered(rng: np.random.Generator, rows: int, width: int) -> np.ndarray:
 @pytest.mark.parametrize("shape", ["even", "clustered with uneven norms"])
 def test_recall_is_high_and_scores_are_exact(embeddings, shape):
     rng = np.random.default_rng(10)
-    matrix = rng.standard_normal((3000, 32)) if shape == "even" else clustered(rng, 3000, 32) * rng.uniform(1, 3, (3000, 1))
+    if shape == "even":
+        matrix = rng.standard_normal((3000, 32))
+    else:
+        matrix = clustered(rng, 3000, 32) * rng.uniform(1, 3, (3000, 1))
     matrix = matrix.astype(np.float32).astype(float)
     table = embeddings((vec_id, vector, 0) for vec_id, vector in enumerate(matrix.tolist()))
     search = Search(sample_queries=60, cell_rows=700)
@@ -37,12 +40,14 @@ def test_among_very_many_copies_the_smallest_ids_win(embeddings):
     matrix[300:] = matrix[300] * 5
     table = embeddings((vec_id, vector, 0) for vec_id, vector in enumerate(matrix.tolist()))
     found = nearest_neighbours(table, table.where("vec_id IN (301, 800)"), 3, Search(cell_rows=50))
-    assert_rows(found.drop("score"), [(301, 1, 300), (301, 2, 302), (301, 3, 303), (800, 1, 300), (800, 2, 301), (800, 3, 302)])
+    expected = [(301, 1, 300), (301, 2, 302), (301, 3, 303), (800, 1, 300), (800, 2, 301), (800, 3, 302)]
+    assert_rows(found.drop("score"), expected)
 
 
 def test_a_small_table_gives_all_its_usable_vectors(embeddings):
     vectors = [[1.0, 0.0], [-2.0], [0.0, 1.0], None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf")]]
-    table = embeddings([*((vec_id, vector, None) for vec_id, vector in enumerate(vectors)), (2, [0.0, 1.0], 0), (None, [9.0], 0)])
+    rows = [(vec_id, vector, None) for vec_id, vector in enumerate(vectors)]
+    table = embeddings([*rows, (2, [0.0, 1.0], 0), (None, [9.0], 0)])
     expected = [(0, 1, 2, 0.0), (0, 2, 1, -2.0), (1, 1, 2, 0.0), (1, 2, 0, -2.0), (2, 1, 0, 0.0), (2, 2, 1, 0.0)]
     assert_rows(nearest_neighbours(table, table), expected)
 

@@ -52,7 +52,8 @@ def test_a_draw_depends_on_key_and_seed_but_not_on_other_rows(documents):
     text = prose.text(random.Random(14), 80)
 
     def drawn(rows, seed: int = 0) -> list[list[int]]:
-        return [row.ids for row in encode_pieces(documents(rows), piece_model_path(), seed=seed).orderBy("doc_id").collect()]
+        encoded = encode_pieces(documents(rows), piece_model_path(), seed=seed)
+        return [row.ids for row in encoded.orderBy("doc_id").collect()]
 
     first, repeated, other, *_ = drawn([(9, "filler " * 99), (1, text), (1, text), (2, text), (8, text[:50])])
     assert [first] == [repeated] == drawn([(1, text)])
@@ -61,7 +62,8 @@ def test_a_draw_depends_on_key_and_seed_but_not_on_other_rows(documents):
 
 def test_ids_that_stand_for_nothing_are_skipped(spark):
     letter, lone_byte = (3 + byte for byte in b"A\xc3")
-    encoded = small_frame(spark, [([1, letter, None, -4, 10**6, 2], "old"), ([lone_byte], "old")], "ids ARRAY<INT>, text STRING")
+    rows = [([1, letter, None, -4, 10**6, 2], "old"), ([lone_byte], "old")]
+    encoded = small_frame(spark, rows, "ids ARRAY<INT>, text STRING")
     assert_rows(decode_pieces(encoded, piece_model_path()).select("text"), [("A",), ("\ufffd",)])
 
 

@@ -34,7 +34,8 @@ def corpus() -> list[tuple]:
     rng = random.Random(2)
     base, passage, footer = prose.text(rng, 150), prose.text(rng, 60), prose.text(rng, 9)
     texts = [prose.edited(rng, base, rng.randint(0, 6)) for _ in range(20)]
-    texts += [f"{prose.text(rng, 20)} {passage[rng.randint(0, 200) :]} {prose.text(rng, 5)}\n{footer}" for _ in range(30)]
+    for _ in range(30):
+        texts.append(f"{prose.text(rng, 20)} {passage[rng.randint(0, 200) :]} {prose.text(rng, 5)}\n{footer}")
     texts += [None, "", "short", "a" * 400, "a" * 49, "a" * 50, "ab" * 200, "ba" * 90, "😀" * 30, "x😀" + "😀" * 13]
     texts += [long := prose.text(rng, 4000), long[5000:] + long[:5000], prose.text(rng, 30) * 3]
     rng.shuffle(texts)

@@ -29,7 +29,8 @@ def paragraph(rng: random.Random, *extra: str, sentences: int = 6) -> str:
 def model(spark):
     rng = random.Random(6)
     rows = [(doc_id, paragraph(rng, *rng.choices(INSULTS, k=doc_id % 4 == 0))) for doc_id in range(400)]
-    labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(402)] + [(0, 0), (1, None), (2, 7), (None, 1), (999, 1)]
+    labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(402)]
+    labels += [(0, 0), (1, None), (2, 7), (None, 1), (999, 1)]
     texts = small_frame(spark, [*rows, rows[0], (400, None), (401, "")], "doc_id BIGINT, text STRING")
     return train_toxicity(texts.selectExpr("*", "1 AS toxic"), small_frame(spark, labels, LABELS))
 

@@ -25,8 +25,8 @@ def test_the_longest_rule_decides(spark):
         ("a.net/es/", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = small_frame(spark, [(row[0], None) for row in expected], PAGES).selectExpr("*", "1 AS HOST", "2 AS original")
-    judged = judge_urls(pages, URL_RULES)
+    pages = small_frame(spark, [(row[0], None) for row in expected], PAGES)
+    judged = judge_urls(pages.selectExpr("*", "1 AS HOST", "2 AS original"), URL_RULES)
     assert judged.columns == ["url", "html", "host", "original", "path", "rule", "verdict", "trust", "distrust"]
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), expected)
 
@@ -62,7 +62,8 @@ def test_standing_solves_the_pagerank_equations(spark):
     adjacency[tuple(zip(*edges))] = 1
     for seed, flows in enumerate([adjacency, adjacency.T]):
         passing = (flows / np.maximum(flows.sum(axis=1, keepdims=True), 1)).T
-        assert np.allclose(found[:, seed], np.linalg.solve(np.eye(hosts) - 0.4 * passing, np.eye(hosts)[seed]), atol=0.002)
+        exact = np.linalg.solve(np.eye(hosts) - 0.4 * passing, np.eye(hosts)[seed])
+        assert np.allclose(found[:, seed], exact, atol=0.002)
 
 
 def test_no_pages_give_no_verdicts(spark):
