@@ -72,8 +72,9 @@ def summarise_runs(log: DataFrame, expected: Sequence[str] = DAILY_TASKS) -> Dat
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per run: how it ended, its retries and volume, and the task that held it up longest.
 
-    A run has ``failed`` if the last attempt of any task did, and has ``recovered`` if only earlier attempts did. The
-    ``slowest_task`` is measured from its first start to its last end, so the waits between retries count.
+    A run has ``failed`` if the last attempt of any task did, is ``incomplete`` if it stopped short of the daily job's
+    eight tasks without a failure, and has ``recovered`` if only earlier attempts failed. The ``slowest_task`` is
+    measured from its first start to its last end, so the waits between retries count.
     """
     return summarise_runs(open_tables(spark, data_dir).run_log())
 

@@ -62,7 +62,7 @@ def forecast_reconciliation(spark: SparkSession, data_dir: str, year: BusinessYe
     """One plan for next week in which products add up to their categories, and those to the total.
 
     One row per product with demand, per category and for the total. ``base_units`` is a node's own forecast, the median
-    of its last 13 weeks, and ``error_variance`` how far off that rule has been, at least 1. ``reconciled_units`` are the
-    values closest to the forecasts that add up, so the least reliable forecasts give way most. They can be negative.
+    of its last 13 weeks, and ``error_variance`` how far off that rule has been, at least 1. ``reconciled_units`` are
+    the values closest to the forecasts that add up, so the least reliable give way most. They can be negative.
     """
     return reconcile(*current_tables(spark, data_dir, SALES, PRODUCT), year)

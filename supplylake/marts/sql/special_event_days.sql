@@ -14,4 +14,5 @@ compared AS (
 SELECT category, date_day, units, usual_units, busy_products, usual_busy_products,
     if(breadth > 0, 'peak', 'dip') AS event
 FROM compared
-WHERE usual_units >= 10 AND (breadth >= 4 AND units >= 1.5 * usual_units OR breadth <= -4 AND 1.5 * units <= usual_units)
+WHERE usual_units >= 10
+    AND (breadth >= 4 AND units >= 1.5 * usual_units OR breadth <= -4 AND 1.5 * units <= usual_units)

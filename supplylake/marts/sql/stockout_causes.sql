@@ -12,7 +12,8 @@ open_orders AS (
 ),
 supply AS (
     SELECT product_id, start_date, days, count(order_date) AS open_lines, count(*) FILTER (late) AS late_lines,
-        first(supplier_id ORDER BY order_date, supplier_id) FILTER (late AND supplier_id IS NOT NULL) AS late_supplier_id
+        first(supplier_id ORDER BY order_date, supplier_id) FILTER (late AND supplier_id IS NOT NULL)
+            AS late_supplier_id
     FROM episodes LEFT JOIN open_orders USING (product_id, start_date) GROUP BY ALL
 ),
 demand AS (

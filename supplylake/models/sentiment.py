@@ -42,7 +42,8 @@ def train_classifier(examples: DataFrame, models: ModelStore) -> tuple[DataFrame
     more for every known word.
     """
     per_class = {name: f"count_if(label = {label})" for label, name in enumerate(CLASSES)}
-    counts = examples.selectExpr("label", "explode(array_distinct(words)) AS word").groupBy("word").agg(*named(**per_class))
+    occurrences = examples.selectExpr("label", "explode(array_distinct(words)) AS word")
+    counts = occurrences.groupBy("word").agg(*named(**per_class))
     counts, uses = observed(counts, **{name: f"coalesce(sum({name}), 0)" for name in CLASSES})
     counts = models.save_table("words", counts)
     sizes = examples.agg(*named(**per_class)).first()

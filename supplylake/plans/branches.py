@@ -41,7 +41,8 @@ def _bronze_rows(files: DataFrame) -> DataFrame:
     """One row per record. The header's has no payload; it stands for the file, so that an empty one counts too."""
     cell = "record['{}']".format
     record_id = {feed.name: " || '|' || ".join(map(cell, feed.id_fields)) for feed in FEEDS}
-    dated = {feed.name: f"CAST({read_date(cell(feed.time_field))} AS TIMESTAMP_NTZ)" for feed in FEEDS if feed.time_field}
+    midnight = "CAST({} AS TIMESTAMP_NTZ)".format
+    dated = {feed.name: midnight(read_date(cell(feed.time_field))) for feed in FEEDS if feed.time_field}
 
     def by_source(values: dict[str, str], otherwise: str) -> str:
         cases = " ".join(f"WHEN '{name}' THEN {value}" for name, value in values.items())

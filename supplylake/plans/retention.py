@@ -39,7 +39,8 @@ def _archive_source(lake: Lake, source: Source, cutoff: date) -> list[tuple]:
     editions = small_frame(lake.spark, lake.bronze_editions(source).items(), "partition_date STRING, edition STRING")
     superseded = lake.bronze(source).where(is_old).exceptAll(kept).hint("rebalance", "partition_date")
     writer = superseded.join(F.broadcast(editions), "partition_date").write.partitionBy(*editions.columns)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(lake.path("archive", f"bronze_{source.name}"), "overwrite")
+    writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(lake.path("archive", f"bronze_{source.name}"), "overwrite")
 
     moved = _rows_per_date(archived_rows(lake, source).join(F.broadcast(editions), editions.columns, "left_semi"))
     if moved:

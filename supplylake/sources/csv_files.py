@@ -89,7 +89,9 @@ def _layouts(lines: DataFrame, paths: Sequence[str], key_column: str) -> dict[st
         .agg(*named(top="min_by(struct(text, copies), first)", closed="every(closed)"))
         .selectExpr("file_path", "top.text", csv_text.cells("top.text"), "top.copies > 1", "NOT closed")
     )
-    layouts = {_normal(unquote(path)): Layout(text, tuple(names), *flags) for path, text, names, *flags in files.collect()}
+    layouts = {
+        _normal(unquote(path)): Layout(text, tuple(names), *flags) for path, text, names, *flags in files.collect()
+    }
     return {path: layouts.get(_normal(path), Layout()) for path in paths}
 
 
@@ -121,7 +123,7 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     stepped = materialize(stepped.withColumn("line", F.expr(f"row_number() OVER ({in_split})")), "csv-lines")
 
     at_end = named(if_closed="max_by(if_closed, line)", if_open="max_by(if_open, line)")
-    first_ends = named(closed_end="min(line) FILTER (WHERE NOT if_closed)", open_end="min(line) FILTER (WHERE NOT if_open)")
+    first_ends = named(closed_end="min(if(if_closed, NULL, line))", open_end="min(if(if_open, NULL, line))")
     in_file = "OVER (PARTITION BY file_path ORDER BY split {})".format
     splits = (
         _composed(stepped.groupBy("file_path", "split").agg(*at_end, *first_ends), "file_path", "split")

@@ -125,7 +125,8 @@ class VersionedTable:
         """The folders that none of the newest versions lists. They can go while no write is under way."""
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
-        needed = {part for version in sorted(self._versions())[-keep_versions:] for part in self._listing(version).parts}
+        kept = sorted(self._versions())[-keep_versions:]
+        needed = {part for version in kept for part in self._listing(version).parts}
         return [self._folder(part) for part in self.files.names(f"{self.path}/data") if part not in needed]
 
     def write_part(self, rows: DataFrame) -> dict[str, int]:

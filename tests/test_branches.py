@@ -16,7 +16,7 @@ def sent(file_id: int, content, branch="north", source_name="sales", at=FIRST) -
 
 
 def test_a_file_lands_as_it_was_exported(run_on):
-    stock = '﻿date,product_id,Note\r\n \t\n2025-01-02,7,"a\r\n""b"""c\r,8\n""'
+    stock = '\ufeffdate,product_id,Note\r\n \t\n2025-01-02,7,"a\r\n""b"""c\r,8\n""'
     files = [sent(1, stock, source_name="daily_stock"), sent(2, "PRODUCT_ID\nNA", source_name="product")]
     landed = run_on(ingest_branch_files, branch_files=[*files, sent(3, "a\n1", source_name="other")])
     names = ["Note", "date", "product_id"]
@@ -36,7 +36,8 @@ def test_only_a_newer_readable_file_replaces_its_branchs_date(extracts, lake):
     first = [sent(1, "sales_id\nold"), sent(2, "sales_id\na\na"), sent(3, "sales_id\nb", "south")]
     broken = [None, " \n", "a,\n1,2", "a,a\n1,2", 'a\n"1', "a\n1,2"]
     assert land(*first) == 3
-    assert land(sent(4, "sales_id\n", "south", at=later), *(sent(9 + n, it, at=later) for n, it in enumerate(broken))) == 0
+    rejects = (sent(file_id, content, at=later) for file_id, content in enumerate(broken, start=9))
+    assert land(sent(4, "sales_id\n", "south", at=later), *rejects) == 0
     assert land(*first) == 0
     assert_rows(branch_bronze(lake).select("branch", "source_record_id"), [("north", "a")] * 2)
     assert_rows(rejected_files(lake).selectExpr("count(*)", "count(DISTINCT error)"), [(6, 5)])
@@ -47,5 +48,5 @@ def test_generated_files_read_as_pythons_csv_module_reads_them(spark, data_root)
     parsed = parse_files(files).where("error IS NULL").join(files, "file_id").select("content", "rows").collect()
     assert len(parsed) > 100
     for content, rows in parsed:
-        expected = csv.reader(io.StringIO(content.removeprefix("﻿"), newline=""))
+        expected = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
         assert rows == [row for row in expected if len(row) > 1 or "".join(row).strip(" \t")]

@@ -4,7 +4,14 @@ import pytest
 
 from supplylake.frames import small_frame
 from supplylake.operators.checks import Relationship, RowRule, Unique, evaluate, not_null
-from supplylake.plans.quality import BUSINESS_CHECKS, STRUCTURAL_TESTS, ChecksFailed, load_checks, run_checks
+from supplylake.plans.quality import (
+    BUSINESS_CHECKS,
+    STRUCTURAL_TESTS,
+    ChecksFailed,
+    declared_check_suite,
+    load_checks,
+    run_checks,
+)
 from supplylake.sources.run_log import Run
 from tests.compare import assert_rows, physical_plan
 from tests.samples import comment, product, purchase, sale, stock, video
@@ -119,3 +126,43 @@ def test_checks_are_read_from_a_file(tmp_path):
     declared.write_text("[[rules]]")
     with pytest.raises(ValueError, match="declares rules"):
         load_checks(declared)
+
+
+OWN_SUITE = """
+[[relationship]]
+table = "fact_sales"
+name = "in_calendar"
+column = "order_date"
+parent = "dim_date"
+parent_column = "date_day"
+fail_over = "25%"
+
+[[unique]]
+table = "fact_sales"
+name = "one_a_day"
+column = "order_date"
+warn_over = 1
+fail_over = 1
+
+[[query]]
+table = "fact_sales"
+name = "cheap"
+column = "unit_price"
+failing_rows = "SELECT sales_id FROM fact_sales JOIN dim_product USING (product_id) WHERE unit_price < base_cost -- {}"
+fail_over = "24.9%"
+"""
+
+
+def test_a_declared_suite_applies_its_limits_exactly_and_keeps_the_offending_rows(spark, extracts, lake, tmp_path):
+    (tmp_path / "suite.toml").write_text(OWN_SUITE)
+    sales = [sale("a"), sale("b", unit_price="5"), sale("c", order_date="1999-01-01"), sale("d", order_date=None)]
+    tables = extracts(sales_feed=sales, product_feed=[product("1")])
+    assert_rows(
+        declared_check_suite(spark, tables.root, lake.root, str(tmp_path / "suite.toml")).drop("table_name"),
+        [("in_calendar", 4, 1, "warn", 2), ("one_a_day", 4, 1, "pass", 2), ("cheap", 4, 1, "fail", 2)],
+    )
+    assert_rows(
+        lake.table("offending_rows").selectExpr("check_name", "get_json_object(row, '$.sales_id')"),
+        [("in_calendar", "c"), ("one_a_day", "a"), ("one_a_day", "b"), ("cheap", "b")],
+    )
+    assert_rows(lake.run_log().select("task_id", "status"), [("declared_checks", "failed")])

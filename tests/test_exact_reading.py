@@ -8,8 +8,8 @@ from supplylake.functions.json_text import parse_exactly
 from tests.compare import assert_rows
 
 NUMBERS = ["12.50", "1e3", "9007199254740993.0", "1e30", "-0", "-0.0E+0", "123456789012345678901234567890", "7"]
-MALFORMED = ['{"v":"t1"}}', '{"v":"t1"}{"x":1}', '{"v":"t1","x":NaN}', '{"v":"t1"},{"x":1}', '{"v":"t1"}]', "{'v':'t1'}"]
-MALFORMED += ['{"v":"t1","x":01.5}', '{"v":"t1",1.5:2}', '{"v":"t1","x":1.}', '[{"v":"t1"}]', '{"v":"t1"', ""]
+MALFORMED = ['{"v":"t1"}}', '{"v":"t1"}{"x":1}', '{"v":"t1","x":NaN}', '{"v":"t1"},{"x":1}', '{"v":"t1"}]']
+MALFORMED += ["{'v':'t1'}", '{"v":"t1","x":01.5}', '{"v":"t1",1.5:2}', '{"v":"t1","x":1.}', '[{"v":"t1"}]', '{"v":"t1"', ""]
 
 
 def test_numbers_keep_their_digits_and_anything_but_one_object_is_null(spark):
@@ -25,4 +25,4 @@ def test_an_exponent_may_be_of_any_size(spark):
     expected = [(cell, 0, 0, 0) for cell in zeros] + [("1e10000", None, None, None), (" 5e-4 ", 0, 0, Decimal("0.001"))]
     expected.append((f"0.{'0' * 10_000}25e10001", 3, 3, Decimal("2.5")))
     cells = small_frame(spark, [row[:1] for row in expected], "cell STRING")
-    assert_rows(cells.selectExpr("cell", *(read("cell") for read in (read_integer, read_bigint, read_decimal))), expected)
+    assert_rows(cells.selectExpr("cell", read_integer("cell"), read_bigint("cell"), read_decimal("cell")), expected)

@@ -157,6 +157,21 @@ def test_planted_themes_are_told_apart(extracts, models):
         assert set(leading[subject].keywords.split()) <= set(vocabulary)
 
 
+def test_themes_are_found_behind_five_thousand_commoner_words(extracts, models):
+    random = Random(7)
+    vocabularies = {subject: [f"{subject}{number}" for number in range(30)] for subject in ("cost", "ship")}
+    filler = [f"filler{number}" for number in range(5000)] * 40
+    random.shuffle(filler)
+    texts = [("chat", filler[start : start + 20]) for start in range(0, len(filler), 20)]
+    texts += [(subject, random.sample(words, 6)) for subject, words in vocabularies.items() for _ in range(100)]
+    comments = [comment(str(number), " ".join(words), topic_id=topic) for number, (topic, words) in enumerate(texts)]
+    shares = themes.theme_shares(extracts(market_bronze=comments).current(COMMENTS), models, themes=3).collect()
+    leading = {row.topic_id: row for row in shares if row.share > 0.9}
+    assert {row.theme for row in shares} == {row.theme for row in leading.values()} == {0, 1, 2}
+    for subject, vocabulary in vocabularies.items():
+        assert set(leading[subject].keywords.split()) <= set(vocabulary)
+
+
 def test_praise_and_complaint_emerge_as_themes_without_any_labels(spark, data_root, models):
     tables = Extracts(spark, data_root / "sf0.1")
     themed = themes.assign_themes(tables.current(COMMENTS), models)

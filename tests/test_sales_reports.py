@@ -169,14 +169,17 @@ def test_an_abnormal_week_is_capped_at_five_spreads(run_on):
     assert_rows(run_on(demand.demand_outliers, sales_feed=sales), [("1", monday(0), 40, 11, 1, 16)])
 
 
-def test_a_peak_and_a_holiday_stand_out_from_their_weekday(run_on):
-    peak, holiday = date(2025, 7, 4), date(2025, 12, 25)
-    units = dict.fromkeys(BUSINESS_YEAR.dates, 10) | {peak: 30, holiday: 0}
-    sales = [sale(str(day), order_date=str(day), qty=str(qty)) for day, qty in units.items()]
-    assert_rows(
-        run_on(demand.special_event_days, sales_feed=sales).drop("category"),
-        [(peak, 30, 10.0, "peak"), (holiday, 0, 10.0, "dip")],
-    )
+def test_a_peak_and_a_holiday_stand_out_from_noise_but_a_bulk_order_does_not(run_on):
+    random, peak, holiday = Random(3), date(2025, 7, 4), date(2025, 12, 25)
+    chances = dict.fromkeys(BUSINESS_YEAR.dates, 0.3) | {peak: 0.95, holiday: 0}
+    sales = [
+        sale(f"{day} {number}", str(number), order_date=str(day), qty=str(random.choice([1, 1, 2, 5, 30])))
+        for day, chance in chances.items()
+        for number in range(150)
+        if random.random() < chance
+    ]
+    events = run_on(demand.special_event_days, sales_feed=[*sales, sale("bulk", order_date="2025-03-03", qty="9000")])
+    assert_rows(events.select("date_day", "event"), [(peak, "peak"), (holiday, "dip")])
 
 
 def test_longer_means_lag_further_behind_rising_demand(run_on):
