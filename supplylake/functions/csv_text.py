@@ -12,6 +12,7 @@ does not, and both rewrite quoted line ends.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 PLAIN_TEXT = r"[^,\r\n]*+"
 CELL = rf'(?:"{QUOTED_TEXT}"|(?!")){PLAIN_TEXT}'
+SIMPLE_CELL = r'(?:"[^",]*+"|[^",]*+)'
 MORE_CELLS = rf"(?:[,\r\n]{CELL})*+\z"
 
 
@@ -28,9 +29,16 @@ def records(text: str) -> str:
     return f"regexp_extract_all({text}, r'{record}', 1)"
 
 
+def records_of_line(line: str) -> str:
+    """The same for a text without open quotes or unquoted line feeds, which is nearly always one record."""
+    return rf"if(contains({line}, '\r') OR NOT {line} RLIKE r'[^ \t]', {records(line)}, array({line}))"
+
+
 def cells(record: str) -> str:
     """The cells of a record, unquoted; an empty one is empty text."""
     cell = rf',(?:"({QUOTED_TEXT})")?({PLAIN_TEXT})'
     inside, behind = (f"regexp_extract_all(',' || {record}, r'{cell}', {group})" for group in (1, 2))
     unquoted = f"""zip_with({inside}, {behind}, (inside, behind) -> replace(inside, '""', '"') || behind)"""
-    return f"""if(contains({record}, '"'), {unquoted}, split({record}, ','))"""
+    # Where quotes merely enclose cells, they can simply be taken out.
+    is_simple = rf"""NOT contains({record}, '"') OR {record} RLIKE r'\A{SIMPLE_CELL}(?:,{SIMPLE_CELL})*+\z'"""
+    return f"""if({is_simple}, split(replace({record}, '"'), ','), {unquoted})"""

@@ -53,7 +53,7 @@ def read_cells(lines: DataFrame, layout: Layout, columns: Sequence[str]) -> Data
     """
     carried = [column for column in lines.columns if column != "value"]
     whole = _rejoined(_located(lines)) if layout.spans_lines else lines.select("*", "_metadata.file_path")
-    records = whole.selectExpr("file_path", *carried, f"explode({csv_text.records('value')}) AS record")
+    records = whole.selectExpr("file_path", *carried, f"explode({csv_text.records_of_line('value')}) AS record")
     is_header = F.col("record") == F.lit(layout.header)
     data = records.where(~is_header)
     if layout.repeats_header:
@@ -75,7 +75,7 @@ def _located(lines: DataFrame) -> DataFrame:
 
 def _layouts(lines: DataFrame, paths: Sequence[str], key_column: str) -> dict[str, Layout]:
     """Only records that could be a header keep their text, so all the others fall into one group before the shuffle."""
-    could_be_header = f"{{}} RLIKE '(?i){key_column}'".format
+    could_be_header = f"contains(lower({{}}), '{key_column}')".format
     found = f"if(closed AND {could_be_header('value')}, {csv_text.records('value')}, array(''))"
     files = (
         lines.where(r"value RLIKE r'[^ \t\r]'")
