@@ -242,7 +242,9 @@ def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> pa.Table:
 
 def _fit_sentences(toxic: pa.Array, harmless: pa.Array, landmarks: Landmarks, training: Training) -> ToxicityModel:
     disguised = pc.replace_substring_regex(toxic, r"(\S\S)(\S+)", r"\1x\2")
-    groups = ((toxic, 1, 1), (disguised, 1, training.disguise_weight), (harmless, -1, 1))
+    # The empty sentence holds the bias down, so that a text is never toxic merely for lacking harmless words.
+    empty = pa.array([""], harmless.type)
+    groups = ((toxic, 1, 1), (disguised, 1, training.disguise_weight), (harmless, -1, 1), (empty, -1, len(toxic)))
     signs, costs = (np.concatenate([np.full(len(group[0]), group[field]) for group in groups]) for field in (1, 2))
 
     sentences = _Sentences(pa.concat_arrays([group[0] for group in groups]))
