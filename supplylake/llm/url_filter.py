@@ -78,9 +78,12 @@ def host_standing(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tol
     """(``host``, ``trust``, ``distrust``) for every host that either reaches: two personalised PageRanks.
 
     Each seed starts with one unit, so scores do not shrink as the web grows. A host passes ``damping`` of what it
-    receives on to its neighbours, in equal parts; without neighbours it passes nothing. Steps go on until no host
-    receives more than ``tolerance``, and each is stored, so a lost executor costs one step at most.
+    receives on to its neighbours, in equal parts; without neighbours it passes nothing. Steps go on until all later
+    ones together could add no more than ``tolerance`` to the scores, since what is spread thinly now may gather in
+    one host again. Each step is stored, so a lost executor costs one at most.
     """
+    if not (0 < damping < 1 and tolerance > 0):
+        raise ValueError("damping lies between 0 and 1, and tolerance is positive")
     both_ways = links.selectExpr(
         "inline(array(struct(true AS trusted, source AS host, target AS neighbour),"
         " struct(false AS trusted, target AS host, source AS neighbour)))"
@@ -89,8 +92,8 @@ def host_standing(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tol
     degrees = materialize(edges.groupBy("trusted", "host").agg(*named(degree="count(*)")), "host-degrees")
     starts = seeds.select("trusted", "host").dropna().distinct().withColumn("mass", F.lit(1.0))
     waves = [materialize(starts, "host-wave")]
-    largest = 1.0
-    while largest > tolerance:
+    moving = float("inf")
+    while moving * damping / (1 - damping) > tolerance:
         shares = waves[-1].join(degrees, ["trusted", "host"])
         shares = shares.selectExpr("trusted", "host", f"mass * {damping} / degree AS share")
         received = (
@@ -99,9 +102,9 @@ def host_standing(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tol
             .groupBy("trusted", F.col("neighbour").alias("host"))
             .agg(*named(mass="sum(share)"))
         )
-        wave, figures = observed(received, largest="max(mass)")
+        wave, figures = observed(received, moving="sum(mass)")
         waves.append(materialize(wave, "host-wave"))
-        largest = figures.get["largest"] or 0.0
+        moving = figures.get["moving"] or 0.0
     totals = named(trust="sum(if(trusted, mass, 0))", distrust="sum(if(trusted, 0, mass))")
     return reduce(DataFrame.union, waves).groupBy("host").agg(*totals)
 

@@ -66,5 +66,12 @@ def test_standing_solves_the_pagerank_equations(spark):
         assert np.allclose(found[:, seed], exact, atol=0.002)
 
 
+def test_distrust_gathers_again_behind_a_farm_of_thinly_blamed_hosts(spark):
+    edges = [edge for number in range(500) for edge in (("owner", f"farm{number}"), (f"farm{number}", "bad"))]
+    links = small_frame(spark, edges, "source STRING, target STRING")
+    standing = host_standing(links, small_frame(spark, [("bad", False)], "host STRING, trusted BOOLEAN"))
+    assert_rows(standing.where("host IN ('farm0', 'owner')"), [("farm0", 0.0, 0.85 / 500), ("owner", 0.0, 0.85**2)])
+
+
 def test_no_pages_give_no_verdicts(spark):
     assert judge_urls(small_frame(spark, [], PAGES), []).collect() == []
