@@ -62,7 +62,8 @@ def nearest_neighbours(
     Returns:
         ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product in double precision.
     """
-    vectors, queries = (materialize(_usable(rows), "vectors") for rows in (embeddings, queries))
+    vectors = materialize(_collapse_copies(_usable(embeddings), count), "vectors")
+    queries = materialize(_usable(queries), "queries")
     norm = "aggregate(embedding, 0D, (norm, component) -> hypot(norm, component))"
     size, width, longest = vectors.selectExpr("count(*)", "max(size(embedding))", f"max({norm})").first()
     width = max(width or 1, queries.selectExpr("max(size(embedding))").first()[0] or 1)
@@ -85,6 +86,16 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(f"vec_id IS NOT NULL AND {USABLE}").selectExpr("bigint(vec_id) AS id", "embedding")
 
 
+def _collapse_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """Let the ``count + 1`` smallest ids of equal vectors stand for them all, which changes no result.
+
+    Copies tie and the smaller id wins, so those fill any list, even if one is the query's own. Spark applies the rank
+    limit before the shuffle, so a group of any size sends only that many ids from each task.
+    """
+    place = "dense_rank() OVER (PARTITION BY embedding ORDER BY id) AS place"
+    return vectors.selectExpr("*", place).where(f"place <= {count + 1}").drop("place")
+
+
 def _tuned(tables: HashTables, vectors: DataFrame, queries: DataFrame, count: int, search: Search) -> HashTables:
     sample = queries.orderBy(F.xxhash64("id", "embedding")).limit(search.sample_queries).toArrow()
     ids, matrix = sample["id"].to_numpy(), as_matrix(sample["embedding"], tables.width)

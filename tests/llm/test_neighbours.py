@@ -44,6 +44,13 @@ def test_among_very_many_copies_the_smallest_ids_win(embeddings):
     assert_rows(found.drop("score"), expected)
 
 
+def test_repeated_rows_among_copies_take_one_place(embeddings):
+    rows = [(vec_id, [2.0, 1.0], 0) for vec_id in (0, 0, 0, 1, 1, *range(2, 200))] + [(200, [1.0, 0.0], 0)]
+    table = embeddings(rows)
+    found = nearest_neighbours(table, table.where("vec_id IN (0, 150)"), 2)
+    assert_rows(found, [(0, 1, 1, 5.0), (0, 2, 2, 5.0), (150, 1, 0, 5.0), (150, 2, 1, 5.0)])
+
+
 def test_a_small_table_gives_all_its_usable_vectors(embeddings):
     vectors = [[1.0, 0.0], [-2.0], [0.0, 1.0], None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf")]]
     rows = [(vec_id, vector, None) for vec_id, vector in enumerate(vectors)]
