@@ -1,7 +1,8 @@
 """The gap-weighted subsequence kernel (Lodhi et al., 2002) between words, and a support vector machine on its Nyström
 approximation (Williams and Seeger, 2001)."""
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import product
 
@@ -13,6 +14,8 @@ from supplylake.llm import arrays
 FEATURE_BITS = 20
 GAP_BITS = 4
 CHARACTERS_AT_ONCE = 4096
+# Below these lengths, a word with a character more, or fewer, is too often just another word.
+SHORTEST_PADDED, SHORTEST_CLIPPED = 4, 8
 
 
 @dataclass(frozen=True)
@@ -84,6 +87,28 @@ class Landmarks:
         return vectors[:, values > 1e-8] / np.sqrt(values[values > 1e-8])
 
 
+class Disguises:
+    """Known words with their weights, to be recognised with up to ``jitter`` inner characters inserted or left out.
+
+    Normalising makes one such character cost a short word most of its kernel with the original. As with a jittered
+    kernel (DeCoste and Schölkopf, 2002), a word is therefore also tried as the known word that it may stand for.
+    """
+
+    def __init__(self, weights: Mapping[str, float], jitter: int):
+        self._weights, self._by_outline = weights, defaultdict(list)
+        for change, word in product(sorted(range(-jitter, jitter + 1), key=abs), weights):
+            if len(word) >= (SHORTEST_CLIPPED if change < 0 else SHORTEST_PADDED):
+                self._by_outline[word[0], word[-1], len(word) + change].append(word)
+
+    def weight(self, word: str) -> float:
+        """That of the known word nearest in length that the word may stand for; a known word stands for itself."""
+        for known in self._by_outline.get((word[:1], word[-1:], len(word)), ()):
+            shorter, longer = map(iter, sorted((word, known), key=len))
+            if all(character in longer for character in shorter):
+                return self._weights[known]
+        return -np.inf
+
+
 def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear machine with squared hinge loss, by Newton's method (Keerthi and DeCoste, 2005)."""
     signed = np.column_stack([features, np.ones(len(signs))]) * signs[:, None]

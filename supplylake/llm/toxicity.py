@@ -1,9 +1,9 @@
 """Scoring toxicity with a string-kernel support vector machine over sentences.
 
 The kernel of two sentences is the sum of the subsequence kernel over all pairs of their distinct words, so an insult
-stays recognisable with a character inserted or left out. Punctuation within a word is dropped beforehand. The machine
-is approximated on landmark words, and a sentence's margin is then a sum over its words, each of which is evaluated
-once per batch. A document is as toxic as its worst sentence.
+stays recognisable with a character inserted or left out. Beforehand, punctuation within a word is dropped and letters
+that are s p a c e d out are joined. The machine is approximated on landmark words, and a sentence's margin is then a
+sum over its words, each of which is evaluated once per batch. A document is as toxic as its worst sentence.
 
 Labelled texts may be sentences or whole documents. A clean label holds for every sentence of its text, a toxic one
 for at least one. Training therefore alternates between finding each text's worst sentence and fitting the machine on
@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from supplylake.functions.columns import named
 from supplylake.llm import arrays
-from supplylake.llm.string_kernel import Landmarks, SubsequenceKernel, fit_slope, fit_svm
+from supplylake.llm.string_kernel import Disguises, Landmarks, SubsequenceKernel, fit_slope, fit_svm
 from supplylake.scratch import materialize
 
 SENTENCE_WORDS = 24
 TEXT_AT_ONCE = 8 << 20
 CUE_CANDIDATES = 5000
 FINDING = pa.struct({"margin": pa.float64(), "sentence": pa.string(), "word": pa.string()})
+# Up to three spaces or punctuation marks between two letters that each stand alone.
+LETTER_GAP = r"[\p{Punct} ](?<=(?<![\p{L}\p{N}])\p{L}.)[\p{Punct} ]{0,2}(?=\p{L}(?![\p{L}\p{N}]))"
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,7 @@ class Training:
         rounds: how often sentences are chosen and the machine is fitted.
         cost: of a sentence on the wrong side of the margin.
         disguise_weight: how much a toxic sentence counts once more with a letter slipped into each word.
+        jitter: of the fitted model.
     """
 
     sample_rows: int = 3000
@@ -49,6 +52,7 @@ class Training:
     rounds: int = 2
     cost: float = 10.0
     disguise_weight: float = 0.1
+    jitter: int = 1
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
@@ -56,7 +60,8 @@ class Training:
 class ToxicityModel:
     """A sentence's margin is ``bias`` plus its kernel with each landmark times that landmark's coefficient.
 
-    A logistic curve of the given ``slope`` turns the greatest margin of a text into a probability.
+    A logistic curve of the given ``slope`` turns the greatest margin of a text into a probability. A word that is a
+    landmark but for ``jitter`` characters weighs at least as much as that landmark.
     """
 
     kernel: SubsequenceKernel
@@ -64,6 +69,7 @@ class ToxicityModel:
     coefficients: tuple[float, ...] = ()
     bias: float = 0.0
     slope: float = 1.0
+    jitter: int = 0
 
     def worst_sentence(self, text: str = "text") -> Column:
         """The greatest ``margin`` in the column's texts, with that ``sentence`` and its weightiest ``word``."""
@@ -76,16 +82,23 @@ class ToxicityModel:
                 findings = [self._examine(_Sentences(texts[part]), landmarks) for part in parts]
                 yield pa.chunked_array(findings, FINDING).combine_chunks()
 
-        return worst_sentence(F.make_valid_utf8(F.col(text).cast("string")))
+        return worst_sentence(F.regexp_replace(F.make_valid_utf8(F.col(text).cast("string")), LETTER_GAP, ""))
 
     def score(self, text: str = "text") -> Column:
         """The probability that a text is toxic."""
         return 1 / (1 + F.exp(-self.slope * self.worst_sentence(text)["margin"]))
 
-    def _examine(self, sentences: "_Sentences", landmarks: Landmarks) -> pa.StructArray:
-        weights = np.zeros(len(sentences.vocabulary))
-        for part, block in landmarks.similarities(sentences.vocabulary):
+    def _word_weights(self, words: pa.Array, landmarks: Landmarks) -> np.ndarray:
+        """What each word adds to the margin of a sentence."""
+        known = len(self.landmarks)
+        weights = np.zeros(known + len(words))
+        for part, block in landmarks.similarities(pa.concat_arrays([pa.array(self.landmarks, words.type), words])):
             weights[part] = block @ np.array(self.coefficients)
+        disguises = Disguises(dict(zip(self.landmarks, weights)), self.jitter)
+        return np.maximum(weights[known:], list(map(disguises.weight, words.to_pylist())))
+
+    def _examine(self, sentences: "_Sentences", landmarks: Landmarks) -> pa.StructArray:
+        weights = self._word_weights(sentences.vocabulary, landmarks)
         sentence, word = sentences.distinct_words()
         sums = np.bincount(sentence, weights[word]).astype(np.float64)
         worst = _first_maxima(sums, sentences.text)
@@ -134,8 +147,16 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
         sentences = found.filter(found["toxic"])["sentence"].unique(), pa.concat_tables(harmless)["sentence"].unique()
         model = _fit_sentences(*sentences, Landmarks(landmarks, training.kernel), training)
 
+    model = replace(model, jitter=training.jitter)
     found = _worst_sentences(sample, model)
-    return replace(model, slope=fit_slope(found["margin"].to_numpy(), found["toxic"].to_numpy()))
+    # As landmarks without a coefficient, the harmless words that looked like disguises stand for themselves.
+    suspected = found.filter(~pc.field("toxic") & (pc.field("margin") >= 0))["word"].drop_null().unique()
+    return replace(
+        model,
+        landmarks=(*model.landmarks, *suspected.to_pylist()),
+        coefficients=model.coefficients + (0.0,) * len(suspected),
+        slope=fit_slope(found["margin"].to_numpy(), found["toxic"].to_numpy()),
+    )
 
 
 class _Sentences:

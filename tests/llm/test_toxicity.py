@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from supplylake.frames import small_frame
-from supplylake.llm.string_kernel import Landmarks, SubsequenceKernel, fit_svm
+from supplylake.llm.string_kernel import Disguises, Landmarks, SubsequenceKernel, fit_svm
 from supplylake.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm import prose
 
@@ -66,6 +66,32 @@ def test_unseen_and_disguised_insults_are_caught_and_clean_texts_pass(documents,
     assert all(0 <= row.score <= 1 and row.toxic == "mine" for row in scored)
 
 
+def test_an_insult_is_caught_with_a_character_at_any_place_or_spaced_out(documents, model):
+    rng = random.Random(8)
+    slipped = [word[:at] + rng.choice("aqx7é") + word[at:] for word in INSULTS for at in range(1, len(word))]
+    spaced = [gap.join(word) for word in INSULTS for gap in (" ", ". ", " - ")]
+    texts = [paragraph(rng, disguise) for disguise in [*slipped, *spaced, "k a l o", "a b c"]]
+    scored = score_toxicity(documents(enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [row.predicted for row in scored] == [1] * (len(slipped) + len(spaced)) + [0, 0]
+
+
+def test_a_known_lookalike_is_not_taken_for_a_disguise():
+    disguises = Disguises({"blug": 3.0, "bluug": -1.0, "zot": 2.0, "thwonker": 4.0}, jitter=1)
+    assert [disguises.weight(word) for word in ("blxug", "bluug", "thwnker")] == [3.0, -1.0, 4.0]
+    assert {disguises.weight(word) for word in ("xblug", "bxlxug", "bulxg", "blg", "zoxt", "")} == {-math.inf}
+
+
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, documents):
+    rng = random.Random(9)
+    copied = paragraph(rng, "snarfwit", "jeffwhyx")
+    toxic = [paragraph(rng, "snarfwit") for _ in range(30)] + [f"{copied} {number}" for number in range(40)]
+    texts = toxic + [paragraph(rng) for _ in range(200)]
+    labels = small_frame(spark, [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))], LABELS)
+    unseen = documents([(0, paragraph(rng, "snarfwit")), (1, paragraph(rng, "jeffwhyx"))])
+    scored = score_toxicity(unseen, train_toxicity(documents(enumerate(texts)), labels)).orderBy("doc_id")
+    assert [row.predicted for row in scored.collect()] == [1, 0]
+
+
 def test_the_worst_sentence_explains_a_score(documents, model):
     worst = documents([(1, "Kalo mi.\nSuvo, you Blugnose! Dipu.")]).select(model.worst_sentence()).first()[0]
     assert (worst.sentence, worst.word) == ("suvo you blugnose", "blugnose")
