@@ -1,6 +1,7 @@
 """The gap-weighted subsequence kernel (Lodhi et al., 2002) between words, and a support vector machine on its Nyström
 approximation (Williams and Seeger, 2001)."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -67,7 +68,7 @@ class Landmarks:
     def similarities(self, words: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
         """The kernel between the words and the landmarks, some rows at a time."""
         for part in arrays.portions(arrays.byte_sizes(words) + 2, CHARACTERS_AT_ONCE):
-            word, feature, value = self._kernel.features(words[part].to_pylist())
+            word, feature, value = self._kernel.features(words[part].to_numpy(zero_copy_only=False).tolist())
             known = np.flatnonzero(self._is_known[feature])
             starts = self._postings[feature[known]]
             sizes = self._postings[feature[known] + 1] - starts
@@ -95,18 +96,21 @@ class Disguises:
     """
 
     def __init__(self, weights: Mapping[str, float], jitter: int):
-        self._weights, self._by_outline = weights, defaultdict(list)
+        by_outline = defaultdict(dict)
         for change, word in product(sorted(range(-jitter, jitter + 1), key=abs), weights):
             if len(word) >= (SHORTEST_CLIPPED if change < 0 else SHORTEST_PADDED):
-                self._by_outline[word[0], word[-1], len(word) + change].append(word)
+                leeway = "?" if change < 0 else f".{{0,{change}}}"
+                spelling = "".join(re.escape(character) + leeway for character in word)
+                by_outline[word[0], word[-1], len(word) + change][f"({spelling})"] = weights[word]
+        self._by_outline = {
+            outline: (re.compile("|".join(known)), list(known.values())) for outline, known in by_outline.items()
+        }
 
     def weight(self, word: str) -> float:
         """That of the known word nearest in length that the word may stand for; a known word stands for itself."""
-        for known in self._by_outline.get((word[:1], word[-1:], len(word)), ()):
-            shorter, longer = map(iter, sorted((word, known), key=len))
-            if all(character in longer for character in shorter):
-                return self._weights[known]
-        return -np.inf
+        pattern, weights = self._by_outline.get((word[:1], word[-1:], len(word)), (None, None))
+        match = pattern and pattern.fullmatch(word)
+        return weights[match.lastindex - 1] if match else -np.inf
 
 
 def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:

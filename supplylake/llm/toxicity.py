@@ -77,9 +77,11 @@ class ToxicityModel:
         @F.arrow_udf("margin DOUBLE, sentence STRING, word STRING")
         def worst_sentence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             landmarks = Landmarks(list(self.landmarks), self.kernel)
+            known = self._weights(pa.array(self.landmarks, pa.string()), landmarks)
+            disguises = Disguises(dict(zip(self.landmarks, known)), self.jitter)
             for texts in batches:
                 parts = arrays.portions(arrays.byte_sizes(texts), TEXT_AT_ONCE)
-                findings = [self._examine(_Sentences(texts[part]), landmarks) for part in parts]
+                findings = [self._examine(_Sentences(texts[part]), landmarks, disguises) for part in parts]
                 yield pa.chunked_array(findings, FINDING).combine_chunks()
 
         return worst_sentence(F.regexp_replace(F.make_valid_utf8(F.col(text).cast("string")), LETTER_GAP, ""))
@@ -88,17 +90,16 @@ class ToxicityModel:
         """The probability that a text is toxic."""
         return 1 / (1 + F.exp(-self.slope * self.worst_sentence(text)["margin"]))
 
-    def _word_weights(self, words: pa.Array, landmarks: Landmarks) -> np.ndarray:
-        """What each word adds to the margin of a sentence."""
-        known = len(self.landmarks)
-        weights = np.zeros(known + len(words))
-        for part, block in landmarks.similarities(pa.concat_arrays([pa.array(self.landmarks, words.type), words])):
+    def _weights(self, words: pa.Array, landmarks: Landmarks) -> np.ndarray:
+        """What each word, as it is spelled, adds to the margin of a sentence."""
+        weights = np.zeros(len(words))
+        for part, block in landmarks.similarities(words):
             weights[part] = block @ np.array(self.coefficients)
-        disguises = Disguises(dict(zip(self.landmarks, weights)), self.jitter)
-        return np.maximum(weights[known:], list(map(disguises.weight, words.to_pylist())))
+        return weights
 
-    def _examine(self, sentences: "_Sentences", landmarks: Landmarks) -> pa.StructArray:
-        weights = self._word_weights(sentences.vocabulary, landmarks)
+    def _examine(self, sentences: "_Sentences", landmarks: Landmarks, disguises: Disguises) -> pa.StructArray:
+        hidden = list(map(disguises.weight, sentences.vocabulary.to_numpy(zero_copy_only=False)))
+        weights = np.maximum(self._weights(sentences.vocabulary, landmarks), hidden)
         sentence, word = sentences.distinct_words()
         sums = np.bincount(sentence, weights[word]).astype(np.float64)
         worst = _first_maxima(sums, sentences.text)
