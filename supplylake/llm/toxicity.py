@@ -3,7 +3,7 @@
 The kernel of two sentences is the sum of the subsequence kernel over all pairs of their distinct words, so an insult
 stays recognisable with a character inserted or left out. Beforehand, punctuation within a word is dropped and letters
 that are s p a c e d out are joined. The machine is approximated on landmark words, and a sentence's margin is then a
-sum over its words, each of which is evaluated once per batch. A document is as toxic as its worst sentence.
+sum over its words, each of which is evaluated once per task. A document is as toxic as its worst sentence.
 
 Labelled texts may be sentences or whole documents. A clean label holds for every sentence of its text, a toxic one
 for at least one. Training therefore alternates between finding each text's worst sentence and fitting the machine on
@@ -26,6 +26,7 @@ from supplylake.scratch import materialize
 
 SENTENCE_WORDS = 24
 TEXT_AT_ONCE = 8 << 20
+REMEMBERED_BYTES = 12 << 20
 CUE_CANDIDATES = 5000
 FINDING = pa.struct({"margin": pa.float64(), "sentence": pa.string(), "word": pa.string()})
 # Up to three spaces or punctuation marks between two letters that each stand alone.
@@ -76,12 +77,10 @@ class ToxicityModel:
 
         @F.arrow_udf("margin DOUBLE, sentence STRING, word STRING")
         def worst_sentence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            landmarks = Landmarks(list(self.landmarks), self.kernel)
-            known = self._weights(pa.array(self.landmarks, pa.string()), landmarks)
-            disguises = Disguises(dict(zip(self.landmarks, known)), self.jitter)
+            weights = WordWeights(self)
             for texts in batches:
                 parts = arrays.portions(arrays.byte_sizes(texts), TEXT_AT_ONCE)
-                findings = [self._examine(_Sentences(texts[part]), landmarks, disguises) for part in parts]
+                findings = [self._examine(_Sentences(texts[part]), weights) for part in parts]
                 yield pa.chunked_array(findings, FINDING).combine_chunks()
 
         return worst_sentence(F.regexp_replace(F.make_valid_utf8(F.col(text).cast("string")), LETTER_GAP, ""))
@@ -90,16 +89,8 @@ class ToxicityModel:
         """The probability that a text is toxic."""
         return 1 / (1 + F.exp(-self.slope * self.worst_sentence(text)["margin"]))
 
-    def _weights(self, words: pa.Array, landmarks: Landmarks) -> np.ndarray:
-        """What each word, as it is spelled, adds to the margin of a sentence."""
-        weights = np.zeros(len(words))
-        for part, block in landmarks.similarities(words):
-            weights[part] = block @ np.array(self.coefficients)
-        return weights
-
-    def _examine(self, sentences: "_Sentences", landmarks: Landmarks, disguises: Disguises) -> pa.StructArray:
-        hidden = list(map(disguises.weight, sentences.vocabulary.to_numpy(zero_copy_only=False)))
-        weights = np.maximum(self._weights(sentences.vocabulary, landmarks), hidden)
+    def _examine(self, sentences: "_Sentences", word_weights: "WordWeights") -> pa.StructArray:
+        weights = word_weights.of(sentences.vocabulary)
         sentence, word = sentences.distinct_words()
         sums = np.bincount(sentence, weights[word]).astype(np.float64)
         worst = _first_maxima(sums, sentences.text)
@@ -116,6 +107,43 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([margins, joined.take(rows), weightiest.take(rows)], fields=FINDING)
 
 
+class WordWeights:
+    """What words add to the margin of a sentence, as they are spelled or as the landmark that they disguise.
+
+    A task meets the same words again and again, so it remembers the first ``memory`` bytes of them, which include the
+    frequent ones. Later words are evaluated whenever they come.
+    """
+
+    def __init__(self, model: ToxicityModel, memory: int = REMEMBERED_BYTES):
+        self._landmarks = Landmarks(list(model.landmarks), model.kernel)
+        self._coefficients = np.array(model.coefficients)
+        own = self._as_spelled(pa.array(model.landmarks, pa.string()))
+        self._disguises = Disguises(dict(zip(model.landmarks, own)), model.jitter)
+        self._memory, self._words, self._weights = memory, pa.array([], pa.string()), np.zeros(0)
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        """The weight of each of the distinct ``words``."""
+        words = words.cast(pa.string())
+        places = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy()
+        is_new = places < 0
+        new = words.filter(is_new)
+        hidden = list(map(self._disguises.weight, new.to_numpy(zero_copy_only=False)))
+
+        weights = np.empty(len(words))
+        weights[is_new] = np.maximum(self._as_spelled(new), hidden)
+        weights[~is_new] = self._weights[places[~is_new]]
+        if self._words.nbytes < self._memory:
+            self._words = pa.concat_arrays([self._words, new])
+            self._weights = np.concatenate([self._weights, weights[is_new]])
+        return weights
+
+    def _as_spelled(self, words: pa.Array) -> np.ndarray:
+        weights = np.zeros(len(words))
+        for part, block in self._landmarks.similarities(words):
+            weights[part] = block @ self._coefficients
+        return weights
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add, or replace, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on), from each row's whole ``text`` alone.
 

@@ -11,7 +11,7 @@ import pytest
 
 from supplylake.frames import small_frame
 from supplylake.llm.string_kernel import Disguises, Landmarks, SubsequenceKernel, fit_svm
-from supplylake.llm.toxicity import score_toxicity, train_toxicity
+from supplylake.llm.toxicity import ToxicityModel, WordWeights, score_toxicity, train_toxicity
 from tests.llm import prose
 
 INSULTS = ("snarfwit", "blugnose", "quozzard", "thwonker")
@@ -81,6 +81,16 @@ def test_a_known_lookalike_is_not_taken_for_a_disguise():
     assert {disguises.weight(word) for word in ("xblug", "bxlxug", "bulxg", "blg", "zoxt", "")} == {-math.inf}
 
 
+@pytest.mark.parametrize("memory", [0, 100, 1 << 20])
+def test_remembering_words_changes_no_weight(memory):
+    model = ToxicityModel(SubsequenceKernel(), INSULTS, (1.0, 2.0, -1.0, 0.5), jitter=1)
+    rng, remembering = random.Random(10), WordWeights(model, memory)
+    vocabulary = sorted({*prose.words(rng, 60), *INSULTS, "snarfxwit", ""})
+    for size in (20, 0, 30, len(vocabulary), 5):
+        words = pa.array(rng.sample(vocabulary, size), pa.string())
+        assert np.allclose(remembering.of(words), WordWeights(model).of(words))
+
+
 def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, documents):
     rng = random.Random(9)
     copied = paragraph(rng, "snarfwit", "jeffwhyx")
