@@ -16,6 +16,9 @@ from supplylake.llm.toxicity import score_toxicity
 from supplylake.operators.joins import join_groups
 from supplylake.scratch import materialize
 
+# A row without an id borrows one from its text, from 2**62 up, so that it yields to its copies that have one.
+ID_OR_STAND_IN = f"coalesce(bigint(doc_id), {2**62}L + shiftrightunsigned(xxhash64(text), 2))"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the folder's labels and drop what the model rejects. Without labels, nothing is."""
@@ -37,10 +40,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near duplicates.
 
-    Of rows with one id, one stays; rows without an id go. Texts without words are duplicates of nothing.
+    Of rows with one id, one stays. Rows without an id are told apart by their text and rank last in their class.
+    Texts without words are duplicates of nothing.
     """
-    kept = near_duplicate_classes(docs).where("kept").select("doc_id")
-    rows = packed(docs, doc_id="doc_id").join(kept, "doc_id", "left_semi")
+    classes = near_duplicate_classes(docs.selectExpr(f"{ID_OR_STAND_IN} AS doc_id", "text"))
+    rows = packed(docs, doc_id=ID_OR_STAND_IN).join(classes.where("kept"), "doc_id", "left_semi")
     place = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY xxhash64(original.text))")
     return unpacked(rows.withColumn("place", place).where("place = 1"))
 
