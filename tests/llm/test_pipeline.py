@@ -41,12 +41,20 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert lost(given, harmless) == set(range(0, 100, 5))
     assert lost(harmless, unrepeated) == {101}
     assert [(row.text, row.n_chars) for row in unrepeated if row.doc_id == 102] == [("kalo mi", 7)]
-    assert lost(unrepeated, distinct) == {4, 103, None}
+    assert lost(unrepeated, distinct) == {4, 103}
     assert set(mixed) <= set(distinct) and set(Counter(mixed).values()) == {1, 2}
     assert all(value == "mine" for row in mixed for value in row[4:])
     decoded = decode_pieces(results[-1], piece_model_path()).select("doc_id", "text").collect()
     assert Counter(map(tuple, decoded)) == Counter(row[:2] for row in mixed)
 
 
+def test_a_document_without_an_id_goes_only_as_a_duplicate(spark, documents, tmp_path):
+    rng = random.Random(16)
+    named, alone, twice = (prose.text(rng, 120) for _ in range(3))
+    rows = [(7, named), (None, f"{named} suvo"), (None, alone), (None, twice), (None, twice)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(rows), str(tmp_path)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(7, named), (None, alone), (None, twice)])
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
