@@ -2,7 +2,8 @@
 
 A window is the shortest run, from some line on, that is long enough to count as a repeat. Its line with the least
 hash is a fingerprint. Equal windows choose the same line, so every repeat is guaranteed to share a fingerprint with
-its original, and neighbouring windows mostly choose the same one, so few are stored.
+its original, and neighbouring windows mostly choose the same one, so few are stored. Footers, menus and licence lines
+are mostly too short for that, so every line is also counted, and one that many documents hold is a window of its own.
 
 Positions that share a fingerprint are extended backwards and forwards to the runs around it. They are matched by
 grouping on those extensions, not pair by pair, so a line in a third of all documents costs no more than any other.
@@ -19,9 +20,13 @@ from supplylake.scratch import materialize
 DOCUMENT = "struct(doc_id, xxhash64(text) AS digest)"
 
 
-def remove_repeated_lines(documents: DataFrame, run_lines: int = 3, run_bytes: int = 200) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, run_lines: int = 3, run_bytes: int = 200, common_documents: int = 10
+) -> DataFrame:
     """Delete every run of at least ``run_lines`` lines, or ``run_bytes`` bytes, that also starts earlier.
 
+    A line that at least ``common_documents`` documents hold is a run by itself, however short: its first copy stays.
+
     Earlier means in a document with a smaller ``doc_id``, null first, or further up in the same one. Runs are judged
     on the input. Lines end at line feeds and are compared, by 64-bit hashes, without the spaces, tabs and carriage
     returns around them. Blank lines are skipped, and go only from the inside of a deleted run.
@@ -35,11 +40,12 @@ def remove_repeated_lines(documents: DataFrame, run_lines: int = 3, run_bytes: i
     """
     if run_lines < 1:
         raise ValueError("a run has at least one line")
-    positions = materialize(_fingerprints(documents, run_lines, run_bytes), "line-fingerprints")
+    hashed = materialize(_hashed_lines(documents), "line-hashes")
+    positions = materialize(_fingerprints(hashed, run_lines, run_bytes), "line-fingerprints")
     shared = positions.groupBy("fingerprint").agg(*named(holders="count(*)")).where("holders > 1")
     matched = lookup(positions, shared, ["fingerprint"], spread_by="document, chosen").where("holders IS NOT NULL")
 
-    runs = materialize(_extended(matched, run_lines), "line-runs")
+    runs = materialize(_extended(matched, run_lines).unionByName(_common_lines(hashed, common_documents)), "line-runs")
     originals = runs.groupBy("fingerprint", "extension").agg(*named(earliest="min(struct(document, first))"))
     doomed = (
         lookup(runs, originals, ["fingerprint", "extension"], spread_by="document, first")
@@ -59,12 +65,30 @@ def remove_repeated_lines(documents: DataFrame, run_lines: int = 3, run_bytes: i
     )
 
 
-def _fingerprints(documents: DataFrame, run_lines: int, run_bytes: int) -> DataFrame:
-    """One row per line that some window has ``chosen``, with the lines ``around`` it that such a window can hold."""
+def _hashed_lines(documents: DataFrame) -> DataFrame:
+    """Each ``document`` with the ``hash``, ``number`` and ``bytes`` of its ``lines`` that are not blank."""
     trimmed = r"transform(split(string(text), '\n'), line -> btrim(line, ' \t\r'))"
     hashed = "(line, number) -> named_struct('hash', xxhash64(line), 'number', number, 'bytes', octet_length(line))"
     lines = f"filter(transform({trimmed}, {hashed}), line -> line.bytes > 0)"
+    return documents.select(*named(document=DOCUMENT, lines=lines))
+
+
+def _common_lines(hashed: DataFrame, common_documents: int) -> DataFrame:
+    """Every copy of a line that at least ``common_documents`` documents hold, as a run like those of ``_extended``."""
+    copies = hashed.selectExpr("document", "inline(lines)").selectExpr("document", "hash AS fingerprint", "number")
+    counted = copies.groupBy("fingerprint").agg(*named(holders="count(DISTINCT document)"))
+    common = materialize(counted.where(f"holders >= {common_documents}"), "common-lines")
+    return (
+        lookup(copies, common, ["fingerprint"], spread_by="document, number")
+        .where("holders IS NOT NULL")
+        .selectExpr(
+            "document", "fingerprint", "xxhash64(array(fingerprint)) AS extension", "number AS first", "number AS last"
+        )
+    )
 
+
+def _fingerprints(hashed: DataFrame, run_lines: int, run_bytes: int) -> DataFrame:
+    """One row per line that some window has ``chosen``, with the lines ``around`` it that such a window can hold."""
     run_size = "aggregate(slice(lines, index + 1, width), 0L, (total, member) -> total + member.bytes)"
     long_enough = f"index + width <= size(lines) AND (width = {run_lines} OR {run_size} >= {run_bytes})"
     width = f"int(array_position(transform(sequence(1, {run_lines}), width -> {long_enough}), true))"
@@ -76,8 +100,7 @@ def _fingerprints(documents: DataFrame, run_lines: int, run_bytes: int) -> DataF
     around = f"slice(starts, index - {back} + 1, {back} + {run_lines})"
     position = f"named_struct('fingerprint', starts[index].hash, 'chosen', index, 'around', {around})"
     return (
-        documents.select(*named(document=DOCUMENT, lines=lines))
-        .select("document", *named(starts=f"transform(lines, (line, index) -> {measured})"))
+        hashed.select("document", *named(starts=f"transform(lines, (line, index) -> {measured})"))
         .selectExpr("document", f"inline(transform({minima}, index -> {position}))")
     )
 

@@ -1,6 +1,7 @@
 """Deleting repeated runs of lines, against a set of all runs."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -9,7 +10,9 @@ from tests.compare import assert_rows, physical_plan
 from tests.llm import prose
 
 
-def brute_force(rows, run_lines: int, run_bytes: int):
+def brute_force(rows, run_lines: int, run_bytes: int, common_documents: int = 10):
+    held = ({line.strip(" \t\r") for line in (text or "").split("\n")} for _, text in set(rows))
+    holders = Counter(line for lines in held for line in lines)
     seen = set()
     for doc_id, text in sorted(rows):
         lines = [] if text is None else text.split("\n")
@@ -18,22 +21,43 @@ def brute_force(rows, run_lines: int, run_bytes: int):
         for start in range(len(filled)):
             for stop in range(start + 1, min(start + run_lines, len(filled)) + 1):
                 run = tuple(line for _, line in filled[start:stop])
-                if len(run) >= run_lines or len("".join(run).encode()) >= run_bytes:
+                common = len(run) == 1 and holders[run[0]] >= common_documents
+                if common or len(run) >= run_lines or len("".join(run).encode()) >= run_bytes:
                     doomed.update(range(filled[start][0], filled[stop - 1][0] + 1) if run in seen else ())
                     seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in doomed)
         yield doc_id, None if text is None else kept, len(lines), len(doomed)
 
 
+@pytest.mark.parametrize("common_documents", [10, 10**9])
 @pytest.mark.parametrize(("run_lines", "run_bytes"), [(3, 200), (5, 10**9), (1, 1)])
-def test_winnowing_misses_no_run(documents, run_lines, run_bytes):
+def test_winnowing_misses_no_run(documents, run_lines, run_bytes, common_documents):
     rng = random.Random(5)
     lines = [prose.text(rng, count) for count in (1, 2, 3, 18, 18, 50)]
     lines += ["", " \t", f" {lines[0]}\r"]
     texts = ["\n".join(rng.choices(lines + prose.words(rng, 1), k=rng.randint(1, 14))) for _ in range(300)]
     texts += [None, "", "\n\n\n\n", "same\n" * 3000, "\n".join(prose.words(rng, 20_000))]
     rows = list(enumerate(texts))
-    assert_rows(remove_repeated_lines(documents(rows), run_lines, run_bytes), brute_force(rows, run_lines, run_bytes))
+    settings = run_lines, run_bytes, common_documents
+    assert_rows(remove_repeated_lines(documents(rows), *settings), brute_force(rows, *settings))
+
+
+# The footers are made up for the test.
+@pytest.mark.parametrize("footer", ["Printed by Kalomi and Sons, who retain all rights.", "Top", "Kalomi\nAbout us"])
+def test_a_short_footer_of_many_documents_stays_only_in_the_first(documents, footer):
+    rng = random.Random(6)
+    bodies = [prose.text(rng, 30) for _ in range(40)]
+    rows = [(doc_id, f"{body}\n{footer}") for doc_id, body in enumerate(bodies)]
+    cleaned = remove_repeated_lines(documents(rows))
+    assert_rows(cleaned.select("doc_id", "text"), [rows[0], *enumerate(bodies[1:], 1)])
+
+
+def test_a_line_is_common_by_its_documents_not_by_its_copies(documents):
+    nine = [(doc_id, f"rare\nbody {doc_id}\nrare") for doc_id in range(9)]
+    ten = [(None, "menu\nfirst\nmenu"), *((20, f"page {page}\n menu\r") for page in range(9))]
+    cleaned = remove_repeated_lines(documents(nine * 2 + ten))
+    expected = [*nine * 2, (None, "menu\nfirst"), *((20, f"page {page}") for page in range(9))]
+    assert_rows(cleaned.select("doc_id", "text"), expected)
 
 
 def test_a_run_need_not_be_shared_with_the_first_holder_of_its_lines(documents):
