@@ -13,7 +13,6 @@ from supplylake.llm.line_dedup import remove_repeated_lines
 from supplylake.llm.pieces import encode_pieces
 from supplylake.llm.rows import packed, unpacked
 from supplylake.llm.toxicity import score_toxicity
-from supplylake.operators.joins import join_groups
 from supplylake.scratch import materialize
 
 # A row without an id borrows one from its text, from 2**62 up, so that it yields to its copies that have one.
@@ -52,11 +51,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it: not at all, once or twice. Texts without words go.
 
-    Documents stay whole, so the one in which a source's target ends counts if at least half of it is taken.
+    Documents stay whole, so the one in which a source's target ends counts if at least half of it is taken. Rows
+    equal in id, source and text are one document.
     """
-    taken = jobs.mix_documents(docs).where("size > 0 AND taken * 2 >= size")
-    passes = taken.groupBy("doc_id", "source").agg(F.expr("int(max(round(taken / size))) AS passes"))
-    rows = join_groups(packed(docs, doc_id="doc_id", source="source"), passes, ["doc_id", "source"])
+    taken = jobs.mix_with_digests(docs).where("size > 0 AND taken * 2 >= size")
+    passes = taken.selectExpr("struct(doc_id, source, digest) AS document", "int(round(taken / size)) AS passes")
+    keyed = packed(docs, document=f"struct(doc_id, source, {jobs.TEXT_DIGEST} AS digest)")
+    rows = keyed.dropDuplicates(["document"]).join(passes, "document")
     return unpacked(rows.selectExpr("original", "explode(sequence(1, passes))"))
 
 

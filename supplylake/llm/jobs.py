@@ -32,6 +32,7 @@ URL_RULES = (
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2
+TEXT_DIGEST = "xxhash64(text)"
 
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -62,21 +63,27 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     """The words that the production mix takes of each document, beside its source's size and target.
 
     The sources, in code-point order with null last, take ``SOURCE_WEIGHTS`` in turn. They share ``MIX_SHARE`` of all
-    words, and none is repeated more than ``MAX_EPOCHS`` times. Rows equal in id, source and size are one document.
+    words, and none is repeated more than ``MAX_EPOCHS`` times. Rows equal in id, source and text are one document.
     """
-    sizes = materialize(documents.select("doc_id", "source", *named(size=word_count("text"))).distinct(), "sizes")
+    return mix_with_digests(documents).drop("digest")
+
+
+def mix_with_digests(documents: DataFrame) -> DataFrame:
+    """The rows of ``mix_documents`` and the ``digest`` of each text, which with id and source names the document."""
+    measured = documents.select("doc_id", "source", *named(digest=TEXT_DIGEST, size=word_count("text")))
+    sizes = materialize(measured.distinct(), "sizes")
     sources = sizes.groupBy("source").agg(*named(source_size="sum(size)", corpus="0", sources="1L"))
     weighted = running(sources, ["corpus"], ["source IS NULL", "source"], ["sources"]).selectExpr(
         "source", "source_size", f"array{SOURCE_WEIGHTS}[int((running_sources - 1) % {len(SOURCE_WEIGHTS)})] AS weight"
     )
     targets = materialize(source_targets(materialize(weighted, "weights"), MIX_SHARE, MAX_EPOCHS), "targets")
-    document = ["doc_id", "source", "size"]
-    taken = mix_sources(sizes, targets).groupBy(*document).agg(*named(taken="sum(taken)"))
+    document = ["doc_id", "source", "digest"]
+    taken = mix_sources(sizes, targets, extra_key=["digest"]).groupBy(*document).agg(*named(taken="sum(taken)"))
     # Wrapped in a struct, the null source matches itself.
     per_document = join_groups(sizes, taken, document, "left").selectExpr("*", "struct(source) AS origin")
     per_source = targets.selectExpr("struct(source) AS origin", "source_size", "target")
-    return salted_join(per_document, per_source, ["origin"], spread_by="doc_id", salts=64).selectExpr(
-        "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
+    return salted_join(per_document, per_source, ["origin"], spread_by="doc_id, digest", salts=64).selectExpr(
+        "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source", "digest"
     )
 
 

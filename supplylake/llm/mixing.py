@@ -8,6 +8,8 @@ Only built-in DataFrame operations are used, and every running total is taken ov
 source nor a great number of sources ends up in one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,15 +48,18 @@ def source_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFra
     return limits.select("source", "source_size", F.least("most", F.col("weight") * level).alias("target"))
 
 
-def mix_sources(documents: DataFrame, targets: DataFrame, block_size: int = 2048, seed: int = 0) -> DataFrame:
+def mix_sources(
+    documents: DataFrame, targets: DataFrame, block_size: int = 2048, seed: int = 0, extra_key: Sequence[str] = ()
+) -> DataFrame:
     """Schedule rows of (``doc_id``, ``source``, ``size``) so that each source supplies its target, rounded.
 
     ``targets`` is a result of ``source_targets``. A source repeats a document only after all others had their turn,
     in a new order each epoch. The points give a source its blocks to within two or three; a slot too many stays
     empty, and blocks left over follow the last slot. The same ``seed`` gives the same schedule.
 
-    A null source is a source and a null id an id. Documents of null or zero size are not taken, repeated rows are
-    documents of their own, and other columns are ignored.
+    A null source is a source and a null id an id. Documents of null or zero size are not taken, and repeated rows are
+    documents of their own. The columns of ``extra_key`` tell apart documents with a null or shared id and are returned
+    after it; other columns are ignored.
 
     Returns:
         One row per document and block it reaches into: ``slot``, ``slot_offset``, ``source``, ``doc_id``, ``size``,
@@ -78,12 +83,13 @@ def mix_sources(documents: DataFrame, targets: DataFrame, block_size: int = 2048
     )
     placed = join_groups(blocks, _ranked_slots(shares, slots), ["source", "block"], "left")
     return (
-        join_groups(_shuffled_pieces(documents, epochs, block_size, seed), placed, ["source", "block"])
+        join_groups(_shuffled_pieces(documents, epochs, block_size, seed, extra_key), placed, ["source", "block"])
         .selectExpr(
             "coalesce(slot, spare_slot) AS slot",
             f"piece_start - block * {block_size} AS slot_offset",
             "source",
             "doc_id",
+            *extra_key,
             "size",
             "epoch",
             "piece_start - (running_size - size) AS first",
@@ -117,12 +123,17 @@ def _ranked_slots(shares: DataFrame, slots: int) -> DataFrame:
     return running(drawn, ["source"], ["slot"], ["draws"]).selectExpr("source", "running_draws - 1 AS block", "slot")
 
 
-def _shuffled_pieces(documents: DataFrame, epochs: int, block_size: int, seed: int) -> DataFrame:
+def _shuffled_pieces(
+    documents: DataFrame, epochs: int, block_size: int, seed: int, extra_key: Sequence[str]
+) -> DataFrame:
     """Each document of each epoch, laid out in its source's stream, once for every block that it reaches into."""
     passes = documents.where("size > 0").selectExpr(
-        "doc_id", "source", "bigint(size) AS size", f"explode(sequence(0, {epochs - 1})) AS epoch"
+        "doc_id", *extra_key, "source", "bigint(size) AS size", f"explode(sequence(0, {epochs - 1})) AS epoch"
     )
-    laid_out = running(passes, ["source"], ["epoch", f"xxhash64({seed}L, epoch, doc_id)", "doc_id", "size"], ["size"])
+    # The id draws a document's place. The whole key does so where there is no id, and among those that share one.
+    by_id, by_key = (f"xxhash64({seed}L, epoch, {', '.join(key)})" for key in (["doc_id"], ["doc_id", *extra_key]))
+    order = ["epoch", f"if(doc_id IS NULL, {by_key}, {by_id})", by_key, "doc_id", "size", *extra_key]
+    laid_out = running(passes, ["source"], order, ["size"])
     spanned = f"sequence((running_size - size) DIV {block_size}, (running_size - 1) DIV {block_size})"
     return laid_out.selectExpr("*", f"explode({spanned}) AS block").selectExpr(
         "*", f"greatest(running_size - size, block * {block_size}) AS piece_start"

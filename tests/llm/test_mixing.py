@@ -58,5 +58,12 @@ def test_the_production_mix_of_odd_documents(spark):
     assert "Python" not in physical_plan(mixed)
 
 
+def test_texts_of_one_size_without_an_id_of_their_own_all_count(spark):
+    rows = [(doc_id, "a", text) for doc_id in (None, 7) for text in ("ka lo", "mi ren", "su vo")]
+    mixed = mix_documents(small_frame(spark, rows + rows[2:4], DOCUMENTS)).collect()
+    assert Counter(row[:4] for row in mixed) == {(None, 2, 12, 18.0): 3, (7, 2, 12, 18.0): 3}
+    assert sorted(row.taken for row in mixed) == [2, 2, 2, 4, 4, 4]
+
+
 def test_no_documents_give_no_mix(spark):
     assert mix_documents(small_frame(spark, [], DOCUMENTS)).collect() == []

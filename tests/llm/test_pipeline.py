@@ -56,5 +56,12 @@ def test_a_document_without_an_id_goes_only_as_a_duplicate(spark, documents, tmp
     assert Counter(map(tuple, kept)) == Counter([(7, named), (None, alone), (None, twice)])
 
 
+def test_documents_without_an_id_of_their_own_get_their_own_passes(spark, tmp_path):
+    rows = [(doc_id, f"kalo {page}", "a", 6) for doc_id in (None, 7) for page in range(10)]
+    mixed = corpus_pipeline.mix_to_weights(spark, small_frame(spark, rows + rows[9:11], DOCUMENTS), str(tmp_path))
+    passes = Counter(map(tuple, mixed.collect()))
+    assert set(passes) == set(rows) and Counter(passes.values()) == {1: 10, 2: 10}
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
