@@ -1,6 +1,7 @@
 """Keeping bronze from growing with every resent snapshot."""
 
 from collections import Counter
+from collections.abc import Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,24 @@ from pyspark.sql import functions as F
 
 from supplylake.catalog import SOURCES, Source
 from supplylake.frames import concurrently, small_frame
+from supplylake.functions.columns import named
 from supplylake.operators.envelope import ENVELOPE, ENVELOPE_SCHEMA, keyed, typed
 from supplylake.operators.versions import greatest_per_key, version_order
 from supplylake.plans.ingest import import_history
 from supplylake.scratch import materialize
+from supplylake.sources.dated import overwrite_folders
 from supplylake.sources.lake import Lake, open_tables
 from supplylake.sources.run_log import Run
 
 ACCOUNT_SCHEMA = "source_name STRING, partition_date STRING, rows_before BIGINT, rows_kept BIGINT, rows_archived BIGINT"
 
+# Where a bronze row is stored within its date, and the word and bit that stand for it among its file's marks.
+PLACE = {"file": "xxhash64(_metadata.file_name)", "position": "_metadata.row_index"}
+WORD, BIT = "position DIV 64", "shiftleft(1L, int(position % 64))"
+
+# The most rows whose marks, one bit each, are sent to every executor at once.
+BATCH_ROWS = 32_000_000
+
 
 def archived_rows(lake: Lake, source: Source) -> DataFrame:
     """The rows moved out of a bronze table, each with the ``edition`` of its date that it was taken from."""
@@ -28,24 +38,55 @@ def _rows_per_date(rows: DataFrame) -> Counter:
     return Counter(dict(rows.groupBy("partition_date").count().collect()))
 
 
-def _archive_source(lake: Lake, source: Source, cutoff: date) -> list[tuple]:
-    """The archive has a folder per date and edition, so a run that stopped halfway overwrites its own rows."""
-    is_old, before = f"partition_date < '{cutoff}'", _rows_per_date(lake.bronze(source))
-    order = list(dict.fromkeys([*version_order(source), "partition_date", *ENVELOPE]))
-    versions = keyed(typed(lake.delivered(source), source, payload="payload"), source)
-    kept = materialize(greatest_per_key(versions, source.key, order).where(is_old).select(*ENVELOPE), "retained")
+def _newest_marks(lake: Lake, source: Source, is_old: str) -> DataFrame:
+    """The places of the old rows that are their key's newest version, as ``marks`` in words of 64 rows."""
+    versions = keyed(typed(lake.delivered(source), source, **PLACE), source)
+    newest = greatest_per_key(versions, source.key, [*version_order(source), "partition_date", *PLACE]).where(is_old)
+    return newest.groupBy("partition_date", "file", *named(word=WORD)).agg(*named(marks=f"bit_or({BIT})"))
+
+
+def _batches(sizes: Mapping[str, int]) -> Iterator[Counter]:
+    """The dates with their rows, in groups of at most ``BATCH_ROWS`` rows. A larger date is a group of its own."""
+    batch = Counter()
+    for day, rows in sorted(sizes.items()):
+        if batch and batch.total() + rows > BATCH_ROWS:
+            yield batch
+            batch = Counter()
+        batch[day] = rows
+    if batch:
+        yield batch
+
+
+def _move_unmarked(lake: Lake, source: Source, marks: DataFrame, batch: Counter) -> Counter:
+    """Archive the unmarked rows of some dates, then leave bronze the marked ones. Returns the archived rows per date.
+
+    The archive has a folder per date and edition, so a run that stopped halfway overwrites its own rows.
+    """
+    in_batch = F.col("partition_date").isin(list(batch))
+    marks = marks.where(in_batch).hint("broadcast" if batch.total() <= BATCH_ROWS else "shuffle_hash")
+    placed = lake.bronze(source).select("*", *named(**PLACE)).where(in_batch).select("*", *named(word=WORD))
+    rows, is_marked = placed.join(marks, ["partition_date", "file", "word"], "left"), f"coalesce(marks, 0) & {BIT} != 0"
 
     # One row per logical date.
     editions = small_frame(lake.spark, lake.bronze_editions(source).items(), "partition_date STRING, edition STRING")
-    superseded = lake.bronze(source).where(is_old).exceptAll(kept).hint("rebalance", "partition_date")
-    writer = superseded.join(F.broadcast(editions), "partition_date").write.partitionBy(*editions.columns)
-    writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(lake.path("archive", f"bronze_{source.name}"), "overwrite")
-
-    moved = _rows_per_date(archived_rows(lake, source).join(F.broadcast(editions), editions.columns, "left_semi"))
-    if moved:
-        thinned = kept.where(F.col("partition_date").isin(list(moved))).hint("rebalance", "partition_date")
-        lake.rewrite_dates(source, thinned, moved)
+    superseded = rows.where(f"NOT ({is_marked})").select(*ENVELOPE).join(F.broadcast(editions), "partition_date")
+    overwrite_folders(superseded, lake.path("archive", f"bronze_{source.name}"), *editions.columns)
+
+    archived = archived_rows(lake, source).where(in_batch)
+    moved = _rows_per_date(archived.join(F.broadcast(editions), editions.columns, "left_semi"))
+    lake.rewrite_dates(source, rows.where(is_marked), batch)
+    return moved
+
+
+def _archive_source(lake: Lake, source: Source, cutoff: date) -> list[tuple]:
+    """Versions are chosen by their typed values and places; the payloads go straight from file to file."""
+    before, moved = _rows_per_date(lake.bronze(source)), Counter()
+    old = {day: rows for day, rows in before.items() if day < str(cutoff)}
+    if old:
+        marks = materialize(_newest_marks(lake, source, f"partition_date < '{cutoff}'"), "retained")
+        kept = dict(marks.groupBy("partition_date").agg(*named(rows="sum(bit_count(marks))")).collect())
+        for batch in _batches({day: rows for day, rows in old.items() if rows > kept.get(day, 0)}):
+            moved += _move_unmarked(lake, source, marks, batch)
     after = _rows_per_date(lake.bronze(source))
     return [(source.name, day, rows, after[day], moved[day]) for day, rows in sorted(before.items())]
 
