@@ -12,6 +12,7 @@ from supplylake.operators.running import running
 from supplylake.operators.series import stack
 from supplylake.operators.trade import demand_lines, with_revenue
 from supplylake.operators.versions import version_history
+from supplylake.scratch import materialize
 from supplylake.sources.lake import current_tables, open_tables
 
 ORDER_MONTH = month_of("order_date")
@@ -19,6 +20,9 @@ ORDER_MONTH = month_of("order_date")
 # What each column adds to ``rolled_up`` in the rows that total over it.
 ROLLUP_BITS = {"category": 4, "channel_id": 2, "order_month": 1}
 
+# The sums of single customers whose subtotals one task keeps in memory.
+SUMS_PER_TASK = 100_000
+
 TOP_PLACES = 5
 
 # The shares of revenue, in percent, at which classes A and B end.
@@ -88,20 +92,21 @@ def weekly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_sales(*map(open_tables(spark, data_dir).table, ("fact_sales", "dim_date", "dim_product")))
 
 
-def revenue_cube(sales: DataFrame, products: DataFrame) -> DataFrame:
+def revenue_cube(sales: DataFrame, products: DataFrame, sums_per_task: int = SUMS_PER_TASK) -> DataFrame:
     """Totals for all eight combinations of category, channel and month, told apart by ``rolled_up``.
 
     A plain cube with a distinct count would shuffle every line eight times. Here a customer's sums, at most one per
-    output cell, are brought together once, and the customer is reduced to one row per subtotal on the spot.
+    output cell, are brought together once, and the customer is reduced to one row per subtotal on the spot. The sums
+    are counted first, so that more customers make more tasks and not larger ones.
     """
     lines = lookup(with_revenue(sales), products.select("product_id", "category"), ["product_id"], spread_by="sales_id")
     sums = named(lines="sum(lines)", net_revenue="sum(net_revenue)")
     kept = {column: f"if(rolled_up & {bit} = 0, {column}, NULL)" for column, bit in ROLLUP_BITS.items()}
+    dated = lines.selectExpr("*", f"{ORDER_MONTH} AS order_month", "1L AS lines")
+    finest = materialize(dated.groupBy("customer_id", "sale_currency", *ROLLUP_BITS).agg(*sums), "customer-sums")
+    tasks = max(finest.count() // sums_per_task + 1, sales.sparkSession.sparkContext.defaultParallelism)
     return (
-        lines.selectExpr("*", f"{ORDER_MONTH} AS order_month", "1L AS lines")
-        .groupBy("customer_id", "sale_currency", *ROLLUP_BITS)
-        .agg(*sums)
-        .repartition("customer_id")
+        finest.repartition(tasks, "customer_id")
         .selectExpr("*", f"explode(sequence(0, {sum(ROLLUP_BITS.values())})) AS rolled_up")
         .groupBy("customer_id", "sale_currency", "rolled_up", *named(**kept))
         .agg(*sums)

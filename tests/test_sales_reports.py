@@ -8,7 +8,7 @@ from statistics import fmean
 
 from supplylake.functions.dates import BUSINESS_YEAR, BusinessYear
 from supplylake.marts import customers, demand, forecasts, pricing, revenue
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.samples import SECOND, load, monday, product, sale
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
@@ -207,3 +207,20 @@ def test_the_weighted_sum_equals_smoothing_day_by_day(run_on):
 def test_size_and_gap_of_rare_demand_are_smoothed_apart(run_on):
     sales = [sale("a", order_date="2025-01-10", qty="10"), sale("b", order_date="2025-01-30", qty="20")]
     assert_rows(run_on(forecasts.intermittent_demand_forecast, sales_feed=sales), [("1", 2, 11.0, 11.0, 0.95)])
+
+
+def test_subtotals_get_more_tasks_for_more_customers(extracts, spark):
+    visits = [("c1", "web", 1), ("c1", "web", 2), ("c1", None, 2), (None, "web", 1)]
+    visits += [(f"other{number}", "web", 2) for number in range(20)]
+    sales = [
+        sale(f"s{number}", customer_id=customer, channel_id=channel, order_date=f"2025-0{month}-01")
+        for number, (customer, channel, month) in enumerate(visits)
+    ]
+    tables = extracts(sales_feed=sales)
+    totals = revenue.revenue_cube(tables.table("silver_sales"), tables.table("silver_product"), sums_per_task=2)
+    assert f", {max(13, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in physical_plan(totals)
+    by_channel = [(5, "web", None, 23, 21), (5, None, None, 1, 1)]
+    assert_rows(
+        totals.where("rolled_up > 4").selectExpr("rolled_up", "channel_id", "month(order_month)", "lines", "customers"),
+        [*by_channel, (6, None, 1, 2, 1), (6, None, 2, 22, 21), (7, None, None, 24, 21)],
+    )
