@@ -6,12 +6,12 @@ import pytest
 
 from supplylake.catalog import SALES
 from supplylake.frames import small_frame
-from supplylake.operators.versions import greatest_per_key
+from supplylake.operators.versions import greatest_per_key, live_keys
 from supplylake.plans.ingest import import_history
-from supplylake.plans.silver import live_rows, merge_increment, update_table
+from supplylake.plans.silver import count_current, live_rows, merge_increment, update_table
 from supplylake.sources.run_log import Run
 from supplylake.sources.versioned import VersionedTable
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.samples import FIRST, SECOND, THIRD, sale
 
 INCREMENTS = [
@@ -102,3 +102,11 @@ def test_silver_is_updated_from_new_dates_only_and_equals_a_rebuild(extracts, la
     assert land_and_update(sale("a", None, THIRD)) == ("success", 1, {"b": 2})
     # Landing the second date again withdraws its correction, which only reading all dates anew can do.
     assert land_and_update(sale("d", at=SECOND)) == ("success", 4, {"b": 1, "d": 1})
+
+
+def test_current_records_are_counted_from_the_deciding_columns_alone(extracts, lake):
+    table = lake.silver(SALES)
+    for rows in (*INCREMENTS, [sale("kept", None), sale("corrected", None, THIRD)]):
+        merge_increment(table, SALES, extracts(sales_feed=rows).delivered(SALES))
+    assert count_current(lake, SALES) == lake.current(SALES).count() == 3
+    assert "unit_price" not in physical_plan(live_keys(table.uncombined(), SALES))
