@@ -20,6 +20,9 @@ YEAR_END_CLOSE = datetime(2026, 1, 13)
 WARN_HOURS = 7 * 24
 FAIL_HOURS = 14 * 24
 
+# The records whose first arrival one task keeps in memory.
+RECORDS_PER_TASK = 500_000
+
 
 def repeated_records(cells: DataFrame, source: Source) -> DataFrame:
     """Count the copies and the distinct typed contents of each record per logical date, and keep the repeats."""
@@ -221,17 +224,23 @@ def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_outcomes(stack(*(tables.delivered(source).selectExpr(*ENVELOPE) for source in FEEDS)))
 
 
-def arrival_delays(delivered: DataFrame) -> DataFrame:
+def arrival_delays(delivered: DataFrame, records_per_task: int = RECORDS_PER_TASK) -> DataFrame:
     """Summarise the days from each record's own date to its first ingestion.
 
-    The percentiles are exact and small: they keep one counter per distinct number of days.
+    Most records arrive once and take few bytes when compressed, so tasks are sized by rows and not by bytes. The
+    percentiles are exact and small: they keep one counter per distinct number of days.
     """
+    record = ["source_name", "source_record_id", "day"]
+    tasks = max(delivered.count() // records_per_task + 1, delivered.sparkSession.sparkContext.defaultParallelism)
     percentile = "int(percentile_disc({}) WITHIN GROUP (ORDER BY days))".format
     return (
-        delivered.groupBy("source_name", "source_record_id", *named(day="date(record_timestamp)"))
+        delivered.selectExpr("*", "date(record_timestamp) AS day")
+        .transform(where_parsed, "source_record_id IS NOT NULL AND day IS NOT NULL")
+        .repartition(tasks, *record)
+        .groupBy(*record)
         .agg(*named(arrived="date(min(ingestion_timestamp))"))
         .selectExpr("*", "datediff(arrived, day) AS days")
-        .where("source_record_id IS NOT NULL AND days IS NOT NULL")
+        .where("days IS NOT NULL")
         .groupBy("source_name", *named(business_month=month_of("day")))
         .agg(*named(records="count(*)", p50_days=percentile(0.5), p95_days=percentile(0.95), max_days="max(days)"))
     )

@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 from functools import partial
 
 from supplylake.audits import loads, market, operations, reconciliation, rows
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.samples import (
     FIRST,
     SECOND,
@@ -149,3 +149,17 @@ def test_requests_are_accounted_for_by_topic_and_by_quota(run_on):
         [("a", 1, 1, 0, 1.0, None), ("b", 2, 1, 1, 0.5, "a"), ("unsought", 0, 0, 0, None, None)],
     )
     assert_rows(run_on(market.api_quota_usage, **tables), [(FIRST["partition_date"], 4, 1, 2, 1, 403, 201)])
+
+
+def test_arrivals_are_dealt_out_by_their_number_before_any_is_held(spark):
+    delivered = spark.range(2000, numPartitions=1).selectExpr(
+        "'sales' AS source_name",
+        "string(id % 1000) AS source_record_id",
+        "TIMESTAMP_NTZ'2025-01-01' AS record_timestamp",
+        "if(id < 1000, TIMESTAMP_NTZ'2025-01-03', TIMESTAMP_NTZ'2025-01-09') AS ingestion_timestamp",
+    )
+    delays = loads.arrival_delays(delivered, records_per_task=100)
+    deepest = physical_plan(delays).rpartition("Exchange")[2]
+    assert f", {max(21, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in deepest
+    assert "Aggregate" not in deepest
+    assert_rows(delays, [("sales", date(2025, 1, 1), 1000, 2, 2, 2)])
