@@ -3,7 +3,8 @@
 A valley is a position where the text, having fallen, next rises. Once the suffixes at valleys are in order, an
 ascending sweep of a priority queue places every suffix on a falling slope, each from its right neighbour, and a
 descending sweep places the rest. The valleys are ordered by naming the stretches between them and sorting the
-suffixes of that text of names, which is at most half as long, in the same way.
+suffixes of that text of names, which is at most half as long, in the same way. To be named, the stretches are sorted
+as strings while an array of them fits in memory, and by an induction of their own beyond that.
 
 The queues spill, and every array as long as the text is mapped from a file beyond ``memory`` bytes.
 """
@@ -13,11 +14,14 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from supplylake.llm.arrays import offsets_of, ranges, stable_order, steps
+from supplylake.llm.arrays import offsets_of, owners, ranges, run_starts, stable_order, steps
 from supplylake.llm.spill import SpillingQueue, Spool, zeros
 
 Suffixes = Iterator[tuple[np.ndarray, np.ndarray]]
 
+# The symbols of a run that one step of a sweep may cover.
+RUN_TURNS = 128
+
 
 def sorted_suffixes(text: Spool, depth: int, memory: int) -> Suffixes:
     """The suffix array of the spooled bytes, in blocks, from the greatest suffix down.
@@ -64,14 +68,40 @@ class _Level:
         """The valleys' numbers in ascending order of their suffixes."""
         if len(valleys) < 2:
             return np.arange(len(valleys))
-        order = self._stretch_order(valleys)
+        order = self._compared_order(valleys) if valleys.nbytes <= self.memory else self._induced_order(valleys)
         names, distinct = self._names(valleys, order)
         if distinct == len(valleys):
             return order
         descending = (positions for positions, _ in _Level(names, distinct, self.memory).suffixes())
         return Spool(np.uint32, self.memory, descending).finish()[::-1]
 
-    def _stretch_order(self, valleys: np.ndarray) -> np.ndarray:
+    def _compared_order(self, valleys: np.ndarray) -> np.ndarray:
+        """Sort the valleys by their stretches, a word of symbols at a time, going on with those that still tie.
+
+        Of two stretches that agree until one ends, that one is the greater: the text rises there and falls in the
+        other. Only the end of the text is smaller than any symbol.
+        """
+        beyond, bits = self.alphabet + 1, (self.alphabet + 1).bit_length()
+        ends = np.append(valleys[1:], len(self.text))
+        order, tied = np.arange(len(valleys)), np.arange(len(valleys))
+        words, depth = np.zeros(len(valleys), np.int64), 0
+        while len(tied):
+            members, width = order[tied], (63 - int(words[-1]).bit_length()) // bits
+            for part in steps(len(members), self.block):
+                starts, stops = valleys[members[part]], ends[members[part]]
+                for positions in (starts + offset for offset in range(depth, depth + width)):
+                    symbols = self.text.take(positions, mode="clip") + np.int64(1)
+                    symbols[positions == len(self.text)] = 0
+                    words[part] = words[part] << bits | np.where(positions > stops, beyond, symbols)
+            ranking = np.argsort(words)
+            order[tied], words = members[ranking], words[ranking]
+            firsts = run_starts(words)
+            sizes = np.diff(firsts, append=len(words))
+            goes_on = (sizes > 1) & (words[firsts] & (1 << bits) - 1 != beyond)
+            tied, words, depth = tied[np.repeat(goes_on, sizes)], owners(sizes[goes_on]), depth + width
+        return order
+
+    def _induced_order(self, valleys: np.ndarray) -> np.ndarray:
         """Inducing from valleys in any order sorts them by their stretches up to the next valley."""
         ordinals = zeros(len(self.text), np.uint32, self.memory)
         for part in steps(len(valleys), self.block):
@@ -146,6 +176,9 @@ class _Level:
             tuples = tuples[: keys.searchsorted(left_keys[inducers].min(), "right")]
             inducers = inducers[: inducers.searchsorted(len(tuples))]
         queue.drop(len(tuples))
+        is_in_run = len(inducers) and left_keys[inducers[0]] == keys[0]
+        if is_in_run and self.openings is None and 4 * len(tuples) <= self.block and not queue.has_more(keys[0]):
+            return self._follow_runs(queue, tuples, ascending)
 
         induced = left_keys[inducers] << self.key_shift | positions[inducers] - 1
         if self.openings is not None:
@@ -155,6 +188,18 @@ class _Level:
         queue.push(induced)
         return tuples
 
+    def _follow_runs(self, queue: SpillingQueue, tuples: np.ndarray, ascending: bool) -> np.ndarray:
+        """In runs of one symbol, a key's last tuples induce their neighbours in turns. Take many turns at once."""
+        positions, _ = self._unpack(tuples)
+        turns = np.arange(min(self.block // len(tuples), RUN_TURNS))[:, None]
+        is_same = self.text.take(positions - turns, mode="clip") == self.text[positions[0]]
+        inside = np.logical_and.accumulate(is_same & (turns <= positions))
+        leftmost = (positions - turns)[turns == inside.sum(axis=0) - 1]
+        left_keys = self._keys(leftmost - 1, ascending)
+        induces = (left_keys >= tuples[0] >> self.key_shift) & (leftmost > 0)
+        queue.push(self._pack(left_keys[induces], 0, leftmost[induces] - 1))
+        return (tuples - turns)[inside]
+
     def _common_prefixes(self, tuples: np.ndarray, previous: int) -> np.ndarray:
         """The values that the tuples carry. Where a value is unknown, as for valleys, the two suffixes are compared."""
         positions, common = self._unpack(tuples)

@@ -105,6 +105,10 @@ class SpillingQueue:
         """Take the first ``count`` of the tuples that ``peek`` has just shown."""
         self._head = self._head[count:]
 
+    def has_more(self, key: int) -> bool:
+        """Whether further tuples wait under the key that was taken last."""
+        return self._head[0] >> self._shift == key if len(self._head) else bool(self._bins[self._open])
+
     def _streaming(self) -> bool:
         return self._bounds[self._open + 1] - self._bounds[self._open] == 1
 

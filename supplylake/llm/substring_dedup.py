@@ -95,8 +95,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, sharding: S
             f"route BIGINT, doc_id BIGINT, data BINARY, {SPAN_COLUMNS}",
         )
     )
-    spans = excerpts.repartition(shards, "route").mapInArrow(
-        partial(_repeats_in_shard, window=window, memory=sharding.memory), SPAN_COLUMNS
+    spans = (
+        excerpts.repartition(shards, "route")
+        .sortWithinPartitions("data", "doc_id")
+        .mapInArrow(partial(_repeats_in_shard, window=window, memory=sharding.memory), SPAN_COLUMNS)
     )
     return (
         by_block()
@@ -207,8 +209,7 @@ def _cut_excerpts(block: _Block, replies: pa.Table) -> pa.Table:
     data = arrays.binary_column(block.data[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths))
 
     doc_ids = block.doc_ids[block.row_at(starts)]
-    kinds = data.dictionary_encode().indices.to_numpy()
-    is_copy = doc_ids > doc_ids[np.unique(kinds, return_index=True)[1]][kinds]
+    is_copy = _later_copies(data, doc_ids)
     routes = routes[starts].astype(np.int64)
     single = routes == BY_WINDOW
     routes[single] = arrays.text_hashes(data.filter(single)).view(np.int64)
@@ -220,13 +221,25 @@ def _cut_excerpts(block: _Block, replies: pa.Table) -> pa.Table:
     return pa.concat_tables([excerpts.filter(~is_copy), copies])
 
 
+def _later_copies(data: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
+    """Whether each excerpt is from a later document than the first excerpt with the same bytes."""
+    kinds = data.dictionary_encode().indices.to_numpy()
+    return doc_ids > doc_ids[np.unique(kinds, return_index=True)[1]][kinds]
+
+
 def _repeats_in_shard(batches: Iterable[pa.RecordBatch], window: int, memory: int) -> Iterator[pa.RecordBatch]:
-    """The spans to remove from a shard's excerpts. Rows without bytes are known repeats and pass through."""
+    """The spans to remove from a shard's excerpts. Rows without bytes are known repeats and pass through.
+
+    So do later copies of a whole excerpt: the earlier document's copy stands for all their windows in the sort.
+    """
     text, owner, index = Spool(np.uint8, memory), Spool(np.int32, memory), Spool(np.int64, memory)
     count = size = 0
     for batch in batches:
         yield batch.filter(batch["data"].is_null()).select(["block", "start", "length"])
         batch = batch.filter(batch["data"].is_valid())
+        is_copy = _later_copies(batch["data"], batch["doc_id"].to_numpy())
+        yield batch.filter(is_copy).select(["block", "start", "length"])
+        batch = batch.filter(~is_copy)
         data, offsets = arrays.joined_bytes(batch["data"])
         numbers = np.repeat(np.arange(count, count + len(batch), dtype=np.int32), np.diff(offsets))
         numbers[offsets[1:, None] - np.arange(1, window)] = -1

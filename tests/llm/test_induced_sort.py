@@ -56,3 +56,29 @@ def test_the_queue_is_stable_while_it_spills():
             queue.drop(len(taken))
             assert taken == [heapq.heappop(expected) for _ in taken]
             floor = taken[-1] >> 20
+
+
+def test_stretches_that_fit_in_memory_are_named_without_a_queue(monkeypatch):
+    text, taken, drop = prose.text(random.Random(1), 3000).encode() * 2, [], SpillingQueue.drop
+
+    def counting(queue, count):
+        taken.append(count)
+        drop(queue, count)
+
+    monkeypatch.setattr(SpillingQueue, "drop", counting)
+    roomy = np.hstack([np.stack(block) for block in suffixes_of(text, 50, memory=1 << 20)])
+    assert sum(taken) < 3.5 * len(text)
+    assert np.array_equal(roomy, np.hstack([np.stack(block) for block in suffixes_of(text, 50, memory=16 << 10)]))
+
+
+def test_periodic_text_takes_far_fewer_steps_than_it_has_periods(monkeypatch):
+    text, taken, drop = b"ab" * 900 + b"c" + b"ab" * 500 + b"aa" + b"ab" * 700, [], SpillingQueue.drop
+
+    def counting(queue, count):
+        taken.append(count)
+        drop(queue, count)
+
+    monkeypatch.setattr(SpillingQueue, "drop", counting)
+    found = np.concatenate([positions for positions, _ in suffixes_of(text, 50, memory=1 << 20)])
+    assert found.tolist() == sorted(range(len(text)), key=lambda start: text[start:], reverse=True)
+    assert len(taken) < 200
