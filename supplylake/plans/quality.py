@@ -31,6 +31,7 @@ from supplylake.operators.checks import (
 )
 from supplylake.operators.series import stack
 from supplylake.operators.star import GOLD
+from supplylake.session import small_splits
 from supplylake.sources.lake import Lake, open_tables
 from supplylake.sources.run_log import CHECK_RESULT_SCHEMA, Run, utc_now
 from supplylake.sources.tables import Tables
@@ -135,7 +136,8 @@ class ChecksFailed(RuntimeError):
 def _evaluate(tables: Tables, checks: Sequence[Check]) -> list[Row]:
     """One row per check. Each table gets a query of its own, as one plan for all takes long to optimise."""
     table = cache(tables.table)
-    results = concurrently(tables.spark, lambda group: evaluate(group, table).collect(), by_table(checks).values())
+    with small_splits(tables.spark):
+        results = concurrently(tables.spark, lambda group: evaluate(group, table).collect(), by_table(checks).values())
     return sorted(row for rows in results for row in rows)
 
 

@@ -111,7 +111,8 @@ def _composed(steps: DataFrame, group: str, order: str) -> DataFrame:
 def _rejoined(lines: DataFrame) -> DataFrame:
     """The lines, with those that a quoted cell runs over joined into one.
 
-    Each split works out both ways in which it could start. One row per split then settles which it is.
+    Each split works out both ways in which it could start. One row per split then settles which it is, and only
+    the lines that begin or end within a cell are shuffled again.
     """
     others = [column for column in lines.columns if column not in ("value", "split", "line")]
     effects = named(
@@ -120,7 +121,12 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     )
     in_split = "PARTITION BY file_path, split ORDER BY line"
     stepped = _composed(lines.select("*", *effects), "file_path, split", "line")
-    stepped = materialize(stepped.withColumn("line", F.expr(f"row_number() OVER ({in_split})")), "csv-lines")
+    before = named(
+        was_if_closed=f"lag(if_closed, 1, false) OVER ({in_split})",
+        was_if_open=f"lag(if_open, 1, true) OVER ({in_split})",
+    )
+    numbered = stepped.select("*", *before).withColumn("line", F.expr(f"row_number() OVER ({in_split})"))
+    stepped = materialize(numbered, "csv-lines")
 
     at_end = named(if_closed="max_by(if_closed, line)", if_open="max_by(if_open, line)")
     first_ends = named(closed_end="min(if(if_closed, NULL, line))", open_end="min(if(if_open, NULL, line))")
@@ -140,13 +146,16 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     own_end = "if(if(starts_open, if_open, if_closed), NULL, struct(split, line))"
     unclosed = "raise_error('MALFORMED record in ' || file_path || ': a quote is never closed')"
     record_end = f"coalesce(min({own_end}) OVER ({in_split} DESC ROWS UNBOUNDED PRECEDING), later_end, {unclosed})"
-    return (
-        stepped.join(splits, ["file_path", "split"])
+    settled = stepped.join(F.broadcast(splits), ["file_path", "split"])
+    is_piece = F.expr("if(starts_open, was_if_open OR if_open, was_if_closed OR if_closed)")
+    joined = (
+        settled.where(is_piece)
         .selectExpr("*", f"{record_end} AS record_end")
         .groupBy(*others, "record_end")
         .agg(*named(value=r"array_join(sort_array(collect_list(struct(split, line, value))).value, '\n')"))
         .select(*others, "value", "record_end.*")
     )
+    return settled.where(~is_piece).select(*joined.columns).union(joined)
 
 
 def _normal(path: str) -> str:

@@ -54,3 +54,16 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Run the query and count the rows that all its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
