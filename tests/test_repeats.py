@@ -3,12 +3,13 @@
 import pyarrow.parquet as pq
 import pytest
 
-from supplylake.catalog import SALES, STOCK
+from supplylake.catalog import SALES, SOURCES, STOCK
+from supplylake.functions.cells import DATE, TEXT
 from supplylake.operators import repeats
 from supplylake.plans import silver
 from supplylake.plans.ingest import import_history
 from supplylake.sources.run_log import Run
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.samples import SECOND, THIRD, sale, stock
 
 
@@ -55,6 +56,52 @@ def test_a_key_of_several_fields_recurs_however_its_date_is_written(extracts, la
     assert 4 <= sum(shuffled) < 20
 
 
+@pytest.mark.parametrize(("records", "passes"), [(95, 3), (20, 2)])
+def test_one_pass_over_the_keys_both_chooses_the_plan_and_finds_the_repeats(spark, extracts, records, passes):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(blocks):
+        for block in blocks:
+            read.add(block.num_rows)
+            yield block
+
+    bronze = extracts(sales_feed=[sale(f"s{number % records}") for number in range(100)]).delivered(SALES)
+    winners = silver.counted_winners(bronze.mapInArrow(counting, bronze.schema), SALES).collect()
+    assert (len(winners), sum(row.versions for row in winners)) == (records, 100)
+    assert read.value == passes * 100
+
+
+def test_payloads_are_not_parsed_to_find_the_repeats_of_a_key_of_several_fields(extracts, lake):
+    levels = [stock(str(number % 19), "2025-01-03", "1") for number in range(20)]
+    import_history(lake, extracts(stock_feed=levels), Run(), [STOCK])
+    # Once for the single rows and once for the others.
+    assert physical_plan(silver.counted_winners(lake.bronze(STOCK), STOCK)).count("from_json(") == 2
+
+
+@pytest.mark.parametrize("source", [source for source in SOURCES if len(source.key) > 1])
+def test_a_key_of_several_fields_has_only_the_types_that_the_envelope_can_stand_for(source):
+    assert all(source.field(name).type is (DATE if name == source.time_field else TEXT) for name in source.id_fields)
+
+
+def test_null_empty_and_lookalike_keys_keep_their_own_versions(extracts, lake, shuffled):
+    products = (None, "", " ", "a b", "ab", " ab", "a|b", "ab|2025-01-03")
+    days = (None, "", "2025-01-03", "  2025-01-03", "2025-01-04 ")
+    levels = [stock(str(number), "2025-01-03", "1") for number in range(300)]
+    levels += [stock(product, day, str(place)) for product in products for place, day in enumerate(days)]
+    history = extracts(stock_feed=levels)
+    import_history(lake, history, Run(), [STOCK])
+    assert silver.rebuild_table(lake, STOCK) == silver.Account("daily_stock", "success", 340, 0, 10, 12, 0, 318)
+    assert_rows(lake.current(STOCK), history.current(STOCK).collect())
+    assert sum(shuffled) < 60
+
+
+@pytest.mark.parametrize("count", [0, 1, 5])
+def test_a_table_without_repeats_or_without_rows_is_rebuilt(extracts, lake, count):
+    import_history(lake, extracts(sales_feed=[sale(f"s{number}") for number in range(count)]), Run(), [SALES])
+    assert silver.rebuild_table(lake, SALES) == silver.Account("sales", "success", count, 0, 0, 0, 0, count)
+    assert lake.current(SALES).count() == count
+
+
 def test_unreadable_cells_count_in_single_and_in_superseded_versions(extracts, lake):
     sales = [sale(f"s{number}") for number in range(50)]
     sales += [sale("single", qty="many"), sale("corrected", qty="few"), sale("corrected", at=SECOND)]
