@@ -58,11 +58,19 @@ def physical_plan(result: DataFrame) -> str:
 
 def shuffled_rows(result: DataFrame) -> int:
     """Run the query and count the rows that all its shuffles wrote."""
+    return _metric_total(result, "Exchange", "shuffleRecordsWritten")
 
+
+def scanned_rows(result: DataFrame) -> int:
+    """Run the query and count the rows that it read from Parquet files."""
+    return _metric_total(result, "Scan parquet", "numOutputRows")
+
+
+def _metric_total(result: DataFrame, operator: str, metric: str) -> int:
     def below(node) -> int:
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        own = node.metrics().apply(metric).value() if node.nodeName().strip() == operator else 0
         return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
 
     result.collect()
