@@ -145,7 +145,9 @@ def evaluate(checks: Sequence[Check], table: Callable[[str], DataFrame]) -> Data
         else:
             raise TypeError(f"unknown kind of check: {check}")
     for name, its_rules in by_table(rules).items():
-        counted.append((table(name), {rule: f"count_if({rule.broken_if})" for rule in its_rules}))
+        # As a filter, the rules let Parquet's statistics skip whatever holds no offending row.
+        broken = table(name).where(" OR ".join(f"boolean({rule.broken_if})" for rule in its_rules))
+        counted.append((broken, {rule: f"count_if({rule.broken_if})" for rule in its_rules}))
     return stack(*(_outcomes(rows, failures, size) for rows, failures in counted))
 
 

@@ -13,7 +13,7 @@ from supplylake.plans.quality import (
     run_checks,
 )
 from supplylake.sources.run_log import Run
-from tests.compare import assert_rows, physical_plan
+from tests.compare import assert_rows, physical_plan, scanned_rows
 from tests.samples import comment, product, purchase, sale, stock, video
 
 
@@ -50,6 +50,17 @@ def test_row_rules_of_a_table_share_one_scan(extracts):
     assert physical_plan(evaluate(rules, extracts().table)).count("FileScan") == 1
 
 
+@pytest.mark.parametrize(("rows", "read", "failures"), [(4000, 1000, (1, 2)), (3000, 0, (0, 0)), (0, 0, (0, 0))])
+def test_row_rules_read_only_the_files_that_can_break_them(spark, lake, rows, read, failures):
+    qty = "CASE WHEN id IN (3500, 3600) THEN -1 WHEN id % 7 > 0 THEN 1 END AS qty"
+    sales = spark.range(rows, numPartitions=4).selectExpr("if(id = 3500, NULL, 'p') AS product_id", qty)
+    tables = {"fact_sales": lake.replace("gold", "fact_sales", sales)}
+    rules = [not_null("fact_sales", "missing", "product_id"), RowRule("fact_sales", "negative", "qty", "qty < 0")]
+    results = evaluate(rules, tables.get).select("check_name", "failures")
+    assert scanned_rows(results) == read
+    assert_rows(results, zip(("missing", "negative"), failures))
+
+
 def test_planted_defects_fail_their_checks_and_no_others(extracts, lake):
     tables = extracts(
         product_feed=[product("1"), product(None)],
