bronze_to_silver: list the folders of each bronze table once

Symptom: Rebuilding or merging a silver table listed all date folders of its bronze twice, once for their editions and once for their rows.
Evidence: At ten times sf0.1, 12 of 95 stages were file listings for six tables. Their cost grows with the number of logical dates.
Fix: Bronze is opened once, and both the editions and the rows come from that listing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2586 -> 2309 s, shuffle 2.34 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 3.20 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 370 -> 201 MB; at 6 GB of input CPU 13764 -> 10236 s, shuffle 12.42 -> 12.92 GB, spill 0.00 -> 0.00 GB, read 19.49 -> 19.07 GB, longest task 44 -> 46 s, peak JVM execution memory of a task 774 -> 302 MB; with hot keys, at 1 GB of input CPU 2832 -> 2255 s, shuffle 2.29 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.20 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 370 -> 225 MB.

@@ -67,9 +67,13 @@ class Lake(Tables):
         """The logical dates that were ever landed, also those that are empty now."""
         return {name.removeprefix("partition_date=") for name in self.files.names(self.bronze_path(source))}
 
-    def bronze_editions(self, source: Source) -> dict[str, str]:
-        """Per logical date, a token that changes whenever the date is landed again: the name of its last file."""
-        files = (path.split("/")[-2:] for path in sorted(self.bronze(source).inputFiles()))
+    def bronze_editions(self, source: Source, bronze: DataFrame | None = None) -> dict[str, str]:
+        """Per logical date, a token that changes whenever the date is landed again: the name of its last file.
+
+        Given the source's ``bronze``, already opened, its folders are not listed again.
+        """
+        bronze = self.bronze(source) if bronze is None else bronze
+        files = (path.split("/")[-2:] for path in sorted(bronze.inputFiles()))
         return {folder.removeprefix("partition_date="): name for folder, name in files}
 
     def journal(self, source: Source) -> str:

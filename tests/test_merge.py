@@ -1,6 +1,7 @@
 """Merging into a versioned table, and keeping silver up to date with it."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,7 +9,15 @@ from supplylake.catalog import SALES
 from supplylake.frames import small_frame
 from supplylake.operators.versions import greatest_per_key, live_keys
 from supplylake.plans.ingest import import_history
-from supplylake.plans.silver import count_current, live_rows, merge_increment, update_table
+from supplylake.plans.silver import (
+    Account,
+    count_current,
+    live_rows,
+    merge_bronze,
+    merge_increment,
+    rebuild_table,
+    update_table,
+)
 from supplylake.sources.run_log import Run
 from supplylake.sources.versioned import VersionedTable
 from tests.compare import assert_rows, physical_plan
@@ -110,3 +119,14 @@ def test_current_records_are_counted_from_the_deciding_columns_alone(extracts, l
         merge_increment(table, SALES, extracts(sales_feed=rows).delivered(SALES))
     assert count_current(lake, SALES) == lake.current(SALES).count() == 3
     assert "unit_price" not in physical_plan(live_keys(table.uncombined(), SALES))
+
+
+@pytest.mark.parametrize("refresh", [rebuild_table, merge_bronze])
+def test_the_folders_of_bronze_are_listed_once(extracts, lake, monkeypatch, refresh):
+    sales = [sale("a"), sale("a", at=SECOND), sale(None), sale(None), sale("removed", None)]
+    import_history(lake, extracts(sales_feed=sales), Run(), [SALES])
+    editions, listing = lake.bronze_editions(SALES), Mock(wraps=lake.bronze)
+    monkeypatch.setattr(lake, "bronze", listing)
+    assert refresh(lake, SALES) == Account("sales", "success", 5, 0, 0, 2, 1, 2)
+    assert listing.call_count == 1
+    assert lake.silver(SALES).note() == editions
